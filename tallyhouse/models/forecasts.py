@@ -1,0 +1,123 @@
+"""Projections of revenue and of the customer base."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.money import total
+from tallyhouse.plans.facts import dated_facts, last_day
+from tallyhouse.reports.revenue import daily_city_revenue
+
+_HISTORY_DAYS = 26 * 7
+_MAX_DAILY_GROWTH = 0.01
+
+# A customer's state in a week, by their number of facts in it: none, one, or more.
+STATES = ("idle", "new", "returning")
+
+
+def city_revenue_forecast(f_sales: DataFrame, days: int = 28) -> DataFrame:
+    """Each city's revenue on the last ``days`` days, as it was and as predicted before them.
+
+    The shop as a whole gives the weekly pattern and the growth, which one city's noisy days can't.
+    A city adds only its median share of that curve, so single huge payments don't move it.
+    """
+    ahead = F.datediff("order_date", last_day(dated_facts(f_sales))) + days
+    revenue = daily_city_revenue(f_sales).withColumn("ahead", ahead)
+    grid = (
+        revenue.groupBy("city_id")
+        .agg(F.min("ahead").alias("opened"), F.min(F.expr("order_date - ahead")).alias("cut"))
+        .where("opened <= 0")
+        .withColumn("ahead", F.expr(f"explode(sequence(greatest(opened, 1 - {_HISTORY_DAYS}), {days}))"))
+        .selectExpr("city_id", "cut + ahead AS order_date", "ahead")
+        .unionByName(revenue.where(F.col("ahead") > -_HISTORY_DAYS), allowMissingColumns=True)
+        .groupBy("city_id", "order_date", "ahead")
+        .agg(total("revenue").alias("revenue"))
+        .withColumn("weekday", F.weekday("order_date"))
+    )
+
+    share = F.median(F.expr("if(ahead <= 0, revenue / curve, NULL)")).over(Window.partitionBy("city_id"))
+    # The curve has one row per weekday.
+    return (
+        grid.join(F.broadcast(_shop_curve(revenue)), "weekday", "left")
+        .withColumn("curve", F.expr("exp(level + growth * ahead)"))
+        .withColumns({"share": share, "opened": F.min("ahead").over(Window.partitionBy("city_id"))})
+        .where("ahead > 0 AND opened <= 0")
+        .selectExpr(
+            "city_id",
+            "order_date",
+            "revenue AS actual_revenue",
+            "round(coalesce(share * curve, 0), 2) AS predicted_revenue",
+        )
+    )
+
+
+def state_projection(f_sales: DataFrame, weeks: int = 12) -> DataFrame:
+    """The expected numbers of idle, new and returning customers in each of the coming weeks.
+
+    This is a Markov chain whose rates are the shares of all past changes from week to week.
+    """
+    states = range(len(STATES))
+    counts = _state_changes(f_sales).selectExpr(
+        *(f"sum(if(state = {a} AND next IS NULL, weeks, 0)) AS now_{a}" for a in states),
+        *(f"sum(if(state = {a} AND next IS NOT NULL, weeks, 0)) AS from_{a}" for a in states),
+        *(f"sum(if(state = {a} AND next = {b}, weeks, 0)) AS from_{a}_to_{b}" for a in states for b in states),
+    )
+    inflows = (
+        " + ".join(f"now[{a}] * coalesce(try_divide(from_{a}_to_{b}, from_{a}), {int(a == b)})" for a in states)
+        for b in states
+    )
+    start = f"array({', '.join(f'double(now_{a})' for a in states)})"
+    step = f"(now, week) -> array({', '.join(inflows)})"
+    return (
+        counts.where("now_0 IS NOT NULL")
+        .withColumn("weeks_ahead", F.expr(f"explode(sequence(0, {weeks}))"))
+        .selectExpr(
+            "weeks_ahead",
+            f"posexplode(aggregate(array_repeat(1, weeks_ahead), {start}, {step})) AS (state, expected)",
+        )
+        .selectExpr("weeks_ahead", f"array{STATES}[state] AS state", "expected AS expected_customers")
+    )
+
+
+def _shop_curve(revenue: DataFrame) -> DataFrame:
+    """A least-squares fit of the shop's log revenue: a ``level`` per weekday and one ``growth``."""
+    pooled_slope = "try_divide(sum(covariation) OVER (), sum(variation) OVER ())"
+    growth = f"greatest(least(coalesce({pooled_slope}, 0), {_MAX_DAILY_GROWTH}), -{_MAX_DAILY_GROWTH})"
+    return (
+        revenue.where(F.col("ahead").between(1 - _HISTORY_DAYS, 0))
+        .groupBy("ahead", F.weekday("order_date").alias("weekday"))
+        .agg(F.log(F.sum("revenue")).alias("height"))
+        .where("height IS NOT NULL")
+        .groupBy("weekday")
+        .agg(
+            F.avg("height").alias("height"),
+            F.avg("ahead").alias("middle"),
+            F.regr_sxy("height", "ahead").alias("covariation"),
+            F.regr_sxx("height", "ahead").alias("variation"),
+        )
+        .withColumn("growth", F.expr(growth))
+        .selectExpr("weekday", "growth", "height - growth * middle AS level")
+    )
+
+
+def _state_changes(f_sales: DataFrame) -> DataFrame:
+    """Customer-weeks by ``state`` and the ``next`` week's state, which is null in the last week.
+
+    Idle weeks get no rows of their own; they are counted from the gaps between active weeks.
+    """
+    facts = dated_facts(f_sales)
+    by_week = Window.partitionBy("customer_id").orderBy("week")
+    week_after_last = F.trunc(last_day(facts), "week") + 7
+    next_active_week = F.coalesce("next_week", week_after_last)
+    return (
+        facts.groupBy("customer_id", F.trunc("order_date", "week").alias("week"))
+        .agg(F.expr("int(least(count(*), 2)) AS state"))
+        .withColumns({"next": F.lead("state").over(by_week), "next_week": F.lead("week").over(by_week)})
+        .withColumn("idle", (F.datediff(next_active_week, "week") / 7).cast("int") - 1)
+        .selectExpr(
+            """stack(3,
+                state, if(idle = 0, next, 0), 1,
+                0,     0,                     greatest(idle - 1, 0),
+                0,     next,                  least(idle, 1)
+            ) AS (state, next, weeks)"""
+        )
+    )
