@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of
-from tallyhouse.functions.money import is_refunded, or_zero, signed_amount, total
+from tallyhouse.functions.money import is_refunded, signed_amount, to_cents, total
 from tallyhouse.functions.text import cut_padding
 from tallyhouse.operators.constraints import all_violations, first_violation
 from tallyhouse.operators.gaps import fill_gaps
@@ -138,24 +138,24 @@ def refund_overwrites(increments: DataFrame, staging: DataFrame) -> DataFrame:
 
 def revenue_restatement(increments: DataFrame, staging: DataFrame) -> DataFrame:
     """How each increment changes the revenue of earlier days, by late lines and by revisions."""
-    booking = F.struct(day_of("date_time").alias("order_date"), signed_amount().alias("value"))
+    value = to_cents(signed_amount())
+    booking = F.struct(day_of("date_time").alias("order_date"), value.alias("cents"))
     bookings = (
         order_states(increments, staging, "date_time", "payment_amount", "status")
         .withColumns({"booking": booking, "replaced": F.lag(booking).over(state_order())})
         .selectExpr(
             "increment_date",
             "replaced IS NULL AS is_late_line",
-            "inline(array(booking, struct(replaced.order_date, -replaced.value AS value)))",
+            "inline(array(booking, struct(replaced.order_date, -replaced.cents AS cents)))",
         )
         .where("order_date < increment_date")
     )
-    is_late_line = F.col("is_late_line")
     return (
         bookings.groupBy("increment_date", "order_date")
         .agg(
-            total("value", where=is_late_line).alias("late_line_revenue"),
-            total("value", where=~is_late_line).alias("revised_revenue"),
-            total("value").alias("net_change"),
+            total(where="is_late_line").alias("late_line_revenue"),
+            total(where="NOT is_late_line").alias("revised_revenue"),
+            total().alias("net_change"),
         )
         .where("late_line_revenue != 0 OR revised_revenue != 0")
     )
@@ -170,11 +170,10 @@ def refund_delays(increments: DataFrame, staging: DataFrame) -> DataFrame:
         .withColumn("delay_days", F.datediff("increment_date", day_of("date_time")))
         # A refund that staging already held has no increment date, and so no delay.
         .where("nth = 1 AND delay_days >= 0")
+        .withColumn("cents", to_cents())
     )
     per_delay = first_refunds.groupBy("delay_days").agg(
-        F.count("*").alias("refund_count"), total("payment_amount").alias("refunded_amount")
-    )
-    return per_delay.selectExpr(
-        "*",
-        "sum(refund_count) OVER (ORDER BY delay_days) / sum(refund_count) OVER () AS cumulative_share",
+        F.count("*").alias("refund_count"), total().alias("refunded_amount")
     )
+    share = "sum(refund_count) OVER (ORDER BY delay_days) / sum(refund_count) OVER ()"
+    return per_delay.withColumn("cumulative_share", F.expr(share))

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of, in_calendar, is_date_id
-from tallyhouse.functions.money import or_zero, signed_amount, total
+from tallyhouse.functions.money import from_cents, signed_amount, to_cents, total
 from tallyhouse.operators.keyed import last_per_key
 from tallyhouse.plans.calendar import D_CALENDAR
 from tallyhouse.plans.dimensions import (
     CUSTOMER,
     DIMENSIONS,
     ITEM,
+    Dimension,
     candidates,
     stored_members,
     unknown_members,
@@ -77,11 +78,11 @@ def unmatched_members(
     ids = [F.col(dimension.key).alias(dimension.label) for dimension in DIMENSIONS]
     impossible_day = F.when(~is_date_id("date_id"), F.col("date_id"))
     used = (
-        f_sales.select("payment_amount", *ids, impossible_day.alias(D_CALENDAR.short_name))
-        .unpivot("payment_amount", None, *member)
+        f_sales.select(to_cents().alias("cents"), *ids, impossible_day.alias(D_CALENDAR.short_name))
+        .unpivot("cents", None, *member)
         .where("member_id IS NOT NULL")
         .groupBy(*member)
-        .agg(F.count("*").alias("fact_count"), F.sum("payment_amount").alias("amount"))
+        .agg(F.count("*").alias("fact_count"), F.sum("cents").alias("cents"))
     )
     stored = stored_members(dict(zip(DIMENSIONS, (d_city, d_customer, d_item))))
     return (
@@ -91,7 +92,7 @@ def unmatched_members(
             *member,
             F.expr("if(is_stored, 'unused', 'missing') AS problem"),
             F.expr("coalesce(fact_count, 0) AS fact_count"),
-            or_zero("amount").alias("amount"),
+            from_cents("cents").alias("amount"),
         )
     )
 
@@ -100,32 +101,31 @@ def name_drift(
     staging: DataFrame, d_city: DataFrame, d_customer: DataFrame, d_item: DataFrame
 ) -> DataFrame:
     """The stored names that differ from the name on the member's latest order line."""
-    key = ["dimension", "member_id", "column_name"]
-    names = {
-        dimension: ", ".join(
-            f"struct('{dimension.label}' AS dimension, {dimension.key} AS member_id,"
-            f" '{name}' AS column_name, {name} AS value)"
-            for name in dimension.names
-        )
-        for dimension in DIMENSIONS
-    }
-    mentions = (
-        staging.where(in_calendar("date_time"))
-        .selectExpr(f"inline(array({', '.join(names.values())}))", "date_time", "uniq_id")
-        .where("value IS NOT NULL")
+    lines = staging.where(in_calendar("date_time"))
+    stored = zip(DIMENSIONS, (d_city, d_customer, d_item))
+    return reduce(DataFrame.unionByName, (_drift(lines, *each) for each in stored))
+
+
+def _drift(lines: DataFrame, dimension: Dimension, stored: DataFrame) -> DataFrame:
+    latest = (
+        f"max(if({name} IS NULL, NULL, struct(date_time, uniq_id, {name}))) AS latest_{name}"
+        for name in dimension.names
     )
-    latest = last_per_key(mentions, key, F.struct("date_time", "uniq_id"))
-    stored = reduce(
-        DataFrame.unionByName,
-        (
-            rows.selectExpr(f"inline(array({names[dimension]}))")
-            for dimension, rows in zip(DIMENSIONS, (d_city, d_customer, d_item))
-        ),
+    per_name = ", ".join(
+        f"'{name}', {name}, latest_{name}.{name}, latest_{name}.date_time"
+        for name in dimension.names
     )
     return (
-        latest.join(stored.withColumnRenamed("value", "stored_value"), key)
-        .where("NOT stored_value <=> value")
-        .selectExpr(*key, "stored_value", "value AS latest_value", "date_time AS seen_at")
+        lines.groupBy(dimension.key)
+        .agg(*map(F.expr, latest))
+        .join(stored, dimension.key)
+        .selectExpr(
+            f"'{dimension.label}' AS dimension",
+            f"{dimension.key} AS member_id",
+            f"stack({len(dimension.names)}, {per_name})"
+            " AS (column_name, stored_value, latest_value, seen_at)",
+        )
+        .where("latest_value IS NOT NULL AND NOT stored_value <=> latest_value")
     )
 
 
@@ -150,11 +150,10 @@ def staging_reconciliation(staging: DataFrame, f_sales: DataFrame) -> DataFrame:
     lines = staging.where(in_calendar("date_time")).select(
         day_of("date_time").alias("order_date"),
         "city_id",
-        signed_amount().alias("payment_amount"),
+        to_cents(signed_amount()).alias("cents"),
         F.lit(False).alias("is_fact"),
     )
-    facts = dated_facts(f_sales).selectExpr("order_date", "city_id", "payment_amount", "true AS is_fact")
-    is_fact = F.col("is_fact")
+    facts = dated_facts(f_sales).selectExpr("order_date", "city_id", "cents", "true AS is_fact")
     state = (
         F.when(F.col("fact_count") == 0, "only_staging")
         .when(F.col("staging_lines") == 0, "only_facts")
@@ -165,10 +164,10 @@ def staging_reconciliation(staging: DataFrame, f_sales: DataFrame) -> DataFrame:
         lines.unionByName(facts)
         .groupBy("order_date", "city_id")
         .agg(
-            F.count_if(~is_fact).alias("staging_lines"),
-            F.count_if(is_fact).alias("fact_count"),
-            total("payment_amount", where=~is_fact).alias("staging_revenue"),
-            total("payment_amount", where=is_fact).alias("fact_revenue"),
+            F.expr("count_if(NOT is_fact) AS staging_lines"),
+            F.expr("count_if(is_fact) AS fact_count"),
+            total(where="NOT is_fact").alias("staging_revenue"),
+            total(where="is_fact").alias("fact_revenue"),
         )
         .withColumn("revenue_gap", F.expr("fact_revenue - staging_revenue").cast(TOTAL))
         .withColumn("state", state)

@@ -1,4 +1,8 @@
-"""Order statuses, signed amounts and sums of money."""
+"""Order statuses, signed amounts and sums of money.
+
+Money is summed as whole cents. That is just as exact as summing decimals, and much faster: Spark
+keeps a decimal sum as a big number, but a sum of cents as a machine word.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,22 +16,23 @@ REFUNDED = "refunded"
 
 def is_refunded(status: str = "status") -> Column:
     """Whether an order line is refunded; false, not null, without a status."""
-    return F.col(status).eqNullSafe(REFUNDED)
+    return F.expr(f"{status} <=> '{REFUNDED}'")
 
 
 def signed_amount() -> Column:
     """What an order line adds to revenue: its payment, negated if it was refunded."""
-    amount = F.col("payment_amount")
-    return F.when(is_refunded(), -amount).otherwise(amount)
+    return F.expr(f"if(status = '{REFUNDED}', -payment_amount, payment_amount)")
+
+
+def to_cents(amount: Column | str = "payment_amount") -> Column:
+    return ((F.col(amount) if isinstance(amount, str) else amount) * 100).cast("bigint")
 
 
-def or_zero(amount: Column | str) -> Column:
-    """A sum of money in the type that reports use, with 0 for null."""
-    return F.coalesce(amount, F.lit(0)).cast(TOTAL)
+def from_cents(cents: str) -> Column:
+    """A SQL expression of cents as an amount in the type that reports use, with 0 for null."""
+    return F.expr(f"CAST(coalesce({cents}, 0) * 0.01 AS {TOTAL})")
 
 
-def total(amount: Column | str, where: Column | None = None) -> Column:
-    """Aggregate: the sum of the amounts, optionally of some rows only; 0 if there are none."""
-    if where is not None:
-        amount = F.when(where, F.col(amount) if isinstance(amount, str) else amount)
-    return or_zero(F.sum(amount))
+def total(cents: str = "cents", where: str | None = None) -> Column:
+    """Aggregate: the amount that the cents add up to, optionally of some rows only; never null."""
+    return from_cents(f"sum(if({where}, {cents}, NULL))" if where else f"sum({cents})")

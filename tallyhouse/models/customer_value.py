@@ -60,19 +60,18 @@ def _histories(f_sales: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:
 
 def _as_of(bought: DataFrame, day: date, days: int) -> DataFrame:
     """What each customer had done by ``day``, and what they did in the ``days`` after it."""
-    age = F.col("age")
     return (
         bought.withColumn("age", F.datediff(F.lit(day), "order_date"))
-        .where(age >= -days)
+        .where(F.col("age") >= -days)
         .groupBy("customer_id")
         .agg(
             F.expr("min(if(age >= 0, age, NULL)) AS recency_days"),
             F.expr("max(age) AS tenure_days"),
             F.expr("count_if(age >= 0) AS purchase_days"),
             *(F.expr(f"count_if(age >= 0 AND age < {n}) AS days_in_{n}") for n in _RECENT_SPANS),
-            total("spend", where=age >= 0).alias("spend"),
-            total("spend", where=age.between(0, days - 1)).alias("past_spend"),
-            total("spend", where=age < 0).alias("actual_spend"),
+            total(where="age >= 0").alias("spend"),
+            total(where=f"age >= 0 AND age < {days}").alias("past_spend"),
+            total(where="age < 0").alias("actual_spend"),
             F.expr("min(age) < 0 AS returned"),
         )
         .where("purchase_days > 0")

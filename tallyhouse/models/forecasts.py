@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import total
 from tallyhouse.plans.facts import dated_facts, last_day
 from tallyhouse.reports.revenue import daily_city_revenue
 
@@ -30,7 +29,7 @@ def city_revenue_forecast(f_sales: DataFrame, days: int = 28) -> DataFrame:
         .selectExpr("city_id", "cut + ahead AS order_date", "ahead")
         .unionByName(revenue.where(F.col("ahead") > -_HISTORY_DAYS), allowMissingColumns=True)
         .groupBy("city_id", "order_date", "ahead")
-        .agg(total("revenue").alias("revenue"))
+        .agg(F.expr("coalesce(max(revenue), 0) AS revenue"))
         .withColumn("weekday", F.weekday("order_date"))
     )
 

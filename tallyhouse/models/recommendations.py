@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.models import factors
 from tallyhouse.models.holdout import cut_day
-from tallyhouse.operators.surrogate_keys import with_serial
+from tallyhouse.operators.surrogate_keys import with_row_number
 from tallyhouse.plans.facts import purchases
 from tallyhouse.sources.scratch import materialize
 
@@ -33,7 +33,7 @@ def recommend_items(
     bought = purchases(f_sales)
     bought = bought.where(F.col("order_date") <= cut_day(bought, held_back_days))
     by_sales = bought.groupBy("item_id").count().orderBy(F.desc("count"), "item_id")
-    catalogue = with_serial(by_sales.select("item_id"))
+    catalogue = with_row_number(by_sales.select("item_id"), "serial")
 
     parts = [
         _recommend_among(bought, catalogue.where(F.col("serial").between(first + 1, first + items_per_model)), count)

@@ -17,6 +17,7 @@ from tallyhouse.operators.joins import has_key_hash
 from tallyhouse.sources.scratch import materialize
 
 _CHUNK = "_chunk"
+_FRAME_ENDS = {"so_far": Window.currentRow, "total": Window.unboundedFollowing}
 
 
 @dataclass(frozen=True)
@@ -38,13 +39,14 @@ class OrderedRows:
         The values must not be null.
         """
         carried, results = {}, {}
-        for name, value in values.items():
-            for suffix, end in (("so_far", Window.currentRow), ("total", Window.unboundedFollowing)):
-                frame = (Window.unboundedPreceding, end)
-                carry = f"_{name}_{suffix}"
-                carried[carry] = F.sum(name).over(self._pieces().rowsBetween(*frame)) - F.col(name)
-                within = F.sum(value).over(self._within_piece().rowsBetween(*frame))
-                results[f"{name}_{suffix}"] = within + F.coalesce(carry, F.lit(0))
+        for suffix, end in _FRAME_ENDS.items():
+            pieces = self._pieces().rowsBetween(Window.unboundedPreceding, end)
+            within_piece = self._within_piece().rowsBetween(Window.unboundedPreceding, end)
+            for name, value in values.items():
+                result = f"{name}_{suffix}"
+                carried[f"_{result}"] = F.sum(name).over(pieces) - F.col(name)
+                from_other_pieces = F.expr(f"coalesce(_{result}, 0)")
+                results[result] = F.sum(value).over(within_piece) + from_other_pieces
         summary = [F.sum(value).alias(name) for name, value in values.items()]
         return self._extend(summary, carried, results)
 
@@ -52,18 +54,16 @@ class OrderedRows:
         """Add the structs ``previous`` and ``next`` of these columns, null at a group's ends."""
         value, position = F.struct(*columns), F.struct(*self.order)
         summary = [F.min_by(value, position).alias("head"), F.max_by(value, position).alias("tail")]
-        carried = {
-            "_previous": F.lag("tail").over(self._pieces()),
-            "_next": F.lead("head").over(self._pieces()),
-        }
+        pieces, within_piece = self._pieces(), self._within_piece()
+        carried = {"_previous": F.lag("tail").over(pieces), "_next": F.lead("head").over(pieces)}
         results = {
-            "previous": F.coalesce(F.lag(value).over(self._within_piece()), "_previous"),
-            "next": F.coalesce(F.lead(value).over(self._within_piece()), "_next"),
+            "previous": F.coalesce(F.lag(value).over(within_piece), "_previous"),
+            "next": F.coalesce(F.lead(value).over(within_piece), "_next"),
         }
         return self._extend(summary, carried, results)
 
     def _within_piece(self) -> WindowSpec:
-        return Window.partitionBy(_CHUNK, *self.group).orderBy(*self.order)
+        return Window.partitionBy(*self.group, _CHUNK).orderBy(*self.order)
 
     def _pieces(self) -> WindowSpec:
         return Window.partitionBy(*self.group).orderBy(_CHUNK)
@@ -71,17 +71,17 @@ class OrderedRows:
     def _extend(
         self, summary: list[Column], carried: dict[str, Column], results: dict[str, Column]
     ) -> OrderedRows:
-        piece = F.struct(_CHUNK, *self.group)
+        piece = F.struct(*self.group, _CHUNK)
         # At most two rows per chunk, whatever the size of the data.
         carry = (
             self.chunked.where(self.may_be_cut)
-            .groupBy(_CHUNK, *self.group)
+            .groupBy(*self.group, _CHUNK)
             .agg(*summary)
             .withColumns({"_piece": piece, **carried})
             .select("_piece", *carried)
         )
         extended = (
-            self.chunked.withColumn("_piece", piece)
+            self.chunked.withColumn("_piece", F.when(self.may_be_cut, piece))
             .join(F.broadcast(carry), "_piece", "left")
             .withColumns(results)
             .drop("_piece", *carried)
@@ -94,11 +94,11 @@ def in_order(rows: DataFrame, order: Sequence[str], group: Sequence[str] = ()) -
     ranged = rows.repartitionByRange(*group, *order)
     # Range bounds are sampled, so they have to be fixed before two branches read the chunks.
     chunked = materialize(ranged.withColumn(_CHUNK, F.spark_partition_id()))
-    if not group:
-        return OrderedRows(chunked, group, order, may_be_cut=F.lit(True))
 
     # A group that a cut runs through is the first group of the chunk after that cut.
-    opening_group = F.min_by(F.xxhash64(*group), F.struct(*group))
-    openings = sorted(chunked.groupBy(_CHUNK).agg(opening_group).collect())
-    may_be_cut = has_key_hash(group, [group_hash for _, group_hash in openings[1:]])
-    return OrderedRows(chunked, group, order, may_be_cut)
+    first_group = F.min_by(F.xxhash64(*group), F.struct(*group)) if group else F.lit(0)
+    openings = dict(sorted(chunked.groupBy(_CHUNK).agg(first_group).collect()))
+    cut_groups = list(openings.values())[1:]
+    may_be_cut = has_key_hash(group, cut_groups) if group else F.lit(bool(cut_groups))
+    one_task_per_chunk = chunked.repartitionById(max(openings, default=0) + 1, _CHUNK)
+    return OrderedRows(one_task_per_chunk, group, order, may_be_cut)

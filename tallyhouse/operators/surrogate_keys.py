@@ -1,36 +1,52 @@
-"""Surrogate keys for new rows, without passing those rows through one task or a shuffle."""
+"""Numbering rows without passing them through one task or a shuffle.
 
-from pyspark.sql import Column, DataFrame, Window
+The rows are written once together with their place in their partition. Numbers are worked out from
+that stored place, so every reader, and every task that is run again, sees the same ones.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.scratch import materialize
 
-# Spark names a file after the partition that wrote it and its place among that partition's files.
-_FILE_NAME = r"^part-(\d+)-.*c(\d+)\."
+# monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
+ROWS_PER_PARTITION = 2**33
 
 
 def with_serial(rows: DataFrame) -> DataFrame:
-    """Add ``serial``, which numbers the rows from 1 without gaps, in order if they are sorted.
-
-    The rows are written once and numbered by their place in the files, so a task that is run
-    again hands out the same numbers.
-    """
-    placed = materialize(rows).selectExpr(
-        "*", "_metadata.file_name AS _file", "_metadata.row_index AS _index"
-    )
-    as_written = Window.orderBy(
-        *(F.regexp_extract("_file", _FILE_NAME, group).cast("int") for group in (1, 2))
+    """Add ``serial``, a distinct positive number. Partitions take turns, so there can be gaps."""
+    placed = _with_place(rows)
+    partitions = placed.selectExpr("max(_partition) + 1").scalar()
+    serial = F.col("_index") * partitions + F.expr("_partition + 1")
+    return placed.withColumn("serial", serial).drop("_partition", "_index")
+
+
+def with_row_number(rows: DataFrame, name: str) -> DataFrame:
+    """Number sorted rows from 1 without gaps, in a column called ``name``."""
+    placed = _with_place(rows)
+    # One row per partition.
+    offsets = (
+        placed.groupBy("_partition")
+        .count()
+        .selectExpr("_partition", "sum(count) OVER (ORDER BY _partition) - count AS _offset")
     )
-    rows_before = F.sum("count").over(as_written) - F.col("count")
-    # One row per file.
-    offsets = placed.groupBy("_file").count().select("_file", rows_before.alias("_offset"))
     return (
-        placed.join(F.broadcast(offsets), "_file")
-        .withColumn("serial", F.expr("_offset + _index + 1"))
-        .drop("_file", "_index", "_offset")
+        placed.join(F.broadcast(offsets), "_partition")
+        .withColumn(name, F.expr("_offset + _index + 1"))
+        .drop("_partition", "_index", "_offset")
     )
 
 
 def id_after(stored: DataFrame) -> Column:
     """Turns ``serial`` into an id above all ids of the stored table."""
     return F.col("serial") + stored.selectExpr("greatest(max(id), 0)").scalar()
+
+
+def _with_place(rows: DataFrame) -> DataFrame:
+    return materialize(
+        rows.selectExpr(
+            "*",
+            "spark_partition_id() AS _partition",
+            f"monotonically_increasing_id() % {ROWS_PER_PARTITION} AS _index",
+        )
+    )

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import from_date_id, in_calendar, is_date_id, to_date_id
-from tallyhouse.functions.money import signed_amount
+from tallyhouse.functions.money import signed_amount, to_cents
 from tallyhouse.operators.constraints import fail_on_refusals, orphaned_values
 from tallyhouse.operators.joins import fits_broadcast, lookup
 from tallyhouse.operators.ordered import in_order
-from tallyhouse.operators.surrogate_keys import id_after, with_serial
+from tallyhouse.operators.surrogate_keys import id_after, with_row_number, with_serial
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Transaction
 from tallyhouse.tables import D_CUSTOMER, D_ITEM, F_SALES, FACT_VALUES, STAGING, Table
@@ -17,14 +17,16 @@ OUTSIDE_CALENDAR = "outside_calendar"
 
 # The staging rows that the latest fact load left out, with the values their facts would have had.
 REFUSED_FACTS = Table(
-    "quarantine.f_sales",
+    "quarantine.refused_facts",
     {"uniq_id": "string", "reason": "string", "date_time": "timestamp_ntz", **FACT_VALUES},
 )
 
 
 def dated_facts(f_sales: DataFrame) -> DataFrame:
-    """The facts whose ``date_id`` is a calendar day, with that day as ``order_date``."""
-    return f_sales.where(is_date_id("date_id")).withColumn("order_date", from_date_id("date_id"))
+    """The facts of calendar days, with that day as ``order_date`` and the amount in ``cents``."""
+    return f_sales.where(is_date_id("date_id")).withColumns(
+        {"order_date": from_date_id("date_id"), "cents": to_cents()}
+    )
 
 
 def purchases(f_sales: DataFrame) -> DataFrame:
@@ -57,13 +59,14 @@ def append_facts(tx: Transaction, strict: bool = False) -> None:
         .when(F.col("unknown_customer"), "unknown_customer")
         .when(F.col("unknown_item"), "unknown_item")
     )
-    checked = with_serial(facts.withColumn("reason", reason).selectExpr(*REFUSED_FACTS.columns))
+    refusal = F.expr("if(reason IS NULL, NULL, struct(uniq_id, reason, date_time)) AS refusal")
+    checked = with_serial(facts.withColumn("reason", reason).select(refusal, *FACT_VALUES))
 
-    refused = checked.where("reason IS NOT NULL")
+    refused = checked.where("refusal.reason IS NOT NULL").selectExpr("refusal.*", *FACT_VALUES)
     if strict:
         fail_on_refusals(refused.select("uniq_id", "reason"), F_SALES.name)
     tx.replace(REFUSED_FACTS, refused)
-    accepted = checked.where("reason IS NULL")
+    accepted = checked.where("refusal.reason IS NULL")
     tx.append(F_SALES, accepted.withColumn("id", id_after(tx.read(F_SALES))))
 
 
@@ -73,17 +76,17 @@ def append_new_days(tx: Transaction) -> DataFrame:
     # At most one row per calendar day.
     loaded_days = F.broadcast(dated_facts(stored).select("date_id").distinct())
     facts = to_facts(tx.read(STAGING).where(in_calendar("date_time")))
-    new_facts = with_serial(facts.join(loaded_days, "date_id", "left_anti"))
+    new_facts = with_serial(facts.selectExpr(*FACT_VALUES).join(loaded_days, "date_id", "left_anti"))
     tx.append(F_SALES, new_facts.withColumn("id", id_after(stored)))
     return new_facts.selectExpr(*FACT_VALUES)
 
 
 def rebuild_facts(tx: Transaction) -> None:
-    """Replace the facts by one per staging row, numbered by time, so that a rerun doubles nothing."""
+    """Replace the facts by one per staging row, numbered by time, so a rerun doubles nothing."""
     facts = to_facts(tx.read(STAGING))
     is_dated = in_calendar("date_time")
-    numbered = with_serial(facts.where(is_dated).orderBy("date_time", "uniq_id"))
-    tx.replace(F_SALES, numbered.withColumnRenamed("serial", "id"))
+    by_time = facts.where(is_dated).orderBy("date_time", "uniq_id")
+    tx.replace(F_SALES, with_row_number(by_time.drop("date_time"), "id"))
     tx.replace(REFUSED_FACTS, facts.where(~is_dated).withColumn("reason", F.lit(OUTSIDE_CALENDAR)))
 
 
@@ -95,14 +98,15 @@ def repair_facts(tx: Transaction) -> DataFrame:
     stored = tx.read(F_SALES, "uniq_id")
     wanted = to_facts(tx.read(STAGING).where(in_calendar("date_time"))).drop("date_time")
     both = stored.unionByName(wanted, allowMissingColumns=True)
-    is_stored = F.col("id").isNotNull()
+    # Among equal rows the wanted ones sort first and count down; the stored ones count back up.
     counted = in_order(both, ["id", "uniq_id"], group=list(FACT_VALUES)).with_running_sums(
-        stored=is_stored.cast("int"), wanted=(~is_stored).cast("int")
+        surplus=F.expr("if(id IS NULL, -1, 1)")
     )
-    action = F.when(is_stored & F.expr("stored_so_far > wanted_total"), "delete").when(
-        ~is_stored & F.expr("wanted_so_far > stored_total"), "insert"
+    action = F.expr(
+        "CASE WHEN surplus_so_far > 0 THEN 'delete'"
+        " WHEN id IS NULL AND surplus_so_far >= surplus_total THEN 'insert' END AS action"
     )
-    changes = with_serial(counted.rows.withColumn("action", action).where("action IS NOT NULL"))
+    changes = with_serial(counted.rows.select(action, *F_SALES.columns).where("action IS NOT NULL"))
 
     if not changes.isEmpty():
         kept = stored.join(changes.where("action = 'delete'"), "id", "left_anti")

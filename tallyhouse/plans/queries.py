@@ -144,8 +144,7 @@ def retention_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart rows that change when staging's new days are loaded."""
-    with _warehouse_with_mart(spark, data_dir).transaction() as tx:
-        return retention_mart.refresh_periods(tx, facts.append_new_days(tx))
+    return runs.load_new_days(trial_warehouse(spark, data_dir, STAGING, F_SALES))
 
 
 def sales_star_export(spark: SparkSession, data_dir: str) -> DataFrame:

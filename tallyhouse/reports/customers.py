@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import FIRST_DAY, iso_week_date, iso_year
-from tallyhouse.functions.money import REFUNDED, total
+from tallyhouse.functions.money import REFUNDED, from_cents, total
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import in_order
 from tallyhouse.plans.facts import dated_facts, last_day, purchases
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.tables import TOTAL
 
 _CUSTOMER_GROUP = "if(orders_in_week = 1, 'new', 'returning') AS customer_group"
 _TOP_SCORE = 5
@@ -18,7 +17,8 @@ _TOP_SCORE = 5
 def classified_sales(f_sales: DataFrame) -> DataFrame:
     """Every fact with the period, refund flag and customer class that the retention mart gives it."""
     key = ["customer_id", "period_id"]
-    facts = dated_facts(f_sales).drop("city_id").withColumn("period_id", F.weekofyear("order_date"))
+    facts = dated_facts(f_sales).drop("city_id", "cents")
+    facts = facts.withColumn("period_id", F.weekofyear("order_date"))
     orders = facts.groupBy(*key).agg(F.count("*").alias("orders_in_week"))
     return lookup(facts, orders, key).select(
         "id",
@@ -66,37 +66,35 @@ def revenue_pareto(f_sales: DataFrame) -> DataFrame:
     revenues = (
         dated_facts(f_sales)
         .groupBy("customer_id")
-        .agg(total("payment_amount").alias("total_revenue"))
-        .where("total_revenue > 0")
-        .withColumn("highest_first", -F.col("total_revenue"))
+        .agg(F.sum("cents").alias("cents"))
+        .where("cents > 0")
+        .withColumn("highest_first", -F.col("cents"))
     )
     ranked = in_order(revenues, ["highest_first", "customer_id"]).with_running_sums(
-        customers=F.lit(1), revenue=F.col("total_revenue")
+        customers=F.lit(1), revenue=F.col("cents")
     )
-    before, overall = (
-        f"CAST({amount} AS {TOTAL})" for amount in ("revenue_so_far - total_revenue", "revenue_total")
+    abc_class = (
+        F.when(F.expr("revenue_so_far - cents < 0.80 * revenue_total"), "A")
+        .when(F.expr("revenue_so_far - cents < 0.95 * revenue_total"), "B")
+        .otherwise("C")
     )
-    return ranked.rows.selectExpr(
+    return ranked.rows.select(
         "customer_id",
-        "total_revenue",
-        "customers_so_far AS revenue_rank",
-        f"CAST(revenue_so_far AS {TOTAL}) AS cumulative_revenue",
-        "double(revenue_so_far) / double(revenue_total) AS cumulative_share",
-        f"CASE WHEN {before} < 0.80 * {overall} THEN 'A' WHEN {before} < 0.95 * {overall} THEN 'B'"
-        " ELSE 'C' END AS abc_class",
+        from_cents("cents").alias("total_revenue"),
+        F.col("customers_so_far").alias("revenue_rank"),
+        from_cents("revenue_so_far").alias("cumulative_revenue"),
+        F.expr("revenue_so_far / revenue_total AS cumulative_share"),
+        abc_class.alias("abc_class"),
     )
 
 
 def purchase_days(f_sales: DataFrame) -> DataFrame:
-    """Each customer's ``spend`` per day with a purchase.
+    """The ``cents`` that each customer spent per day with a purchase.
 
     No customer has more rows here than the calendar has days, so windows per customer are safe.
     """
-    return (
-        purchases(f_sales)
-        .groupBy("customer_id", "order_date")
-        .agg(F.sum("payment_amount").alias("spend"))
-    )
+    per_day = purchases(f_sales).groupBy("customer_id", "order_date")
+    return per_day.agg(F.sum("cents").alias("cents"))
 
 
 def repurchase_intervals(f_sales: DataFrame) -> DataFrame:
@@ -128,7 +126,7 @@ def recency_frequency_spend(f_sales: DataFrame) -> DataFrame:
         .agg(
             F.max("order_date").alias("latest"),
             F.count("*").cast("int").alias("purchase_days"),
-            total("spend").alias("spend"),
+            total().alias("spend"),
         )
         .select(
             "customer_id",

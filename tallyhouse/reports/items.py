@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of, in_calendar
-from tallyhouse.functions.money import REFUNDED, SHIPPED, is_refunded, signed_amount, total
+from tallyhouse.functions.money import (
+    REFUNDED,
+    SHIPPED,
+    is_refunded,
+    signed_amount,
+    to_cents,
+    total,
+)
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import in_order
 from tallyhouse.plans.facts import last_day, purchases
@@ -17,12 +24,13 @@ def refund_rates(staging: DataFrame) -> DataFrame:
     has_odd_status = F.col("status").isNull() | ~F.col("status").isin(SHIPPED, REFUNDED)
     return (
         staging.where(in_calendar("date_time"))
+        .withColumns({"refunded": is_refunded(), "cents": to_cents()})
         .groupBy(F.trunc(day_of("date_time"), "month").alias("month_start"), "item_id")
         .agg(
             F.count("*").alias("line_count"),
-            F.count_if(is_refunded()).alias("refunded_lines"),
-            (F.count_if(is_refunded()) / F.count("*")).alias("refund_rate"),
-            total("payment_amount", where=is_refunded()).alias("refunded_amount"),
+            F.count_if("refunded").alias("refunded_lines"),
+            (F.count_if("refunded") / F.count("*")).alias("refund_rate"),
+            total(where="refunded").alias("refunded_amount"),
             F.count_if(signed_amount() < 0).alias("negative_fact_lines"),
             F.count_if(has_odd_status).alias("odd_status_lines"),
         )

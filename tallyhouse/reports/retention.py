@@ -7,7 +7,7 @@ windows per customer are bounded by the calendar and not by the number of facts.
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import iso_week, month_number
+from tallyhouse.functions.dates import from_date_id, iso_week, month_number
 from tallyhouse.functions.money import total
 from tallyhouse.operators.gaps import fill_gaps
 from tallyhouse.plans.facts import dated_facts, last_day, purchases
@@ -20,7 +20,7 @@ _ACTIVE_SPANS = (1, 7, 30)
 
 def iso_weekly(f_sales: DataFrame) -> DataFrame:
     """The retention mart with one row per real week and item, and the years kept apart."""
-    sales = to_sales(f_sales).withColumn("week_start", F.trunc("order_date", "week"))
+    sales = to_sales(f_sales).withColumn("week_start", F.trunc(from_date_id("date_id"), "week"))
     return tally_customers(sales, period="week_start", grain="week_start").select(
         "week_start", iso_week("week_start").alias("period_name"), "item_id", *MEASURES
     )
@@ -29,19 +29,18 @@ def iso_weekly(f_sales: DataFrame) -> DataFrame:
 def by_purchase_history(f_sales: DataFrame) -> DataFrame:
     """First-time and repeat customers per month and city, judged by all their earlier purchases."""
     first_month = F.min("month_start").over(Window.partitionBy("customer_id"))
-    is_repeat = F.col("is_repeat")
     return (
         purchases(f_sales)
         .groupBy("customer_id", F.trunc("order_date", "month").alias("month_start"), "city_id")
-        .agg(F.sum("payment_amount").alias("spend"))
+        .agg(F.sum("cents").alias("cents"))
         .withColumn("is_repeat", F.col("month_start") > first_month)
         .groupBy("month_start", "city_id")
         .agg(
-            F.count_if(~is_repeat).alias("first_time_customers"),
-            F.count_if(is_repeat).alias("repeat_customers"),
-            total("spend", where=~is_repeat).alias("first_time_revenue"),
-            total("spend", where=is_repeat).alias("repeat_revenue"),
-            (F.count_if(is_repeat) / F.count("*")).alias("repeat_share"),
+            F.expr("count_if(NOT is_repeat) AS first_time_customers"),
+            F.expr("count_if(is_repeat) AS repeat_customers"),
+            total(where="NOT is_repeat").alias("first_time_revenue"),
+            total(where="is_repeat").alias("repeat_revenue"),
+            F.expr("count_if(is_repeat) / count(*) AS repeat_share"),
         )
     )
 
@@ -51,11 +50,11 @@ def cohort_matrix(f_sales: DataFrame) -> DataFrame:
     bought = purchases(f_sales)
     cells = (
         bought.groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
-        .agg(F.sum("payment_amount").alias("spend"))
+        .agg(F.sum("cents").alias("cents"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
         .withColumn("months_since", month_number("month") - month_number("cohort_month"))
         .groupBy("cohort_month", "months_since")
-        .agg(F.count("*").alias("active_customers"), total("spend").alias("revenue"))
+        .agg(F.count("*").alias("active_customers"), total().alias("revenue"))
     )
     last_month = bought.agg(F.max(month_number("order_date"))).scalar()
     age_at_end = last_month - month_number("cohort_month")
@@ -141,23 +140,23 @@ def second_purchase_survival(f_sales: DataFrame) -> DataFrame:
 
 def after_refund(f_sales: DataFrame) -> DataFrame:
     """How many of a month's customers buy in the next, for those with and without a refund."""
-    following = F.lead(F.struct("month_start", "bought", "revenue")).over(_per_customer("month_start"))
+    following = F.lead(F.struct("month_start", "bought", "cents"))
     months = (
         dated_facts(f_sales)
         .groupBy("customer_id", F.trunc("order_date", "month").alias("month_start"))
         .agg(
-            F.expr("count_if(payment_amount < 0) > 0 AS had_refund"),
-            F.expr("count_if(payment_amount > 0) > 0 AS bought"),
-            F.expr("sum(payment_amount) AS revenue"),
+            F.expr("count_if(cents < 0) > 0 AS had_refund"),
+            F.expr("count_if(cents > 0) > 0 AS bought"),
+            F.expr("sum(cents) AS cents"),
         )
-        .withColumn("next", following)
+        .withColumn("next", following.over(_per_customer("month_start")))
         .withColumn("next", F.expr("if(next.month_start = add_months(month_start, 1), next, NULL)"))
         .groupBy("month_start", "had_refund")
         .agg(
             F.expr("count(*) AS customers"),
             F.expr("count_if(next.bought) AS returned_customers"),
             F.expr("count_if(next.bought) / count(*) AS return_rate"),
-            total("next.revenue").alias("next_month_revenue"),
+            total("next.cents").alias("next_month_revenue"),
         )
     )
     return (

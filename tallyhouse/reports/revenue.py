@@ -18,23 +18,22 @@ _DAYS_TO_YEAR_BEFORE = 364
 
 def slice_cube(f_sales: DataFrame, d_city: DataFrame, d_item: DataFrame) -> DataFrame:
     """Totals for every combination of month, city and item; null stands for all of them."""
-    amount = F.col("payment_amount")
     cells = (
         dated_facts(f_sales)
         .groupBy(F.trunc("order_date", "month").alias("month_start"), "city_id", "item_id")
         .agg(
-            F.count("*").alias("fact_count"),
-            F.sum("quantity").alias("units"),
-            total(amount, where=amount > 0).alias("gross_revenue"),
-            total(amount, where=amount < 0).alias("refund_amount"),
+            F.expr("count(*) AS facts"),
+            F.expr("sum(quantity) AS units"),
+            F.expr("sum(greatest(cents, 0)) AS gross"),
+            F.expr("sum(least(cents, 0)) AS refunds"),
         )
     )
     measures = {
-        "fact_count": F.sum("fact_count"),
+        "fact_count": F.sum("facts"),
         "units": F.expr("coalesce(sum(units), 0)"),
-        "gross_revenue": total("gross_revenue"),
-        "refund_amount": total("refund_amount"),
-        "total_revenue": total(F.expr("gross_revenue + refund_amount")),
+        "gross_revenue": total("gross"),
+        "refund_amount": total("refunds"),
+        "total_revenue": total("gross + refunds"),
     }
     # The cube copies its input eight times, so it gets the finest cells and not the facts.
     slices = cells.cube("month_start", "city_id", "item_id").agg(
@@ -53,20 +52,20 @@ def calendar_rollup(f_sales: DataFrame) -> DataFrame:
     customer_days = (
         dated_facts(f_sales)
         .groupBy("customer_id", "order_date")
-        .agg(F.sum("payment_amount").alias("revenue"))
+        .agg(F.sum("cents").alias("cents"))
         .repartition("customer_id")
     )
     periods = (
         customer_days.withColumn("grain", F.expr(f"explode(array{_GRAINS})"))
         .groupBy("customer_id", "grain", F.expr(f"{_period_start('order_date')} AS period_start"))
         .agg(
-            total("revenue").alias("revenue"),
-            total("revenue", where=is_weekend("order_date")).alias("weekend_revenue"),
+            F.sum("cents").alias("cents"),
+            F.sum(F.when(is_weekend("order_date"), F.col("cents"))).alias("weekend_cents"),
         )
         .groupBy("grain", "period_start")
         .agg(
-            total("revenue").alias("total_revenue"),
-            total("weekend_revenue").alias("weekend_revenue"),
+            total().alias("total_revenue"),
+            total("weekend_cents").alias("weekend_revenue"),
             F.count("*").alias("customers"),
         )
     )
@@ -79,11 +78,14 @@ def calendar_rollup(f_sales: DataFrame) -> DataFrame:
 
 def by_calendar_day(f_sales: DataFrame) -> DataFrame:
     """Each day's totals beside all of its calendar attributes, for slicing by any of them."""
-    amount = F.col("payment_amount")
-    days = f_sales.groupBy("date_id").agg(
-        F.count("*").alias("fact_count"),
-        total(amount).alias("total_revenue"),
-        total(amount, where=amount < 0).alias("refund_amount"),
+    days = (
+        dated_facts(f_sales)
+        .groupBy("date_id")
+        .agg(
+            F.count("*").alias("fact_count"),
+            total().alias("total_revenue"),
+            total(where="cents < 0").alias("refund_amount"),
+        )
     )
     return days.join(F.broadcast(calendar(f_sales.sparkSession)), "date_id").selectExpr(
         *D_CALENDAR.columns, "fact_count", "total_revenue", "refund_amount"
@@ -92,11 +94,7 @@ def by_calendar_day(f_sales: DataFrame) -> DataFrame:
 
 def daily_city_revenue(f_sales: DataFrame) -> DataFrame:
     """The ``revenue`` of each city and day with facts."""
-    return (
-        dated_facts(f_sales)
-        .groupBy("city_id", "order_date")
-        .agg(total("payment_amount").alias("revenue"))
-    )
+    return dated_facts(f_sales).groupBy("city_id", "order_date").agg(total().alias("revenue"))
 
 
 def daily_trend(f_sales: DataFrame) -> DataFrame:
@@ -119,12 +117,12 @@ def by_home_city(f_sales: DataFrame, d_customer: DataFrame, d_city: DataFrame) -
     per_customer = (
         dated_facts(f_sales)
         .groupBy("customer_id", F.trunc("order_date", "quarter").alias("quarter_start"), "city_id")
-        .agg(F.sum("payment_amount").alias("revenue"))
+        .agg(F.sum("cents").alias("cents"))
         .join(homes, "customer_id", "left")
         .groupBy("customer_id", "quarter_start", "home_city_id")
         .agg(
-            total("revenue").alias("revenue"),
-            total("revenue", where=F.expr("city_id != home_city_id")).alias("away_revenue"),
+            F.expr("sum(cents) AS cents"),
+            F.expr("sum(if(city_id != home_city_id, cents, 0)) AS away_cents"),
         )
     )
     names = d_city.selectExpr("city_id AS home_city_id", "city_name AS home_city_name")
@@ -132,8 +130,8 @@ def by_home_city(f_sales: DataFrame, d_customer: DataFrame, d_city: DataFrame) -
         per_customer.groupBy("quarter_start", "home_city_id")
         .agg(
             F.count("*").alias("customers"),
-            total("revenue").alias("total_revenue"),
-            total("away_revenue").alias("away_revenue"),
+            total().alias("total_revenue"),
+            total("away_cents").alias("away_revenue"),
         )
         .join(names, "home_city_id", "left")
         .select(
@@ -156,7 +154,7 @@ def top_items_per_city(f_sales: DataFrame, d_item: DataFrame, top: int = 5) -> D
         .withColumn("month_start", F.trunc("order_date", "month"))
         .groupBy(*cell)
         .agg(
-            total("payment_amount").alias("total_revenue"),
+            total().alias("total_revenue"),
             F.count_distinct("customer_id").alias("customers"),
         )
         .withColumn("item_rank", F.row_number().over(best_first))

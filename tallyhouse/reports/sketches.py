@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import from_date_id
 from tallyhouse.plans.dimensions import DIMENSIONS
 from tallyhouse.plans.facts import dated_facts, purchases
 from tallyhouse.reports.customers import classified_sales
@@ -54,8 +55,7 @@ def retention_rollup(summaries: DataFrame) -> DataFrame:
         *(F.hll_union_agg(kind).alias(kind) for kind in _CUSTOMER_KINDS),
     ]
     return (
-        dated_facts(summaries)
-        .groupBy(F.trunc("order_date", "month").alias("month_start"), "item_id")
+        summaries.groupBy(F.trunc(from_date_id("date_id"), "month").alias("month_start"), "item_id")
         .agg(*merged)
         .cube("month_start", "item_id")
         .agg(*merged)

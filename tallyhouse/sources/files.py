@@ -26,12 +26,12 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The folder's entries, without those that Spark's readers skip as hidden."""
+    def names(self, prefix: str = "") -> list[str]:
+        """The folder's entries with this prefix, without those that Spark skips as hidden."""
         if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if name.startswith(prefix) and name[0] not in "_.")
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)

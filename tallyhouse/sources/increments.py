@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.csv_fields import is_whole_record, parse_value, split_record, unquote
+from tallyhouse.functions.csv_fields import is_record, parse_field, split_record
 from tallyhouse.functions.money import SHIPPED
 from tallyhouse.sources.landing import RawIncrements
 from tallyhouse.tables import DELIVERED_LINE
@@ -13,8 +13,8 @@ BAD_HEADER = "bad_header"
 MALFORMED = "malformed"
 
 # The shop's own row number comes with every file but isn't loaded. Old-format files lack status.
-_NEW_FORMAT = sorted(["id", *DELIVERED_LINE])
-_OLD_FORMAT = [name for name in _NEW_FORMAT if name != "status"]
+_NEW_FORMAT = tuple(sorted(["id", *DELIVERED_LINE]))
+_OLD_FORMAT = tuple(name for name in _NEW_FORMAT if name != "status")
 
 
 def typed_lines(increments: DataFrame) -> DataFrame:
@@ -24,13 +24,9 @@ def typed_lines(increments: DataFrame) -> DataFrame:
 
 def check_headers(files: DataFrame) -> DataFrame:
     """Add the ``names`` in each header, and a ``reason`` unless it is of one of the two formats."""
-    formats = ", ".join(f"array{tuple(names)}" for names in (_NEW_FORMAT, _OLD_FORMAT))
-    is_good = is_whole_record("fields", "header_text") & F.expr(f"sort_array(names) IN ({formats})")
-    return (
-        files.withColumn("fields", split_record("header_text"))
-        .withColumn("names", F.expr("""transform(fields, f -> regexp_replace(f, '^"|"$', ''))"""))
-        .withColumn("reason", F.when(~is_good, BAD_HEADER))
-        .drop("fields")
+    has_format = F.expr(f"sort_array(names) IN (array{_NEW_FORMAT}, array{_OLD_FORMAT})")
+    return files.withColumn("names", split_record("header_text")).withColumn(
+        "reason", F.when(~(is_record("header_text") & has_format), BAD_HEADER)
     )
 
 
@@ -46,25 +42,23 @@ def parse_lines(raw: RawIncrements) -> DataFrame:
         "increment_date",
         "reason",
         "size(names) AS width",
-        *(f"CAST(array_position(names, '{name}') - 1 AS int) AS at_{name}" for name in DELIVERED_LINE),
+        *(f"int(array_position(names, '{name}')) - 1 AS at_{name}" for name in DELIVERED_LINE),
     )
     # There is one layout per file.
     values = (
         raw.lines.where("line_text != ''")
         .join(F.broadcast(layouts), "increment_id")
         .withColumn("fields", split_record("line_text"))
-        .withColumns({f"text_{name}": unquote(f"get(fields, at_{name})") for name in DELIVERED_LINE})
-        .withColumns({name: parse_value(f"text_{name}", t) for name, t in DELIVERED_LINE.items()})
+        .selectExpr("*", *(f"get(fields, at_{name}) AS raw_{name}" for name in DELIVERED_LINE))
+        .withColumns({name: parse_field(f"raw_{name}", t) for name, t in DELIVERED_LINE.items()})
         .withColumn("status", F.expr(f"if(at_status < 0, '{SHIPPED}', status)"))
     )
     all_readable = " AND ".join(
-        f"(text_{name} IS NULL OR {name} IS NOT NULL)"
+        f"({name} IS NOT NULL OR raw_{name} = '')"
         for name, sql_type in DELIVERED_LINE.items()
         if sql_type != "string"
     )
-    well_formed = is_whole_record("fields", "line_text") & F.expr(
-        f"size(fields) = width AND {all_readable}"
-    )
+    well_formed = F.expr(f"size(fields) = width AND {all_readable}") & is_record("line_text")
     outcome = F.coalesce("reason", F.when(well_formed, OK).otherwise(MALFORMED))
     return values.withColumn("outcome", outcome).selectExpr(
         "line_id",

@@ -28,6 +28,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def pin(summary: DataFrame) -> DataFrame:
+    """Compute a summary now and keep it in the query plan, where reading it again costs nothing.
+
+    Only for results that are small by construction, such as one row per day or per file.
+    """
+    return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)
+
+
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder. It lasts until the application ends."""
     return f"{_block_folder.get() or _application_folder(spark)}/{uuid4().hex}"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of
-from tallyhouse.functions.money import is_refunded, signed_amount, total
+from tallyhouse.functions.money import is_refunded, signed_amount, to_cents, total
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans import retention_mart
 from tallyhouse.sources.increments import typed_lines
@@ -19,7 +19,7 @@ from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Transaction, Warehouse
 from tallyhouse.streaming.ingest import current_lines
 from tallyhouse.streaming.runner import run_stream
-from tallyhouse.tables import D_CITY, DELIVERED_AMOUNT, TOTAL, Table
+from tallyhouse.tables import D_CITY, TOTAL, Table
 
 ALERT_DAYS = 7
 ALERT_MIN_REFUNDS = 3
@@ -64,7 +64,7 @@ _REVENUE_LINES = Table(
         "order_date": "date",
         "city_id": "bigint",
         "refunded": "boolean",
-        "value": DELIVERED_AMOUNT,
+        "cents": "bigint",
     },
 )
 _CUSTOMER_SALES = Table(
@@ -72,11 +72,11 @@ _CUSTOMER_SALES = Table(
     {
         "customer_id": "bigint",
         "period_id": "int",
-        "order_date": "date",
+        "date_id": "int",
         "item_id": "bigint",
         "facts": "bigint",
-        "revenue": TOTAL,
-        "refunds": TOTAL,
+        "cents": "bigint",
+        "refund_cents": "bigint",
     },
 )
 _ITEM_LINES = Table(
@@ -95,7 +95,7 @@ def track_daily_revenue(warehouse: Warehouse, increments: DataFrame) -> None:
             .agg(
                 F.count("*").alias("line_count"),
                 F.count_if("refunded").alias("refunded_lines"),
-                total("value").alias("net_revenue"),
+                total().alias("net_revenue"),
             )
         )
 
@@ -104,7 +104,11 @@ def track_daily_revenue(warehouse: Warehouse, increments: DataFrame) -> None:
         named = days.where("line_count > 0").join(tx.read(D_CITY), "city_id", "left")
         tx.upsert(DAILY_REVENUE, named, removed=days.where("line_count = 0"))
 
-    values = {"order_date": day_of("date_time"), "refunded": is_refunded(), "value": signed_amount()}
+    values = {
+        "order_date": day_of("date_time"),
+        "refunded": is_refunded(),
+        "cents": to_cents(signed_amount()),
+    }
     stream = (
         typed_lines(increments)
         .dropna(subset=["uniq_id", "date_time", "city_id"])
@@ -119,8 +123,8 @@ def track_retention(warehouse: Warehouse, f_sales: DataFrame) -> None:
     customer_period = ["customer_id", "period_id"]
 
     def apply_batch(tx: Transaction, sales: DataFrame) -> None:
-        summed = sales.groupBy(*customer_period, "order_date", "item_id").agg(
-            *(F.sum(name).alias(name) for name in ("facts", "revenue", "refunds"))
+        summed = sales.groupBy(*customer_period, "date_id", "item_id").agg(
+            *(F.sum(name).alias(name) for name in ("facts", "cents", "refund_cents"))
         )
         rows = _restate(
             tx, LIVE_RETENTION, _CUSTOMER_SALES, summed, customer_period, retention_mart.mart_tallies

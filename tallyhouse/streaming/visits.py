@@ -8,7 +8,7 @@ belong to one visit, so only slots have to be chained, and a customer has at mos
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import signed_amount, total
+from tallyhouse.functions.money import signed_amount, to_cents, total
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Transaction, Warehouse
@@ -39,7 +39,7 @@ _SLOT_ITEMS = Table(
         "first_time": "timestamp_ntz",
         "last_time": "timestamp_ntz",
         "line_count": "bigint",
-        "net_revenue": TOTAL,
+        "cents": "bigint",
     },
 )
 
@@ -65,7 +65,8 @@ def track_visits(warehouse: Warehouse, lines: DataFrame) -> None:
         visits = materialize(_visits(arrived.unionByName(earlier)))
         tx.upsert(VISITS, visits, removed=reopened.join(visits, list(VISITS.key), "left_anti"))
 
-    stream = lines.select("customer_id", "item_id", "date_time", signed_amount().alias("value"))
+    value = to_cents(signed_amount()).alias("cents")
+    stream = lines.select("customer_id", "item_id", "date_time", value)
     run_stream(warehouse, "visits", stream, apply_batch)
 
 
@@ -76,7 +77,7 @@ def _slot_items(lines: DataFrame) -> DataFrame:
         F.min("date_time").alias("first_time"),
         F.max("date_time").alias("last_time"),
         F.count("*").alias("line_count"),
-        total("value").alias("net_revenue"),
+        F.sum("cents").alias("cents"),
     )
 
 
@@ -97,7 +98,7 @@ def _visits(slot_items: DataFrame) -> DataFrame:
             F.max("last_time").alias("visit_end"),
             F.sum("line_count").alias("line_count"),
             F.count_distinct("item_id").alias("item_count"),
-            total("net_revenue").alias("net_revenue"),
+            total().alias("net_revenue"),
         )
     )
 
