@@ -8,6 +8,7 @@ from tallyhouse.functions.money import is_refunded, signed_amount, to_cents, tot
 from tallyhouse.functions.text import cut_padding
 from tallyhouse.operators.constraints import all_violations, first_violation
 from tallyhouse.operators.gaps import fill_gaps
+from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.history import order_states, state_order
 from tallyhouse.plans.staging import STAGING_RULES, WIDTHS
 from tallyhouse.sources.increments import typed_lines
@@ -44,49 +45,54 @@ def constraint_violations(tx: Transaction, increments: DataFrame) -> DataFrame:
 
 
 def duplicate_report(increments: DataFrame) -> DataFrame:
-    """The keys that repeat within an increment, and whether the dropped lines said something else."""
+    """The keys that repeat within an increment, and whether the dropped lines differed."""
     key = ["increment_date", "uniq_id"]
+    lines = typed_lines(increments).where("uniq_id IS NOT NULL")
+    # Few keys repeat. Finding them first keeps the values of all other lines out of the shuffles.
+    repeated = lines.groupBy(*key).agg(F.expr("min(line_id) < max(line_id) AS repeats"))
     wordings = (
-        typed_lines(increments)
-        .where("uniq_id IS NOT NULL")
+        lookup(lines, materialize(repeated.where("repeats")), key, "left_semi")
         .groupBy(*key, *ORDER_VALUES)
         .agg(F.count_distinct("line_id").alias("lines"), F.min("line_id").alias("first_line"))
         .withColumn("refunded", is_refunded())
     )
-    return (
-        wordings.groupBy(*key)
-        .agg(
-            F.expr("min(first_line) AS kept_line_id"),
-            F.expr("sum(lines) - 1 AS dropped_lines"),
-            F.expr("sum(lines) - min_by(lines, first_line) AS conflicting_lines"),
-            F.expr("bool_or(refunded) AND NOT min_by(refunded, first_line) AS refund_lost"),
-        )
-        .where("dropped_lines > 0")
+    return wordings.groupBy(*key).agg(
+        F.expr("min(first_line) AS kept_line_id"),
+        F.expr("sum(lines) - 1 AS dropped_lines"),
+        F.expr("sum(lines) - min_by(lines, first_line) AS conflicting_lines"),
+        F.expr("bool_or(refunded) AND NOT min_by(refunded, first_line) AS refund_lost"),
     )
 
 
 def column_profile(increments: DataFrame) -> DataFrame:
     """Nulls, distinct values and greatest text length of every column of every increment."""
-    as_text = (f"CAST({name} AS string) AS {name}" for name in DELIVERED_LINE)
-    values = (
-        increments.selectExpr("line_id", "increment_date", *DELIVERED_LINE)
+    cell = ["increment_date", "column_name"]
+    # Only the counts of lines need repeated arrivals removed, and null flags are enough for those.
+    null_flags = (f"{name} IS NULL AS {name}" for name in DELIVERED_LINE)
+    nulls = (
+        increments.selectExpr("line_id", "increment_date", *null_flags)
         .distinct()
-        .selectExpr("increment_date", *as_text)
-        .unpivot("increment_date", None, "column_name", "value")
-        .groupBy("increment_date", "column_name", "value")
-        .agg(F.count("*").alias("lines"))
+        .groupBy("increment_date")
+        .agg(F.count("*").alias("line_count"), *(F.count_if(c).alias(c) for c in DELIVERED_LINE))
+        .unpivot(["increment_date", "line_count"], None, "column_name", "null_count")
     )
+    as_text = (f"CAST({name} AS string) AS {name}" for name in DELIVERED_LINE)
     text_columns = tuple(name for name, sql_type in DELIVERED_LINE.items() if sql_type == "string")
-    return values.groupBy("increment_date", "column_name").agg(
-        F.expr("sum(lines) AS line_count"),
-        F.expr("sum(if(value IS NULL, lines, 0)) AS null_count"),
-        F.expr("count(value) AS distinct_count"),
-        F.expr(f"max(if(column_name IN {text_columns}, length(value), NULL)) AS max_length"),
+    values = (
+        increments.selectExpr("increment_date", *as_text)
+        .unpivot("increment_date", None, "column_name", "value")
+        .distinct()
+        .groupBy(*cell)
+        .agg(
+            F.expr("count(value) AS distinct_count"),
+            F.expr(f"max(if(column_name IN {text_columns}, length(value), NULL)) AS max_length"),
+        )
     )
+    return nulls.join(values, cell)
 
 
 def delivery_audit(increments: DataFrame) -> DataFrame:
-    """Per day: whether a file came, how many lines came twice, and how late the orders in it were."""
+    """Per day: whether a file came, how many lines came twice, and how late its orders were."""
     kinds = {
         "old_format_lines": "NOT has_status",
         "same_day_lines": "delay = 0",
@@ -162,7 +168,7 @@ def revenue_restatement(increments: DataFrame, staging: DataFrame) -> DataFrame:
 
 
 def refund_delays(increments: DataFrame, staging: DataFrame) -> DataFrame:
-    """How many days after their order refunds first arrive, with the share that has come by then."""
+    """How many days after their order refunds first arrive, and the share come by then."""
     first_refunds = (
         order_states(increments, staging, "date_time", "payment_amount", "status")
         .where(is_refunded())

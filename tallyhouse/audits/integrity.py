@@ -40,9 +40,9 @@ def integrity_report(
     required = ("id", "date_id", "item_id", "customer_id", "city_id")
     checks.append(_row_rules(F_SALES, f_sales, tuple(map(not_null, required))))
     checks.append(_unique(F_SALES, f_sales, "id"))
-    parents = {"date_id": calendar(f_sales.sparkSession), "customer_id": d_customer, "item_id": d_item}
-    for column, parent in parents.items():
-        checks.append(_sum(F_SALES, column, "foreign_key", orphaned_values(f_sales, column, parent)))
+    d_calendar = calendar(f_sales.sparkSession)
+    for key, parent in (("date_id", d_calendar), ("customer_id", d_customer), ("item_id", d_item)):
+        checks.append(_sum(F_SALES, key, "foreign_key", orphaned_values(f_sales, key, parent)))
     return reduce(DataFrame.unionByName, checks)
 
 

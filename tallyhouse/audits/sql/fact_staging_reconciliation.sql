@@ -1,7 +1,11 @@
 WITH ${facts},
 ${dated_lines},
-s AS (SELECT order_date, city_id, count(*) AS n, sum(amount) AS total FROM dated_lines GROUP BY ALL),
-f AS (SELECT order_date, city_id, count(*) AS n, sum(payment_amount) AS total FROM facts GROUP BY ALL)
+s AS (
+    SELECT order_date, city_id, count(*) AS n, sum(amount) AS total FROM dated_lines GROUP BY ALL
+),
+f AS (
+    SELECT order_date, city_id, count(*) AS n, sum(payment_amount) AS total FROM facts GROUP BY ALL
+)
 SELECT order_date, city_id,
        coalesce(s.n, 0) AS staging_lines,
        coalesce(f.n, 0) AS fact_count,

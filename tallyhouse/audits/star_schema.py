@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of, in_calendar, is_date_id
 from tallyhouse.functions.money import from_cents, signed_amount, to_cents, total
-from tallyhouse.operators.keyed import last_per_key
 from tallyhouse.plans.calendar import D_CALENDAR
 from tallyhouse.plans.dimensions import (
     CUSTOMER,
@@ -51,7 +50,8 @@ def load_preflight(
         ("customer_reference", CUSTOMER.table),
         ("item_reference", ITEM.table),
     ):
-        counts[F_SALES.short_name, rule] = f"sum(if(dimension = '{table.short_name}', line_count, 0))"
+        affected_lines = f"sum(if(dimension = '{table.short_name}', line_count, 0))"
+        counts[F_SALES.short_name, rule] = affected_lines
 
     members = candidates(staging, dict(zip(DIMENSIONS, (d_city, d_customer, d_item))))
     undated = staging.where(~in_calendar("date_time")).selectExpr(
@@ -133,7 +133,11 @@ def duplicate_facts(f_sales: DataFrame) -> DataFrame:
     """Groups of facts with equal values, as repeated loads leave them, and the revenue they add."""
     return (
         f_sales.groupBy(*FACT_VALUES)
-        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count("*").alias("copies"))
+        .agg(
+            F.min("id").alias("first_id"),
+            F.max("id").alias("last_id"),
+            F.count("*").alias("copies"),
+        )
         .where("copies > 1")
         .selectExpr(
             "first_id",

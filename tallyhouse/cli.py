@@ -5,17 +5,48 @@ import inspect
 import sys
 from collections.abc import Sequence
 from datetime import date
-from typing import get_args
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.commands import COMMANDS, UsageError
+from tallyhouse.commands import COMMANDS, REPORTS, STREAMS, UsageError
 from tallyhouse.operators.constraints import RefusedDataError
+from tallyhouse.plans.runs import DAILY_STEPS
 from tallyhouse.sources.inputs import SchemaMismatchError
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import ConcurrentWriteError, Warehouse
 
-_PARSERS = {date: date.fromisoformat, int: int}
-_EXPECTED_ERRORS = (UsageError, RefusedDataError, SchemaMismatchError, FileNotFoundError)
+_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+_SWITCH = {"action": "store_true"}
+
+# How to ask for each parameter that a command can have.
+_OPTIONS = {
+    "warehouse": {"help": "root folder of the warehouse"},
+    "inputs": {"help": "folder of input tables, each named <table>.parquet"},
+    "landing": {"help": "folder of raw CSV increments"},
+    "run_id": {"help": "name of the run; the same name again resumes it"},
+    "run_date": {"help": "the day before this one is loaded (default: today)", **_DAY},
+    "day": {"help": "only this day", **_DAY},
+    "first_day": {"help": "the earliest day to load", **_DAY},
+    "last_day": {"help": "the latest day to load", **_DAY},
+    "month": {"help": "only the month of this day", **_DAY},
+    "strict": {"help": "fail, writing nothing, instead of quarantining", **_SWITCH},
+    "stop_after": {"help": "pause after this step", "choices": DAILY_STEPS},
+    "hold_back_unusual": {"help": "leave out increments that look anomalous", **_SWITCH},
+    "any_ids": {"help": "save the sort that numbers the facts by time", **_SWITCH},
+    "null_words": {"help": "CSV fields to read as null, such as NA", "nargs": "+"},
+    "job": {"help": "the streaming job", "choices": STREAMS},
+    "name": {"help": "one of: %(choices)s", "choices": REPORTS, "metavar": "NAME"},
+    "query": {"help": "a Spark SQL query"},
+    "files_per_batch": {"help": "take at most this many files at a time", "type": int},
+    "min_writes": {"help": "leave tables with fewer writes (default: %(default)s)", "type": int},
+}
+
+_EXPECTED_ERRORS = (
+    ConcurrentWriteError,
+    FileNotFoundError,
+    RefusedDataError,
+    SchemaMismatchError,
+    UsageError,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -47,23 +78,19 @@ def _parser() -> argparse.ArgumentParser:
     for command in COMMANDS:
         signature = inspect.signature(command)
         options = commands.add_parser(
-            command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__
+            _dashed(command.__name__), help=command.__doc__, description=command.__doc__
         )
         options.set_defaults(command=command)
-        for parameter in signature.parameters.values():
-            if parameter.annotation is not SparkSession:
-                _add_option(options, parameter)
+        for name, parameter in signature.parameters.items():
+            if name == "spark":
+                continue
+            required = parameter.default is parameter.empty
+            presence = {"required": True} if required else {"default": parameter.default}
+            options.add_argument(f"--{_dashed(name)}", **presence, **_OPTIONS[name])
         if signature.return_annotation is not None:
             options.add_argument("--output", help="write the result to this new Parquet folder")
     return parser
 
 
-def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag = f"--{parameter.name.replace('_', '-')}"
-    kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
-    if kind is bool:
-        options.add_argument(flag, action="store_true")
-    elif parameter.default is inspect.Parameter.empty:
-        options.add_argument(flag, type=_PARSERS.get(kind, str), required=True)
-    else:
-        options.add_argument(flag, type=_PARSERS.get(kind, str), default=parameter.default)
+def _dashed(name: str) -> str:
+    return name.replace("_", "-")

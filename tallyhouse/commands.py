@@ -5,7 +5,8 @@ the folder of raw CSV increments.
 """
 
 import inspect
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,23 +15,37 @@ from tallyhouse.audits import feed, integrity, star_schema
 from tallyhouse.models import (
     accounts,
     anomalies,
+    city_forecast,
+    customer_states,
     customer_value,
-    forecasts,
     recommendations,
     refund_risk,
     segments,
 )
-from tallyhouse.plans import exports, facts, history, maintenance, retention_mart, runs, staging
+from tallyhouse.plans import (
+    dimensions,
+    exports,
+    fact_repair,
+    facts,
+    history,
+    maintenance,
+    retention_mart,
+    runs,
+)
+from tallyhouse.plans.backfill import backfill_staging
 from tallyhouse.plans.bootstrap import CORE_TABLES, create_tables, describe_tables
 from tallyhouse.reports import baskets, customers, items, retention, revenue, sketches
+from tallyhouse.sources.increments import RawIncrements
 from tallyhouse.sources.inputs import read_input, stream_input
-from tallyhouse.sources.landing import RawIncrements, land_increments
+from tallyhouse.sources.landing import land_increments
 from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.views import run_sql
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import ingest, refunds, totals, visits
 from tallyhouse.tables import D_CITY, D_CUSTOMER, D_ITEM, F_SALES, INCREMENTS, STAGING
 
+_log = logging.getLogger(__name__)
+
 
 def _by_name(*functions: Callable[..., DataFrame]) -> dict[str, Callable[..., DataFrame]]:
     return {f"{each.__module__.rpartition('.')[2]}.{each.__name__}": each for each in functions}
@@ -79,17 +94,17 @@ REPORTS = _by_name(
     accounts.account_groups,
     accounts.match_accounts,
     anomalies.score_increments,
+    city_forecast.forecast_revenue,
+    customer_states.project_states,
     customer_value.return_probability,
     customer_value.spend_forecast,
-    forecasts.city_revenue_forecast,
-    forecasts.state_projection,
     recommendations.recommend_items,
     refund_risk.refund_probability,
     segments.segment_customers,
 )
 
 # The stored table that a report's parameter stands for.
-_REPORT_TABLES = {
+REPORT_TABLES = {
     "staging": STAGING,
     "d_city": D_CITY,
     "d_customer": D_CUSTOMER,
@@ -128,18 +143,28 @@ def land(spark: SparkSession, inputs: str, landing: str, day: date | None = None
 
 
 def nightly(
-    warehouse: Warehouse, landing: str, run_date: date | None = None, strict: bool = False
+    warehouse: Warehouse,
+    landing: str,
+    run_date: date | None = None,
+    strict: bool = False,
+    null_words: Sequence[str] = (),
 ) -> DataFrame:
     """Take yesterday's CSV increment through staging, dimensions and facts to the mart."""
     before, day = warehouse.snapshot(), runs.day_to_load(run_date or date.today())
-    runs.run_from_csv(warehouse, landing, f"nightly {day}", day, strict)
+    runs.run_from_csv(warehouse, landing, f"nightly {day}", day, strict, null_words)
     return runs.summarize_run(before, warehouse.snapshot())
 
 
-def load_landed(warehouse: Warehouse, landing: str, run_id: str, strict: bool = False) -> DataFrame:
+def load_landed(
+    warehouse: Warehouse,
+    landing: str,
+    run_id: str,
+    strict: bool = False,
+    null_words: Sequence[str] = (),
+) -> DataFrame:
     """Take all landed CSV increments through staging, dimensions and facts to the mart."""
     before = warehouse.snapshot()
-    runs.run_from_csv(warehouse, landing, run_id, strict=strict)
+    runs.run_from_csv(warehouse, landing, run_id, strict=strict, null_words=null_words)
     return runs.summarize_run(before, warehouse.snapshot())
 
 
@@ -163,7 +188,7 @@ def daily(
     def only_usual(increments: DataFrame, stored: DataFrame) -> DataFrame:
         scores = pin(anomalies.score_increments(increments, stored))
         for day in scores.where("hold_back").collect():
-            print(f"holding back {day.increment_date}: unusual {day.reason}")
+            _log.warning("holding back %s: unusual %s", day.increment_date, day.reason)
         return anomalies.without_held_back(increments, scores)
 
     before = warehouse.snapshot()
@@ -177,7 +202,7 @@ def backfill(
 ) -> DataFrame:
     """Load a range of typed increments into staging and log what each did."""
     with warehouse.transaction() as tx:
-        return staging.backfill(tx, read_input(tx.spark, inputs, INCREMENTS), first_day, last_day)
+        return backfill_staging(tx, read_input(tx.spark, inputs, INCREMENTS), first_day, last_day)
 
 
 def check_feed(warehouse: Warehouse, inputs: str) -> DataFrame:
@@ -186,16 +211,28 @@ def check_feed(warehouse: Warehouse, inputs: str) -> DataFrame:
         return feed.constraint_violations(tx, read_input(tx.spark, inputs, INCREMENTS))
 
 
-def rebuild_facts(warehouse: Warehouse) -> None:
+def load_dimensions(warehouse: Warehouse, strict: bool = False) -> None:
+    """Add staging's new cities, customers and items to the dimensions."""
+    with warehouse.transaction() as tx:
+        dimensions.load_dimensions(tx, strict=strict)
+
+
+def append_facts(warehouse: Warehouse, strict: bool = False) -> None:
+    """Append a fact for every staging row, even if an earlier load holds it already."""
+    with warehouse.transaction() as tx:
+        facts.append_facts(tx, strict)
+
+
+def rebuild_facts(warehouse: Warehouse, any_ids: bool = False) -> None:
     """Replace the facts by exactly one per staging row."""
     with warehouse.transaction() as tx:
-        facts.rebuild_facts(tx)
+        facts.rebuild_facts(tx, repeatable_ids=not any_ids)
 
 
 def repair_facts(warehouse: Warehouse) -> DataFrame:
     """Bring the facts in line with staging, keeping the ids of those that are right."""
     with warehouse.transaction() as tx:
-        return facts.repair_facts(tx)
+        return fact_repair.repair_facts(tx)
 
 
 def refresh_mart(warehouse: Warehouse) -> None:
@@ -240,17 +277,17 @@ def ingest_csv(warehouse: Warehouse, landing: str) -> None:
     ingest.ingest_csv(warehouse, landing)
 
 
-def stream(warehouse: Warehouse, name: str, inputs: str, files_per_batch: int | None = None) -> None:
+def stream(warehouse: Warehouse, job: str, inputs: str, files_per_batch: int | None = None) -> None:
     """Run a streaming job over the files that have arrived since it last ran."""
-    job, table = _choose(STREAMS, name)
-    job(warehouse, stream_input(warehouse.spark, inputs, table, files_per_batch))
+    run, table = STREAMS[job]
+    run(warehouse, stream_input(warehouse.spark, inputs, table, files_per_batch))
 
 
 def report(warehouse: Warehouse, name: str, inputs: str | None = None) -> DataFrame:
     """Run an audit, report or model on the stored tables; those of the feed need inputs."""
-    compute, snapshot = _choose(REPORTS, name), warehouse.snapshot()
+    compute, snapshot = REPORTS[name], warehouse.snapshot()
     wanted = inspect.signature(compute).parameters
-    tables = {key: snapshot.read(table) for key, table in _REPORT_TABLES.items() if key in wanted}
+    tables = {key: snapshot.read(table) for key, table in REPORT_TABLES.items() if key in wanted}
     if "increments" in wanted:
         if not inputs:
             raise UsageError(f"{name} reads the waiting increments and needs --inputs")
@@ -263,13 +300,9 @@ def sql(warehouse: Warehouse, query: str) -> DataFrame:
     return run_sql(warehouse.snapshot(), query)
 
 
-def compact(warehouse: Warehouse, min_writes: int = 8) -> None:
+def compact(warehouse: Warehouse, min_writes: int = maintenance.MANY_WRITES) -> None:
     """Rewrite the tables that are made up of many writes, so that reading them stays fast."""
-    snapshot = warehouse.snapshot()
-    for table in snapshot.tables():
-        if maintenance.write_count(snapshot, table) >= min_writes:
-            with warehouse.transaction() as tx:
-                maintenance.compact(tx, table)
+    maintenance.compact_tables(warehouse, warehouse.snapshot().tables(), min_writes)
 
 
 def unused_folders(warehouse: Warehouse) -> None:
@@ -278,12 +311,6 @@ def unused_folders(warehouse: Warehouse) -> None:
         print(folder)
 
 
-def _choose(choices: dict, name: str):
-    if name not in choices:
-        raise UsageError(f"unknown name {name!r}; choose from {', '.join(choices)}")
-    return choices[name]
-
-
 COMMANDS = (
     bootstrap,
     land,
@@ -293,6 +320,8 @@ COMMANDS = (
     daily,
     backfill,
     check_feed,
+    load_dimensions,
+    append_facts,
     rebuild_facts,
     repair_facts,
     refresh_mart,

@@ -17,8 +17,8 @@ _LATIN_BLOCKS = (range(0x00C0, 0x0250), range(0x1E00, 0x1F00))
 
 
 def _plain_letters() -> dict[str, str]:
-    letters = (chr(code) for block in _LATIN_BLOCKS for code in block)
-    bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in letters if letter.islower()}
+    letters = filter(str.islower, (chr(code) for block in _LATIN_BLOCKS for code in block))
+    bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in letters}
     listed = dict(pair.split("=") for pair in f"{_CYRILLIC} {_SPECIAL_LATIN}".split())
     return {letter: base for letter, base in bases.items() if base.isascii()} | listed
 
@@ -37,12 +37,18 @@ def plain_spelling(name: str) -> Column:
 
 
 def sound_key(plain: str) -> Column:
-    """What the usual transliterations of a name share: Alexei, Aleksey and Aleksei all give alks."""
+    """What the usual transliterations of a name share: Alexei and Aleksey both give alks."""
     spelled_out = F.regexp_replace(F.regexp_replace(plain, "x", "ks"), "ph", "f")
-    consonants = F.regexp_replace(F.regexp_replace(spelled_out, "^[aeijouy]+", "a"), r"\B[aehijouy]", "")
+    one_opening_vowel = F.regexp_replace(spelled_out, "^[aeijouy]+", "a")
+    consonants = F.regexp_replace(one_opening_vowel, r"\B[aehijouy]", "")
     return F.regexp_replace(F.translate(consonants, "cqwz", "kkvs"), r"(.)\1++", "$1")
 
 
 def similarity(left: str, right: str) -> Column:
-    """1 less the edit distance as a share of the longer text; null if either is null."""
-    return F.expr(f"1 - levenshtein({left}, {right}) / greatest(length({left}), length({right}))")
+    """1 less the edit distance as a share of the longer plain name; null if either is null.
+
+    Edits count half between names that sound the same.
+    """
+    distance = F.levenshtein(left, right) / F.greatest(F.length(left), F.length(right))
+    sound_alike = (F.col(left) == F.col(right)) | (sound_key(left) == sound_key(right))
+    return 1 - distance * F.when(sound_alike, 0.5).otherwise(1.0)

@@ -17,7 +17,9 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.keyed import last_per_key
 from tallyhouse.sources.scratch import materialize
 
-_IDENTITY = ("first_name", "last_name", "city_id")
+_NAMES = ("first_name", "last_name")
+_IDENTITY = (*_NAMES, "city_id")
+_ACCOUNT = ("customer_id", *_IDENTITY)
 
 
 def account_groups(staging: DataFrame) -> DataFrame:
@@ -26,8 +28,8 @@ def account_groups(staging: DataFrame) -> DataFrame:
     Names are compared without case and surrounding spaces. ``group_id`` is the group's least
     ``customer_id``; a customer without links is a group of one.
     """
-    names = {name: F.expr(f"nullif(lower(trim({name})), '')") for name in ("first_name", "last_name")}
-    identities = materialize(staging.select("customer_id", *_IDENTITY).distinct().withColumns(names))
+    names = {name: F.expr(f"nullif(lower(trim({name})), '')") for name in _NAMES}
+    identities = materialize(staging.select(*_ACCOUNT).distinct().withColumns(names))
     named = identities.dropna()
     shared = (
         named.groupBy(*_IDENTITY)
@@ -37,7 +39,9 @@ def account_groups(staging: DataFrame) -> DataFrame:
     edges = lookup(named, shared, _IDENTITY, "inner").selectExpr("a", "customer_id AS b")
 
     members = connected_components(edges)
-    groups = members.groupBy("label").agg(F.min("node").alias("group_id"), F.count("*").alias("size"))
+    groups = members.groupBy("label").agg(
+        F.min("node").alias("group_id"), F.count("*").alias("size")
+    )
     grouped = lookup(members, groups, ["label"]).withColumnRenamed("node", "customer_id")
     return (
         identities.select("customer_id")
@@ -105,8 +109,8 @@ def match_accounts(
 
     log_odds = F.lit(log(priors.second_accounts / max(accounts, 1)))
     for field in _IDENTITY:
-        holders = identities.groupBy(field).agg(F.count_distinct("customer_id").alias(f"{field}_count"))
-        pairs = lookup(pairs, holders, [field])
+        holders = F.count_distinct("customer_id").alias(f"{field}_count")
+        pairs = lookup(pairs, identities.groupBy(field).agg(holders), [field])
         log_odds += _evidence(field, getattr(priors, field), accounts)
 
     scored = pairs.select(
@@ -124,10 +128,10 @@ def match_accounts(
 
 
 def _spelled_identities(staging: DataFrame, d_customer: DataFrame) -> DataFrame:
-    seen = staging.select("customer_id", *_IDENTITY).union(d_customer.select("customer_id", *_IDENTITY))
+    seen = staging.select(*_ACCOUNT).union(d_customer.select(*_ACCOUNT))
     return materialize(
         seen.distinct()
-        .withColumns({name: plain_spelling(name) for name in ("first_name", "last_name")})
+        .withColumns({name: plain_spelling(name) for name in _NAMES})
         .withColumns({"first_sound": sound_key("first_name"), "last_sound": sound_key("last_name")})
     )
 
@@ -135,18 +139,17 @@ def _spelled_identities(staging: DataFrame, d_customer: DataFrame) -> DataFrame:
 def _candidate_pairs(identities: DataFrame) -> DataFrame:
     """Each identity with the ``other`` one of the lowest account in each of its blocks."""
     keys = (" || ' ' || ".join((str(number), *fields)) for number, fields in enumerate(_BLOCKS))
-    blocked = identities.selectExpr(
-        "customer_id", *_IDENTITY, f"explode(array({', '.join(keys)})) AS block"
-    ).where("block IS NOT NULL")
+    blocks = f"explode(array({', '.join(keys)})) AS block"
+    blocked = identities.selectExpr(*_ACCOUNT, blocks).where("block IS NOT NULL")
     anchors = (
         blocked.groupBy("block")
-        .agg(F.min(F.struct("customer_id", *_IDENTITY)).alias("other"), F.max("customer_id").alias("highest"))
+        .agg(F.min(F.struct(*_ACCOUNT)).alias("other"), F.max("customer_id").alias("highest"))
         .where("other.customer_id < highest")
     )
     return materialize(
         lookup(blocked, anchors, ["block"], "inner")
         .where("customer_id != other.customer_id")
-        .select("customer_id", *_IDENTITY, "other")
+        .select(*_ACCOUNT, "other")
         .distinct()
     )
 

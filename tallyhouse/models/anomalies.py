@@ -33,7 +33,8 @@ def score_increments(increments: DataFrame, staging: DataFrame, limit: float = 5
     ).distinct()
 
     # From here on there is one row per day and signal.
-    signal, weekday = Window.partitionBy("signal"), Window.partitionBy("signal", F.weekday("increment_date"))
+    signal = Window.partitionBy("signal")
+    weekday = Window.partitionBy("signal", F.weekday("increment_date"))
     usual = F.when(
         F.count("value").over(weekday) >= _MIN_DAYS_PER_WEEKDAY, F.median("value").over(weekday)
     ).otherwise(F.median("value").over(signal))
@@ -44,11 +45,12 @@ def score_increments(increments: DataFrame, staging: DataFrame, limit: float = 5
         .withColumn("score", F.round(F.col("deviation") / spread, 2))
     )
     unusual = F.when(F.abs("score") > limit, F.col("signal"))
+    reason = F.array_join(F.sort_array(F.collect_list(unusual)), ",")
     return scored.groupBy("increment_date", "line_count").agg(
         *(F.expr(f"max(if(signal = '{name}', score, NULL)) AS {name}_score") for name in SIGNALS),
         F.max(F.abs("score")).alias("anomaly_score"),
         (F.count(unusual) > 0).alias("hold_back"),
-        F.nullif(F.array_join(F.sort_array(F.collect_list(unusual)), ","), F.lit("")).alias("reason"),
+        F.nullif(reason, F.lit("")).alias("reason"),
     )
 
 
@@ -59,6 +61,7 @@ def without_held_back(increments: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def _signals(lines: DataFrame, staging: DataFrame) -> DataFrame:
+    """Each day's ``value`` per ``signal``, and the ``least_spread`` that chance alone gives it."""
     member = ["field", "member_id"]
     members = f"stack(2, 'item', item_id, 'city', city_id) AS ({', '.join(member)})"
     history = (
@@ -80,14 +83,14 @@ def _signals(lines: DataFrame, staging: DataFrame) -> DataFrame:
         .withColumn("past_share", F.coalesce(F.try_divide("past_lines", past_total), F.lit(0)))
     )
     days = cells.groupBy("increment_date").agg(
-        *(
-            F.expr(f"sum({column}) FILTER (WHERE field = 'item') AS {name}")
-            for column, name in (("lines", "line_count"), ("with_status", "with_status"), ("refunds", "refunds"))
-        ),
+        F.expr("sum(lines) FILTER (WHERE field = 'item') AS line_count"),
+        F.expr("sum(with_status) FILTER (WHERE field = 'item') AS with_status"),
+        F.expr("sum(refunds) FILTER (WHERE field = 'item') AS refunds"),
         F.expr("percentile_approx(price - past_price, 0.5) FILTER (WHERE field = 'item') AS price"),
         # The Bhattacharyya coefficient, added up over the two fields, before scaling by the lines.
         F.expr("sum(sqrt(lines * past_share)) AS overlap"),
     )
+    # Each signal's value, and the size of the sample that it rests on.
     values = {
         "volume": ("ln(line_count)", "line_count"),
         "mix": ("ln(greatest(1 - overlap / sqrt(line_count) / 2, 0.01))", "line_count"),
@@ -99,5 +102,7 @@ def _signals(lines: DataFrame, staging: DataFrame) -> DataFrame:
         for name, (value, sample) in values.items()
     )
     return days.selectExpr(
-        "increment_date", "line_count", f"stack({len(values)}, {rows}) AS (signal, value, least_spread)"
+        "increment_date",
+        "line_count",
+        f"stack({len(values)}, {rows}) AS (signal, value, least_spread)",
     )

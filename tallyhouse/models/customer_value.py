@@ -14,6 +14,7 @@ from tallyhouse.models.holdout import cut_day
 from tallyhouse.models.regression import fit_correction, to_probability
 from tallyhouse.plans.facts import purchases
 from tallyhouse.reports.customers import purchase_days
+from tallyhouse.sources.scratch import materialize
 
 _RECENT_SPANS = (30, 90, 180)
 
@@ -39,7 +40,8 @@ def spend_forecast(f_sales: DataFrame, days: int = 90) -> DataFrame:
     The fit is on a log scale, so it predicts a typical spend and a few large buyers can't skew it.
     """
     earlier, current = _histories(f_sales, days)
-    features = [*_activity_features(), F.log1p("past_spend"), F.expr("log1p(spend / purchase_days)")]
+    spend_per_day = F.expr("spend / purchase_days")
+    features = [*_activity_features(), F.log1p("past_spend"), F.log1p(spend_per_day)]
     prior = F.log1p("past_spend") * 0.8
     log_spend = fit_correction(earlier, "gaussian", F.log1p("actual_spend"), prior, features)
     bounded = F.greatest(F.least(log_spend, F.lit(_MAX_LOG_SPEND)), F.lit(0.0))
@@ -54,16 +56,17 @@ def spend_forecast(f_sales: DataFrame, days: int = 90) -> DataFrame:
 def _histories(f_sales: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:
     """The customers as of one period before the cut, to learn from, and as of the cut."""
     cut = cut_day(purchases(f_sales), days)
-    bought = purchase_days(f_sales)
-    return _as_of(bought, cut - timedelta(days), days), _as_of(bought, cut, days)
+    both = materialize(_as_of(purchase_days(f_sales), [cut - timedelta(days), cut], days))
+    return both.where(F.col("as_of") < cut), both.where(F.col("as_of") == cut)
 
 
-def _as_of(bought: DataFrame, day: date, days: int) -> DataFrame:
-    """What each customer had done by ``day``, and what they did in the ``days`` after it."""
+def _as_of(bought: DataFrame, viewpoints: list[date], days: int) -> DataFrame:
+    """What each customer had done by each of these days, and did in the ``days`` after it."""
     return (
-        bought.withColumn("age", F.datediff(F.lit(day), "order_date"))
+        bought.withColumn("as_of", F.explode(F.lit(viewpoints)))
+        .withColumn("age", F.datediff("as_of", "order_date"))
         .where(F.col("age") >= -days)
-        .groupBy("customer_id")
+        .groupBy("customer_id", "as_of")
         .agg(
             F.expr("min(if(age >= 0, age, NULL)) AS recency_days"),
             F.expr("max(age) AS tenure_days"),
@@ -79,7 +82,8 @@ def _as_of(bought: DataFrame, day: date, days: int) -> DataFrame:
 
 
 def _activity_features() -> list[Column]:
-    counts = ["recency_days", "tenure_days", "purchase_days", *(f"days_in_{n}" for n in _RECENT_SPANS)]
+    recent = (f"days_in_{n}" for n in _RECENT_SPANS)
+    counts = ["recency_days", "tenure_days", "purchase_days", *recent]
     # How many purchases the silence has lasted for, at the customer's own earlier pace.
     missed = "recency_days * purchase_days / (tenure_days - recency_days + 30)"
     return [F.expr(f"log1p({value})") for value in (*counts, missed)]

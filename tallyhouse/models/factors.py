@@ -2,55 +2,64 @@
 
 import sys
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Sent with the tasks, so that executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-RANK = 16
+_RANK = 16
 _CONFIDENCE = 3.0
 _PENALTY = 0.5
 _CUSTOMERS_PER_STEP = 2048
 
-# Per item: a RANK x RANK matrix, a right-hand side, and the number of its buyers.
-SUMS_PER_ITEM = RANK * RANK + RANK + 1
+# Per item: a square matrix, a right-hand side, and the number of its buyers.
+_SUMS_PER_ITEM = _RANK * _RANK + _RANK + 1
 
+Batches = Iterator[pa.RecordBatch]
 
-def starting_factors(item_count: int) -> np.ndarray:
-    factors = np.random.default_rng(0).normal(size=(item_count, RANK))
-    return factors / np.linalg.norm(factors, axis=1, keepdims=True)
 
+class ItemModel(NamedTuple):
+    """Item ids and a row of factors for each. Customers' factors follow from their purchases."""
 
-def item_sums(batches: Iterator[pa.RecordBatch], items: np.ndarray) -> Iterator[pa.RecordBatch]:
+    ids: np.ndarray
+    factors: np.ndarray
+
+
+def starting_model(item_ids: np.ndarray) -> ItemModel:
+    factors = np.random.default_rng(0).normal(size=(len(item_ids), _RANK))
+    return ItemModel(item_ids, factors / np.linalg.norm(factors, axis=1, keepdims=True))
+
+
+def item_sums(batches: Batches, model: ItemModel) -> Batches:
     """One task's share of every item's normal equations, as ``(cell, value)`` rows to be added up.
 
     A last, imagined item that everyone has bought carries the sums over all customers.
     """
-    sums = np.zeros((len(items) + 1, SUMS_PER_ITEM))
-    for _, bought, customers in _customer_factors(batches, items):
+    sums = np.zeros((len(model.ids) + 1, _SUMS_PER_ITEM))
+    for _, bought, customers in _customer_factors(batches, model):
         terms = _terms(customers)
         sums[:-1] += bought.T @ terms
         sums[-1] += terms.sum(axis=0)
     yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
 
 
-def solve_items(cells: pa.Table, item_count: int) -> np.ndarray:
-    """The item factors for the added-up rows of :func:`item_sums`."""
-    sums = np.zeros((item_count + 1, SUMS_PER_ITEM))
+def solve_items(cells: pa.Table, item_ids: np.ndarray) -> ItemModel:
+    """The model for the added-up rows of :func:`item_sums`."""
+    sums = np.zeros((len(item_ids) + 1, _SUMS_PER_ITEM))
     sums.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()
-    return _solve(sums[:-1], sums[-1])
+    return ItemModel(item_ids, _solve(sums[:-1], sums[-1]))
 
 
-def best_items(
-    batches: Iterator[pa.RecordBatch], items: np.ndarray, item_ids: np.ndarray, count: int
-) -> Iterator[pa.RecordBatch]:
+def best_items(batches: Batches, model: ItemModel, count: int) -> Batches:
     """Each customer's best items that they haven't bought. Ties go to the earlier item."""
-    for customer_ids, bought, customers in _customer_factors(batches, items):
+    for customer_ids, bought, customers in _customer_factors(batches, model):
         # Digits beyond these depend on the order in which partial sums happened to be added.
-        scores = np.where(bought > 0, -np.inf, (customers @ items.T).round(6))
+        scores = np.where(bought > 0, -np.inf, (customers @ model.factors.T).round(6))
         everyone = np.arange(len(scores))
         for rank in range(1, count + 1):
             best = scores.argmax(axis=1)
@@ -59,23 +68,24 @@ def best_items(
             columns = {
                 "customer_id": customer_ids,
                 "item_rank": np.full(len(best), rank, dtype=np.int32),
-                "item_id": item_ids[best],
+                "item_id": model.ids[best],
                 "score": score,
             }
             yield pa.record_batch(columns).filter(np.isfinite(score))
 
 
 def _customer_factors(
-    batches: Iterator[pa.RecordBatch], items: np.ndarray
+    batches: Batches, model: ItemModel
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """Customer ids, their 0/1 purchase matrix and their factors, given the item factors."""
-    terms = _terms(items)
+    """Customer ids, their 0/1 matrix of purchases among the model's items, and their factors."""
+    terms, known_ids = _terms(model.factors), pa.array(model.ids)
     for batch in batches:
         for start in range(0, len(batch), _CUSTOMERS_PER_STEP):
             step = batch.slice(start, _CUSTOMERS_PER_STEP)
-            positions = step["positions"]
-            bought = np.zeros((len(step), len(items)))
-            bought[positions.value_parent_indices().to_numpy(), positions.flatten().to_numpy()] = 1
+            columns = pc.index_in(step["item_ids"].flatten(), known_ids)
+            rows = step["item_ids"].value_parent_indices().filter(columns.is_valid())
+            bought = np.zeros((len(step), len(model.ids)))
+            bought[rows.to_numpy(), columns.drop_null().to_numpy()] = 1
             yield step["customer_id"], bought, _solve(bought @ terms, terms.sum(axis=0))
 
 
@@ -87,8 +97,8 @@ def _terms(factors: np.ndarray) -> np.ndarray:
 
 def _solve(own: np.ndarray, overall: np.ndarray) -> np.ndarray:
     """Weighted least squares for each row, from the terms of its partners and of everyone."""
-    matrix_cells = RANK * RANK
-    left = (overall[:matrix_cells] + _CONFIDENCE * own[:, :matrix_cells]).reshape(-1, RANK, RANK)
-    left += _PENALTY * np.maximum(own[:, -1], 1)[:, None, None] * np.eye(RANK)
+    matrix_cells = _RANK * _RANK
+    left = (overall[:matrix_cells] + _CONFIDENCE * own[:, :matrix_cells]).reshape(-1, _RANK, _RANK)
+    left += _PENALTY * np.maximum(own[:, -1], 1)[:, None, None] * np.eye(_RANK)
     right = (1 + _CONFIDENCE) * own[:, matrix_cells:-1, None]
     return np.linalg.solve(left, right)[:, :, 0]

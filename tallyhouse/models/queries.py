@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.models import (
     accounts,
     anomalies,
+    city_forecast,
+    customer_states,
     customer_value,
-    forecasts,
     recommendations,
     refund_risk,
     segments,
@@ -27,12 +28,12 @@ def customer_fuzzy_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_state_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Idle, new and returning customers, projected twelve weeks ahead."""
-    return forecasts.state_projection(read_input(spark, data_dir, F_SALES))
+    return customer_states.project_states(read_input(spark, data_dir, F_SALES))
 
 
 def city_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's daily revenue, forecast four weeks ahead, beside what happened."""
-    return forecasts.city_revenue_forecast(read_input(spark, data_dir, F_SALES))
+    return city_forecast.forecast_revenue(read_input(spark, data_dir, F_SALES))
 
 
 def customer_return_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ number of sums per item, so a pass shuffles no purchases at all.
 """
 
 from functools import reduce
+from math import ceil
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.models import factors
 from tallyhouse.models.holdout import cut_day
-from tallyhouse.operators.surrogate_keys import with_row_number
 from tallyhouse.plans.facts import purchases
 from tallyhouse.sources.scratch import materialize
 
@@ -28,19 +28,27 @@ def recommend_items(
     """The ``count`` best items for each buyer that they hadn't bought by the cut.
 
     Every task holds a model's item factors, so a catalogue larger than ``items_per_model`` is
-    split among several models, and their recommendations are merged by score.
+    split evenly among several models, and their recommendations are merged by score.
     """
     bought = purchases(f_sales)
-    bought = bought.where(F.col("order_date") <= cut_day(bought, held_back_days))
-    by_sales = bought.groupBy("item_id").count().orderBy(F.desc("count"), "item_id")
-    catalogue = with_row_number(by_sales.select("item_id"), "serial")
+    # A customer's set of items is never larger than the catalogue.
+    customers = materialize(
+        bought.where(F.col("order_date") <= cut_day(bought, held_back_days))
+        .groupBy("customer_id")
+        .agg(F.collect_set("item_id").alias("item_ids"))
+    )
+    catalogue = customers.selectExpr("explode(item_ids) AS item_id").groupBy("item_id").count()
+    models = ceil(catalogue.count() / items_per_model)
+    if models == 0:
+        return f_sales.sparkSession.createDataFrame([], _COLUMNS)
+    if models == 1:
+        return _recommend_among(catalogue, customers, count)
 
-    parts = [
-        _recommend_among(bought, catalogue.where(F.col("serial").between(first + 1, first + items_per_model)), count)
-        for first in range(0, catalogue.count(), items_per_model)
-    ]
-    if len(parts) <= 1:
-        return parts[0] if parts else f_sales.sparkSession.createDataFrame([], _COLUMNS)
+    model_number = F.pmod(F.xxhash64("item_id"), F.lit(models))
+    parts = (
+        _recommend_among(catalogue.where(model_number == number), customers, count)
+        for number in range(models)
+    )
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "item_id")
     return (
         reduce(DataFrame.unionByName, parts)
@@ -49,26 +57,19 @@ def recommend_items(
     )
 
 
-def _recommend_among(bought: DataFrame, items: DataFrame, count: int) -> DataFrame:
-    spark = bought.sparkSession
-    item_ids = items.toArrow().sort_by("serial")["item_id"].to_numpy()
-    position = F.col("serial") - F.min("serial").over(Window.partitionBy())
-    customers = materialize(
-        bought.join(F.broadcast(items.withColumn("position", position)), "item_id", "left")
-        .groupBy("customer_id")
-        .agg(F.collect_set("position").alias("positions"))
-    )
-
-    item_factors = factors.starting_factors(len(item_ids))
+def _recommend_among(items: DataFrame, customers: DataFrame, count: int) -> DataFrame:
+    most_bought_first = items.toArrow().sort_by([("count", "descending"), ("item_id", "ascending")])
+    if len(most_bought_first) == 0:
+        return items.sparkSession.createDataFrame([], _COLUMNS)
+    model = factors.starting_model(np.array(most_bought_first["item_id"]))
     for _ in range(_PASSES):
-        item_factors = _improve(customers, item_factors)
-    model = spark.sparkContext.broadcast((item_factors, item_ids))
-    return customers.mapInArrow(lambda batches: factors.best_items(batches, *model.value, count), _COLUMNS)
+        model = _improve(model, customers)
+    return customers.mapInArrow(lambda batches: factors.best_items(batches, model, count), _COLUMNS)
 
 
-def _improve(customers: DataFrame, item_factors: np.ndarray) -> np.ndarray:
+def _improve(model: factors.ItemModel, customers: DataFrame) -> factors.ItemModel:
     shares = customers.mapInArrow(
-        lambda batches: factors.item_sums(batches, item_factors), "cell bigint, value double"
+        lambda batches: factors.item_sums(batches, model), "cell bigint, value double"
     )
     cells = shares.groupBy("cell").agg(F.sum("value").alias("value"))
-    return factors.solve_items(cells.toArrow(), len(item_factors))
+    return factors.solve_items(cells.toArrow(), model.ids)

@@ -35,8 +35,9 @@ def refund_probability(staging: DataFrame, days: int = 90) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.count_if("refunded").alias("refunds"))
     )
     overall = cells.selectExpr("(sum(refunds) + 0.5D) / (sum(lines) + 1)").first()[0] or 0.5
+    smoothed = (F.sum("refunds") + _PRIOR_LINES * overall) / (F.sum("lines") + _PRIOR_LINES)
     items = cells.groupBy("item_id").agg(
-        ((F.sum("refunds") + _PRIOR_LINES * overall) / (F.sum("lines") + _PRIOR_LINES)).alias("rate"),
+        smoothed.alias("rate"),
         F.expr("sum(size * lines) / sum(if(size IS NULL, NULL, lines)) AS usual_size"),
     )
 

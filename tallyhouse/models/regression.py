@@ -43,7 +43,7 @@ def fit_correction(
         family=family, offsetCol="prior", weightCol="weight", regParam=_PENALTY, tol=1e-3
     )
     model = learner.fit(examples.withColumn("features", array_to_vector("features")))
-    terms = (feature * float(coefficient) for feature, coefficient in zip(features, model.coefficients))
+    terms = (feature * float(factor) for feature, factor in zip(features, model.coefficients))
     return sum(terms, start=prior + model.intercept)
 
 

@@ -43,7 +43,7 @@ def segment_customers(f_sales: DataFrame, segments: int = 5) -> DataFrame:
 
 
 def _centres(points: DataFrame, count: int) -> list[list[float]]:
-    """The centres of the clusters that have members. A start that leaves one empty is tried anew."""
+    """The centres of the clusters with members. A start that leaves one empty is tried anew."""
     features = points.select(array_to_vector("point").alias("features"))
     for seed in _SEEDS:
         model = KMeans(k=count, seed=seed, maxIter=50, tol=0.01).fit(features)

@@ -6,8 +6,9 @@ active AS (
 ),
 weeks AS (
     SELECT customer_id,
-           unnest(generate_series(min(monday), (SELECT max(monday) FROM active), INTERVAL 7 DAYS))::DATE
-               AS monday
+           unnest(
+               generate_series(min(monday), (SELECT max(monday) FROM active), INTERVAL 7 DAYS)
+           )::DATE AS monday
     FROM active
     GROUP BY customer_id
 ),

@@ -1,7 +1,10 @@
+-- lower() maps letter by letter, so Unicode's rules for İ and for a final Σ are spelled out.
 WITH RECURSIVE identities AS (
     SELECT DISTINCT customer_id, city_id,
-           nullif(lower(trim(first_name, ' ')), '') AS first_name,
-           nullif(lower(trim(last_name, ' ')), '') AS last_name
+           nullif(lower(regexp_replace(
+               replace(trim(COLUMNS('first_name|last_name'), ' '), 'İ', 'i' || chr(775)),
+               '(\pL)Σ(\PL|$)', '\1ς\2', 'g'
+           )), '')
     FROM user_order_log
 ),
 links AS (

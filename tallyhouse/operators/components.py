@@ -34,7 +34,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their labels; unlabelled nodes stay as they are."""
     renamed = labels.selectExpr(f"node AS {column}", "label AS _new")
-    return lookup(rows, renamed, [column]).withColumn(column, F.coalesce("_new", column)).drop("_new")
+    labelled = lookup(rows, renamed, [column])
+    return labelled.withColumn(column, F.coalesce("_new", column)).drop("_new")
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:

@@ -46,7 +46,8 @@ def first_violation(rules: Sequence[Rule]) -> Column:
 def all_violations(rules: Sequence[Rule]) -> Column:
     """The rules that a row breaks, as an array of ``(column_name, rule)``."""
     checks = (
-        f"if({rule.broken_when}, struct('{rule.column}' AS column_name, '{rule.name}' AS rule), NULL)"
+        f"CASE WHEN {rule.broken_when}"
+        f" THEN struct('{rule.column}' AS column_name, '{rule.name}' AS rule) END"
         for rule in rules
     )
     return F.expr(f"array_compact(array({', '.join(checks)}))")

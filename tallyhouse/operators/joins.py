@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import shuffle_partitions
+
 _SAMPLE_FRACTION = 0.01
 
 # The smallest share that Spark's frequent-items summary can look for. It lists at most the
@@ -17,8 +19,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
 
     A table within the session's broadcast limit is broadcast. Otherwise the rows of hot keys are
     spread over all partitions and only those keys' table rows are repeated to meet them. A sample
-    decides which keys count as hot, so it affects the balance but never the result. Rows are
-    spread by their values: aggregate exact copies first.
+    decides which keys count as hot, so it affects the balance but never the result.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. The key columns must have the
     same types on both sides.
@@ -27,9 +28,10 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
 
-    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = shuffle_partitions(rows.sparkSession)
     is_hot = has_key_hash(key, _hot_key_hashes(rows, key, share=0.5 / ways))
-    salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(ways))).otherwise(0)
+    # Salting by the task that read a row parts exact copies too, and is the same on a retry.
+    salt = F.when(is_hot, F.spark_partition_id() % ways).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
     return (
         rows.withColumn("_salt", salt)

@@ -1,52 +1,51 @@
-"""Numbering rows without passing them through one task or a shuffle.
-
-The rows are written once together with their place in their partition. Numbers are worked out from
-that stored place, so every reader, and every task that is run again, sees the same ones.
-"""
+"""Numbering rows without passing them through one task."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.scratch import materialize
 
-# monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
-ROWS_PER_PARTITION = 2**33
+_IDS_PER_BLOCK = 2**12
+
+# Far more tasks than Spark can run in one stage.
+_MAX_TASKS = 2**24
+
+
+def index_in_partition() -> Column:
+    """Counts the rows of each partition from 0."""
+    # That count is kept in the lower 33 bits.
+    return F.monotonically_increasing_id() % 2**33
 
 
-def with_serial(rows: DataFrame) -> DataFrame:
-    """Add ``serial``, a distinct positive number. Partitions take turns, so there can be gaps."""
-    placed = _with_place(rows)
-    partitions = placed.selectExpr("max(_partition) + 1").scalar()
-    serial = F.col("_index") * partitions + F.expr("_partition + 1")
-    return placed.withColumn("serial", serial).drop("_partition", "_index")
+def with_new_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give the rows a distinct ``id`` above all ids of the ``stored`` table, with gaps.
+
+    Tasks take blocks of ids in turn, as sessions do with a cached database sequence, so this needs
+    neither a shuffle nor a count. Write the result straight away: which row gets which id is
+    settled only by the attempt of a task that commits its file.
+    """
+    block = f"_index div {_IDS_PER_BLOCK} * {_MAX_TASKS} + _task"
+    serial = F.expr(f"({block}) * {_IDS_PER_BLOCK} + _index % {_IDS_PER_BLOCK} + 1")
+    last_id = stored.selectExpr("greatest(max(id), 0)").scalar()
+    return _with_place(rows).withColumn("id", last_id + serial).drop("_task", "_index")
 
 
 def with_row_number(rows: DataFrame, name: str) -> DataFrame:
     """Number sorted rows from 1 without gaps, in a column called ``name``."""
-    placed = _with_place(rows)
+    # A sort samples its range bounds, so the places are stored before two branches rely on them.
+    placed = materialize(_with_place(rows))
     # One row per partition.
     offsets = (
-        placed.groupBy("_partition")
+        placed.groupBy("_task")
         .count()
-        .selectExpr("_partition", "sum(count) OVER (ORDER BY _partition) - count AS _offset")
+        .selectExpr("_task", "sum(count) OVER (ORDER BY _task) - count AS _offset")
     )
     return (
-        placed.join(F.broadcast(offsets), "_partition")
+        placed.join(F.broadcast(offsets), "_task")
         .withColumn(name, F.expr("_offset + _index + 1"))
-        .drop("_partition", "_index", "_offset")
+        .drop("_task", "_index", "_offset")
     )
 
 
-def id_after(stored: DataFrame) -> Column:
-    """Turns ``serial`` into an id above all ids of the stored table."""
-    return F.col("serial") + stored.selectExpr("greatest(max(id), 0)").scalar()
-
-
 def _with_place(rows: DataFrame) -> DataFrame:
-    return materialize(
-        rows.selectExpr(
-            "*",
-            "spark_partition_id() AS _partition",
-            f"monotonically_increasing_id() % {ROWS_PER_PARTITION} AS _index",
-        )
-    )
+    return rows.withColumns({"_task": F.spark_partition_id(), "_index": index_in_partition()})

@@ -39,7 +39,7 @@ def create_tables(tx: Transaction, take_over_from: str | None = None, copy: bool
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
-    """A temporary warehouse that starts with these input tables; jobs leave the inputs untouched."""
+    """A temporary warehouse that starts with these input tables and leaves them untouched."""
     warehouse = Warehouse.temporary(spark)
     with warehouse.transaction() as tx:
         for table in tables:

@@ -7,8 +7,7 @@ from tallyhouse.functions.dates import from_date_id, in_calendar, is_date_id, to
 from tallyhouse.functions.money import signed_amount, to_cents
 from tallyhouse.operators.constraints import fail_on_refusals, orphaned_values
 from tallyhouse.operators.joins import fits_broadcast, lookup
-from tallyhouse.operators.ordered import in_order
-from tallyhouse.operators.surrogate_keys import id_after, with_row_number, with_serial
+from tallyhouse.operators.surrogate_keys import with_new_ids, with_row_number
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Transaction
 from tallyhouse.tables import D_CUSTOMER, D_ITEM, F_SALES, FACT_VALUES, STAGING, Table
@@ -35,8 +34,8 @@ def purchases(f_sales: DataFrame) -> DataFrame:
 
 
 def last_day(facts: DataFrame) -> Column:
-    """The latest ``order_date`` of these facts, as a value that any other query can use."""
-    return facts.agg(F.max("order_date")).scalar()
+    """The latest day of these dated facts, as a value that any other query can use."""
+    return facts.agg(F.max("date_id").alias("latest")).select(from_date_id("latest")).scalar()
 
 
 def to_facts(staging: DataFrame) -> DataFrame:
@@ -55,19 +54,18 @@ def append_facts(tx: Transaction, strict: bool = False) -> None:
     facts = _mark_unknown(facts, tx.read(D_CUSTOMER), "customer_id", "unknown_customer")
     facts = _mark_unknown(facts, tx.read(D_ITEM), "item_id", "unknown_item")
     reason = (
-        F.when(F.col("date_id").isNull(), OUTSIDE_CALENDAR)
+        F.when(~in_calendar("date_time"), OUTSIDE_CALENDAR)
         .when(F.col("unknown_customer"), "unknown_customer")
         .when(F.col("unknown_item"), "unknown_item")
     )
-    refusal = F.expr("if(reason IS NULL, NULL, struct(uniq_id, reason, date_time)) AS refusal")
-    checked = with_serial(facts.withColumn("reason", reason).select(refusal, *FACT_VALUES))
+    checked = facts.withColumn("reason", reason)
 
-    refused = checked.where("refusal.reason IS NOT NULL").selectExpr("refusal.*", *FACT_VALUES)
+    refused = checked.where("reason IS NOT NULL")
     if strict:
         fail_on_refusals(refused.select("uniq_id", "reason"), F_SALES.name)
     tx.replace(REFUSED_FACTS, refused)
-    accepted = checked.where("refusal.reason IS NULL")
-    tx.append(F_SALES, accepted.withColumn("id", id_after(tx.read(F_SALES))))
+    accepted = checked.where("reason IS NULL").select(*FACT_VALUES)
+    tx.append(F_SALES, with_new_ids(accepted, tx.read(F_SALES)))
 
 
 def append_new_days(tx: Transaction) -> DataFrame:
@@ -75,54 +73,35 @@ def append_new_days(tx: Transaction) -> DataFrame:
     stored = tx.read(F_SALES)
     # At most one row per calendar day.
     loaded_days = F.broadcast(dated_facts(stored).select("date_id").distinct())
-    facts = to_facts(tx.read(STAGING).where(in_calendar("date_time")))
-    new_facts = with_serial(facts.selectExpr(*FACT_VALUES).join(loaded_days, "date_id", "left_anti"))
-    tx.append(F_SALES, new_facts.withColumn("id", id_after(stored)))
-    return new_facts.selectExpr(*FACT_VALUES)
+    facts = to_facts(tx.read(STAGING).where(in_calendar("date_time"))).select(*FACT_VALUES)
+    tx.append(F_SALES, with_new_ids(facts.join(loaded_days, "date_id", "left_anti"), stored))
+    return tx.written(F_SALES)
 
 
-def rebuild_facts(tx: Transaction) -> None:
-    """Replace the facts by one per staging row, numbered by time, so a rerun doubles nothing."""
-    facts = to_facts(tx.read(STAGING))
-    is_dated = in_calendar("date_time")
-    by_time = facts.where(is_dated).orderBy("date_time", "uniq_id")
-    tx.replace(F_SALES, with_row_number(by_time.drop("date_time"), "id"))
-    tx.replace(REFUSED_FACTS, facts.where(~is_dated).withColumn("reason", F.lit(OUTSIDE_CALENDAR)))
-
+def rebuild_facts(tx: Transaction, repeatable_ids: bool = True) -> None:
+    """Replace the facts by exactly one per staging row, so that a rerun doubles nothing.
 
-def repair_facts(tx: Transaction) -> DataFrame:
-    """Make the facts agree with staging by the fewest deletes and inserts, and return those.
-
-    Facts are matched to order lines by their values alone. Of equal facts the oldest are kept.
+    Args:
+        repeatable_ids: number the facts from 1 by time and note each one's order line. Turning
+            this off saves a sort of the whole table where nothing refers to the ids.
     """
-    stored = tx.read(F_SALES, "uniq_id")
-    wanted = to_facts(tx.read(STAGING).where(in_calendar("date_time"))).drop("date_time")
-    both = stored.unionByName(wanted, allowMissingColumns=True)
-    # Among equal rows the wanted ones sort first and count down; the stored ones count back up.
-    counted = in_order(both, ["id", "uniq_id"], group=list(FACT_VALUES)).with_running_sums(
-        surplus=F.expr("if(id IS NULL, -1, 1)")
-    )
-    action = F.expr(
-        "CASE WHEN surplus_so_far > 0 THEN 'delete'"
-        " WHEN id IS NULL AND surplus_so_far >= surplus_total THEN 'insert' END AS action"
-    )
-    changes = with_serial(counted.rows.select(action, *F_SALES.columns).where("action IS NOT NULL"))
-
-    if not changes.isEmpty():
-        kept = stored.join(changes.where("action = 'delete'"), "id", "left_anti")
-        inserted = changes.where("action = 'insert'").withColumn("id", id_after(stored))
-        tx.replace(F_SALES, kept)
-        tx.append(F_SALES, inserted)
-    return changes.selectExpr("action", "id AS deleted_id", *FACT_VALUES)
+    facts, is_dated = to_facts(tx.read(STAGING)), in_calendar("date_time")
+    dated = facts.where(is_dated)
+    if repeatable_ids:
+        numbered = with_row_number(dated.orderBy("date_time", "uniq_id").drop("date_time"), "id")
+    else:
+        numbered = with_new_ids(dated.select(*FACT_VALUES), tx.read(F_SALES))
+    tx.replace(F_SALES, numbered)
+    tx.replace(REFUSED_FACTS, facts.where(~is_dated).withColumn("reason", F.lit(OUTSIDE_CALENDAR)))
 
 
 def _mark_unknown(facts: DataFrame, dimension: DataFrame, key: str, flag: str) -> DataFrame:
     """Add ``flag``, true where the dimension lacks the fact's member."""
     members = dimension.selectExpr(key, "true AS _listed")
     if fits_broadcast(members):
-        marked = lookup(facts, members, [key]).withColumn(flag, F.col("_listed").isNull())
+        listed, is_unknown = members, F.col("_listed").isNull()
     else:
         # Unknown members are usually few, and joining those spares the facts a shuffle.
-        unknown = materialize(orphaned_values(facts, key, members).selectExpr(key, "true AS _listed"))
-        marked = lookup(facts, unknown, [key]).withColumn(flag, F.col("_listed").isNotNull())
-    return marked.drop("_listed")
+        orphans = orphaned_values(facts, key, members).selectExpr(key, "true AS _listed")
+        listed, is_unknown = materialize(orphans), F.col("_listed").isNotNull()
+    return lookup(facts, listed, [key]).withColumn(flag, is_unknown).drop("_listed")

@@ -46,7 +46,7 @@ def order_states(increments: DataFrame, staging: DataFrame, *columns: str) -> Da
     """
     key = ["uniq_id", "increment_date"]
     lines = typed_lines(increments).where("uniq_id IS NOT NULL")
-    delivered = first_per_key(lines.selectExpr(*key, "line_id", "has_status", *columns), key, "line_id")
+    delivered = first_per_key(lines.select(*key, "line_id", "has_status", *columns), key, "line_id")
     delivered_ids = lines.select("uniq_id").distinct()
     stored = staging.selectExpr("uniq_id", *columns).join(delivered_ids, "uniq_id", "left_semi")
     return delivered.drop("line_id").unionByName(stored, allowMissingColumns=True)

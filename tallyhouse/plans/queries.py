@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans import bootstrap, exports, facts, history, retention_mart, runs, staging
+from tallyhouse.plans.backfill import backfill_staging
 from tallyhouse.plans.bootstrap import trial_warehouse
 from tallyhouse.plans.dimensions import CITY, CUSTOMER, ITEM, Dimension, load_dimensions
+from tallyhouse.plans.fact_repair import repair_facts
 from tallyhouse.plans.retention_mart import RETENTION_MART
+from tallyhouse.sources.increments import RawIncrements
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.landing import RawIncrements, land_increments
+from tallyhouse.sources.landing import land_increments
 from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.tables import D_CITY, D_CUSTOMER, D_ITEM, F_SALES, INCREMENTS, STAGING
@@ -88,7 +91,7 @@ def staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_backfill_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each waiting increment does to staging when they are loaded oldest first."""
     with trial_warehouse(spark, data_dir, STAGING).transaction() as tx:
-        return staging.backfill(tx, read_input(spark, data_dir, INCREMENTS))
+        return backfill_staging(tx, read_input(spark, data_dir, INCREMENTS))
 
 
 def city_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +128,7 @@ def sales_fact_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_repair_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deletes and inserts that brought the fact table in line with staging."""
     with trial_warehouse(spark, data_dir, STAGING, F_SALES).transaction() as tx:
-        return facts.repair_facts(tx)
+        return repair_facts(tx)
 
 
 def retention_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,9 +139,10 @@ def retention_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retention mart after the facts were rebuilt from staging and the mart refreshed."""
     warehouse = _warehouse_with_mart(spark, data_dir)
-    runs.run_steps(
-        warehouse, _RUN_ID, {"facts": facts.rebuild_facts, "mart": retention_mart.refresh_mart}
-    )
+    with warehouse.transaction() as tx:
+        facts.rebuild_facts(tx, repeatable_ids=False)
+    with warehouse.transaction() as tx:
+        retention_mart.refresh_mart(tx)
     return warehouse.read(RETENTION_MART)
 
 

@@ -32,7 +32,8 @@ named AS (
            l.fields[list_position(h.fields, 'item_name')] AS item_name,
            l.fields[list_position(h.fields, 'quantity')] AS quantity,
            l.fields[list_position(h.fields, 'payment_amount')] AS payment_amount,
-           if('status' IN h.fields, l.fields[list_position(h.fields, 'status')], 'shipped') AS status
+           if('status' IN h.fields, l.fields[list_position(h.fields, 'status')], 'shipped')
+               AS status
     FROM records l
     JOIN records h ON h.increment_id = l.increment_id AND h.line_id IS NULL
     JOIN increment_files ON increment_files.increment_id = l.increment_id

@@ -3,6 +3,9 @@
 Sets are counted level by level, after Agrawal and Srikant, "Fast algorithms for mining association
 rules" (VLDB 1994). Spark's FP-growth has no limit on the size of a set, and the huge baskets of a
 shared account would make it list exponentially many.
+
+The work is done on partial sets: the ``items`` chosen so far, the ``rest`` of their basket that
+sorts after them, and the number of ``copies`` of that basket.
 """
 
 from functools import reduce
@@ -14,6 +17,9 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.facts import purchases
 from tallyhouse.sources.scratch import materialize
 
+_LARGE_BASKET = 32
+_NO_ITEMS = "CAST(array() AS array<bigint>) AS items"
+
 
 def frequent_item_sets(
     f_sales: DataFrame, max_size: int = 4, min_baskets: int = 5, one_in: int = 1000
@@ -30,17 +36,52 @@ def frequent_item_sets(
         .agg(F.sort_array(F.collect_set("item_id")).alias("rest"))
         .groupBy("rest")
         .agg(F.count("*").alias("copies"))
+        .withColumn("basket", F.monotonically_increasing_id())
     )
-    basket_total = baskets.agg(F.sum("copies")).first()[0] or 0
+    basket_total = _count_baskets(baskets)
     support = max(min_baskets, -(-basket_total // one_in))
 
-    levels: list[DataFrame] = []
-    partial_sets = baskets.selectExpr("CAST(array() AS array<bigint>) AS items", "rest", "copies")
-    for _ in range(max_size):
-        if levels:
-            partial_sets = _extend(partial_sets, levels[-1])
-        levels.append(materialize(_count_completions(partial_sets).where(f"basket_count >= {support}")))
-    return _with_lift(reduce(DataFrame.unionByName, levels[1:]), levels[0], basket_total)
+    def frequent(counts: DataFrame) -> DataFrame:
+        return materialize(counts.where(F.col("basket_count") >= support))
+
+    single_items = frequent(_count_completions(baskets.selectExpr(_NO_ITEMS, "*")))
+    partial_sets = materialize(_without_rare_items(baskets, single_items))
+    levels = [frequent(_count_pairs(partial_sets, support))]
+    for _ in range(2, max_size):
+        partial_sets = _keep_partners(_branch(partial_sets), levels[-1])
+        levels.append(frequent(_count_completions(_branch(partial_sets))))
+    return _with_lift(reduce(DataFrame.unionByName, levels), single_items, basket_total)
+
+
+def _count_baskets(baskets: DataFrame) -> int:
+    return baskets.agg(F.sum("copies")).first()[0] or 0
+
+
+def _without_rare_items(baskets: DataFrame, frequent_items: DataFrame) -> DataFrame:
+    held = baskets.where("size(rest) > 1").selectExpr("basket", "copies", "explode(rest) AS item")
+    return (
+        lookup(held, frequent_items.select("item"), ["item"], "left_semi")
+        .groupBy("basket", "copies")
+        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+        .selectExpr(_NO_ITEMS, "rest", "copies")
+    )
+
+
+def _count_pairs(baskets: DataFrame, support: int) -> DataFrame:
+    """The counts of all pairs that can reach ``support``.
+
+    Large baskets are rarely numerous enough to make a pair frequent by themselves. Then their
+    pairs aren't listed; they are only searched for those that the small baskets bring close enough.
+    """
+    is_large = F.size("rest") > _LARGE_BASKET
+    in_small = _count_completions(_branch(baskets.where(~is_large)))
+    large = _branch(baskets.where(is_large))
+    needed_in_small = support - _count_baskets(baskets.where(is_large))
+    if needed_in_small > 0:
+        in_small = materialize(in_small.where(F.col("basket_count") >= needed_in_small))
+        large = _keep_partners(large, in_small)
+    both = in_small.unionByName(_count_completions(large))
+    return both.groupBy("items", "item").agg(F.sum("basket_count").alias("basket_count"))
 
 
 def _count_completions(partial_sets: DataFrame) -> DataFrame:
@@ -52,23 +93,30 @@ def _count_completions(partial_sets: DataFrame) -> DataFrame:
     )
 
 
-def _extend(partial_sets: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Move one item from ``rest`` to ``items`` in every way that can still lead to a frequent set.
-
-    A set can be frequent only if ``items`` is frequent with each of its two last items alone, so
-    all other items are dropped from the basket first.
-    """
-    partners = frequent.groupBy("items").agg(F.collect_list("item").alias("partners"))
+def _branch(partial_sets: DataFrame) -> DataFrame:
+    """Move one item from ``rest`` to ``items`` in every way."""
     return (
-        lookup(partial_sets.where("size(rest) > 1"), partners, ["items"], "inner")
-        .selectExpr("items", "array_intersect(rest, partners) AS rest", "copies")
+        partial_sets.where("size(rest) > 1")
         .selectExpr("*", "posexplode(rest) AS (position, item)")
         .selectExpr(
-            "items || array(item) AS items", "slice(rest, position + 2, size(rest)) AS rest", "copies"
+            "items || array(item) AS items",
+            "slice(rest, position + 2, size(rest)) AS rest",
+            "copies",
         )
     )
 
 
+def _keep_partners(partial_sets: DataFrame, completions: DataFrame) -> DataFrame:
+    """Narrow ``rest`` to the items that ``completions`` lists for these ``items``.
+
+    No set that holds any other item can be frequent, so nothing is lost.
+    """
+    partners = completions.groupBy("items").agg(F.collect_list("item").alias("partners"))
+    return lookup(partial_sets, partners, ["items"], "inner").selectExpr(
+        "items", "array_intersect(rest, partners) AS rest", "copies"
+    )
+
+
 def _with_lift(sets: DataFrame, single_items: DataFrame, basket_total: int) -> DataFrame:
     shares = single_items.select("item", (F.col("basket_count") / basket_total).alias("share"))
     return (

@@ -15,7 +15,7 @@ _TOP_SCORE = 5
 
 
 def classified_sales(f_sales: DataFrame) -> DataFrame:
-    """Every fact with the period, refund flag and customer class that the retention mart gives it."""
+    """Every fact with the period, refund flag and customer class that it has in the mart."""
     key = ["customer_id", "period_id"]
     facts = dated_facts(f_sales).drop("city_id", "cents")
     facts = facts.withColumn("period_id", F.weekofyear("order_date"))
@@ -43,7 +43,8 @@ def period_classes(f_sales: DataFrame) -> DataFrame:
     """
     # One bit per calendar year, in two words, counts distinct years without a second shuffle.
     years = " + ".join(
-        f"bit_count(bit_or(if(year div 64 = {word}, shiftleft(1L, year % 64), 0L)))" for word in (0, 1)
+        f"bit_count(bit_or(if(year div 64 = {word}, shiftleft(1L, year % 64), 0L)))"
+        for word in (0, 1)
     )
     return (
         dated_facts(f_sales)
@@ -144,7 +145,11 @@ def rfm_scores(f_sales: DataFrame) -> DataFrame:
     those few thresholds. Equal values get equal scores, and the customers are never sorted.
     """
     customers = materialize(recency_frequency_spend(f_sales))
-    merits = {"recency_score": "-recency_days", "frequency_score": "purchase_days", "spend_score": "spend"}
+    merits = {
+        "recency_score": "-recency_days",
+        "frequency_score": "purchase_days",
+        "spend_score": "spend",
+    }
     counts = (
         customers.selectExpr(*(f"{merit} AS {name}" for name, merit in merits.items()))
         .unpivot([], None, "name", "merit")
@@ -161,5 +166,5 @@ def rfm_scores(f_sales: DataFrame) -> DataFrame:
     )
     scores = dict.fromkeys(merits, F.lit(1))
     for name, reached, least in sorted(thresholds):
-        scores[name] = F.when(F.expr(f"{merits[name]} >= {least}"), reached).otherwise(scores[name])
+        scores[name] = F.when(F.expr(merits[name]) >= least, reached).otherwise(scores[name])
     return customers.withColumns(scores)

@@ -7,6 +7,7 @@ from tallyhouse.functions.dates import day_of, in_calendar
 from tallyhouse.functions.money import (
     REFUNDED,
     SHIPPED,
+    from_cents,
     is_refunded,
     signed_amount,
     to_cents,
@@ -37,32 +38,42 @@ def refund_rates(staging: DataFrame) -> DataFrame:
     )
 
 
-def with_unit_price(lines: DataFrame) -> DataFrame:
-    """The order lines with a positive quantity and payment, and their ``unit_price``."""
-    priced = lines.where("quantity > 0 AND payment_amount > 0")
-    return priced.withColumn("unit_price", F.expr("payment_amount / quantity").cast(AMOUNT))
+def unit_prices(staging: DataFrame) -> DataFrame:
+    """The ``price`` of one unit in cents, rounded half up, for the lines that have one."""
+    # Whole numbers divide exactly, and many times faster than decimals.
+    rounds_up = "cents % quantity >= quantity - cents % quantity"
+    return (
+        staging.where("quantity > 0 AND payment_amount > 0")
+        .withColumn("cents", to_cents())
+        .selectExpr("uniq_id", "item_id", f"cents div quantity + int({rounds_up}) AS price")
+    )
 
 
 def median_prices(staging: DataFrame) -> DataFrame:
-    """Each item's exact lower ``median_price``, found from how often each price occurs."""
-    prices = with_unit_price(staging).groupBy("item_id", "unit_price").count()
+    """Each item's exact lower ``median`` price in cents, from how often each price occurs."""
+    prices = unit_prices(staging).groupBy("item_id", "price").count()
     return (
-        in_order(prices, ["unit_price"], group=["item_id"])
+        in_order(prices, ["price"], group=["item_id"])
         .with_running_sums(lines=F.col("count"))
         .rows.where("2 * (lines_so_far - count) < lines_total AND 2 * lines_so_far >= lines_total")
-        .selectExpr("item_id", "unit_price AS median_price")
+        .selectExpr("item_id", "price AS median")
     )
 
 
 def price_outliers(staging: DataFrame, factor: int = 5) -> DataFrame:
     """The order lines whose unit price is more than ``factor`` times off their item's median."""
-    lines = with_unit_price(staging).select("uniq_id", "item_id", "unit_price")
-    price, median = F.col("unit_price"), F.col("median_price")
+    price, median = F.col("price"), F.col("median")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
     return (
-        lookup(lines, materialize(median_prices(staging)), ["item_id"], "inner")
-        .select("uniq_id", "item_id", price, median, direction.alias("direction"))
-        .where("direction IS NOT NULL")
+        lookup(unit_prices(staging), materialize(median_prices(staging)), ["item_id"], "inner")
+        .where(direction.isNotNull())
+        .select(
+            "uniq_id",
+            "item_id",
+            from_cents("price").cast(AMOUNT).alias("unit_price"),
+            from_cents("median").cast(AMOUNT).alias("median_price"),
+            direction.alias("direction"),
+        )
     )
 
 

@@ -107,13 +107,15 @@ def rolling_active(f_sales: DataFrame) -> DataFrame:
         .groupBy("order_date", "length")
         .count()
     )
+    # From here on there are at most 30 rows per day.
     days = (
-        stretches.selectExpr("*", "max(order_date) OVER () AS last_day")
-        .selectExpr("*", "explode(sequence(0, least(length - 1, datediff(last_day, order_date)))) AS age")
+        stretches.selectExpr("*", "datediff(max(order_date) OVER (), order_date) AS days_left")
+        .selectExpr("*", "explode(sequence(0, least(length - 1, days_left))) AS age")
         .groupBy(F.expr("order_date + age AS order_date"))
-        .agg(*(F.expr(f"sum(if(age < {span}, count, 0)) AS active_{span}d") for span in _ACTIVE_SPANS))
+        .agg(*(F.expr(f"sum(if(age < {n}, count, 0)) AS active_{n}d") for n in _ACTIVE_SPANS))
     )
-    return fill_gaps(days, "order_date").withColumn("stickiness", F.try_divide("active_1d", "active_30d"))
+    stickiness = F.try_divide("active_1d", "active_30d")
+    return fill_gaps(days, "order_date").withColumn("stickiness", stickiness)
 
 
 def second_purchase_survival(f_sales: DataFrame) -> DataFrame:
@@ -122,7 +124,8 @@ def second_purchase_survival(f_sales: DataFrame) -> DataFrame:
     observed_until = F.coalesce("second_day", last_day(purchases(f_sales)))
     outcomes = (
         purchase_days(f_sales)
-        .withColumns({"nth": F.row_number().over(by_day), "second_day": F.lead("order_date").over(by_day)})
+        .withColumn("nth", F.row_number().over(by_day))
+        .withColumn("second_day", F.lead("order_date").over(by_day))
         .where("nth = 1")
         .withColumn("duration_days", F.datediff(observed_until, "order_date"))
         .groupBy(F.trunc("order_date", "quarter").alias("cohort_quarter"), "duration_days")
@@ -132,7 +135,8 @@ def second_purchase_survival(f_sales: DataFrame) -> DataFrame:
     at_risk = F.sum("customers").over(cohort.orderBy(F.desc("duration_days")))
     still_away = F.product(F.expr("1 - returned_customers / at_risk"))
     return (
-        outcomes.select("cohort_quarter", "duration_days", at_risk.alias("at_risk"), "returned_customers")
+        outcomes.withColumn("at_risk", at_risk)
+        .select("cohort_quarter", "duration_days", "at_risk", "returned_customers")
         .where("returned_customers > 0")
         .withColumn("not_returned_share", still_away.over(cohort.orderBy("duration_days")))
     )

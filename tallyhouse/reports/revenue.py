@@ -70,7 +70,8 @@ def calendar_rollup(f_sales: DataFrame) -> DataFrame:
         )
     )
     by_time = Window.partitionBy("grain").orderBy("period_start")
-    follows_directly = F.lag("period_start").over(by_time) == F.expr(_period_start("period_start - 1"))
+    period_before = F.expr(_period_start("period_start - 1"))
+    follows_directly = F.lag("period_start").over(by_time) == period_before
     return periods.withColumn(
         "previous_revenue", F.when(follows_directly, F.lag("total_revenue").over(by_time))
     )
@@ -98,7 +99,7 @@ def daily_city_revenue(f_sales: DataFrame) -> DataFrame:
 
 
 def daily_trend(f_sales: DataFrame) -> DataFrame:
-    """Each city's revenue per day without gaps, with trailing week, year to date and year before."""
+    """Each city's revenue on every day, with trailing week, year to date and the year before."""
     days = fill_gaps(daily_city_revenue(f_sales), "order_date", group=["city_id"])
     by_day = Window.partitionBy("city_id").orderBy("order_date")
     by_day_of_year = Window.partitionBy("city_id", F.year("order_date")).orderBy("order_date")
@@ -147,12 +148,12 @@ def by_home_city(f_sales: DataFrame, d_customer: DataFrame, d_city: DataFrame) -
 
 def top_items_per_city(f_sales: DataFrame, d_item: DataFrame, top: int = 5) -> DataFrame:
     """The items with the highest revenue in each city and month; ties go to the lower id."""
-    cell = ["month_start", "city_id", "item_id"]
-    best_first = Window.partitionBy("month_start", "city_id").orderBy(F.desc("total_revenue"), "item_id")
+    market = ["month_start", "city_id"]
+    best_first = Window.partitionBy(*market).orderBy(F.desc("total_revenue"), "item_id")
     return (
         dated_facts(f_sales)
         .withColumn("month_start", F.trunc("order_date", "month"))
-        .groupBy(*cell)
+        .groupBy(*market, "item_id")
         .agg(
             total().alias("total_revenue"),
             F.count_distinct("customer_id").alias("customers"),
@@ -160,9 +161,7 @@ def top_items_per_city(f_sales: DataFrame, d_item: DataFrame, top: int = 5) -> D
         .withColumn("item_rank", F.row_number().over(best_first))
         .where(F.col("item_rank") <= top)
         .join(d_item, "item_id", "left")
-        .select(
-            "month_start", "city_id", "item_rank", "item_id", "item_name", "total_revenue", "customers"
-        )
+        .select(*market, "item_rank", "item_id", "item_name", "total_revenue", "customers")
     )
 
 

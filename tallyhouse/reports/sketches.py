@@ -118,7 +118,8 @@ def heavy_hitters(staging: DataFrame, share: float = 0.01) -> DataFrame:
     """
     bar = 0.95 * share
     keys = [dimension.key for dimension in DIMENSIONS]
-    most_frequent = (f"approx_top_k({key}, {int(2 / bar)}, {_TRACKED_VALUES}) AS {key}" for key in keys)
+    listed = int(2 / bar)
+    most_frequent = (f"approx_top_k({key}, {listed}, {_TRACKED_VALUES}) AS {key}" for key in keys)
     return (
         staging.selectExpr("count(*) AS total_lines", *most_frequent)
         .unpivot("total_lines", keys, "column_name", "values")

@@ -1,6 +1,8 @@
 WITH ${purchases},
 aged AS (
-    SELECT *, date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE AS cohort_month,
+    SELECT *,
+           date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE
+               AS cohort_month,
            datediff('month', cohort_month, order_date) AS months_since
     FROM purchases
 ),

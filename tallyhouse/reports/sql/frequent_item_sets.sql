@@ -1,8 +1,12 @@
 WITH ${purchases},
-held AS (SELECT DISTINCT dense_rank() OVER (ORDER BY customer_id, date_id) AS basket, item_id FROM purchases),
+held AS (
+    SELECT DISTINCT dense_rank() OVER (ORDER BY customer_id, date_id) AS basket, item_id
+    FROM purchases
+),
 baskets AS (SELECT count(DISTINCT basket) AS n, greatest(5, n / 1000) AS support FROM held),
 ones AS (
-    SELECT basket, item_id, [item_id] AS items, count(*) OVER (PARTITION BY item_id) / n AS chance, support
+    SELECT basket, item_id, [item_id] AS items, support,
+           count(*) OVER (PARTITION BY item_id) / n AS chance
     FROM held, baskets
     QUALIFY count(*) OVER (PARTITION BY item_id) >= support
 ),

@@ -1,6 +1,7 @@
 WITH ${purchases},
 gaps AS (
-    SELECT *, order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap
+    SELECT *,
+           order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap
     FROM (SELECT DISTINCT customer_id, order_date FROM purchases)
 )
 SELECT customer_id,

@@ -22,7 +22,8 @@ SELECT date_id, d AS date_actual, epoch(d)::BIGINT AS epoch,
        make_date(year(d), month(d), 1) AS first_day_of_month, last_day(d) AS last_day_of_month,
        make_date(year(d), 3 * quarter(d) - 2, 1) AS first_day_of_quarter,
        last_day(make_date(year(d), 3 * quarter(d), 1)) AS last_day_of_quarter,
-       make_date(year(d), 1, 1) AS first_day_of_year, make_date(year(d), 12, 31) AS last_day_of_year,
+       make_date(year(d), 1, 1) AS first_day_of_year,
+       make_date(year(d), 12, 31) AS last_day_of_year,
        strftime(d, '%m%Y') AS mmyyyy, strftime(d, '%m%d%Y') AS mmddyyyy,
        isodow(d) > 5 AS weekend_indr,
        fact_count, total_revenue, refund_amount

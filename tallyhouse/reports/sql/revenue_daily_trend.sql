@@ -1,5 +1,7 @@
 WITH ${facts},
-spans AS (SELECT city_id, min(order_date) AS opened, max(order_date) AS closed FROM facts GROUP BY ALL),
+spans AS (
+    SELECT city_id, min(order_date) AS opened, max(order_date) AS closed FROM facts GROUP BY ALL
+),
 days AS (
     SELECT city_id, unnest(generate_series(opened, closed, INTERVAL 1 DAY))::DATE AS order_date
     FROM spans

@@ -1,5 +1,7 @@
 WITH ${purchases},
-customers AS (SELECT list_sort(list(DISTINCT order_date)) AS days FROM purchases GROUP BY customer_id),
+customers AS (
+    SELECT list_sort(list(DISTINCT order_date)) AS days FROM purchases GROUP BY customer_id
+),
 outcomes AS (
     SELECT date_trunc('quarter', days[1])::DATE AS cohort_quarter,
            coalesce(days[2], (SELECT max(order_date) FROM purchases)) - days[1] AS duration,

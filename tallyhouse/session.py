@@ -11,6 +11,11 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many tasks this session splits a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

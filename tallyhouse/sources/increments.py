@@ -1,20 +1,47 @@
 """Order lines from the two forms in which increments arrive: typed rows and CSV text."""
 
-from pyspark.sql import DataFrame
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.csv_fields import is_record, parse_field, split_record
+from tallyhouse.functions import csv_fields
 from tallyhouse.functions.money import SHIPPED
-from tallyhouse.sources.landing import RawIncrements
-from tallyhouse.tables import DELIVERED_LINE
+from tallyhouse.sources.inputs import read_inputs
+from tallyhouse.tables import DELIVERED_LINE, INCREMENT_FILES, INCREMENT_LINES
 
 OK = "ok"
 BAD_HEADER = "bad_header"
 MALFORMED = "malformed"
 
-# The shop's own row number comes with every file but isn't loaded. Old-format files lack status.
-_NEW_FORMAT = tuple(sorted(["id", *DELIVERED_LINE]))
-_OLD_FORMAT = tuple(name for name in _NEW_FORMAT if name != "status")
+# The shop's own row number comes with every file but isn't loaded.
+_CSV_COLUMNS = ("id", *DELIVERED_LINE)
+
+
+@dataclass(frozen=True)
+class RawIncrements:
+    """CSV text that is split into records but not yet read.
+
+    Attributes:
+        files: ``increment_id``, ``increment_date`` and ``header_text``, one row per file.
+        lines: ``line_id``, ``increment_id`` and ``line_text``; ``line_id`` rises within a day.
+    """
+
+    files: DataFrame
+    lines: DataFrame
+
+    @classmethod
+    def from_inputs(cls, spark: SparkSession, data_dir: str) -> RawIncrements:
+        return cls(*read_inputs(spark, data_dir, INCREMENT_FILES, INCREMENT_LINES))
+
+    def of_day(self, day: date) -> RawIncrements:
+        files = self.files.where(F.col("increment_date") == day)
+        lines = self.lines.join(F.broadcast(files), "increment_id", "left_semi")
+        return RawIncrements(files, lines)
 
 
 def typed_lines(increments: DataFrame) -> DataFrame:
@@ -23,47 +50,67 @@ def typed_lines(increments: DataFrame) -> DataFrame:
 
 
 def check_headers(files: DataFrame) -> DataFrame:
-    """Add the ``names`` in each header, and a ``reason`` unless it is of one of the two formats."""
-    has_format = F.expr(f"sort_array(names) IN (array{_NEW_FORMAT}, array{_OLD_FORMAT})")
-    return files.withColumn("names", split_record("header_text")).withColumn(
-        "reason", F.when(~(is_record("header_text") & has_format), BAD_HEADER)
+    """Add the ``names`` of each file's columns, and a ``reason`` unless they are the expected ones.
+
+    An old-format file is read as if it had a last column for the status that it lacks.
+    """
+    has_all_columns = F.expr(f"sort_array(names) = sort_array(array{_CSV_COLUMNS})")
+    is_good = csv_fields.is_record("header_text") & has_all_columns
+    return (
+        files.withColumn("names", csv_fields.split_record("header_text"))
+        .withColumn("has_status", F.array_contains("names", "status"))
+        .withColumn("names", F.expr("if(has_status, names, names || array('status'))"))
+        .withColumn("reason", F.when(~is_good, BAD_HEADER))
     )
 
 
-def parse_lines(raw: RawIncrements) -> DataFrame:
+def parse_lines(raw: RawIncrements, null_words: Sequence[str] = ()) -> DataFrame:
     """Read every non-empty line by its file's header.
 
     Returns ``line_id``, ``increment_date``, ``outcome``, the order line and ``line_text``. Lines
     whose outcome is ``ok`` have the values and no text; ``bad_header`` and ``malformed`` lines
-    have the text and no values.
+    have the text and no values. Empty fields are null, and so are ``null_words`` such as ``NA``.
     """
-    layouts = check_headers(raw.files).selectExpr(
-        "increment_id",
-        "increment_date",
-        "reason",
-        "size(names) AS width",
-        *(f"int(array_position(names, '{name}')) - 1 AS at_{name}" for name in DELIVERED_LINE),
-    )
     # There is one layout per file.
-    values = (
+    records = (
         raw.lines.where("line_text != ''")
-        .join(F.broadcast(layouts), "increment_id")
-        .withColumn("fields", split_record("line_text"))
-        .selectExpr("*", *(f"get(fields, at_{name}) AS raw_{name}" for name in DELIVERED_LINE))
-        .withColumns({name: parse_field(f"raw_{name}", t) for name, t in DELIVERED_LINE.items()})
-        .withColumn("status", F.expr(f"if(at_status < 0, '{SHIPPED}', status)"))
+        .join(F.broadcast(_layouts(raw.files, null_words)), "increment_id")
+        .withColumn("record", F.expr(f"if(has_status, line_text, line_text || ',{SHIPPED}')"))
+        .withColumn("record", F.expr("if(regexp_instr(record, pattern) > 0, record, NULL)"))
     )
-    all_readable = " AND ".join(
-        f"({name} IS NOT NULL OR raw_{name} = '')"
+    texts = csv_fields.with_fields(records, "record", len(_CSV_COLUMNS)).selectExpr(
+        "*", *(f"get(fields, at_{name}) AS raw_{name}" for name in DELIVERED_LINE)
+    )
+    if null_words:
+        texts = texts.replace(list(null_words), None, [f"raw_{name}" for name in DELIVERED_LINE])
+
+    values = {
+        name: csv_fields.parse_field(f"raw_{name}", sql_type)
         for name, sql_type in DELIVERED_LINE.items()
-        if sql_type != "string"
+    }
+    lost_a_value = " OR ".join(f"{name} IS NULL AND raw_{name} IS NOT NULL" for name in values)
+    outcome = f"coalesce(reason, if(record IS NULL OR {lost_a_value}, '{MALFORMED}', '{OK}'))"
+    return (
+        texts.withColumns(values)
+        .withColumn("outcome", F.expr(outcome))
+        .selectExpr(
+            "line_id",
+            "increment_date",
+            "outcome",
+            *(f"if(outcome = '{OK}', {name}, NULL) AS {name}" for name in values),
+            f"if(outcome = '{OK}', NULL, line_text) AS line_text",
+        )
     )
-    well_formed = F.expr(f"size(fields) = width AND {all_readable}") & is_record("line_text")
-    outcome = F.coalesce("reason", F.when(well_formed, OK).otherwise(MALFORMED))
-    return values.withColumn("outcome", outcome).selectExpr(
-        "line_id",
-        "increment_date",
-        "outcome",
-        *(f"if(outcome = '{OK}', {name}, NULL) AS {name}" for name in DELIVERED_LINE),
-        f"if(outcome = '{OK}', NULL, line_text) AS line_text",
+
+
+def _layouts(files: DataFrame, null_words: Sequence[str]) -> DataFrame:
+    """Per file, the ``pattern`` that its lines must match and where each column stands."""
+    pattern = csv_fields.record_pattern("names", DELIVERED_LINE, null_words)
+    return (
+        check_headers(files)
+        .withColumn("pattern", F.when(F.col("reason").isNull(), pattern))
+        .selectExpr(
+            "* EXCEPT (header_text, names)",
+            *(f"int(array_position(names, '{name}')) - 1 AS at_{name}" for name in DELIVERED_LINE),
+        )
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from copy import deepcopy
 from dataclasses import asdict
 from typing import Any
@@ -20,12 +20,15 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import fits_broadcast
 from tallyhouse.operators.keyed import last_per_key
-from tallyhouse.session import run_concurrently
+from tallyhouse.session import run_concurrently, shuffle_partitions
+from tallyhouse.sources.buckets import read_bucketed, write_bucketed
 from tallyhouse.sources.files import Location, TemporaryFolder
 from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.tables import Table, ddl
 
+_MANIFEST = "manifest.json"
 _CHANGE_COLUMNS = {"_version": "bigint", "_removed": "boolean"}
 
 
@@ -39,8 +42,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: object) -> None:
         self.spark = spark
         self.root = Location(spark, root)
-        published = (self.root / "_commits").names()
-        self._version = int(published[-1].removesuffix(".json")) if published else 0
+        self._version = max(map(int, (self.root / "_commits").names()), default=0)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -48,6 +50,7 @@ class Warehouse:
         return cls(spark, scratch_path(spark))
 
     def snapshot(self) -> Snapshot:
+        """The tables as of the latest commit."""
         return Snapshot(self.spark, self.root, self._latest_manifest())
 
     def read(self, table: Table, *hidden: str) -> DataFrame:
@@ -59,37 +62,33 @@ class Warehouse:
         base = self._latest_manifest()
         transaction = Transaction(self.spark, self.root, base)
         yield transaction
-        self._publish(base, transaction.write_files())
+        updates = transaction.write_files()
 
-    def _manifest_file(self, version: int) -> Location:
-        return self.root / f"_commits/{version:012d}.json"
+        latest = base
+        while any(updates.values()) and not self._publish(_next_manifest(latest, base, updates)):
+            latest = self._latest_manifest()
+
+    def _commit_folder(self, version: int) -> Location:
+        return self.root / f"_commits/{version:012d}"
 
     def _latest_manifest(self) -> dict:
         version = self._version
-        while self._manifest_file(version + 1).exists():
+        while self._commit_folder(version + 1).exists():
             version += 1
         self._version = version
         if version == 0:
             return {"version": 0, "tables": {}, "progress": {}}
-        return json.loads(self._manifest_file(version).read_text())
-
-    def _publish(self, base: dict, updates: dict[str, dict]) -> None:
-        """Put ``updates`` on top of the latest manifest; jobs on other tables may have moved it."""
-        while any(updates.values()):
-            manifest = self._latest_manifest()
-            for section, entries in updates.items():
-                for name in entries:
-                    if manifest[section].get(name) != base[section].get(name):
-                        raise ConcurrentWriteError(f"{name} was changed by another job")
-                manifest[section].update(entries)
-            manifest["version"] += 1
-            draft = self.root / f"_commits/_{uuid4().hex}"
-            draft.write_text(json.dumps(manifest, indent=1))
-            try:
-                draft.move_to(self._manifest_file(manifest["version"]))
-            except FileExistsError:
-                continue
-            return
+        return json.loads((self._commit_folder(version) / _MANIFEST).read_text())
+
+    def _publish(self, manifest: dict) -> bool:
+        """Try to commit; false if another job took this version first."""
+        text, target = json.dumps(manifest, indent=1), self._commit_folder(manifest["version"])
+        # A rename can replace a file, but never a folder that holds one.
+        draft = self.root / f"_commits/_{uuid4().hex}"
+        (draft / _MANIFEST).write_text(text)
+        with suppress(FileExistsError):
+            draft.move_to(target)
+        return (target / _MANIFEST).read_text() == text
 
 
 class Snapshot:
@@ -117,30 +116,48 @@ class Snapshot:
 
     def read(self, table: Table, *hidden: str) -> DataFrame:
         """The table's columns and the named hidden ones. An absent table reads as empty."""
-        entry = self._entry(table)
-        rows = self._scan(table, entry["rows"], table.stored_columns)
-        if entry["changes"]:
-            changes = self._scan(table, entry["changes"], table.stored_columns | _CHANGE_COLUMNS)
-            untouched = rows.join(changes, list(table.key), "left_anti")
-            if len(entry["changes"]) > 1:
-                changes = last_per_key(changes, table.key, "_version")
-            rows = untouched.unionByName(changes.where("NOT _removed").drop(*_CHANGE_COLUMNS))
+        rows = self._rows(table)
+        if self._entry(table)["changes"]:
+            rows = self._overlay(table, rows, self._changes(table))
         return rows.selectExpr(*table.columns, *hidden)
 
+    def reading_shuffles(self, table: Table) -> bool:
+        """Whether each read has to shuffle the whole table to lay its upserts over it."""
+        entry = self._entry(table)
+        if entry["buckets"] or not entry["changes"]:
+            return False
+        return not fits_broadcast(self._changes(table).select(*table.key))
+
     def _entry(self, table: Table) -> dict:
-        absent = {"table": asdict(table), "rows": [], "changes": []}
-        return self._manifest["tables"].get(table.name, absent)
+        return self._manifest["tables"].get(table.name) or _empty_entry(table)
 
     def _absolute(self, folder: str) -> str:
         return folder if urlparse(folder).scheme else f"{self.root}/{folder}"
 
+    def _rows(self, table: Table) -> DataFrame:
+        entry = self._entry(table)
+        if entry["buckets"]:
+            path, schema = self._absolute(entry["rows"][0]), ddl(table.stored_columns)
+            return read_bucketed(self.spark, path, schema, table.key, entry["buckets"])
+        return self._scan(table, entry["rows"], table.stored_columns)
+
+    def _changes(self, table: Table) -> DataFrame:
+        columns = table.stored_columns | _CHANGE_COLUMNS
+        return self._scan(table, self._entry(table)["changes"], columns)
+
+    def _overlay(self, table: Table, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        untouched = rows.join(changes, list(table.key), "left_anti")
+        if len(self._entry(table)["changes"]) > 1:
+            changes = last_per_key(changes, table.key, "_version")
+        return untouched.unionByName(changes.where("NOT _removed").drop(*_CHANGE_COLUMNS))
+
     def _scan(self, table: Table, folders: list[str], columns: dict[str, str]) -> DataFrame:
         if not folders:
             nulls = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in columns.items())
             return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
         reader = self.spark.read.schema(ddl(columns))
         if table.partition:
-            reader = reader.option("basePath", self._absolute(table_folder(table)))
+            reader = reader.option("basePath", self._absolute(table.folder))
         return reader.parquet(*map(self._absolute, folders))
 
 
@@ -150,41 +167,41 @@ class Transaction(Snapshot):
     def __init__(self, spark: SparkSession, root: Location, manifest: dict) -> None:
         super().__init__(spark, root, manifest)
         self._updates: dict[str, dict] = {"tables": {}, "progress": {}}
-        self._writes: list[Callable[[], None]] = []
+        self._waiting_writes: list[Callable[[], None]] = []
 
     def create(self, table: Table) -> None:
         """Create the table, and its schema, if absent."""
         if not self.exists(table):
-            (self.root / table_folder(table)).make_folder()
+            (self.root / table.folder).make_folder()
             self._draft(table)
 
     def attach(self, table: Table, path: str) -> None:
         """Add existing Parquet data to the table where it lies, without copying it."""
-        self._draft(table)["rows"].append(Location(self.spark, path).uri)
+        self._unbucketed_rows(table).append(Location(self.spark, path).uri)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. Columns are matched by name and cast to the table's types."""
-        self._write(table, _conform(rows, table), self._draft(table)["rows"])
+        self._write(table, _conform(rows, table), self._unbucketed_rows(table))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        self._draft(table).update(rows=[], changes=[])
+        """Put ``rows`` in place of all that the table holds."""
+        self._updates["tables"][table.name] = _empty_entry(table)
         self.append(table, rows)
 
     def replace_partitions(self, table: Table, rows: DataFrame, values: Iterable[object]) -> None:
         """Put ``rows`` in place of the named partitions and leave the others alone."""
-        replaced = tuple(f"{table_folder(table)}/{table.partition}={value}/" for value in values)
-        entry = self._draft(table)
-        entry["rows"] = [folder for folder in entry["rows"] if not folder.startswith(replaced)]
+        replaced = tuple(f"{table.folder}/{table.partition}={value}/" for value in values)
+        folders = self._draft(table)["rows"]
+        folders[:] = [folder for folder in folders if not folder.startswith(replaced)]
         self.append(table, rows)
 
     def upsert(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Add or replace ``rows`` by the table's key and drop the ``removed`` keys.
 
-        No key may occur twice in the two together. Only these rows are written, however large
-        the table is; reads lay them over the older rows until the table is compacted.
+        No key may occur twice in one transaction. Only these rows are written, however large the
+        table is; reads lay them over the older rows until the table is compacted.
         """
-        entry = self._draft(table)
-        if not entry["rows"] and not entry["changes"]:
+        if not self.folders(table):
             self.append(table, rows)
             return
         changes = _conform(rows, table).withColumn("_removed", F.lit(False))
@@ -192,41 +209,88 @@ class Transaction(Snapshot):
             dropped = removed.selectExpr(*table.key, "true AS _removed")
             changes = changes.unionByName(dropped, allowMissingColumns=True)
         version = F.lit(self._manifest["version"] + 1).cast("bigint")
-        self._write(table, changes.withColumn("_version", version), entry["changes"])
+        self._write(table, changes.withColumn("_version", version), self._draft(table)["changes"])
+
+    def compact(self, table: Table) -> None:
+        """Rewrite the table as a single write. No row changes.
+
+        A table with a key is bucketed by it, so later upserts never make a read shuffle these rows.
+        """
+        if not table.key:
+            partition = [table.partition] if table.partition else []
+            self.replace(table, self._rows(table).hint("rebalance", *partition))
+            return
+        buckets, folder = shuffle_partitions(self.spark), f"{table.folder}/{_new_leaf()}"
+        rows = self._rows(table).repartition(buckets, *table.key)
+        merged = self._overlay(table, rows, self._changes(table).repartition(buckets, *table.key))
+        self._draft(table).update(rows=[folder], changes=[], buckets=buckets)
+        path = self._absolute(folder)
+        self._waiting_writes.append(lambda: write_bucketed(merged, path, table.key, buckets))
 
     def record(self, job: str, value: Any) -> None:
         """Note how far ``job`` has come. The note is committed with the data or not at all."""
         self._updates["progress"][job] = value
 
+    def changed_tables(self) -> list[Table]:
+        return [Table(**entry["table"]) for entry in self._updates["tables"].values()]
+
+    def written(self, table: Table) -> DataFrame:
+        """Carry out the writes so far, and read back the rows that they bring to ``table``."""
+        before = self._entry(table)
+        after = self.write_files()["tables"].get(table.name, before)
+        new = {*after["rows"], *after["changes"]} - {*before["rows"], *before["changes"]}
+        rows = self._scan(table, sorted(new), table.stored_columns | _CHANGE_COLUMNS)
+        return rows.where("_removed IS NOT TRUE").selectExpr(*table.columns)
+
     def write_files(self) -> dict[str, dict]:
-        """Run the collected writes side by side and return the manifest entries to publish."""
-        run_concurrently(self.spark, self._writes)
+        """Run the waiting writes side by side and return the manifest entries to publish."""
+        run_concurrently(self.spark, self._waiting_writes)
+        self._waiting_writes = []
         return self._updates
 
     def _draft(self, table: Table) -> dict:
         return self._updates["tables"].setdefault(table.name, deepcopy(self._entry(table)))
 
+    def _unbucketed_rows(self, table: Table) -> list[str]:
+        entry = self._draft(table)
+        entry["buckets"] = None
+        return entry["rows"]
+
     def _write(self, table: Table, rows: DataFrame, folders: list[str]) -> None:
-        home, leaf = table_folder(table), f"write=w{uuid4().hex}"
+        leaf = _new_leaf()
 
         def write_whole() -> None:
-            rows.write.parquet(self._absolute(f"{home}/{leaf}"))
-            folders.append(f"{home}/{leaf}")
+            rows.write.parquet(self._absolute(f"{table.folder}/{leaf}"))
+            folders.append(f"{table.folder}/{leaf}")
 
         def write_partitions() -> None:
             with TemporaryFolder(self.spark, self.root) as draft:
                 rows.write.mode("append").partitionBy(table.partition).parquet(draft.uri)
                 for partition in draft.names():
-                    folder = f"{home}/{partition}/{leaf}"
+                    folder = f"{table.folder}/{partition}/{leaf}"
                     (draft / partition).move_to(self.root / folder)
                     folders.append(folder)
 
-        self._writes.append(write_partitions if table.partition else write_whole)
+        self._waiting_writes.append(write_partitions if table.partition else write_whole)
+
+
+def _empty_entry(table: Table) -> dict:
+    return {"table": asdict(table), "rows": [], "changes": [], "buckets": None}
+
+
+def _new_leaf() -> str:
+    # The letter keeps partition discovery from taking a name for a number.
+    return f"write=w{uuid4().hex}"
 
 
-def table_folder(table: Table) -> str:
-    """The table's folder, relative to the warehouse root."""
-    return table.name.replace(".", "/")
+def _next_manifest(latest: dict, base: dict, updates: dict[str, dict]) -> dict:
+    """``updates`` that were made against ``base``, on top of what others have committed since."""
+    for section, entries in updates.items():
+        for name in entries:
+            if latest[section].get(name) != base[section].get(name):
+                raise ConcurrentWriteError(f"{name} was changed by another job")
+    sections = {section: latest[section] | entries for section, entries in updates.items()}
+    return {"version": latest["version"] + 1, **sections}
 
 
 def _conform(rows: DataFrame, table: Table) -> DataFrame:

@@ -1,6 +1,7 @@
 -- Needs `staged` and `added`. The facts that a load appends.
 new_facts AS (
-    SELECT strftime(date_time, '%Y%m%d')::INTEGER AS date_id, item_id, customer_id, city_id, quantity,
+    SELECT strftime(date_time, '%Y%m%d')::INTEGER AS date_id,
+           item_id, customer_id, city_id, quantity,
            if(status = 'refunded', -payment_amount, payment_amount) AS payment_amount
     FROM staged
     WHERE year(date_time) BETWEEN 1970 AND 2049

@@ -1,6 +1,7 @@
 -- Needs `staged`. The ids in it that their dimension lacks.
 mentions AS (
-    SELECT 'd_city' AS dimension, 50 AS width, city_id AS member_id, city_name AS a, NULL AS b, city_id
+    SELECT 'd_city' AS dimension, 50 AS width, city_id AS member_id,
+           city_name AS a, NULL AS b, city_id
     FROM staged ANTI JOIN d_city USING (city_id)
     UNION ALL
     SELECT 'd_customer', 15, customer_id, first_name, last_name, city_id

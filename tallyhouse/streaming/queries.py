@@ -5,8 +5,9 @@ until nothing is left, and returns the table that it keeps.
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.bootstrap import trial_warehouse
+from tallyhouse.sources.increments import RawIncrements
 from tallyhouse.sources.inputs import stream_input
-from tallyhouse.sources.landing import RawIncrements, land_increments
+from tallyhouse.sources.landing import land_increments
 from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import ingest, refunds, totals, visits

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import REFUNDED, SHIPPED, is_refunded
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.keyed import first_per_key
 from tallyhouse.sources.increments import typed_lines
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Transaction, Warehouse
@@ -69,8 +68,8 @@ def track_refund_matches(warehouse: Warehouse, increments: DataFrame) -> None:
     """Keep :func:`match_refunds` stored. A shipment that arrives late revises earlier matches."""
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
-        events = materialize(batch.distinct())
-        tx.append(_EVENTS, events)
+        tx.append(_EVENTS, batch.distinct())
+        events = tx.written(_EVENTS)
         if tx.exists(_EVENTS):
             touched = events.select("uniq_id").distinct()
             earlier = lookup(tx.read(_EVENTS), touched, ["uniq_id"], "left_semi")

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.plans.maintenance import compact_tables
 from tallyhouse.session import settings
 from tallyhouse.sources.scratch import short_lived_scratch
 from tallyhouse.sources.warehouse import Transaction, Warehouse
@@ -26,7 +27,8 @@ def run_stream(
     """Apply everything that has arrived since the stream ``name`` last ran, then stop.
 
     Spark's checkpoint may replay the last batch after a failure. The batch's number is committed
-    together with its writes, so a replay of one that got through is skipped.
+    together with its writes, so a replay of one that got through is skipped. Tables that the stream
+    has written to many times are compacted between two batches.
     """
     job = f"stream {name}"
 
@@ -38,6 +40,7 @@ def run_stream(
             else:
                 # Stateful operators save their state only when their output is read.
                 batch.write.format("noop").mode("append").save()
+        compact_tables(warehouse, tx.changed_tables())
 
     writer = (
         stream.writeStream.outputMode("update")

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.money import is_refunded, signed_amount, to_cents, total
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans import retention_mart
+from tallyhouse.plans import retention_mart as mart
+from tallyhouse.plans.staging import current_lines
 from tallyhouse.sources.increments import typed_lines
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Transaction, Warehouse
-from tallyhouse.streaming.ingest import current_lines
 from tallyhouse.streaming.runner import run_stream
 from tallyhouse.tables import D_CITY, TOTAL, Table
 
@@ -39,7 +39,7 @@ DAILY_REVENUE = Table(
 )
 LIVE_RETENTION = Table(
     "live.customer_retention",
-    retention_mart.RETENTION_MART.columns,
+    mart.RETENTION_MART.columns,
     key=["period_name", "period_id", "item_id"],
     hidden={"priced_customers": "bigint"},
 )
@@ -127,11 +127,11 @@ def track_retention(warehouse: Warehouse, f_sales: DataFrame) -> None:
             *(F.sum(name).alias(name) for name in ("facts", "cents", "refund_cents"))
         )
         rows = _restate(
-            tx, LIVE_RETENTION, _CUSTOMER_SALES, summed, customer_period, retention_mart.mart_tallies
+            tx, LIVE_RETENTION, _CUSTOMER_SALES, summed, customer_period, mart.mart_tallies
         )
-        tx.upsert(LIVE_RETENTION, retention_mart.with_unknown_revenue(rows))
+        tx.upsert(LIVE_RETENTION, mart.with_unknown_revenue(rows))
 
-    run_stream(warehouse, "retention", retention_mart.to_sales(f_sales), apply_batch)
+    run_stream(warehouse, "retention", mart.to_sales(f_sales), apply_batch)
 
 
 def track_refund_alerts(warehouse: Warehouse, increments: DataFrame) -> None:
@@ -180,8 +180,8 @@ def _restate(
     what every ``entity`` contributes by its own rows. Then only the entities in the batch matter:
     their old contribution is taken off and their new one is put on.
     """
-    batch = materialize(batch)
     tx.append(seen, batch)
+    batch = tx.written(seen)
     if not tx.exists(seen):
         return tally(batch)
 
@@ -191,7 +191,8 @@ def _restate(
     now = tally(earlier.unionByName(batch))
     measures = [name for name in now.columns if name not in key]
     undone = tally(earlier).selectExpr(*key, *(f"-{name} AS {name}" for name in measures))
-    changes = now.unionByName(undone).groupBy(*key).agg(*(F.sum(name).alias(name) for name in measures))
+    sums = (F.sum(name).alias(name) for name in measures)
+    changes = now.unionByName(undone).groupBy(*key).agg(*sums)
     stored = tx.read(totals, *totals.hidden).select(*key, F.struct(*measures).alias("stored"))
     return materialize(
         changes.join(stored, key, "left").selectExpr(

@@ -30,16 +30,15 @@ VISITS = Table(
     },
     key=["customer_id", "visit_start"],
 )
-_SLOT_ITEMS = Table(
+_SLOTS = Table(
     "state.visit_slots",
     {
         "customer_id": "bigint",
-        "slot": "bigint",
-        "item_id": "bigint",
         "first_time": "timestamp_ntz",
         "last_time": "timestamp_ntz",
         "line_count": "bigint",
         "cents": "bigint",
+        "item_ids": "array<bigint>",
     },
 )
 
@@ -52,15 +51,15 @@ def track_visits(warehouse: Warehouse, lines: DataFrame) -> None:
     """
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
-        arrived = materialize(_slot_items(batch))
-        tx.append(_SLOT_ITEMS, arrived)
+        tx.append(_SLOTS, _slots(batch))
+        arrived = tx.written(_SLOTS)
         if not tx.exists(VISITS):
             tx.upsert(VISITS, _visits(arrived))
             return
 
         reopened = materialize(_reopened_visits(tx.read(VISITS), arrived))
         since = reopened.groupBy("customer_id").agg(F.min("visit_start").alias("since"))
-        earlier = lookup(tx.read(_SLOT_ITEMS), since, ["customer_id"], "inner")
+        earlier = lookup(tx.read(_SLOTS), since, ["customer_id"], "inner")
         earlier = earlier.where("first_time >= since").drop("since")
         visits = materialize(_visits(arrived.unionByName(earlier)))
         tx.upsert(VISITS, visits, removed=reopened.join(visits, list(VISITS.key), "left_anti"))
@@ -70,35 +69,37 @@ def track_visits(warehouse: Warehouse, lines: DataFrame) -> None:
     run_stream(warehouse, "visits", stream, apply_batch)
 
 
-def _slot_items(lines: DataFrame) -> DataFrame:
+def _slots(lines: DataFrame) -> DataFrame:
+    """One row per customer and slot. Its set of items is never larger than the catalogue."""
     minute = "unix_date(date(date_time)) * 1440L + hour(date_time) * 60 + minute(date_time)"
-    slot = F.expr(f"floor(({minute}) / {MAX_PAUSE_MINUTES}) AS slot")
-    return lines.groupBy("customer_id", slot, "item_id").agg(
-        F.min("date_time").alias("first_time"),
-        F.max("date_time").alias("last_time"),
-        F.count("*").alias("line_count"),
-        F.sum("cents").alias("cents"),
+    return (
+        lines.groupBy("customer_id", F.expr(f"floor(({minute}) / {MAX_PAUSE_MINUTES}) AS slot"))
+        .agg(
+            F.min("date_time").alias("first_time"),
+            F.max("date_time").alias("last_time"),
+            F.count("*").alias("line_count"),
+            F.sum("cents").alias("cents"),
+            F.collect_set("item_id").alias("item_ids"),
+        )
+        .drop("slot")
     )
 
 
-def _visits(slot_items: DataFrame) -> DataFrame:
-    slot = ["customer_id", "slot"]
-    by_time = Window.partitionBy("customer_id").orderBy("slot")
-    start = F.expr(f"if(first_time <= previous_time + {_MAX_PAUSE}, NULL, first_time)")
-    slots = (
-        slot_items.groupBy(*slot)
-        .agg(F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"))
-        .withColumn("previous_time", F.lag("last_time").over(by_time))
-        .select(*slot, F.max(start).over(by_time).alias("visit_start"))
-    )
+def _visits(slots: DataFrame) -> DataFrame:
+    """Chain slots into visits. Rows of different batches may overlap in time."""
+    by_time = Window.partitionBy("customer_id").orderBy("first_time")
+    busy_until = F.max("last_time").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    start = F.expr(f"if(first_time <= busy_until + {_MAX_PAUSE}, NULL, first_time)")
     return (
-        slot_items.join(slots, slot)
+        slots.withColumn("busy_until", busy_until)
+        .withColumn("visit_start", F.max(start).over(by_time))
+        .selectExpr("*", "posexplode(item_ids) AS (position, item_id)")
         .groupBy(*VISITS.key)
         .agg(
             F.max("last_time").alias("visit_end"),
-            F.sum("line_count").alias("line_count"),
+            F.expr("sum(if(position = 0, line_count, 0)) AS line_count"),
             F.count_distinct("item_id").alias("item_count"),
-            total().alias("net_revenue"),
+            total(where="position = 0").alias("net_revenue"),
         )
     )
 

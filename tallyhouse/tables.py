@@ -33,6 +33,11 @@ class Table:
     def short_name(self) -> str:
         return self.name.rpartition(".")[2]
 
+    @property
+    def folder(self) -> str:
+        """Where the table lies, relative to the root of its warehouse."""
+        return self.name.replace(".", "/")
+
     @property
     def stored_columns(self) -> dict[str, str]:
         return {**self.columns, **self.hidden}

@@ -20,7 +20,16 @@ CITIES = [-1, 0, 2**35, *range(1, 7)]
 _AMOUNTS = [None, "0.00", "0.01", "-5.00", "99999999.99", "-99999999.99", "2.00", "50.00"]
 _STATUSES = [None, "", "Refunded", "refunded ", "refunded      ", "cancelled"]
 _FIRST_NAMES = [None, "", " ", "NA", "Ада", "ΟΔΥΣ", "οδυς", "İpek", " Mira ", "MIRA", "🙂" * 15]
-_LAST_NAMES = [None, "Holt", "holt", 'O"Neil, Jr', "x" * 16, "y" * 15 + "   ", "Tab\t", "Two\r\nRows"]
+_LAST_NAMES = [
+    None,
+    "Holt",
+    "holt",
+    'O"Neil, Jr',
+    "x" * 16,
+    "y" * 15 + "   ",
+    "Tab\t",
+    "Two\r\nRows",
+]
 _FAR_TIMES = [
     datetime(1, 1, 1),
     datetime(1969, 12, 31, 23, 59, 59),
@@ -139,7 +148,8 @@ class _Shop:
             lines.append(lines[0] | {"city_name": "padded".ljust(120)})
             if number % 3 == 1:
                 lines += [self.line(self.delivered_key()) | faults.pop() for _ in range(2)]
-            rows += [day | line | {"line_id": next(line_ids), "id": 1} for line in lines + lines[:3]]
+            lines += lines[:3]
+            rows += [day | line | {"line_id": next(line_ids), "id": 1} for line in lines]
         return rows + self.random.sample(rows, 40)
 
     def csv_increments(self) -> tuple[list[dict], list[dict]]:
@@ -176,7 +186,8 @@ class _Shop:
     def dimension(self, key: str, members: list[int]) -> list[dict]:
         known = [*members[::2], 999]
         return [
-            self.line("") | {"city_id": self.mostly(1, [None, 2, 77], 0.6), "id": 3 * n, key: member}
+            self.line("")
+            | {"city_id": self.mostly(1, [None, 2, 77], 0.6), "id": 3 * n, key: member}
             for n, member in enumerate(known)
         ]
 
@@ -184,7 +195,7 @@ class _Shop:
         recent = [line for line in staging if 2019 <= line["date_time"].year <= 2021]
         lines = recent[:600] + recent[:80] + recent[:1] * 150
         ids = self.random.sample(range(-100, 10**12), len(lines))
-        return [
-            line | {"id": n, "date_id": self.mostly(int(f"{line['date_time']:%Y%m%d}"), _BAD_DATE_IDS, 0.04)}
-            for n, line in zip(ids, lines)
-        ]
+        return [line | {"id": n, "date_id": self.date_id(line)} for n, line in zip(ids, lines)]
+
+    def date_id(self, line: dict) -> int:
+        return self.mostly(int(f"{line['date_time']:%Y%m%d}"), _BAD_DATE_IDS, 0.04)

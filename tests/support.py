@@ -1,7 +1,10 @@
 """Builders for small inputs, and comparisons of results."""
 
+import io
 import math
-from collections.abc import Iterable, Mapping
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import count
@@ -11,9 +14,11 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse import tables
 from tallyhouse.definitions import definition
+from tallyhouse.sources.increments import RawIncrements
 from tallyhouse.sources.scratch import CHECKPOINT_SETTING
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.tables import Table
@@ -41,6 +46,7 @@ _ARROW_TYPES = {
     tables.AMOUNT: pa.decimal128(10, 2),
     tables.DELIVERED_AMOUNT: pa.decimal128(12, 2),
 }
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 _fact_ids = count(1)
 
 
@@ -48,6 +54,10 @@ def local_session(folder: Path) -> SparkSession:
     spark = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
+        # Thousands of tiny jobs are over before the JVM's optimizing compiler would pay off.
+        .config("spark.driver.extraJavaOptions", _QUICK_JVM)
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
@@ -92,6 +102,24 @@ def csv_line(uniq_id: str, header: str = NEW_HEADER, **changes) -> str:
     return ",".join(str(values[name]) for name in header.split(","))
 
 
+def raw_increments(spark: SparkSession, texts: Mapping[int, Sequence[str]]) -> RawIncrements:
+    """CSV increments from the header and lines of days in March 2021."""
+    files = [
+        {"increment_id": 100 - day, "increment_date": date(2021, 3, day), "header_text": text[0]}
+        for day, text in texts.items()
+    ]
+    line_ids = count(1, step=2)
+    lines = [
+        {"line_id": next(line_ids), "increment_id": 100 - day, "line_text": line}
+        for day, text in texts.items()
+        for line in text[1:]
+    ]
+    return RawIncrements(
+        frame(spark, tables.INCREMENT_FILES, files),
+        frame(spark, tables.INCREMENT_LINES, reversed(lines)),
+    )
+
+
 def fact(date_id: int, customer_id: int, payment_amount: str | None = "10.00", **changes) -> dict:
     return {
         "id": next(_fact_ids),
@@ -144,6 +172,20 @@ def sort_rows(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def final_plan(result: DataFrame) -> str:
+    """Run a query and return the physical plan that it ended up with."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
+def largest_task_share(result: DataFrame) -> float:
+    """The share of a result's rows that its busiest task produces."""
+    sizes = Counter(rows_of(result.select(F.spark_partition_id())))
+    return max(sizes.values()) / sizes.total()
+
+
 def run_duckdb(data_dir: str, query: str) -> tuple[list[str], list[tuple]]:
     """The column names and sorted rows of a query over a folder of input tables."""
     with duckdb.connect() as database:
