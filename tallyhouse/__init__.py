@@ -1,6 +1,10 @@
 """A retail order warehouse on Spark: daily increments in, star schema and retention mart out."""
 
+import logging
+
 from tallyhouse.operators.constraints import RefusedDataError
 from tallyhouse.sources.warehouse import Warehouse
 
 __all__ = ["RefusedDataError", "Warehouse"]
+
+logging.getLogger(__name__).addHandler(logging.NullHandler())

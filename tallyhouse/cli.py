@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 from datetime import date
@@ -29,6 +30,7 @@ _OPTIONS = {
     "last_day": {"help": "the latest day to load", **_DAY},
     "month": {"help": "only the month of this day", **_DAY},
     "strict": {"help": "fail, writing nothing, instead of quarantining", **_SWITCH},
+    "replace_facts": {"help": "drop earlier loads' facts instead of appending", **_SWITCH},
     "stop_after": {"help": "pause after this step", "choices": DAILY_STEPS},
     "hold_back_unusual": {"help": "leave out increments that look anomalous", **_SWITCH},
     "any_ids": {"help": "save the sort that numbers the facts by time", **_SWITCH},
@@ -53,6 +55,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = vars(_parser().parse_args(argv))
     command, output = options.pop("command"), options.pop("output", None)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
 
     spark = SparkSession.builder.appName(f"tallyhouse {command.__name__}").getOrCreate()
     if "warehouse" in options:

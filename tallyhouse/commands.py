@@ -5,7 +5,6 @@ the folder of raw CSV increments.
 """
 
 import inspect
-import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -38,14 +37,11 @@ from tallyhouse.reports import baskets, customers, items, retention, revenue, sk
 from tallyhouse.sources.increments import RawIncrements
 from tallyhouse.sources.inputs import read_input, stream_input
 from tallyhouse.sources.landing import land_increments
-from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.views import run_sql
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import ingest, refunds, totals, visits
 from tallyhouse.tables import D_CITY, D_CUSTOMER, D_ITEM, F_SALES, INCREMENTS, STAGING
 
-_log = logging.getLogger(__name__)
-
 
 def _by_name(*functions: Callable[..., DataFrame]) -> dict[str, Callable[..., DataFrame]]:
     return {f"{each.__module__.rpartition('.')[2]}.{each.__name__}": each for each in functions}
@@ -147,11 +143,13 @@ def nightly(
     landing: str,
     run_date: date | None = None,
     strict: bool = False,
+    replace_facts: bool = False,
     null_words: Sequence[str] = (),
 ) -> DataFrame:
     """Take yesterday's CSV increment through staging, dimensions and facts to the mart."""
     before, day = warehouse.snapshot(), runs.day_to_load(run_date or date.today())
-    runs.run_from_csv(warehouse, landing, f"nightly {day}", day, strict, null_words)
+    options = {"strict": strict, "replace_facts": replace_facts, "null_words": null_words}
+    runs.run_from_csv(warehouse, landing, f"nightly {day}", day=day, **options)
     return runs.summarize_run(before, warehouse.snapshot())
 
 
@@ -160,11 +158,13 @@ def load_landed(
     landing: str,
     run_id: str,
     strict: bool = False,
+    replace_facts: bool = False,
     null_words: Sequence[str] = (),
 ) -> DataFrame:
     """Take all landed CSV increments through staging, dimensions and facts to the mart."""
     before = warehouse.snapshot()
-    runs.run_from_csv(warehouse, landing, run_id, strict=strict, null_words=null_words)
+    options = {"strict": strict, "replace_facts": replace_facts, "null_words": null_words}
+    runs.run_from_csv(warehouse, landing, run_id, **options)
     return runs.summarize_run(before, warehouse.snapshot())
 
 
@@ -180,20 +180,21 @@ def daily(
     inputs: str,
     run_id: str,
     strict: bool = False,
+    replace_facts: bool = False,
     stop_after: str | None = None,
     hold_back_unusual: bool = False,
 ) -> DataFrame:
     """Take the waiting typed increments through staging and the dimensions to the facts."""
-
-    def only_usual(increments: DataFrame, stored: DataFrame) -> DataFrame:
-        scores = pin(anomalies.score_increments(increments, stored))
-        for day in scores.where("hold_back").collect():
-            _log.warning("holding back %s: unusual %s", day.increment_date, day.reason)
-        return anomalies.without_held_back(increments, scores)
-
     before = warehouse.snapshot()
-    screen = only_usual if hold_back_unusual else None
-    runs.run_daily(warehouse, inputs, run_id, strict, stop_after, screen)
+    runs.run_daily(
+        warehouse,
+        inputs,
+        run_id,
+        strict=strict,
+        replace_facts=replace_facts,
+        stop_after=stop_after,
+        screen=anomalies.usual_increments if hold_back_unusual else None,
+    )
     return runs.summarize_run(before, warehouse.snapshot())
 
 
@@ -217,10 +218,10 @@ def load_dimensions(warehouse: Warehouse, strict: bool = False) -> None:
         dimensions.load_dimensions(tx, strict=strict)
 
 
-def append_facts(warehouse: Warehouse, strict: bool = False) -> None:
+def load_facts(warehouse: Warehouse, strict: bool = False, replace_facts: bool = False) -> None:
     """Append a fact for every staging row, even if an earlier load holds it already."""
     with warehouse.transaction() as tx:
-        facts.append_facts(tx, strict)
+        facts.load_facts(tx, strict, replace_facts)
 
 
 def rebuild_facts(warehouse: Warehouse, any_ids: bool = False) -> None:
@@ -321,7 +322,7 @@ COMMANDS = (
     backfill,
     check_feed,
     load_dimensions,
-    append_facts,
+    load_facts,
     rebuild_facts,
     repair_facts,
     refresh_mart,

@@ -33,7 +33,9 @@ def plain_spelling(name: str) -> Column:
     for letter, plain in _PLAIN_LETTERS.items():
         if letter not in single:
             text = f"replace({text}, '{letter}', '{plain}')"
-    return F.expr(rf"nullif(regexp_replace({text}, r'\P{{L}}', ''), '')")
+    letters = F.expr(rf"nullif(regexp_replace({text}, r'\P{{L}}', ''), '')")
+    # Most names need none of that work.
+    return F.when(F.col(name).rlike(r"\A[A-Za-z]+\z"), F.lower(name)).otherwise(letters)
 
 
 def sound_key(plain: str) -> Column:
@@ -44,11 +46,10 @@ def sound_key(plain: str) -> Column:
     return F.regexp_replace(F.translate(consonants, "cqwz", "kkvs"), r"(.)\1++", "$1")
 
 
-def similarity(left: str, right: str) -> Column:
-    """1 less the edit distance as a share of the longer plain name; null if either is null.
+def similarity(left: str, right: str, sound_alike: Column) -> Column:
+    """1 less the edit distance as a share of the longer name; null if either is null.
 
-    Edits count half between names that sound the same.
+    Edits count half between names that ``sound_alike``.
     """
     distance = F.levenshtein(left, right) / F.greatest(F.length(left), F.length(right))
-    sound_alike = (F.col(left) == F.col(right)) | (sound_key(left) == sound_key(right))
     return 1 - distance * F.when(sound_alike, 0.5).otherwise(1.0)

@@ -18,6 +18,7 @@ from tallyhouse.operators.keyed import last_per_key
 from tallyhouse.sources.scratch import materialize
 
 _NAMES = ("first_name", "last_name")
+_SOUNDS = {"first_name": "first_sound", "last_name": "last_sound"}
 _IDENTITY = (*_NAMES, "city_id")
 _ACCOUNT = ("customer_id", *_IDENTITY)
 
@@ -99,13 +100,9 @@ def match_accounts(
     """
     identities = _spelled_identities(staging, d_customer)
     accounts = identities.select("customer_id").distinct().count()
-    pairs = _candidate_pairs(identities).withColumns(
-        {
-            "first_name_similarity": similarity("first_name", "other.first_name"),
-            "last_name_similarity": similarity("last_name", "other.last_name"),
-            "city_id_similarity": F.expr("double(city_id = other.city_id)"),
-        }
-    )
+    similarities = {f"{name}_similarity": _name_similarity(name) for name in _NAMES}
+    similarities["city_id_similarity"] = F.expr("double(city_id = other.city_id)")
+    pairs = materialize(_candidate_pairs(identities).withColumns(similarities))
 
     log_odds = F.lit(log(priors.second_accounts / max(accounts, 1)))
     for field in _IDENTITY:
@@ -132,7 +129,7 @@ def _spelled_identities(staging: DataFrame, d_customer: DataFrame) -> DataFrame:
     return materialize(
         seen.distinct()
         .withColumns({name: plain_spelling(name) for name in _NAMES})
-        .withColumns({"first_sound": sound_key("first_name"), "last_sound": sound_key("last_name")})
+        .withColumns({sound: sound_key(name) for name, sound in _SOUNDS.items()})
     )
 
 
@@ -140,20 +137,26 @@ def _candidate_pairs(identities: DataFrame) -> DataFrame:
     """Each identity with the ``other`` one of the lowest account in each of its blocks."""
     keys = (" || ' ' || ".join((str(number), *fields)) for number, fields in enumerate(_BLOCKS))
     blocks = f"explode(array({', '.join(keys)})) AS block"
-    blocked = identities.selectExpr(*_ACCOUNT, blocks).where("block IS NOT NULL")
+    blocked = identities.selectExpr("*", blocks).where("block IS NOT NULL")
+    identity = F.struct(*_ACCOUNT, *_SOUNDS.values())
     anchors = (
         blocked.groupBy("block")
-        .agg(F.min(F.struct(*_ACCOUNT)).alias("other"), F.max("customer_id").alias("highest"))
+        .agg(F.min(identity).alias("other"), F.max("customer_id").alias("highest"))
         .where("other.customer_id < highest")
     )
-    return materialize(
+    return (
         lookup(blocked, anchors, ["block"], "inner")
         .where("customer_id != other.customer_id")
-        .select(*_ACCOUNT, "other")
+        .drop("block", "highest")
         .distinct()
     )
 
 
+def _name_similarity(name: str) -> Column:
+    sound = _SOUNDS[name]
+    return similarity(name, f"other.{name}", sound_alike=F.expr(f"{sound} = other.{sound}"))
+
+
 def _evidence(field: str, agreement: float, accounts: int) -> Column:
     """The log of how much likelier the field's similarity is for one person than for two."""
     for_match = F.log(agreement * accounts / F.col(f"{field}_count"))

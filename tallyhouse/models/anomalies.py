@@ -1,10 +1,14 @@
 """Telling unusual increments from normal ones, so that they can be held back before a load."""
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import is_refunded
 
+_log = logging.getLogger(__name__)
+
 # Each signal with the least spread that is assumed for it, so that a very regular feed doesn't
 # make small changes look alarming. All four are logarithms: 0.05 stands for about 5%.
 SIGNALS = {"volume": 0.05, "mix": 0.1, "price": 0.02, "refunds": 0.15}
@@ -54,10 +58,13 @@ def score_increments(increments: DataFrame, staging: DataFrame, limit: float = 5
     )
 
 
-def without_held_back(increments: DataFrame, scores: DataFrame) -> DataFrame:
-    """The increments that :func:`score_increments` lets through."""
-    held_back_days = F.broadcast(scores.where("hold_back").select("increment_date"))
-    return increments.join(held_back_days, "increment_date", "left_anti")
+def usual_increments(increments: DataFrame, staging: DataFrame) -> DataFrame:
+    """The increments that :func:`score_increments` lets through. The others are logged."""
+    held_back = sorted(score_increments(increments, staging).where("hold_back").collect())
+    for day in held_back:
+        _log.warning("holding back the increment of %s: unusual %s", day.increment_date, day.reason)
+    is_held_back = F.col("increment_date").isin([day.increment_date for day in held_back])
+    return increments.where(~is_held_back)
 
 
 def _signals(lines: DataFrame, staging: DataFrame) -> DataFrame:

@@ -2,24 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.hot_keys import has_hot_key
 from tallyhouse.session import shuffle_partitions
 
-_SAMPLE_FRACTION = 0.01
-
-# The smallest share that Spark's frequent-items summary can look for. It lists at most the
-# reciprocal number of values.
-_LEAST_HOT_SHARE = 1e-4
-
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``table`` without sending all rows of a hot key to one task.
 
     A table within the session's broadcast limit is broadcast. Otherwise the rows of hot keys are
-    spread over all partitions and only those keys' table rows are repeated to meet them. A sample
-    decides which keys count as hot, so it affects the balance but never the result.
+    spread over all partitions and only those keys' table rows are repeated to meet them.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. The key columns must have the
     same types on both sides.
@@ -28,13 +22,12 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
 
-    ways = shuffle_partitions(rows.sparkSession)
-    is_hot = has_key_hash(key, _hot_key_hashes(rows, key, share=0.5 / ways))
-    # Salting by the task that read a row parts exact copies too, and is the same on a retry.
-    salt = F.when(is_hot, F.spark_partition_id() % ways).otherwise(0)
+    ways, is_hot = shuffle_partitions(rows.sparkSession), has_hot_key(rows, key)
+    # The task that read a row parts even exact copies, and is the same on a retry.
+    spread = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(ways))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
     return (
-        rows.withColumn("_salt", salt)
+        rows.withColumn("_salt", F.when(is_hot, spread).otherwise(0))
         .join(table.withColumn("_salt", F.explode(every_salt)), [*key, "_salt"], how)
         .drop("_salt")
     )
@@ -42,17 +35,6 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    # PySpark prints these two numbers in explain(), but has no call that returns them.
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
-def has_key_hash(key: Sequence[str], hashes: Sequence[int]) -> Column:
-    """Whether the ``xxhash64`` of the key columns is one of ``hashes``."""
-    if not hashes:
-        return F.lit(False)
-    return F.expr(f"xxhash64({', '.join(key)}) IN ({', '.join(f'{value}L' for value in hashes)})")
-
-
-def _hot_key_hashes(rows: DataFrame, key: Sequence[str], share: float) -> list[int]:
-    sample = rows.select(F.xxhash64(*key).alias("key_hash")).sample(_SAMPLE_FRACTION, seed=0)
-    return sample.freqItems(["key_hash"], max(share, _LEAST_HOT_SHARE)).first()[0]

@@ -1,8 +1,8 @@
 """Running sums and neighbouring rows for groups of any size.
 
 A window function sorts each group in one task, which fails for a global order or a hot key. Here
-the rows are cut into chunks of even size along their order, and windows run within a chunk. The
-few groups that a cut runs through are then corrected from one summary row per piece.
+such groups are cut into chunks of even size along their order, and windows run within a chunk.
+The results are then corrected from one summary row per piece of a group.
 """
 
 from __future__ import annotations
@@ -13,25 +13,43 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import has_key_hash
+from tallyhouse.operators.hot_keys import has_hot_key
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
 _CHUNK = "_chunk"
+_IS_CUT = "_is_cut"
 _FRAME_ENDS = {"so_far": Window.currentRow, "total": Window.unboundedFollowing}
 
 
+def in_order(rows: DataFrame, order: Sequence[str], group: Sequence[str] = ()) -> OrderedRows:
+    """Put each group in ``order``, which rises, nulls first, and must be unique within a group.
+
+    With a ``group``, ``rows`` is read several times; materialize it if it is costly to compute.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    is_hot = has_hot_key(rows, group) if group else F.lit(True)
+    ranged = rows.where(is_hot).repartitionByRange(*group, *order)
+    # Range bounds are sampled, so they have to be fixed before two branches read the chunks.
+    chunked = materialize(ranged.withColumn(_CHUNK, F.spark_partition_id()))
+    chunked = chunked.withColumn(_IS_CUT, F.lit(True))
+    if group:
+        whole = {_CHUNK: F.pmod(F.hash(*group), F.lit(tasks)), _IS_CUT: F.lit(False)}
+        chunked = chunked.unionByName(rows.where(~is_hot).withColumns(whole))
+    return OrderedRows(chunked.repartitionById(tasks, _CHUNK), group, order)
+
+
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows cut into chunks by :func:`in_order`. Each method adds columns to :attr:`rows`."""
+    """The result of :func:`in_order`. Each method adds columns to :attr:`rows`."""
 
     chunked: DataFrame
     group: Sequence[str]
     order: Sequence[str]
-    may_be_cut: Column
 
     @property
     def rows(self) -> DataFrame:
-        return self.chunked.drop(_CHUNK)
+        return self.chunked.drop(_CHUNK, _IS_CUT)
 
     def with_running_sums(self, **values: Column) -> OrderedRows:
         """Add ``<name>_so_far``, the sum through this row, and ``<name>_total``, the group's sum.
@@ -63,7 +81,8 @@ class OrderedRows:
         return self._extend(summary, carried, results)
 
     def _within_piece(self) -> WindowSpec:
-        return Window.partitionBy(*self.group, _CHUNK).orderBy(*self.order)
+        # With the flag among its keys, a filter on the flag can be pushed below the window.
+        return Window.partitionBy(*self.group, _CHUNK, _IS_CUT).orderBy(*self.order)
 
     def _pieces(self) -> WindowSpec:
         return Window.partitionBy(*self.group).orderBy(_CHUNK)
@@ -72,33 +91,18 @@ class OrderedRows:
         self, summary: list[Column], carried: dict[str, Column], results: dict[str, Column]
     ) -> OrderedRows:
         piece = F.struct(*self.group, _CHUNK)
-        # At most two rows per chunk, whatever the size of the data.
+        # One row per chunk and one more per hot group, whatever the size of the data.
         carry = (
-            self.chunked.where(self.may_be_cut)
+            self.chunked.where(_IS_CUT)
             .groupBy(*self.group, _CHUNK)
             .agg(*summary)
             .withColumns({"_piece": piece, **carried})
             .select("_piece", *carried)
         )
         extended = (
-            self.chunked.withColumn("_piece", F.when(self.may_be_cut, piece))
+            self.chunked.withColumn("_piece", F.when(F.col(_IS_CUT), piece))
             .join(F.broadcast(carry), "_piece", "left")
             .withColumns(results)
             .drop("_piece", *carried)
         )
         return replace(self, chunked=extended)
-
-
-def in_order(rows: DataFrame, order: Sequence[str], group: Sequence[str] = ()) -> OrderedRows:
-    """Cut rows into chunks. ``order`` rises, nulls first, and must be unique within a group."""
-    ranged = rows.repartitionByRange(*group, *order)
-    # Range bounds are sampled, so they have to be fixed before two branches read the chunks.
-    chunked = materialize(ranged.withColumn(_CHUNK, F.spark_partition_id()))
-
-    # A group that a cut runs through is the first group of the chunk after that cut.
-    first_group = F.min_by(F.xxhash64(*group), F.struct(*group)) if group else F.lit(0)
-    openings = dict(sorted(chunked.groupBy(_CHUNK).agg(first_group).collect()))
-    cut_groups = list(openings.values())[1:]
-    may_be_cut = has_key_hash(group, cut_groups) if group else F.lit(bool(cut_groups))
-    one_task_per_chunk = chunked.repartitionById(max(openings, default=0) + 1, _CHUNK)
-    return OrderedRows(one_task_per_chunk, group, order, may_be_cut)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.calendar import D_CALENDAR, fill_calendar
 from tallyhouse.session import run_concurrently
+from tallyhouse.sources.files import Location
 from tallyhouse.sources.inputs import check_schema, input_path, read_input
 from tallyhouse.sources.warehouse import Snapshot, Transaction, Warehouse
 from tallyhouse.tables import D_CITY, D_CUSTOMER, D_ITEM, F_SALES, STAGING, Table
@@ -21,20 +22,15 @@ def create_tables(tx: Transaction, take_over_from: str | None = None, copy: bool
     A table that exists is left as it is, even if it is empty.
 
     Args:
-        take_over_from: a folder with the tables of an earlier warehouse, whose rows the new
-            tables start with. Their schemas are checked, their values are not.
+        take_over_from: a folder with tables of an earlier warehouse, whose rows the new tables
+            start with. Their schemas are checked, their values are not.
         copy: false reads those files where they lie, so they have to stay there unchanged.
     """
     absent = [table for table in LOADED_TABLES if not tx.exists(table)]
-    if take_over_from:
-        checks = [partial(check_schema, tx.spark, take_over_from, table) for table in absent]
-        run_concurrently(tx.spark, checks)
     for table in absent:
         tx.create(table)
-        if take_over_from and copy:
-            tx.append(table, read_input(tx.spark, take_over_from, table))
-        elif take_over_from:
-            tx.attach(table, input_path(take_over_from, table))
+    if take_over_from:
+        _take_over(tx, take_over_from, absent, copy)
     fill_calendar(tx)
 
 
@@ -59,3 +55,16 @@ def describe_tables(snapshot: Snapshot, tables: Iterable[Table]) -> DataFrame:
         for table in tables
     )
     return reduce(DataFrame.unionByName, summaries)
+
+
+def _take_over(tx: Transaction, data_dir: str, tables: list[Table], copy: bool) -> None:
+    spark = tx.spark
+    if not Location(spark, data_dir).exists():
+        raise FileNotFoundError(f"there is no folder {data_dir}")
+    given = [table for table in tables if Location(spark, input_path(data_dir, table)).exists()]
+    run_concurrently(spark, [partial(check_schema, spark, data_dir, table) for table in given])
+    for table in given:
+        if copy:
+            tx.append(table, read_input(spark, data_dir, table))
+        else:
+            tx.attach(table, input_path(data_dir, table))

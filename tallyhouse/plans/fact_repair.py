@@ -46,8 +46,9 @@ def _newest_copies(stored: DataFrame, surplus: DataFrame) -> DataFrame:
     values = F.struct(*FACT_VALUES).alias("values")
     allowances = surplus.select(values, "wanted")
     copies = lookup(stored.select("id", values), allowances, ["values"], "inner")
+    copies = materialize(copies.select("id", "values.*", "wanted"))
     return (
-        in_order(copies.select("id", "values.*", "wanted"), ["id"], group=list(FACT_VALUES))
+        in_order(copies, ["id"], group=list(FACT_VALUES))
         .with_running_sums(copies=F.lit(1))
         .rows.where("copies_so_far > wanted")
         .select(*F_SALES.columns)

@@ -44,11 +44,15 @@ def to_facts(staging: DataFrame) -> DataFrame:
     return staging.withColumns(values).selectExpr("uniq_id", "date_time", *FACT_VALUES)
 
 
-def append_facts(tx: Transaction, strict: bool = False) -> None:
+def load_facts(tx: Transaction, strict: bool = False, replace: bool = False) -> None:
     """Append a fact for every staging row, whether or not an earlier load holds it already.
 
-    Rows outside the calendar or with an unknown customer or item are quarantined, unless
-    ``strict`` turns them into an error. Cities aren't checked.
+    Rows outside the calendar or with an unknown customer or item are quarantined. Cities aren't
+    checked.
+
+    Args:
+        strict: fail instead of quarantining.
+        replace: drop the facts of earlier loads, so that every order line counts once.
     """
     facts = to_facts(tx.read(STAGING))
     facts = _mark_unknown(facts, tx.read(D_CUSTOMER), "customer_id", "unknown_customer")
@@ -65,7 +69,8 @@ def append_facts(tx: Transaction, strict: bool = False) -> None:
         fail_on_refusals(refused.select("uniq_id", "reason"), F_SALES.name)
     tx.replace(REFUSED_FACTS, refused)
     accepted = checked.where("reason IS NULL").select(*FACT_VALUES)
-    tx.append(F_SALES, with_new_ids(accepted, tx.read(F_SALES)))
+    write = tx.replace if replace else tx.append
+    write(F_SALES, with_new_ids(accepted, tx.read(F_SALES)))
 
 
 def append_new_days(tx: Transaction) -> DataFrame:
@@ -81,6 +86,8 @@ def append_new_days(tx: Transaction) -> DataFrame:
 def rebuild_facts(tx: Transaction, repeatable_ids: bool = True) -> None:
     """Replace the facts by exactly one per staging row, so that a rerun doubles nothing.
 
+    The dimensions are taken as loaded, so only rows outside the calendar are quarantined.
+
     Args:
         repeatable_ids: number the facts from 1 by time and note each one's order line. Turning
             this off saves a sort of the whole table where nothing refers to the ids.

@@ -113,7 +113,7 @@ def sales_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after appending all of staging to it."""
     warehouse = trial_warehouse(spark, data_dir, STAGING, D_CUSTOMER, D_ITEM, F_SALES)
     with warehouse.transaction() as tx:
-        facts.append_facts(tx)
+        facts.load_facts(tx)
     return warehouse.read(F_SALES)
 
 

@@ -156,9 +156,12 @@ def rfm_scores(f_sales: DataFrame) -> DataFrame:
         .groupBy("name", "merit")
         .count()
     )
-    score = F.expr(f"CAST(1 + {_TOP_SCORE} * (seen_so_far - count) div seen_total AS int) AS score")
+    # The measures are lined up one after the other, and every customer counts once in each.
+    everyone = f"(seen_total div {len(merits)})"
+    worse = f"(seen_so_far - count) % {everyone}"
+    score = F.expr(f"int(1 + {_TOP_SCORE} * ({worse}) div {everyone}) AS score")
     thresholds = (
-        in_order(counts, ["merit"], group=["name"])
+        in_order(counts, ["name", "merit"])
         .with_running_sums(seen=F.col("count"))
         .rows.groupBy("name", score)
         .agg(F.min("merit"))

@@ -51,7 +51,7 @@ def unit_prices(staging: DataFrame) -> DataFrame:
 
 def median_prices(staging: DataFrame) -> DataFrame:
     """Each item's exact lower ``median`` price in cents, from how often each price occurs."""
-    prices = unit_prices(staging).groupBy("item_id", "price").count()
+    prices = materialize(unit_prices(staging).groupBy("item_id", "price").count())
     return (
         in_order(prices, ["price"], group=["item_id"])
         .with_running_sums(lines=F.col("count"))

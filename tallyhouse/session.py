@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_MAX_THREADS = 16
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many tasks this session splits a shuffle."""
@@ -33,9 +35,9 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def run_concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark actions side by side, so that small ones don't idle the cluster."""
+    """Run independent actions side by side, so that small ones don't idle the cluster."""
     if len(actions) <= 1:
         return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_MAX_THREADS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

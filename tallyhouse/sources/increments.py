@@ -27,7 +27,7 @@ class RawIncrements:
     """CSV text that is split into records but not yet read.
 
     Attributes:
-        files: ``increment_id``, ``increment_date`` and ``header_text``, one row per file.
+        files: ``increment_id``, ``increment_date`` and ``header_text``, one row per increment.
         lines: ``line_id``, ``increment_id`` and ``line_text``; ``line_id`` rises within a day.
     """
 
@@ -71,7 +71,7 @@ def parse_lines(raw: RawIncrements, null_words: Sequence[str] = ()) -> DataFrame
     whose outcome is ``ok`` have the values and no text; ``bad_header`` and ``malformed`` lines
     have the text and no values. Empty fields are null, and so are ``null_words`` such as ``NA``.
     """
-    # There is one layout per file.
+    # There is one layout per day.
     records = (
         raw.lines.where("line_text != ''")
         .join(F.broadcast(_layouts(raw.files, null_words)), "increment_id")

@@ -42,7 +42,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: object) -> None:
         self.spark = spark
         self.root = Location(spark, root)
-        self._version = max(map(int, (self.root / "_commits").names()), default=0)
+        self._version = 0
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -72,9 +72,13 @@ class Warehouse:
         return self.root / f"_commits/{version:012d}"
 
     def _latest_manifest(self) -> dict:
-        version = self._version
-        while self._commit_folder(version + 1).exists():
-            version += 1
+        # Versions have no gaps, so the latest is found in doubling steps, without a listing.
+        version, step = self._version, 1
+        while step:
+            if self._commit_folder(version + step).exists():
+                version, step = version + step, step * 2
+            else:
+                step //= 2
         self._version = version
         if version == 0:
             return {"version": 0, "tables": {}, "progress": {}}
@@ -294,10 +298,7 @@ def _next_manifest(latest: dict, base: dict, updates: dict[str, dict]) -> dict:
 
 
 def _conform(rows: DataFrame, table: Table) -> DataFrame:
-    absent = table.hidden.keys() - set(rows.columns)
-    return rows.selectExpr(
-        *(
-            f"CAST({'NULL' if name in absent else name} AS {sql_type}) AS {name}"
-            for name, sql_type in table.stored_columns.items()
-        )
-    )
+    """The table's columns, and those of its hidden ones that the rows have, in their types."""
+    hidden = {name: table.hidden[name] for name in rows.columns if name in table.hidden}
+    columns = {**table.columns, **hidden}
+    return rows.selectExpr(*(f"CAST({name} AS {columns[name]}) AS {name}" for name in columns))

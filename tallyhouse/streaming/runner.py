@@ -1,6 +1,7 @@
 """Running a stream into the warehouse so that every batch counts exactly once."""
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +18,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A stream copies the session's settings as it starts, so streams have to start one at a time.
+_starting = Lock()
+
 
 def run_stream(
     warehouse: Warehouse,
@@ -48,6 +52,6 @@ def run_stream(
         .trigger(availableNow=True)
         .foreachBatch(commit)
     )
-    with settings(stream.sparkSession, _STATE_ON_DISK):
+    with _starting, settings(stream.sparkSession, _STATE_ON_DISK):
         query = writer.start()
     query.awaitTermination()

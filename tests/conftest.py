@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from tallyhouse.session import settings
 from tallyhouse.sources.warehouse import Warehouse
 from tests.odd_shop import write_odd_shop
-from tests.support import local_session
+from tests.support import AS_IF_LARGE, local_session
 
 
 @pytest.fixture(scope="session")
@@ -20,12 +20,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Make small data take the paths of large data: no broadcasts by size, no merged partitions."""
-    values = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, values):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

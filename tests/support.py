@@ -36,6 +36,12 @@ INPUT_TABLES = (
 NEW_HEADER = ",".join(["id", *tables.ORDER_LINE])
 OLD_HEADER = NEW_HEADER.removesuffix(",status")
 
+# These make small data take the paths of large data: no broadcasts by size, no merged partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from tallyhouse.models.anomalies import score_increments, without_held_back
+from tallyhouse.models.anomalies import score_increments, usual_increments
 from tallyhouse.sources.inputs import read_inputs
 from tallyhouse.sources.scratch import pin
 from tallyhouse.tables import INCREMENTS, STAGING
@@ -39,7 +39,7 @@ def test_each_kind_of_damage_is_noticed_and_normal_days_pass(spark, larger_shop)
         assert signal in reasons[day].split(",")
     assert len(reasons) - len(SPOILED_DAYS) <= 0.05 * scores.count()
 
-    passed = without_held_back(spoiled, scores).select("increment_date").distinct()
+    passed = usual_increments(spoiled, staging).select("increment_date").distinct()
     assert rows_of(passed) == rows_of(scores.where("NOT hold_back"), "increment_date")
 
 

@@ -10,7 +10,7 @@ from tallyhouse import RefusedDataError, Warehouse
 from tallyhouse.plans import runs
 from tallyhouse.plans.bootstrap import CORE_TABLES, create_tables
 from tallyhouse.plans.dimensions import REFUSED_MEMBERS
-from tallyhouse.plans.facts import REFUSED_FACTS, append_facts
+from tallyhouse.plans.facts import REFUSED_FACTS, load_facts
 from tallyhouse.plans.retention_mart import RETENTION_MART
 from tallyhouse.plans.staging import FAULTY_LINES
 from tallyhouse.sources.inputs import SchemaMismatchError
@@ -55,6 +55,14 @@ def test_setting_up_creates_absent_tables_and_never_refills_one(warehouse, input
         assert warehouse.read(table).dtypes == list(table.columns.items())
 
 
+def test_tables_that_the_inputs_lack_start_empty_but_the_folder_must_exist(warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError), warehouse.transaction() as tx:
+        create_tables(tx, take_over_from=str(tmp_path / "misspelled"))
+    with warehouse.transaction() as tx:
+        create_tables(tx, take_over_from=str(tmp_path))
+    assert [table.name for table in tx.changed_tables()] == [table.name for table in CORE_TABLES]
+
+
 def test_a_table_with_another_schema_is_not_taken_over(warehouse, inputs):
     pq.write_table(pa.table({"id": [1], "item_id": ["one"]}), f"{inputs}/d_item.parquet")
     with pytest.raises(SchemaMismatchError, match="d_item"), warehouse.transaction() as tx:
@@ -63,13 +71,13 @@ def test_a_table_with_another_schema_is_not_taken_over(warehouse, inputs):
 
 
 def test_a_run_that_dies_with_its_facts_written_appends_them_once(warehouse, inputs, monkeypatch):
-    def append_and_die(tx, strict):
-        append_facts(tx, strict)
+    def append_and_die(tx, **options):
+        load_facts(tx, **options)
         assert tx.written(F_SALES).count() == 2
         raise OSError("power cut")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
-        patch.setattr(runs, "append_facts", append_and_die)
+        patch.setattr(runs, "load_facts", append_and_die)
         runs.run_daily(warehouse, inputs, "monday")
     assert runs.finished_steps(warehouse.snapshot(), "monday") == list(runs.DAILY_STEPS[:-1])
     assert warehouse.read(F_SALES).count() == 1
@@ -82,6 +90,8 @@ def test_a_run_that_dies_with_its_facts_written_appends_them_once(warehouse, inp
 
     runs.run_daily(warehouse, inputs, "tuesday")
     assert len(set(rows_of(warehouse.read(F_SALES), "id"))) == 5
+    runs.run_daily(warehouse, inputs, "wednesday", replace_facts=True)
+    assert warehouse.read(F_SALES).count() == 2
 
 
 def test_a_strict_run_ends_at_the_first_step_that_refuses_anything(warehouse, inputs):

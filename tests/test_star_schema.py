@@ -10,7 +10,7 @@ from tallyhouse.plans.bootstrap import LOADED_TABLES
 from tallyhouse.plans.dimensions import CITY, ITEM, REFUSED_MEMBERS, load_dimensions
 from tallyhouse.plans.exports import SALES_STAR, customer_panel, export_sales_star
 from tallyhouse.plans.fact_repair import repair_facts
-from tallyhouse.plans.facts import REFUSED_FACTS, append_facts, rebuild_facts
+from tallyhouse.plans.facts import REFUSED_FACTS, load_facts, rebuild_facts
 from tallyhouse.tables import D_CITY, D_CUSTOMER, D_ITEM, F_SALES, STAGING
 from tests.support import fact, frame, order_line, rows_of, store
 
@@ -75,7 +75,7 @@ def test_appending_twice_doubles_the_facts_and_rebuilding_does_not(shop):
     store(shop, STAGING, lines)
     for _ in range(2):
         with shop.transaction() as tx:
-            append_facts(tx)
+            load_facts(tx)
     amounts = dict(rows_of(shop.read(F_SALES), "id", "payment_amount"))
     assert sorted(amounts.values()) == [-10, -10, 5, 5, 10, 10]
 
@@ -95,11 +95,11 @@ def test_rows_with_a_broken_reference_are_quarantined(shop):
     ]
     store(shop, STAGING, lines)
     with pytest.raises(RefusedDataError, match="mart.f_sales"), shop.transaction() as tx:
-        append_facts(tx, strict=True)
+        load_facts(tx, strict=True)
     assert not shop.snapshot().exists(F_SALES)
 
     with shop.transaction() as tx:
-        append_facts(tx)
+        load_facts(tx)
     assert rows_of(shop.read(F_SALES), "city_id") == [(2,)]
     assert rows_of(shop.read(REFUSED_FACTS), "uniq_id", "reason") == [
         ("far", "outside_calendar"),
