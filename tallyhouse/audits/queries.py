@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.audits import feed, integrity, star_schema
+from tallyhouse.audits import feed, integrity, mart_bias, star_schema
 from tallyhouse.sources.inputs import read_input, read_inputs
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.tables import D_CITY, D_CUSTOMER, D_ITEM, F_SALES, INCREMENTS, STAGING
@@ -76,6 +76,16 @@ def fact_staging_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return star_schema.staging_reconciliation(*read_inputs(spark, data_dir, STAGING, F_SALES))
 
 
+def retention_class_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers doubled or missing facts put in the wrong class of the retention mart."""
+    return mart_bias.class_errors(*read_inputs(spark, data_dir, STAGING, F_SALES))
+
+
+def second_account_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's first-time customers are only second accounts."""
+    return mart_bias.second_accounts(read_input(spark, data_dir, STAGING))
+
+
 def warehouse_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of every key, width and not-null constraint in the stored tables."""
     return integrity.integrity_report(*read_inputs(spark, data_dir, STAGING, *_DIMENSIONS, F_SALES))

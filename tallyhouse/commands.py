@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.audits import feed, integrity, star_schema
+from tallyhouse.audits import feed, integrity, mart_bias, star_schema
 from tallyhouse.models import (
     accounts,
     anomalies,
@@ -61,6 +61,8 @@ REPORTS = _by_name(
     star_schema.staging_reconciliation,
     star_schema.unmatched_members,
     integrity.integrity_report,
+    mart_bias.class_errors,
+    mart_bias.second_accounts,
     revenue.by_calendar_day,
     revenue.by_home_city,
     revenue.calendar_rollup,

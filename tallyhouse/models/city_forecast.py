@@ -1,6 +1,6 @@
 """A forecast of each city's daily revenue."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.models.holdout import cut_day
@@ -8,14 +8,22 @@ from tallyhouse.reports.revenue import daily_city_revenue
 from tallyhouse.sources.scratch import materialize
 
 _HISTORY_DAYS = 26 * 7
+_RECENT_DAYS = 4 * 7
 _MAX_DAILY_GROWTH = 0.01
 
+# Growth tends to slow, so only this part of it is expected to go on.
+_LASTING_GROWTH = 0.5
+
+# How far chance moves the median of the recent days, as a part of the range from the 10th to the
+# 90th percentile of all days. This is 1.5 standard errors for a normal distribution.
+_CHANCE_SHIFT = 0.73 / _RECENT_DAYS**0.5
+
 
 def forecast_revenue(f_sales: DataFrame, days: int = 28) -> DataFrame:
     """Each city's revenue on the last ``days`` days, as it was and as predicted before them.
 
     The shop as a whole gives the weekly pattern and the growth, which one city's noisy days can't.
-    A city adds only its median share of that curve, so single huge payments don't move it.
+    A city adds only its share of that curve.
     """
     revenue = materialize(daily_city_revenue(f_sales))
     cut = F.lit(cut_day(revenue, days))
@@ -31,11 +39,11 @@ def forecast_revenue(f_sales: DataFrame, days: int = 28) -> DataFrame:
 
     # There is one curve per weekday, and a city has one row per day.
     curves = F.broadcast(_weekday_curves(revenue))
-    past_share = F.expr("if(ahead <= 0, revenue / curve, NULL)")
+    curve = F.expr(f"exp(level + growth * ahead * if(ahead > 0, {_LASTING_GROWTH}, 1))")
     return (
         grid.join(curves, F.expr("pmod(ahead, 7) = weekday"), "left")
-        .withColumn("curve", F.expr("exp(level + growth * ahead)"))
-        .withColumn("share", F.median(past_share).over(Window.partitionBy("city_id")))
+        .withColumn("curve", curve)
+        .withColumn("share", _city_share())
         .where("ahead > 0")
         .select(
             "city_id",
@@ -46,6 +54,20 @@ def forecast_revenue(f_sales: DataFrame, days: int = 28) -> DataFrame:
     )
 
 
+def _city_share() -> Column:
+    """A city's usual share of the curve, moved to its recent one as far as that is no accident.
+
+    Both are medians, so single huge payments don't count.
+    """
+    city = Window.partitionBy("city_id")
+    past = F.expr("if(ahead <= 0, revenue / curve, NULL)")
+    percentiles = F.percentile(past, [0.1, 0.5, 0.9]).over(city)
+    low, usual, high = (percentiles[position] for position in range(3))
+    shift = F.median(F.when(F.col("ahead") > -_RECENT_DAYS, past)).over(city) - usual
+    by_chance = _CHANCE_SHIFT * (high - low)
+    return usual + F.when(F.abs(shift) > by_chance, shift - by_chance**2 / shift).otherwise(0)
+
+
 def _weekday_curves(revenue: DataFrame) -> DataFrame:
     """A least-squares fit of the shop's log revenue: a ``level`` per weekday and one ``growth``."""
     slope = F.expr("coalesce(try_divide(sum(covariation) OVER (), sum(variation) OVER ()), 0)")

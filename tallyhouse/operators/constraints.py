@@ -21,6 +21,10 @@ class Rule:
     name: str
     broken_when: str
 
+    @property
+    def reason(self) -> str:
+        return f"{self.column}: {self.name}"
+
 
 def not_null(column: str) -> Rule:
     return Rule(column, "not_null", f"{column} IS NULL")
@@ -38,8 +42,8 @@ def magnitude_below(column: str, limit: int) -> Rule:
 
 
 def first_violation(rules: Sequence[Rule]) -> Column:
-    """The first rule that a row breaks, as ``column: rule``; null for a sound row."""
-    cases = (f"WHEN {rule.broken_when} THEN '{rule.column}: {rule.name}'" for rule in rules)
+    """The first rule that a row breaks, as its ``reason``; null for a sound row."""
+    cases = (f"WHEN {rule.broken_when} THEN '{rule.reason}'" for rule in rules)
     return F.expr(f"CASE {' '.join(cases)} END")
 
 

@@ -1,4 +1,4 @@
-"""Joins of large, skewed rows to a table that has one row per key and may be large itself."""
+"""Joins of many rows to a table that has one row per key and may be large itself."""
 
 from collections.abc import Sequence
 
@@ -26,15 +26,31 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     # The task that read a row parts even exact copies, and is the same on a retry.
     spread = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(ways))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
-    return (
-        rows.withColumn("_salt", F.when(is_hot, spread).otherwise(0))
-        .join(table.withColumn("_salt", F.explode(every_salt)), [*key, "_salt"], how)
-        .drop("_salt")
-    )
+    salted_rows = rows.withColumn("_salt", F.when(is_hot, spread).otherwise(0))
+    salted_table = _hinted(table).withColumn("_salt", F.explode(every_salt))
+    return salted_rows.join(salted_table, [*key, "_salt"], how).drop("_salt")
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    # PySpark prints these two numbers in explain(), but has no call that returns them.
+def filter_by_keys(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """A ``left_semi`` or ``left_anti`` join of wide ``rows``, where neither side has hot keys."""
+    return rows.join(_hinted(other.select(*key)), list(key), how)
+
+
+def fits_broadcast(table: DataFrame, parts: int = 1) -> bool:
+    """Whether the table, cut into so many parts, is within the session's broadcast limit.
+
+    The size is the optimizer's estimate and the limit ``spark.sql.autoBroadcastJoinThreshold``.
+    """
+    # PySpark can print these two numbers, but has no call that returns them.
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit * parts
+
+
+def _hinted(table: DataFrame) -> DataFrame:
+    """Ask for a hash join if the table is too large to broadcast but its partitions aren't.
+
+    Left to itself, Spark would sort both sides, the far larger one included.
+    """
+    if fits_broadcast(table) or not fits_broadcast(table, shuffle_partitions(table.sparkSession)):
+        return table
+    return table.hint("shuffle_hash")

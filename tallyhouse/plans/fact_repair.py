@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import in_calendar
 from tallyhouse.operators.copies import repeat_rows
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import filter_by_keys, lookup
 from tallyhouse.operators.ordered import in_order
 from tallyhouse.operators.surrogate_keys import with_new_ids
 from tallyhouse.plans.facts import to_facts
@@ -33,7 +33,7 @@ def repair_facts(tx: Transaction) -> DataFrame:
 
     if not surplus.isEmpty():
         deletes = materialize(_newest_copies(stored, surplus))
-        tx.replace(F_SALES, stored.join(deletes, "id", "left_anti"))
+        tx.replace(F_SALES, filter_by_keys(stored, deletes, ["id"], "left_anti"))
         changes = changes.union(deletes.selectExpr("'delete'", "*"))
     if not lacking.isEmpty():
         tx.append(F_SALES, with_new_ids(inserts, stored))

@@ -38,6 +38,11 @@ def last_day(facts: DataFrame) -> Column:
     return facts.agg(F.max("date_id").alias("latest")).select(from_date_id("latest")).scalar()
 
 
+def loaded_days(f_sales: DataFrame) -> DataFrame:
+    """The ``date_id`` of each calendar day with facts; few enough to be broadcast."""
+    return F.broadcast(dated_facts(f_sales).select("date_id").distinct())
+
+
 def to_facts(staging: DataFrame) -> DataFrame:
     """The fact that each order line calls for; ``date_id`` is null outside the calendar."""
     values = {"date_id": to_date_id("date_time"), "payment_amount": signed_amount()}
@@ -76,10 +81,9 @@ def load_facts(tx: Transaction, strict: bool = False, replace: bool = False) ->
 def append_new_days(tx: Transaction) -> DataFrame:
     """Append the facts of the days that the fact table has nothing for yet, and return them."""
     stored = tx.read(F_SALES)
-    # At most one row per calendar day.
-    loaded_days = F.broadcast(dated_facts(stored).select("date_id").distinct())
     facts = to_facts(tx.read(STAGING).where(in_calendar("date_time"))).select(*FACT_VALUES)
-    tx.append(F_SALES, with_new_ids(facts.join(loaded_days, "date_id", "left_anti"), stored))
+    new_facts = facts.join(loaded_days(stored), "date_id", "left_anti")
+    tx.append(F_SALES, with_new_ids(new_facts, stored))
     return tx.written(F_SALES)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import in_calendar
+from tallyhouse.operators.joins import filter_by_keys
 from tallyhouse.operators.keyed import first_per_key
 from tallyhouse.operators.ordered import in_order
 from tallyhouse.sources.increments import typed_lines
@@ -48,7 +49,8 @@ def order_states(increments: DataFrame, staging: DataFrame, *columns: str) -> Da
     lines = typed_lines(increments).where("uniq_id IS NOT NULL")
     delivered = first_per_key(lines.select(*key, "line_id", "has_status", *columns), key, "line_id")
     delivered_ids = lines.select("uniq_id").distinct()
-    stored = staging.selectExpr("uniq_id", *columns).join(delivered_ids, "uniq_id", "left_semi")
+    stored = staging.select("uniq_id", *columns)
+    stored = filter_by_keys(stored, delivered_ids, ["uniq_id"], "left_semi")
     return delivered.drop("line_id").unionByName(stored, allowMissingColumns=True)
 
 

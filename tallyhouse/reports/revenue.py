@@ -1,6 +1,6 @@
 """Revenue by time, place and item. Refunds are included unless a column says otherwise."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import is_weekend
@@ -47,30 +47,38 @@ def slice_cube(f_sales: DataFrame, d_city: DataFrame, d_item: DataFrame) -> Data
 
 
 def calendar_rollup(f_sales: DataFrame) -> DataFrame:
-    """Revenue and distinct customers of every day, week, month, quarter and year."""
-    # With one row per day at most, a customer fits a partition, and all grains share that shuffle.
-    customer_days = (
+    """Revenue and distinct customers of every day, week, month, quarter and year.
+
+    A customer is counted on their first day in each period. Unlike counts of distinct customers,
+    these can be added up, so all periods are made from one row per day.
+    """
+    # At most one row per day.
+    by_day = Window.partitionBy("customer_id").orderBy("order_date")
+    day, seen = F.col("order_date"), F.col("seen")
+    arrivals = (
+        F.count_if(seen.isNull() | (seen < _period_start(day, F.lit(grain)))).alias(grain)
+        for grain in _GRAINS
+    )
+    days = (
         dated_facts(f_sales)
         .groupBy("customer_id", "order_date")
         .agg(F.sum("cents").alias("cents"))
-        .repartition("customer_id")
+        .withColumn("seen", F.lag("order_date").over(by_day))
+        .groupBy("order_date")
+        .agg(F.sum("cents").alias("cents"), *arrivals)
     )
     periods = (
-        customer_days.withColumn("grain", F.expr(f"explode(array{_GRAINS})"))
-        .groupBy("customer_id", "grain", F.expr(f"{_period_start('order_date')} AS period_start"))
-        .agg(
-            F.sum("cents").alias("cents"),
-            F.sum(F.when(is_weekend("order_date"), F.col("cents"))).alias("weekend_cents"),
-        )
-        .groupBy("grain", "period_start")
+        days.unpivot(["order_date", "cents"], None, "grain", "customers")
+        .withColumn("is_weekend", is_weekend("order_date"))
+        .groupBy("grain", _period_start(day, F.col("grain")).alias("period_start"))
         .agg(
             total().alias("total_revenue"),
-            total("weekend_cents").alias("weekend_revenue"),
-            F.count("*").alias("customers"),
+            total(where="is_weekend").alias("weekend_revenue"),
+            F.sum("customers").alias("customers"),
         )
     )
     by_time = Window.partitionBy("grain").orderBy("period_start")
-    period_before = F.expr(_period_start("period_start - 1"))
+    period_before = _period_start(F.col("period_start") - 1, F.col("grain"))
     follows_directly = F.lag("period_start").over(by_time) == period_before
     return periods.withColumn(
         "previous_revenue", F.when(follows_directly, F.lag("total_revenue").over(by_time))
@@ -165,6 +173,6 @@ def top_items_per_city(f_sales: DataFrame, d_item: DataFrame, top: int = 5) -> D
     )
 
 
-def _period_start(day: str) -> str:
-    """SQL for the first day of the period of the row's ``grain`` that holds ``day``."""
-    return f"if(grain = 'day', {day}, trunc({day}, grain))"
+def _period_start(day: Column, grain: Column) -> Column:
+    """The first day of the period of this grain that holds ``day``."""
+    return F.when(grain == "day", day).otherwise(F.call_function("trunc", day, grain))

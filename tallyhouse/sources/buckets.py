@@ -10,6 +10,14 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import shuffle_partitions
+
+
+def bucket_count(spark: SparkSession) -> int:
+    """One bucket per shuffle partition, as far as Spark allows that many."""
+    allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(shuffle_partitions(spark), allowed)
+
 
 def write_bucketed(rows: DataFrame, path: str, key: Sequence[str], buckets: int) -> None:
     """Write a new folder. Partition the rows the same way, or each task writes every bucket."""

@@ -20,10 +20,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import fits_broadcast
+from tallyhouse.operators.joins import filter_by_keys, fits_broadcast
 from tallyhouse.operators.keyed import last_per_key
-from tallyhouse.session import run_concurrently, shuffle_partitions
-from tallyhouse.sources.buckets import read_bucketed, write_bucketed
+from tallyhouse.session import run_concurrently
+from tallyhouse.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from tallyhouse.sources.files import Location, TemporaryFolder
 from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.tables import Table, ddl
@@ -150,7 +150,7 @@ class Snapshot:
         return self._scan(table, self._entry(table)["changes"], columns)
 
     def _overlay(self, table: Table, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes, list(table.key), "left_anti")
+        untouched = filter_by_keys(rows, changes, table.key, "left_anti")
         if len(self._entry(table)["changes"]) > 1:
             changes = last_per_key(changes, table.key, "_version")
         return untouched.unionByName(changes.where("NOT _removed").drop(*_CHANGE_COLUMNS))
@@ -224,7 +224,7 @@ class Transaction(Snapshot):
             partition = [table.partition] if table.partition else []
             self.replace(table, self._rows(table).hint("rebalance", *partition))
             return
-        buckets, folder = shuffle_partitions(self.spark), f"{table.folder}/{_new_leaf()}"
+        buckets, folder = bucket_count(self.spark), f"{table.folder}/{_new_leaf()}"
         rows = self._rows(table).repartition(buckets, *table.key)
         merged = self._overlay(table, rows, self._changes(table).repartition(buckets, *table.key))
         self._draft(table).update(rows=[folder], changes=[], buckets=buckets)

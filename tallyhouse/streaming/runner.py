@@ -34,7 +34,10 @@ def run_stream(
     together with its writes, so a replay of one that got through is skipped. Tables that the stream
     has written to many times are compacted between two batches.
     """
-    job = f"stream {name}"
+    job, checkpoint = f"stream {name}", warehouse.root / f"_streams/{name}"
+    if warehouse.snapshot().progress(job) is not None and not checkpoint.exists():
+        # Spark would number the batches from 0 again, and they would all pass for replays.
+        raise FileNotFoundError(f"the {job} has run before, but {checkpoint} is missing")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         with short_lived_scratch(warehouse.spark), warehouse.transaction() as tx:
@@ -48,7 +51,7 @@ def run_stream(
 
     writer = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+        .option("checkpointLocation", checkpoint.uri)
         .trigger(availableNow=True)
         .foreachBatch(commit)
     )

@@ -1,7 +1,7 @@
 """The models beat simple baselines on the days that were held back, and learn nothing from them."""
 
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -102,6 +102,16 @@ def test_city_forecast_is_closer_than_the_last_four_same_weekdays(spark, larger_
     assert error < 0.9 * (baseline - forecast.actual_revenue).abs().sum()
 
 
+def test_city_forecast_follows_a_city_whose_share_has_changed(spark):
+    days = [int(f"{date(2021, 1, 1) + timedelta(number):%Y%m%d}") for number in range(210)]
+    facts = []
+    for number, date_id in enumerate(days):
+        moved = 100 if number < 150 else 400
+        facts += [fact(date_id, 1, f"{1000 - moved}"), fact(date_id, 1, f"{moved}", city_id=2)]
+    forecast = to_pandas(forecast_revenue(frame(spark, F_SALES, facts)))
+    assert np.allclose(forecast.predicted_revenue, forecast.actual_revenue, rtol=0.03)
+
+
 def test_segments_are_five_compact_clusters(spark, sample_shop):
     customers = to_pandas(queries.customer_segments(spark, sample_shop))
     logs = np.log1p(customers[["recency_days", "purchase_days", "spend"]].to_numpy())

@@ -13,6 +13,7 @@ from tallyhouse.operators.gaps import fill_gaps
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import in_order
 from tallyhouse.operators.surrogate_keys import with_new_ids, with_row_number
+from tallyhouse.session import settings
 from tests.support import final_plan, largest_task_share, rows_of
 
 ROWS = 48_000
@@ -46,6 +47,12 @@ def test_lookup_in_a_small_table_shuffles_nothing(skewed, names):
     assert "hashpartitioning" not in final_plan(lookup(skewed, names, ["key"]))
 
 
+def test_a_table_beyond_the_broadcast_limit_is_hashed_while_its_partitions_fit(skewed, names):
+    for limit, strategy in (("4k", "ShuffledHashJoin"), ("100b", "SortMergeJoin")):
+        with settings(skewed.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+            assert strategy in final_plan(lookup(skewed, names, ["key"]))
+
+
 @pytest.mark.parametrize("group", [[], ["key"]])
 def test_ordered_rows_equal_window_functions(skewed, as_if_large, group):
     result = (

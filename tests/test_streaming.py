@@ -119,3 +119,10 @@ def test_a_batch_that_fails_is_done_again_and_many_batches_get_compacted(warehou
 
     assert rows_of(warehouse.read(F_SALES), "id") == [(one["id"],) for one in facts]
     assert write_count(warehouse.snapshot(), F_SALES) == 2
+
+
+def test_a_stream_does_not_start_over_when_its_checkpoint_is_lost(spark, warehouse, odd_shop):
+    with warehouse.transaction() as tx:
+        tx.record("stream copy", 0)
+    with pytest.raises(FileNotFoundError, match="has run before"):
+        runner.run_stream(warehouse, "copy", stream_input(spark, odd_shop, F_SALES), die)
