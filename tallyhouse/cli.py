@@ -7,11 +7,10 @@ import sys
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
-
 from tallyhouse.commands import COMMANDS, REPORTS, STREAMS, UsageError
 from tallyhouse.operators.constraints import RefusedDataError
 from tallyhouse.plans.runs import DAILY_STEPS
+from tallyhouse.session import session_builder
 from tallyhouse.sources.inputs import SchemaMismatchError
 from tallyhouse.sources.warehouse import ConcurrentWriteError, Warehouse
 
@@ -39,7 +38,7 @@ _OPTIONS = {
     "name": {"help": "one of: %(choices)s", "choices": REPORTS, "metavar": "NAME"},
     "query": {"help": "a Spark SQL query"},
     "files_per_batch": {"help": "take at most this many files at a time", "type": int},
-    "min_writes": {"help": "leave tables with fewer writes (default: %(default)s)", "type": int},
+    "force": {"help": "also tables that are hardly fragmented", **_SWITCH},
 }
 
 _EXPECTED_ERRORS = (
@@ -58,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
-    spark = SparkSession.builder.appName(f"tallyhouse {command.__name__}").getOrCreate()
+    spark = session_builder(f"tallyhouse {command.__name__}").getOrCreate()
     if "warehouse" in options:
         options["warehouse"] = Warehouse(spark, options["warehouse"])
     else:

@@ -303,9 +303,9 @@ def sql(warehouse: Warehouse, query: str) -> DataFrame:
     return run_sql(warehouse.snapshot(), query)
 
 
-def compact(warehouse: Warehouse, min_writes: int = maintenance.MANY_WRITES) -> None:
+def compact(warehouse: Warehouse, force: bool = False) -> None:
     """Rewrite the tables that are made up of many writes, so that reading them stays fast."""
-    maintenance.compact_tables(warehouse, warehouse.snapshot().tables(), min_writes)
+    maintenance.compact_tables(warehouse, warehouse.snapshot().tables(), force)
 
 
 def unused_folders(warehouse: Warehouse) -> None:

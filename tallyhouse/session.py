@@ -13,6 +13,13 @@ T = TypeVar("T")
 _MAX_THREADS = 16
 
 
+def session_builder(app_name: str) -> SparkSession.Builder:
+    """A builder for a session that suits these jobs. Any other session works too."""
+    # A run has more stages than Spark's cache of generated code holds by default, and a stream
+    # would compile them all again for every batch.
+    return SparkSession.builder.appName(app_name).config("spark.sql.codegen.cache.maxEntries", 2000)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many tasks this session splits a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

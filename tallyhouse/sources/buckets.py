@@ -4,13 +4,14 @@ Spark buckets only catalog tables, so a folder is an external table for as long
 write or open it. Dropping an external table leaves its files alone.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import shuffle_partitions
+from tallyhouse.tables import Table, ddl
 
 
 def bucket_count(spark: SparkSession) -> int:
@@ -19,20 +20,21 @@ def bucket_count(spark: SparkSession) -> int:
     return min(shuffle_partitions(spark), allowed)
 
 
-def write_bucketed(rows: DataFrame, path: str, key: Sequence[str], buckets: int) -> None:
-    """Write a new folder. Partition the rows the same way, or each task writes every bucket."""
+def write_bucketed(rows: DataFrame, table: Table, path: str, buckets: int) -> None:
+    """Write a new folder. Partition the rows by the key, or each task writes every bucket."""
+    writer = rows.write.format("parquet").option("path", path).bucketBy(buckets, *table.key)
+    if table.sorted_by:
+        writer = writer.sortBy(table.sorted_by)
     with _passing_name(rows.sparkSession) as name:
-        rows.write.format("parquet").bucketBy(buckets, *key).option("path", path).saveAsTable(name)
+        writer.saveAsTable(name)
 
 
-def read_bucketed(
-    spark: SparkSession, path: str, schema: str, key: Sequence[str], buckets: int
-) -> DataFrame:
-    """Read a folder that :func:`write_bucketed` wrote with this key and number of buckets."""
+def read_bucketed(spark: SparkSession, table: Table, path: str, buckets: int) -> DataFrame:
+    """Read a folder that :func:`write_bucketed` wrote with this number of buckets."""
     with _passing_name(spark) as name:
         spark.sql(
-            f"CREATE TABLE {name} ({schema}) USING parquet"
-            f" CLUSTERED BY ({', '.join(key)}) INTO {buckets} BUCKETS LOCATION :path",
+            f"CREATE TABLE {name} ({ddl(table.stored_columns)}) USING parquet"
+            f" CLUSTERED BY ({', '.join(table.key)}) INTO {buckets} BUCKETS LOCATION :path",
             args={"path": path},
         )
         return spark.table(name)

@@ -33,6 +33,10 @@ class Location:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if name.startswith(prefix) and name[0] not in "_.")
 
+    def size(self) -> int:
+        """The bytes of all files below this path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -141,8 +141,8 @@ class Snapshot:
     def _rows(self, table: Table) -> DataFrame:
         entry = self._entry(table)
         if entry["buckets"]:
-            path, schema = self._absolute(entry["rows"][0]), ddl(table.stored_columns)
-            return read_bucketed(self.spark, path, schema, table.key, entry["buckets"])
+            [folder] = entry["rows"]
+            return read_bucketed(self.spark, table, self._absolute(folder), entry["buckets"])
         return self._scan(table, entry["rows"], table.stored_columns)
 
     def _changes(self, table: Table) -> DataFrame:
@@ -185,7 +185,10 @@ class Transaction(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. Columns are matched by name and cast to the table's types."""
-        self._write(table, _conform(rows, table), self._unbucketed_rows(table))
+        rows = _conform(rows, table)
+        if table.sorted_by:
+            rows = rows.sortWithinPartitions(table.sorted_by)
+        self._write(table, rows, self._unbucketed_rows(table))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Put ``rows`` in place of all that the table holds."""
@@ -220,16 +223,14 @@ class Transaction(Snapshot):
 
         A table with a key is bucketed by it, so later upserts never make a read shuffle these rows.
         """
-        if not table.key:
+        rows = self._rows(table)
+        if table.key:
+            self._rewrite_in_buckets(table, rows)
+        elif table.sorted_by:
+            self.replace(table, rows.repartitionByRange(table.sorted_by, F.hash(*rows.columns)))
+        else:
             partition = [table.partition] if table.partition else []
-            self.replace(table, self._rows(table).hint("rebalance", *partition))
-            return
-        buckets, folder = bucket_count(self.spark), f"{table.folder}/{_new_leaf()}"
-        rows = self._rows(table).repartition(buckets, *table.key)
-        merged = self._overlay(table, rows, self._changes(table).repartition(buckets, *table.key))
-        self._draft(table).update(rows=[folder], changes=[], buckets=buckets)
-        path = self._absolute(folder)
-        self._waiting_writes.append(lambda: write_bucketed(merged, path, table.key, buckets))
+            self.replace(table, rows.hint("rebalance", *partition))
 
     def record(self, job: str, value: Any) -> None:
         """Note how far ``job`` has come. The note is committed with the data or not at all."""
@@ -260,6 +261,14 @@ class Transaction(Snapshot):
         entry["buckets"] = None
         return entry["rows"]
 
+    def _rewrite_in_buckets(self, table: Table, rows: DataFrame) -> None:
+        buckets, folder = bucket_count(self.spark), f"{table.folder}/{_new_leaf()}"
+        # The join and the write share this one shuffle.
+        sides = (side.repartition(buckets, *table.key) for side in (rows, self._changes(table)))
+        merged, path = self._overlay(table, *sides), self._absolute(folder)
+        self._draft(table).update(rows=[folder], changes=[], buckets=buckets)
+        self._waiting_writes.append(lambda: write_bucketed(merged, table, path, buckets))
+
     def _write(self, table: Table, rows: DataFrame, folders: list[str]) -> None:
         leaf = _new_leaf()
 

@@ -8,6 +8,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.increments import typed_lines
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Transaction, Warehouse
+from tallyhouse.streaming.reach import within_reach
 from tallyhouse.streaming.runner import run_stream
 from tallyhouse.tables import DELIVERED_AMOUNT, Table
 
@@ -34,6 +35,7 @@ _EVENTS = Table(
         "status": "string",
         "payment_amount": DELIVERED_AMOUNT,
     },
+    sorted_by="increment_date",
 )
 
 
@@ -69,12 +71,17 @@ def track_refund_matches(warehouse: Warehouse, increments: DataFrame) -> None:
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
         tx.append(_EVENTS, batch.distinct())
-        events = tx.written(_EVENTS)
-        if tx.exists(_EVENTS):
-            touched = events.select("uniq_id").distinct()
-            earlier = lookup(tx.read(_EVENTS), touched, ["uniq_id"], "left_semi")
-            events = materialize(events.unionByName(earlier).distinct())
-        tx.upsert(REFUND_MATCHES, match_refunds(events))
+        arrived = tx.written(_EVENTS)
+        if not tx.exists(_EVENTS):
+            tx.upsert(REFUND_MATCHES, match_refunds(arrived))
+            return
+
+        nearby = tx.read(_EVENTS).where(within_reach("increment_date", arrived, MATCH_DAYS))
+        earlier = lookup(nearby, arrived.select("uniq_id").distinct(), ["uniq_id"], "left_semi")
+        matches = match_refunds(materialize(arrived.unionByName(earlier).distinct()))
+        # Older refunds keep their match, which may lie before the events that were read.
+        first_day = arrived.agg(F.min("increment_date")).scalar()
+        tx.upsert(REFUND_MATCHES, matches.where(F.col("refund_date") >= first_day))
 
     stream = (
         typed_lines(increments)

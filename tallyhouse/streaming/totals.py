@@ -1,23 +1,15 @@
-"""Totals that stay current although new rows can overturn what earlier rows counted for.
-
-A refund replaces its order line, and a second fact turns a new customer into a returning one.
-Spark's streaming aggregates can't take a contribution back, so these jobs keep the rows they have
-seen in an append-only table and add only the difference that each batch makes.
-"""
-
-from collections.abc import Callable, Sequence
+"""Daily revenue, the retention mart and refund alerts, kept current as rows arrive."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.money import is_refunded, signed_amount, to_cents, total
-from tallyhouse.operators.joins import lookup
 from tallyhouse.plans import retention_mart as mart
 from tallyhouse.plans.staging import current_lines
 from tallyhouse.sources.increments import typed_lines
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Transaction, Warehouse
+from tallyhouse.streaming.revisable import RevisableTotals
 from tallyhouse.streaming.runner import run_stream
 from tallyhouse.tables import D_CITY, TOTAL, Table
 
@@ -78,29 +70,21 @@ _CUSTOMER_SALES = Table(
         "cents": "bigint",
         "refund_cents": "bigint",
     },
+    sorted_by="period_id",
 )
 _ITEM_LINES = Table(
     "state.item_lines",
     {"item_id": "bigint", "uniq_id": "string", "increment_date": "date", "refunded": "boolean"},
+    sorted_by="increment_date",
 )
 
 
 def track_daily_revenue(warehouse: Warehouse, increments: DataFrame) -> None:
     """Keep net revenue per day and city current while later lines replace earlier ones."""
-
-    def tally(lines: DataFrame) -> DataFrame:
-        return (
-            current_lines(lines)
-            .groupBy(*DAILY_REVENUE.key)
-            .agg(
-                F.count("*").alias("line_count"),
-                F.count_if("refunded").alias("refunded_lines"),
-                total().alias("net_revenue"),
-            )
-        )
+    revenue = RevisableTotals(DAILY_REVENUE, _REVENUE_LINES, ["uniq_id"], _tally_revenue)
 
     def apply_batch(tx: Transaction, lines: DataFrame) -> None:
-        days = _restate(tx, DAILY_REVENUE, _REVENUE_LINES, current_lines(lines), ["uniq_id"], tally)
+        days = revenue.add(tx, current_lines(lines))
         named = days.where("line_count > 0").join(tx.read(D_CITY), "city_id", "left")
         tx.upsert(DAILY_REVENUE, named, removed=days.where("line_count = 0"))
 
@@ -121,81 +105,60 @@ def track_daily_revenue(warehouse: Warehouse, increments: DataFrame) -> None:
 def track_retention(warehouse: Warehouse, f_sales: DataFrame) -> None:
     """Keep the retention mart current as facts arrive, revising rows that were already written."""
     customer_period = ["customer_id", "period_id"]
+    retention = RevisableTotals(
+        LIVE_RETENTION, _CUSTOMER_SALES, customer_period, mart.mart_tallies, reach=("period_id", 0)
+    )
 
     def apply_batch(tx: Transaction, sales: DataFrame) -> None:
         summed = sales.groupBy(*customer_period, "date_id", "item_id").agg(
             *(F.sum(name).alias(name) for name in ("facts", "cents", "refund_cents"))
         )
-        rows = _restate(
-            tx, LIVE_RETENTION, _CUSTOMER_SALES, summed, customer_period, mart.mart_tallies
-        )
-        tx.upsert(LIVE_RETENTION, mart.with_unknown_revenue(rows))
+        tx.upsert(LIVE_RETENTION, mart.with_unknown_revenue(retention.add(tx, summed)))
 
     run_stream(warehouse, "retention", mart.to_sales(f_sales), apply_batch)
 
 
 def track_refund_alerts(warehouse: Warehouse, increments: DataFrame) -> None:
     """Keep each item's distinct order lines and refunds per seven days, and flag pile-ups."""
-    order_line = ["item_id", "uniq_id"]
-    starts = F.expr(f"explode(sequence(increment_date - {ALERT_DAYS - 1}, increment_date))")
+    reach = ("increment_date", ALERT_DAYS - 1)
+    spans = RevisableTotals(REFUND_ALERTS, _ITEM_LINES, ["item_id", "uniq_id"], _tally_spans, reach)
     alert = F.expr(
         f"refunded_lines >= {ALERT_MIN_REFUNDS} AND refunded_lines * {ALERT_ONE_IN} >= order_lines"
     )
 
-    def tally(lines: DataFrame) -> DataFrame:
-        return (
-            # Shuffling before the rows are copied to their spans moves a seventh of the data.
-            lines.repartition(*order_line)
-            .withColumn("window_start", starts)
-            .groupBy(*order_line, "window_start")
-            .agg(F.max("refunded").alias("refunded"))
-            .groupBy(*REFUND_ALERTS.key)
-            .agg(F.count("*").alias("order_lines"), F.count_if("refunded").alias("refunded_lines"))
-        )
-
     def apply_batch(tx: Transaction, lines: DataFrame) -> None:
-        spans = _restate(tx, REFUND_ALERTS, _ITEM_LINES, lines.distinct(), order_line, tally)
-        tx.upsert(REFUND_ALERTS, spans.withColumn("alert", alert))
+        tx.upsert(REFUND_ALERTS, spans.add(tx, lines.distinct()).withColumn("alert", alert))
 
     stream = (
         typed_lines(increments)
-        .dropna(subset=order_line)
+        .dropna(subset=["item_id", "uniq_id"])
         .withColumn("refunded", is_refunded())
         .selectExpr(*_ITEM_LINES.columns)
     )
     run_stream(warehouse, "refund_alerts", stream, apply_batch)
 
 
-def _restate(
-    tx: Transaction,
-    totals: Table,
-    seen: Table,
-    batch: DataFrame,
-    entity: Sequence[str],
-    tally: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Append ``batch`` to the ``seen`` rows and return the new values of the totals it touches.
-
-    ``tally`` turns rows into the key and the measures of ``totals``. Each measure must be a sum of
-    what every ``entity`` contributes by its own rows. Then only the entities in the batch matter:
-    their old contribution is taken off and their new one is put on.
-    """
-    tx.append(seen, batch)
-    batch = tx.written(seen)
-    if not tx.exists(seen):
-        return tally(batch)
-
-    touched = batch.select(*entity).distinct()
-    earlier = materialize(lookup(tx.read(seen), touched, entity, "left_semi"))
-    key = list(totals.key)
-    now = tally(earlier.unionByName(batch))
-    measures = [name for name in now.columns if name not in key]
-    undone = tally(earlier).selectExpr(*key, *(f"-{name} AS {name}" for name in measures))
-    sums = (F.sum(name).alias(name) for name in measures)
-    changes = now.unionByName(undone).groupBy(*key).agg(*sums)
-    stored = tx.read(totals, *totals.hidden).select(*key, F.struct(*measures).alias("stored"))
-    return materialize(
-        changes.join(stored, key, "left").selectExpr(
-            *key, *(f"{name} + coalesce(stored.{name}, 0) AS {name}" for name in measures)
+def _tally_revenue(lines: DataFrame) -> DataFrame:
+    return (
+        current_lines(lines)
+        .groupBy(*DAILY_REVENUE.key)
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if("refunded").alias("refunded_lines"),
+            total().alias("net_revenue"),
         )
     )
+
+
+def _tally_spans(lines: DataFrame) -> DataFrame:
+    starts = F.expr(f"explode(sequence(increment_date - {ALERT_DAYS - 1}, increment_date))")
+    return (
+        # The rows are distinct per day, and shuffling them before they are copied to their spans
+        # moves a seventh of the data.
+        lines.repartition("item_id", "uniq_id")
+        .withColumn("window_start", starts)
+        .groupBy("item_id", "uniq_id", "window_start")
+        .agg(F.max("refunded").alias("refunded"))
+        .groupBy(*REFUND_ALERTS.key)
+        .agg(F.count("*").alias("order_lines"), F.count_if("refunded").alias("refunded_lines"))
+    )

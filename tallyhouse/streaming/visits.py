@@ -5,7 +5,7 @@ Here lines are first summed into time slots as long as the allowed pause. A slot
 belong to one visit, so only slots have to be chained, and a customer has at most 48 a day.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import signed_amount, to_cents, total
@@ -29,17 +29,21 @@ VISITS = Table(
         "net_revenue": TOTAL,
     },
     key=["customer_id", "visit_start"],
+    sorted_by="slot",
+    hidden={"slot": "bigint"},
 )
 _SLOTS = Table(
     "state.visit_slots",
     {
         "customer_id": "bigint",
+        "slot": "bigint",
         "first_time": "timestamp_ntz",
         "last_time": "timestamp_ntz",
         "line_count": "bigint",
         "cents": "bigint",
         "item_ids": "array<bigint>",
     },
+    sorted_by="slot",
 )
 
 
@@ -57,10 +61,9 @@ def track_visits(warehouse: Warehouse, lines: DataFrame) -> None:
             tx.upsert(VISITS, _visits(arrived))
             return
 
-        reopened = materialize(_reopened_visits(tx.read(VISITS), arrived))
-        since = reopened.groupBy("customer_id").agg(F.min("visit_start").alias("since"))
-        earlier = lookup(tx.read(_SLOTS), since, ["customer_id"], "inner")
-        earlier = earlier.where("first_time >= since").drop("since")
+        stored, pause_before = tx.read(VISITS, "slot"), f"first_time - {_MAX_PAUSE}"
+        reopened = materialize(_from_then_on(stored, "visit_end", arrived, pause_before))
+        earlier = _from_then_on(tx.read(_SLOTS), "first_time", reopened, "visit_start")
         visits = materialize(_visits(arrived.unionByName(earlier)))
         tx.upsert(VISITS, visits, removed=reopened.join(visits, list(VISITS.key), "left_anti"))
 
@@ -69,19 +72,19 @@ def track_visits(warehouse: Warehouse, lines: DataFrame) -> None:
     run_stream(warehouse, "visits", stream, apply_batch)
 
 
+def _slot_of(time: str) -> Column:
+    minute = f"unix_date(date({time})) * 1440L + hour({time}) * 60 + minute({time})"
+    return F.expr(f"floor(({minute}) / {MAX_PAUSE_MINUTES})")
+
+
 def _slots(lines: DataFrame) -> DataFrame:
     """One row per customer and slot. Its set of items is never larger than the catalogue."""
-    minute = "unix_date(date(date_time)) * 1440L + hour(date_time) * 60 + minute(date_time)"
-    return (
-        lines.groupBy("customer_id", F.expr(f"floor(({minute}) / {MAX_PAUSE_MINUTES}) AS slot"))
-        .agg(
-            F.min("date_time").alias("first_time"),
-            F.max("date_time").alias("last_time"),
-            F.count("*").alias("line_count"),
-            F.sum("cents").alias("cents"),
-            F.collect_set("item_id").alias("item_ids"),
-        )
-        .drop("slot")
+    return lines.groupBy("customer_id", _slot_of("date_time").alias("slot")).agg(
+        F.min("date_time").alias("first_time"),
+        F.max("date_time").alias("last_time"),
+        F.count("*").alias("line_count"),
+        F.sum("cents").alias("cents"),
+        F.collect_set("item_id").alias("item_ids"),
     )
 
 
@@ -97,6 +100,7 @@ def _visits(slots: DataFrame) -> DataFrame:
         .groupBy(*VISITS.key)
         .agg(
             F.max("last_time").alias("visit_end"),
+            F.max("slot").alias("slot"),
             F.expr("sum(if(position = 0, line_count, 0)) AS line_count"),
             F.count_distinct("item_id").alias("item_count"),
             total(where="position = 0").alias("net_revenue"),
@@ -104,11 +108,9 @@ def _visits(slots: DataFrame) -> DataFrame:
     )
 
 
-def _reopened_visits(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The stored visits that weren't over before their customer's earliest new line."""
-    earliest = arrived.groupBy("customer_id").agg(F.min("first_time").alias("earliest"))
-    return (
-        stored.join(earliest, "customer_id")
-        .where(f"earliest <= visit_end + {_MAX_PAUSE}")
-        .select(*VISITS.key)
-    )
+def _from_then_on(stored: DataFrame, time: str, marks: DataFrame, mark: str) -> DataFrame:
+    """The stored rows whose ``time`` isn't before their customer's earliest ``mark``."""
+    since = marks.groupBy("customer_id").agg(F.expr(f"min({mark}) AS since"))
+    # The Parquet reader can skip older data by a number, but not by a time without a zone.
+    recent = stored.where(F.col("slot") >= marks.agg(F.min(_slot_of(mark))).first()[0])
+    return lookup(recent, since, ["customer_id"], "inner").where(f"{time} >= since").drop("since")

@@ -20,13 +20,15 @@ class Table:
         columns: Spark SQL type by column name, in table order.
         key: the columns, never null, by which an upsert finds the row to replace.
         partition: the column that gives the table one folder per value.
+        sorted_by: the column that files are sorted by, so that a filter on it skips most of them.
         hidden: bookkeeping columns that are stored with the rows but read only on request.
     """
 
     name: str
     columns: Mapping[str, str]
-    key: Sequence[str] = ()
+    key: Sequence[str] = field(default_factory=list)
     partition: str | None = None
+    sorted_by: str | None = None
     hidden: Mapping[str, str] = field(default_factory=dict)
 
     @property

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import tables
 from tallyhouse.definitions import definition
+from tallyhouse.session import session_builder
 from tallyhouse.sources.increments import RawIncrements
 from tallyhouse.sources.scratch import CHECKPOINT_SETTING
 from tallyhouse.sources.warehouse import Warehouse
@@ -58,12 +59,13 @@ _fact_ids = count(1)
 
 def local_session(folder: Path) -> SparkSession:
     spark = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         # Thousands of tiny jobs are over before the JVM's optimizing compiler would pay off.
         .config("spark.driver.extraJavaOptions", _QUICK_JVM)
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.maxMetadataStringLength", "1000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")

@@ -62,7 +62,7 @@ def test_taking_over_a_warehouse_and_working_with_it(spark, run, warehouse, tmp_
         ("refresh-mart",),
         ("export-star", "--month", "2021-03-01"),
         ("stream", "--job", "daily-revenue", "--inputs", inputs),
-        ("compact", "--min-writes", 2),
+        ("compact", "--force"),
         ("report", "--name", "revenue.top_items_per_city", "--output", tmp_path / "top"),
     ]
     assert [run(*step) for step in session] == [0] * len(session)

@@ -14,11 +14,21 @@ from tallyhouse.plans.bootstrap import trial_warehouse
 from tallyhouse.plans.maintenance import MANY_WRITES, write_count
 from tallyhouse.plans.staging import FAULTY_LINES, INCREMENT_VERDICTS
 from tallyhouse.sources.increments import RawIncrements
-from tallyhouse.sources.inputs import input_path, stream_input
+from tallyhouse.sources.inputs import input_path, read_input, stream_input
 from tallyhouse.sources.landing import land_increments
 from tallyhouse.streaming import ingest, refunds, runner, totals, visits
+from tallyhouse.streaming.reach import within_reach
 from tallyhouse.tables import D_CITY, D_CUSTOMER, F_SALES, INCREMENTS, STAGING, Table
-from tests.support import assert_as_defined, fact, feed_line, rows_of, store, to_arrow
+from tests.support import (
+    assert_as_defined,
+    fact,
+    feed_line,
+    final_plan,
+    frame,
+    rows_of,
+    store,
+    to_arrow,
+)
 
 # Each stream's job, the table that it reads and the table that it keeps.
 STREAMS = {
@@ -68,6 +78,33 @@ def test_shuffled_batches_with_a_replay(spark, odd_shop, tmp_path, monkeypatch,
     assert_as_defined(Warehouse(spark, root).read(kept, *hidden), name, odd_shop)
 
 
+@pytest.mark.parametrize(
+    ("name", "time"),
+    [
+        ("stream_retention_mart", "date_id"),
+        ("stream_refund_alerts", "increment_date"),
+        ("stream_refund_matching", "increment_date"),
+        ("stream_customer_visits", "date_time"),
+    ],
+)
+def test_batches_that_read_only_part_of_the_history(warehouse, odd_shop, tmp_path, name, time):
+    job, source, kept = STREAMS[name]
+    rows = pq.read_table(input_path(odd_shop, source)).sort_by(time)
+    size = len(rows) // 4 + 1
+    for quarter in (0, 2, 1, 3):
+        deliver(tmp_path, source, rows.slice(quarter * size, size))
+        job(warehouse, stream_input(warehouse.spark, str(tmp_path), source))
+    assert_as_defined(warehouse.read(kept), name, odd_shop)
+
+
+def test_the_reach_of_a_batch_is_pushed_down_to_the_files(spark, odd_shop):
+    history = read_input(spark, odd_shop, F_SALES)
+    batch = frame(spark, F_SALES, [fact(20210301, 1, id=5), fact(20210301, 1, id=9)])
+    plan = final_plan(history.where(within_reach("id", batch, margin=2)))
+    assert "GreaterThanOrEqual(id,3), LessThanOrEqual(id,11)" in plan
+    assert history.where(within_reach("id", batch.limit(0))).isEmpty()
+
+
 def test_csv_increments_may_land_in_any_order(spark, odd_shop, tmp_path):
     warehouse = trial_warehouse(spark, odd_shop, STAGING)
     raw = RawIncrements.from_inputs(spark, odd_shop)

@@ -13,7 +13,7 @@ from tallyhouse.tables import Table
 from tests.support import final_plan, rows_of
 
 STOCK = Table("shop.stock", {"item": "string", "units": "bigint"}, key=["item"])
-MOVES = Table("shop.moves", STOCK.columns)
+MOVES = Table("shop.moves", STOCK.columns, sorted_by="units")
 SHELVES = Table("shop.shelves", STOCK.columns, partition="item")
 
 
@@ -81,22 +81,34 @@ def test_a_compacted_table_is_read_without_shuffling_its_rows(spark, warehouse,
     assert [table for table in spark.catalog.listTables() if not table.isTemporary] == []
 
 
-def test_compacting_changes_no_row_and_spares_tables_with_few_writes(spark, warehouse):
+def test_compacting_changes_no_row(spark, warehouse):
     for number in range(3):
         with warehouse.transaction() as tx:
             tx.append(MOVES, units(spark, a=number))
             tx.append(SHELVES, units(spark, a=number, b=number))
-            if number:
-                tx.upsert(STOCK, units(spark, a=number))
+            tx.upsert(STOCK, units(spark, a=number))
     before = warehouse.snapshot()
-    maintenance.compact_tables(warehouse, before.tables(), min_writes=3)
+    maintenance.compact_tables(warehouse, before.tables(), force=True)
 
     after = warehouse.snapshot()
-    for table, writes in ((MOVES, 1), (SHELVES, 1), (STOCK, 2)):
-        assert maintenance.write_count(after, table) == writes
+    for table in (MOVES, SHELVES, STOCK):
+        assert maintenance.write_count(after, table) == 1
         assert rows_of(after.read(table)) == rows_of(before.read(table))
 
 
+def test_a_table_is_fragmented_only_by_many_writes_of_some_weight(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(maintenance, "MANY_WRITES", 3)
+    large = spark.range(20_000).selectExpr("md5(string(id)) AS item", "id AS units")
+    verdicts = []
+    for moves in (large, units(spark, a=1), units(spark, a=2), large):
+        with warehouse.transaction() as tx:
+            tx.append(MOVES, moves)
+            tx.upsert(STOCK, units(spark, a=1))
+        now = warehouse.snapshot()
+        verdicts.append([maintenance.is_fragmented(now, table) for table in (MOVES, STOCK)])
+    assert verdicts == [[False, False], [False, False], [False, True], [True, True]]
+
+
 def test_replacing_partitions_leaves_the_others_alone(spark, warehouse):
     with warehouse.transaction() as tx:
         tx.append(SHELVES, units(spark, a=1, ab=1, c=1))
