@@ -7,6 +7,8 @@ import sys
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
+
 from tallyhouse.commands import COMMANDS, REPORTS, STREAMS, UsageError
 from tallyhouse.operators.constraints import RefusedDataError
 from tallyhouse.plans.runs import DAILY_STEPS
@@ -42,6 +44,7 @@ _OPTIONS = {
 }
 
 _EXPECTED_ERRORS = (
+    AnalysisException,
     ConcurrentWriteError,
     FileNotFoundError,
     RefusedDataError,

@@ -1,4 +1,4 @@
-"""Finding the keys that hold too many rows for one task, such as a shared guest account."""
+"""Keys that hold too many rows for one task, such as a shared guest account or a busy day."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.session import shuffle_partitions
 
 _SAMPLE_FRACTION = 0.01
+_WRITERS_PER_FOLDER = 8
 
 
 def has_hot_key(rows: DataFrame, key: Sequence[str]) -> Column:
@@ -23,3 +24,12 @@ def has_hot_key(rows: DataFrame, key: Sequence[str]) -> Column:
     hot_keys = sizes.where(F.col("count") >= partition_size / 2)
     hot = [f"{row.key_hash}L" for row in hot_keys.collect()]
     return F.expr(f"{key_hash} IN ({', '.join(hot)})") if hot else F.lit(False)
+
+
+def writer_salt() -> Column:
+    """A salt for gathering rows by folder before a partitioned write.
+
+    It follows the task that read a row. A day that filled one input split thus becomes one file,
+    while one that filled many is written by several tasks, which adaptive execution splits further.
+    """
+    return F.spark_partition_id() % _WRITERS_PER_FOLDER

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.hot_keys import writer_salt
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.calendar import calendar
 from tallyhouse.sources.warehouse import Transaction
@@ -50,6 +51,7 @@ def sales_star(
     wide = lookup(f_sales, customers, ["customer_id"])
     wide = lookup(wide, d_city.select("city_id", "city_name"), ["city_id"])
     wide = lookup(wide, d_item.select("item_id", "item_name"), ["item_id"])
+    # The calendar has a fixed size.
     return wide.join(F.broadcast(days), "date_id").selectExpr(*SALES_STAR.columns)
 
 
@@ -60,8 +62,7 @@ def export_sales_star(tx: Transaction, months: Sequence[date] | None = None) ->
         spans = (f"date_id BETWEEN {month:%Y%m}01 AND {month:%Y%m}31" for month in months)
         f_sales = f_sales.where(" OR ".join(spans))
     wide = sales_star(f_sales, tx.read(D_CITY), tx.read(D_CUSTOMER), tx.read(D_ITEM))
-    # Gathers each month into few files, yet splits a large month over many tasks.
-    wide = wide.hint("rebalance", SALES_STAR.partition)
+    wide = wide.withColumn("salt", writer_salt()).hint("rebalance", SALES_STAR.partition, "salt")
     if months:
         tx.replace_partitions(SALES_STAR, wide, [month.replace(day=1) for month in months])
     else:
@@ -74,4 +75,5 @@ def customer_panel(f_sales: DataFrame, one_in: int = 10) -> DataFrame:
 
 
 def export_customer_panel(tx: Transaction) -> None:
+    """Store :func:`customer_panel` in place of the previous one."""
     tx.replace(CUSTOMER_PANEL, customer_panel(tx.read(F_SALES)))

@@ -109,4 +109,5 @@ def write_order_versions(tx: Transaction, increments: DataFrame) -> None:
 
 
 def write_customer_versions(tx: Transaction) -> None:
+    """Store :func:`customer_versions` in place of the previous ones."""
     tx.replace(CUSTOMER_VERSIONS, customer_versions(tx.read(STAGING)))

@@ -39,6 +39,7 @@ class RawIncrements:
         return cls(*read_inputs(spark, data_dir, INCREMENT_FILES, INCREMENT_LINES))
 
     def of_day(self, day: date) -> RawIncrements:
+        """Only the increment of this day."""
         files = self.files.where(F.col("increment_date") == day)
         lines = self.lines.join(F.broadcast(files), "increment_id", "left_semi")
         return RawIncrements(files, lines)

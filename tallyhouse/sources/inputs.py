@@ -14,6 +14,7 @@ def input_path(data_dir: str, table: Table) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """The table in its declared schema, which spares Spark a look at the files."""
     return spark.read.schema(ddl(table.columns)).parquet(input_path(data_dir, table))
 
 

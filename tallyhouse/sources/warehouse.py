@@ -54,6 +54,7 @@ class Warehouse:
         return Snapshot(self.spark, self.root, self._latest_manifest())
 
     def read(self, table: Table, *hidden: str) -> DataFrame:
+        """One table as of the latest commit. Take a :meth:`snapshot` to read several together."""
         return self.snapshot().read(table, *hidden)
 
     @contextmanager
@@ -237,6 +238,7 @@ class Transaction(Snapshot):
         self._updates["progress"][job] = value
 
     def changed_tables(self) -> list[Table]:
+        """The tables that this transaction creates or writes to."""
         return [Table(**entry["table"]) for entry in self._updates["tables"].values()]
 
     def written(self, table: Table) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Spark's session windows sort all lines of a customer in one task and need a limit on lateness.
 Here lines are first summed into time slots as long as the allowed pause. A slot's lines always
-belong to one visit, so only slots have to be chained, and a customer has at most 48 a day.
+belong to one visit, so only slots have to be chained: at most 48 per customer, day and batch.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -96,6 +96,7 @@ def _visits(slots: DataFrame) -> DataFrame:
     return (
         slots.withColumn("busy_until", busy_until)
         .withColumn("visit_start", F.max(start).over(by_time))
+        # A slot's sums are counted with its first item only.
         .selectExpr("*", "posexplode(item_ids) AS (position, item_id)")
         .groupBy(*VISITS.key)
         .agg(

@@ -82,6 +82,11 @@ def test_a_report_on_the_feed_asks_for_its_inputs(run, capsys):
     assert "--inputs" in capsys.readouterr().err
 
 
+def test_a_misspelled_table_is_reported_without_a_traceback(run, capsys):
+    assert run("sql", "--query", "SELECT * FROM mart.f_sails") == 1
+    assert "f_sails" in capsys.readouterr().err
+
+
 def test_every_report_can_be_given_its_tables():
     for name, report in commands.REPORTS.items():
         parameters = inspect.signature(report).parameters.values()

@@ -149,6 +149,15 @@ def test_exporting_a_month_again_replaces_that_month_only(shop):
     assert months == ["first_day_of_month=2021-01-01", "first_day_of_month=2021-02-01"]
 
 
+def test_a_large_month_is_exported_by_several_tasks(spark, shop, as_if_large):
+    with shop.transaction() as tx:
+        facts = [fact(20210301, customer) for customer in range(200)]
+        tx.replace(F_SALES, frame(spark, F_SALES, facts))
+    with shop.transaction() as tx:
+        export_sales_star(tx)
+    assert len(shop.read(SALES_STAR).inputFiles()) > 2
+
+
 @pytest.mark.parametrize("spacing", [1, 10, 2**32])
 def test_the_panel_is_a_stable_tenth_of_the_customers_with_all_their_facts(spark, spacing):
     customers = 10_000
