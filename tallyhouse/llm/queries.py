@@ -4,9 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.exact_dedup import find_exact_duplicates
+from tallyhouse.llm.html_extraction import extract_main_text, train_extractor
 from tallyhouse.llm.jaccard_join import find_near_duplicates
+from tallyhouse.llm.licenses import scan_licenses
 from tallyhouse.llm.mixing import cyclic_weights, plan_mix
+from tallyhouse.llm.neighbours import build_index
 from tallyhouse.llm.packing import pack_documents, training_costs
+from tallyhouse.llm.pii import find_personal_data
+from tallyhouse.llm.pii_labelers import BASE_KINDS
 from tallyhouse.llm.quality import QualityModel, train_quality_model
 from tallyhouse.llm.words import ascii_lower
 
@@ -21,6 +26,45 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product, for every twentieth id."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return build_index(vectors, k=20).search(vectors.where("vec_id % 20 = 0"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its base spans counted by kind, a digest of them, and a list of all spans."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    return found.selectExpr("*", "filter(spans, s -> s.is_base) AS base").selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in BASE_KINDS),
+        f"sha2({listed('base')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: where it names a licence, all its labels, and the strongest evidence."""
+
+    def listed(labels: str) -> str:
+        return f"array_join(array_sort(array_distinct({labels})), ',')"
+
+    return scan_licenses(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(mentions)) AS n_base",
+        "array_min(mentions.word) AS first_word",
+        "array_max(mentions.word) AS last_word",
+        f"{listed('mentions.label')} AS base_labels",
+        f"{listed('concat(mentions.label, notices.label)')} AS labels",
+        "greatest(array_max(notices.containment), double(size(mentions) > 0)) AS score",
+    )
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of documents that are linked by sharing 85% of their 4-word shingles."""
     docs = read_table(spark, data_dir, "documents")
@@ -33,6 +77,13 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_exact_duplicates(docs, normalize=ascii_lower, keep="largest")
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without the clutter around it."""
+    pages = read_table(spark, data_dir, "pages")
+    texts = extract_main_text(pages, train_extractor(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score and verdict, and whether its label was held out."""
     scores = quality_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))

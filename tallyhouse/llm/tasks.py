@@ -1,19 +1,23 @@
 """Python steps inside Spark tasks, fed through Arrow in slices of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-_SLICE_BYTES = 4 << 20
+_RESULT_ROWS = 1024
 
 
 def map_slices(
-    rows: DataFrame, work: Callable[[list[tuple]], Iterable[tuple]], schema: str
+    rows: DataFrame,
+    work: Callable[[list[tuple]], Iterable[tuple]],
+    schema: str,
+    slice_bytes: int = 1 << 22,
 ) -> DataFrame:
-    """Call ``work`` on lists of rows of about 4 MB and return the rows that it gives back.
+    """Call ``work`` on lists of rows of about ``slice_bytes``, and return the rows it gives back.
 
     Python objects take several times the room of their Arrow form, so only one slice of a batch
     is unpacked at a time.
@@ -22,11 +26,12 @@ def map_slices(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            step = max(1, batch.num_rows * _SLICE_BYTES // max(batch.nbytes, 1))
+            step = max(1, batch.num_rows * slice_bytes // max(batch.nbytes, 1))
             for start in range(0, batch.num_rows, step):
                 columns = (column.to_pylist() for column in batch.slice(start, step).columns)
-                if results := list(work(list(zip(*columns)))):
-                    arrays = [pa.array(*typed) for typed in zip(zip(*results), target.types)]
+                results = iter(work(list(zip(*columns))))
+                while some := list(islice(results, _RESULT_ROWS)):
+                    arrays = [pa.array(*typed) for typed in zip(zip(*some), target.types)]
                     yield pa.RecordBatch.from_arrays(arrays, schema=target)
 
     return rows.mapInArrow(run, schema)
