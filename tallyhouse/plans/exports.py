@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.hot_keys import writer_salt
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.calendar import calendar
-from tallyhouse.sources.warehouse import Transaction
+from tallyhouse.plans.publishing import publish_partitions
+from tallyhouse.sources.warehouse import Snapshot, Transaction
 from tallyhouse.tables import AMOUNT, D_CITY, D_CUSTOMER, D_ITEM, F_SALES, Table
 
 _CALENDAR_ATTRIBUTES = {
@@ -55,18 +56,18 @@ def sales_star(
     return wide.join(F.broadcast(days), "date_id").selectExpr(*SALES_STAR.columns)
 
 
-def export_sales_star(tx: Transaction, months: Sequence[date] | None = None) -> None:
-    """Write :func:`sales_star` with one folder per month, for all months or only the given ones."""
-    f_sales = tx.read(F_SALES)
+def export_sales_star(
+    snapshot: Snapshot, target_dir: str, months: Sequence[date] | None = None
+) -> None:
+    """Publish :func:`sales_star` with one folder per month, for all months or the given ones."""
+    f_sales = snapshot.read(F_SALES)
     if months:
         spans = (f"date_id BETWEEN {month:%Y%m}01 AND {month:%Y%m}31" for month in months)
         f_sales = f_sales.where(" OR ".join(spans))
-    wide = sales_star(f_sales, tx.read(D_CITY), tx.read(D_CUSTOMER), tx.read(D_ITEM))
+    wide = sales_star(f_sales, *map(snapshot.read, (D_CITY, D_CUSTOMER, D_ITEM)))
     wide = wide.withColumn("salt", writer_salt()).hint("rebalance", SALES_STAR.partition, "salt")
-    if months:
-        tx.replace_partitions(SALES_STAR, wide, [month.replace(day=1) for month in months])
-    else:
-        tx.replace(SALES_STAR, wide)
+    replaced = [month.replace(day=1) for month in months] if months else None
+    publish_partitions(target_dir, SALES_STAR, wide, replaced)
 
 
 def customer_panel(f_sales: DataFrame, one_in: int = 10) -> DataFrame:

@@ -64,6 +64,22 @@ class Location:
             raise FileExistsError(target.uri)
         raise OSError(f"could not move {self} to {target}")
 
+    def replace(self, name: str, new: Location) -> None:
+        """Put the folder ``new``, or nothing if it is absent, in the place ``name`` below this one.
+
+        What lay there is kept in the hidden folder ``_replaced``, or put back if the move fails.
+        """
+        place, aside = self / name, self / f"_replaced/{name}/{uuid4().hex}"
+        if place.exists():
+            place.move_to(aside)
+        try:
+            if new.exists():
+                new.move_to(place)
+        except BaseException:
+            if aside.exists() and not place.exists():
+                aside.move_to(place)
+            raise
+
 
 class TemporaryFolder(Location):
     """A new hidden folder, dropped at the end of its ``with`` block or else of the application."""

@@ -70,7 +70,8 @@ def parse_lines(raw: RawIncrements, null_words: Sequence[str] = ()) -> DataFrame
 
     Returns ``line_id``, ``increment_date``, ``outcome``, the order line and ``line_text``. Lines
     whose outcome is ``ok`` have the values and no text; ``bad_header`` and ``malformed`` lines
-    have the text and no values. Empty fields are null, and so are ``null_words`` such as ``NA``.
+    have the text and no values. Empty fields are null, and so are ``null_words`` such as ``NA``;
+    if there are such words, ``blanked`` lists the ``column_name`` and ``word`` of each one met.
     """
     # There is one layout per day.
     records = (
@@ -82,7 +83,11 @@ def parse_lines(raw: RawIncrements, null_words: Sequence[str] = ()) -> DataFrame
     texts = csv_fields.with_fields(records, "record", len(_CSV_COLUMNS)).selectExpr(
         "*", *(f"get(fields, at_{name}) AS raw_{name}" for name in DELIVERED_LINE)
     )
+    noted = []
     if null_words:
+        fields = (f"struct('{name}' AS column_name, raw_{name} AS word)" for name in DELIVERED_LINE)
+        blanked = F.filter(F.array(*map(F.expr, fields)), lambda f: f.word.isin(*null_words))
+        texts, noted = texts.withColumn("blanked", blanked), ["blanked"]
         texts = texts.replace(list(null_words), None, [f"raw_{name}" for name in DELIVERED_LINE])
 
     values = {
@@ -98,7 +103,7 @@ def parse_lines(raw: RawIncrements, null_words: Sequence[str] = ()) -> DataFrame
             "line_id",
             "increment_date",
             "outcome",
-            *(f"if(outcome = '{OK}', {name}, NULL) AS {name}" for name in values),
+            *(f"if(outcome = '{OK}', {name}, NULL) AS {name}" for name in [*values, *noted]),
             f"if(outcome = '{OK}', NULL, line_text) AS line_text",
         )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.sources.warehouse import Snapshot
 
 # A string literal, which is left alone, or a name of the form schema.table.
-_QUALIFIED_NAME = re.compile(r"'(?:[^'\\]|\\.)*'|\b\w+\.\w+\b")
+_QUALIFIED_NAME = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|\b\w+\.\w+\b""")
 
 
 def register_views(snapshot: Snapshot) -> None:

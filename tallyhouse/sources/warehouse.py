@@ -9,7 +9,7 @@ No stored file is ever changed or deleted.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from copy import deepcopy
 from dataclasses import asdict
@@ -182,7 +182,17 @@ class Transaction(Snapshot):
 
     def attach(self, table: Table, path: str) -> None:
         """Add existing Parquet data to the table where it lies, without copying it."""
-        self._unbucketed_rows(table).append(Location(self.spark, path).uri)
+        folder = Location(self.spark, path).uri.removeprefix(f"{self.root}/")
+        self._unbucketed_rows(table).append(folder)
+
+    def adopt(self, table: Table, folder: Location, replace: bool = False) -> None:
+        """Move a Parquet folder that this job wrote, if it did, into the table."""
+        if replace:
+            self._updates["tables"][table.name] = _empty_entry(table)
+        folders = self._unbucketed_rows(table)
+        if folder.exists():
+            folders.append(f"{table.folder}/{_new_leaf()}")
+            folder.move_to(self.root / folders[-1])
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. Columns are matched by name and cast to the table's types."""
@@ -196,13 +206,6 @@ class Transaction(Snapshot):
         self._updates["tables"][table.name] = _empty_entry(table)
         self.append(table, rows)
 
-    def replace_partitions(self, table: Table, rows: DataFrame, values: Iterable[object]) -> None:
-        """Put ``rows`` in place of the named partitions and leave the others alone."""
-        replaced = tuple(f"{table.folder}/{table.partition}={value}/" for value in values)
-        folders = self._draft(table)["rows"]
-        folders[:] = [folder for folder in folders if not folder.startswith(replaced)]
-        self.append(table, rows)
-
     def upsert(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Add or replace ``rows`` by the table's key and drop the ``removed`` keys.
 
@@ -241,13 +244,13 @@ class Transaction(Snapshot):
         """The tables that this transaction creates or writes to."""
         return [Table(**entry["table"]) for entry in self._updates["tables"].values()]
 
-    def written(self, table: Table) -> DataFrame:
+    def written(self, table: Table, *hidden: str) -> DataFrame:
         """Carry out the writes so far, and read back the rows that they bring to ``table``."""
         before = self._entry(table)
         after = self.write_files()["tables"].get(table.name, before)
         new = {*after["rows"], *after["changes"]} - {*before["rows"], *before["changes"]}
         rows = self._scan(table, sorted(new), table.stored_columns | _CHANGE_COLUMNS)
-        return rows.where("_removed IS NOT TRUE").selectExpr(*table.columns)
+        return rows.where("_removed IS NOT TRUE").selectExpr(*table.columns, *hidden)
 
     def write_files(self) -> dict[str, dict]:
         """Run the waiting writes side by side and return the manifest entries to publish."""

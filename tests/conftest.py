@@ -30,13 +30,20 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture(scope="session")
-def sample_shop() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def sample_data() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def larger_shop() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def sample_shop(sample_data) -> str:
+    return str(sample_data / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def larger_shop(sample_data) -> str:
+    return str(sample_data / "sf0.1")
 
 
 @pytest.fixture(scope="session")

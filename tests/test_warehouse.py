@@ -109,12 +109,12 @@ def test_a_table_is_fragmented_only_by_many_writes_of_some_weight(spark, warehou
     assert verdicts == [[False, False], [False, False], [False, True], [True, True]]
 
 
-def test_replacing_partitions_leaves_the_others_alone(spark, warehouse):
-    with warehouse.transaction() as tx:
-        tx.append(SHELVES, units(spark, a=1, ab=1, c=1))
-    with warehouse.transaction() as tx:
-        tx.replace_partitions(SHELVES, units(spark, a=2), ["a", "c"])
-    assert rows_of(warehouse.read(SHELVES)) == [("a", 2), ("ab", 1)]
+def test_a_partitioned_table_has_a_folder_per_value(spark, warehouse):
+    for rows in (units(spark, a=1, b=1), units(spark, a=2)):
+        with warehouse.transaction() as tx:
+            tx.append(SHELVES, rows)
+    assert rows_of(warehouse.read(SHELVES)) == [("a", 1), ("a", 2), ("b", 1)]
+    assert (warehouse.root / SHELVES.folder).names() == ["item=a", "item=b"]
 
 
 def test_only_jobs_on_the_same_table_conflict(spark, warehouse):
@@ -146,4 +146,5 @@ def test_sql_may_name_tables_with_their_schema(spark, warehouse):
     with warehouse.transaction() as tx:
         tx.append(STOCK, units(spark, a=1, b=2))
     query = "SELECT 'shop.stock' AS label, sum(stock.units) AS units FROM Shop.Stock"
-    assert rows_of(run_sql(warehouse.snapshot(), query)) == [("shop.stock", 3)]
+    for quoted in (query, query.replace("'", '"')):
+        assert rows_of(run_sql(warehouse.snapshot(), quoted)) == [("shop.stock", 3)]
