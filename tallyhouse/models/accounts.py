@@ -1,8 +1,4 @@
-"""Finding the accounts that belong to one person, since a second account passes for a new customer.
-
-Accounts that share a key are never paired with each other. Each is tied to the key's lowest
-account, so the work stays linear even if a third of all accounts share one name.
-"""
+"""Finding the accounts that belong to one person, since a second one passes for a new customer."""
 
 from dataclasses import dataclass
 from math import log
@@ -27,7 +23,8 @@ def account_groups(staging: DataFrame) -> DataFrame:
     """Group the customers who are joined by chains of equal names in the same city.
 
     Names are compared without case and surrounding spaces. ``group_id`` is the group's least
-    ``customer_id``; a customer without links is a group of one.
+    ``customer_id``; a customer without links is a group of one. Accounts that share a name are tied
+    to the lowest of them and not to each other, so the work stays linear however many they are.
     """
     names = {name: F.expr(f"nullif(lower(trim({name})), '')") for name in _NAMES}
     identities = materialize(staging.select(*_ACCOUNT).distinct().withColumns(names))
@@ -73,14 +70,7 @@ class MatchPriors:
 
 # Identities are compared if they agree in all fields of one of these keys. The last two find
 # people whose other name has changed or is missing.
-_BLOCKS = (
-    ("first_name", "last_name", "city_id"),
-    ("first_name", "last_name"),
-    ("first_sound", "last_sound", "city_id"),
-    ("first_sound", "last_sound"),
-    ("first_name", "city_id"),
-    ("last_name", "city_id"),
-)
+_BLOCKS = (("first_sound", "last_sound"), ("first_name", "city_id"), ("last_name", "city_id"))
 
 # Names that are no more alike than this count as different.
 _UNLIKE = 0.5
@@ -91,65 +81,84 @@ def match_accounts(
     d_customer: DataFrame,
     min_probability: float = 0.05,
     priors: MatchPriors = MatchPriors(),
+    identities_per_chunk: int = 500,
 ) -> DataFrame:
     """Score pairs of accounts as one person, despite other scripts, accents and changed names.
 
     The score is that of Fellegi and Sunter, "A theory for record linkage" (JASA 1969): agreeing in
     a rare name or a small city counts for more than in a common one, and a missing name counts
     neither way. Every name and city that an account has used is tried, and the best fit is shown.
+
+    Accounts with one name and city are scored once, as one identity, and only pairs of identities
+    that reach ``min_probability`` are spelled out as accounts. Within a block all identities are
+    compared; a task takes two chunks of it, so ``identities_per_chunk`` changes no result.
     """
-    identities = _spelled_identities(staging, d_customer)
-    accounts = identities.select("customer_id").distinct().count()
-    similarities = {f"{name}_similarity": _name_similarity(name) for name in _NAMES}
-    similarities["city_id_similarity"] = F.expr("double(city_id = other.city_id)")
-    pairs = materialize(_candidate_pairs(identities).withColumns(similarities))
+    holdings = _spelled_identities(staging, d_customer)
+    accounts = holdings.select("customer_id").distinct().count()
+    prior = F.lit(log(priors.second_accounts / max(accounts, 1)))
+    agreements = {field: getattr(priors, field) for field in _IDENTITY}
 
-    log_odds = F.lit(log(priors.second_accounts / max(accounts, 1)))
+    identities = holdings.select(*_IDENTITY).distinct()
     for field in _IDENTITY:
         holders = F.count_distinct("customer_id").alias(f"{field}_count")
-        pairs = lookup(pairs, identities.groupBy(field).agg(holders), [field])
-        log_odds += _evidence(field, getattr(priors, field), accounts)
-
-    scored = pairs.select(
-        "customer_id",
-        F.col("other.customer_id").alias("matched_customer_id"),
-        "first_name_similarity",
-        "last_name_similarity",
-        F.expr("city_id_similarity <=> 1 AS same_city"),
-        to_probability(log_odds).alias("probability"),
-    ).where(F.col("probability") >= min_probability)
-    best_fit = F.struct("probability", "first_name_similarity", "last_name_similarity", "same_city")
-    return last_per_key(scored, ["customer_id", "matched_customer_id"], best_fit).withColumn(
-        "is_match", F.col("probability") >= 0.5
+        identities = lookup(identities, holdings.groupBy(field).agg(holders), [field])
+    # No partner can score higher than one that agrees in every field that speaks for a match.
+    at_best = (F.greatest(_for_match(*each, accounts), F.lit(0)) for each in agreements.items())
+    hopeful = identities.where(to_probability(sum(at_best, prior)) >= min_probability)
+    sounds = {sound: sound_key(name) for name, sound in _SOUNDS.items()}
+
+    shared = {f"{name}_similarity": _name_similarity(name) for name in _NAMES}
+    shared["city_id_similarity"] = F.expr("double(city_id = other.city_id)")
+    shared |= {f"{f}_count": F.greatest(f"{f}_count", f"other.{f}_count") for f in _IDENTITY}
+    log_odds = sum((_evidence(*each, accounts) for each in agreements.items()), prior)
+    likely = materialize(
+        _pairs_in_blocks(materialize(hopeful.withColumns(sounds)), identities_per_chunk)
+        .withColumns(shared)
+        .select(
+            F.struct(*_IDENTITY).alias("one"),
+            F.struct(*(f"other.{field}" for field in _IDENTITY)).alias("two"),
+            "first_name_similarity",
+            "last_name_similarity",
+            F.expr("city_id_similarity <=> 1 AS same_city"),
+            to_probability(log_odds).alias("probability"),
+        )
+        .where(F.col("probability") >= min_probability)
     )
 
+    for side in ("one", "two"):
+        owners = holdings.select(F.struct(*_IDENTITY).alias(side), "customer_id")
+        likely = likely.join(owners, side).drop(side).withColumnRenamed("customer_id", side)
+    pair = {"customer_id": F.greatest("one", "two"), "matched_customer_id": F.least("one", "two")}
+    scored = likely.where("one != two").withColumns(pair).drop("one", "two")
+    best_fit = F.struct("probability", "first_name_similarity", "last_name_similarity", "same_city")
+    best = last_per_key(scored, list(pair), best_fit)
+    return best.withColumn("is_match", F.col("probability") >= 0.5)
+
 
 def _spelled_identities(staging: DataFrame, d_customer: DataFrame) -> DataFrame:
     seen = staging.select(*_ACCOUNT).union(d_customer.select(*_ACCOUNT))
-    return materialize(
-        seen.distinct()
-        .withColumns({name: plain_spelling(name) for name in _NAMES})
-        .withColumns({sound: sound_key(name) for name, sound in _SOUNDS.items()})
-    )
+    return materialize(seen.distinct().withColumns({name: plain_spelling(name) for name in _NAMES}))
 
 
-def _candidate_pairs(identities: DataFrame) -> DataFrame:
-    """Each identity with the ``other`` one of the lowest account in each of its blocks."""
+def _pairs_in_blocks(identities: DataFrame, per_chunk: int) -> DataFrame:
+    """Each identity with itself and with every ``other`` one of each of its blocks, once."""
     keys = (" || ' ' || ".join((str(number), *fields)) for number, fields in enumerate(_BLOCKS))
     blocks = f"explode(array({', '.join(keys)})) AS block"
-    blocked = identities.selectExpr("*", blocks).where("block IS NOT NULL")
-    identity = F.struct(*_ACCOUNT, *_SOUNDS.values())
-    anchors = (
-        blocked.groupBy("block")
-        .agg(F.min(identity).alias("other"), F.max("customer_id").alias("highest"))
-        .where("other.customer_id < highest")
+    blocked = identities.selectExpr("struct(*) AS own", blocks).where("block IS NOT NULL")
+    sizes = blocked.groupBy("block").agg(F.ceil(F.count("*") / per_chunk).alias("chunks"))
+    chunked = (
+        lookup(blocked, materialize(sizes.where("chunks > 1")), ["block"])
+        .fillna({"chunks": 1})
+        .withColumn("chunk", F.pmod(F.xxhash64("own"), "chunks"))
     )
-    return (
-        lookup(blocked, anchors, ["block"], "inner")
-        .where("customer_id != other.customer_id")
-        .drop("block", "highest")
-        .distinct()
+    lower = chunked.selectExpr(
+        "own", "block", "chunk AS low", "explode(sequence(chunk, chunks - 1)) AS high"
     )
+    higher = chunked.selectExpr(
+        "own AS other", "block", "explode(sequence(0, chunk)) AS low", "chunk AS high"
+    )
+    pairs = lower.join(higher, ["block", "low", "high"]).where("low < high OR own <= other")
+    return pairs.select("own.*", "other")
 
 
 def _name_similarity(name: str) -> Column:
@@ -157,10 +166,13 @@ def _name_similarity(name: str) -> Column:
     return similarity(name, f"other.{name}", sound_alike=F.expr(f"{sound} = other.{sound}"))
 
 
+def _for_match(field: str, agreement: float, accounts: int) -> Column:
+    return F.log(agreement * accounts / F.col(f"{field}_count"))
+
+
 def _evidence(field: str, agreement: float, accounts: int) -> Column:
     """The log of how much likelier the field's similarity is for one person than for two."""
-    for_match = F.log(agreement * accounts / F.col(f"{field}_count"))
-    against_match = log(1 - agreement)
+    for_match, against_match = _for_match(field, agreement, accounts), log(1 - agreement)
     similar = F.col(f"{field}_similarity")
     closeness = F.when(similar > _UNLIKE, (similar - _UNLIKE) / (1 - _UNLIKE)).otherwise(0)
     weight = closeness * for_match + (1 - closeness) * against_match

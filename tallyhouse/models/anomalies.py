@@ -1,95 +1,144 @@
 """Telling unusual increments from normal ones, so that they can be held back before a load."""
 
 import logging
+from math import log
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import day_of, in_calendar
 from tallyhouse.functions.money import is_refunded
+from tallyhouse.sources.scratch import materialize
 
 _log = logging.getLogger(__name__)
 
-# Each signal with the least spread that is assumed for it, so that a very regular feed doesn't
-# make small changes look alarming. All four are logarithms: 0.05 stands for about 5%.
-SIGNALS = {"volume": 0.05, "mix": 0.1, "price": 0.02, "refunds": 0.15}
+
+class Signal(NamedTuple):
+    """A measure of a day's lines. All are logarithms: 0.05 stands for about 5%.
+
+    Attributes:
+        value, sample: SQL for the measure and for the number of lines that it rests on.
+        least_spread: keeps a very regular history from making small changes look alarming.
+        allowance: by how much a file may exceed a day of staging, since it also carries the
+            repeats, corrections and refunds of other days.
+        too_low_counts: whether there can be too little of it.
+    """
+
+    value: str
+    sample: str
+    least_spread: float
+    allowance: float = 0.0
+    too_low_counts: bool = True
+
+
+SIGNALS = {
+    "volume": Signal("ln(line_count)", "line_count", 0.1, allowance=log(5)),
+    "mix": Signal(
+        "ln(greatest(1 - overlap / sqrt(line_count) / 2, 0.01))",
+        "line_count",
+        0.1,
+        too_low_counts=False,
+    ),
+    "price": Signal("price", "line_count", 0.02),
+    "refunds": Signal(
+        "ln(try_divide(refunds + 0.5D, with_status))", "refunds + 0.5D", 0.15, allowance=log(1.5)
+    ),
+}
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
-_MIN_DAYS_PER_WEEKDAY = 4
+_HALF_LIFE_WEEKS = 4
+# An accepted file says far more about the next file than a day's orders in staging do.
+_FILE_WEIGHT = 10_000
+_ORDER_DAY_WEIGHT = 1000
 _LOG_PRICE = "if(quantity > 0 AND payment_amount > 0, ln(double(payment_amount) / quantity), NULL)"
 
 
-def score_increments(increments: DataFrame, staging: DataFrame, limit: float = 5.0) -> DataFrame:
+def score_increments(
+    increments: DataFrame,
+    staging: DataFrame,
+    accepted_lines: DataFrame | None = None,
+    limit: float = 5.0,
+) -> DataFrame:
     """Score every increment on four signals and ``hold_back`` those with a score beyond ``limit``.
 
     The signals are the number of lines, the distance of the item and city mix from that of staging,
     prices relative to each item's usual one in staging, and the share of refunds. A score counts
-    robust standard deviations from the other increments of the same weekday; medians keep a few bad
-    days from shifting what is normal.
+    robust standard deviations from all earlier days of the same weekday, recent ones weighing most.
+
+    A past day is known by its file if ``accepted_lines`` has it, and otherwise by the orders that
+    staging holds for it. Waiting files never shape each other's scores. Without any past day the
+    scores are null and the file passes.
     """
-    lines = increments.select(
-        "line_id",
-        "increment_date",
-        "item_id",
-        "city_id",
-        F.expr(f"{_LOG_PRICE} AS log_price"),
-        F.when(F.col("has_status"), is_refunded()).alias("refunded"),
-    ).distinct()
-
-    # From here on there is one row per day and signal.
-    signal = Window.partitionBy("signal")
-    weekday = Window.partitionBy("signal", F.weekday("increment_date"))
-    usual = F.when(
-        F.count("value").over(weekday) >= _MIN_DAYS_PER_WEEKDAY, F.median("value").over(weekday)
-    ).otherwise(F.median("value").over(signal))
-    spread = F.greatest(_MAD_TO_SIGMA * F.median(F.abs("deviation")).over(signal), "least_spread")
-    scored = (
-        _signals(lines, staging)
-        .withColumn("deviation", F.col("value") - usual)
-        .withColumn("score", F.round(F.col("deviation") / spread, 2))
-    )
+    ordered = staging.where(in_calendar("date_time"))
+    lines = _observed(ordered, "orders", day_of("date_time"), is_refunded())
+    if_stated = F.when(F.col("has_status"), is_refunded())
+    lines = lines.union(_delivered(increments, "waiting", if_stated))
+    if accepted_lines is not None:
+        lines = lines.union(_delivered(accepted_lines, "accepted", is_refunded()))
+    # From here on there is one row per kind, day and signal.
+    signals = materialize(_signals(lines, staging))
+
     unusual = F.when(F.abs("score") > limit, F.col("signal"))
     reason = F.array_join(F.sort_array(F.collect_list(unusual)), ",")
-    return scored.groupBy("increment_date", "line_count").agg(
-        *(F.expr(f"max(if(signal = '{name}', score, NULL)) AS {name}_score") for name in SIGNALS),
-        F.max(F.abs("score")).alias("anomaly_score"),
-        (F.count(unusual) > 0).alias("hold_back"),
-        F.nullif(reason, F.lit("")).alias("reason"),
+    return (
+        _scores(signals.where("kind = 'waiting'"), signals.where("kind != 'waiting'"))
+        .groupBy(F.col("day").alias("increment_date"), "line_count")
+        .agg(
+            *(F.expr(f"max(if(signal = '{s}', score, NULL)) AS {s}_score") for s in SIGNALS),
+            F.max(F.abs("score")).alias("anomaly_score"),
+            (F.count(unusual) > 0).alias("hold_back"),
+            F.nullif(reason, F.lit("")).alias("reason"),
+        )
     )
 
 
-def usual_increments(increments: DataFrame, staging: DataFrame) -> DataFrame:
+def usual_increments(
+    increments: DataFrame, staging: DataFrame, accepted_lines: DataFrame | None = None
+) -> DataFrame:
     """The increments that :func:`score_increments` lets through. The others are logged."""
-    held_back = sorted(score_increments(increments, staging).where("hold_back").collect())
+    scores = score_increments(increments, staging, accepted_lines)
+    held_back = sorted(scores.where("hold_back").collect())
     for day in held_back:
         _log.warning("holding back the increment of %s: unusual %s", day.increment_date, day.reason)
     is_held_back = F.col("increment_date").isin([day.increment_date for day in held_back])
     return increments.where(~is_held_back)
 
 
+def _delivered(lines: DataFrame, kind: str, refunded: Column) -> DataFrame:
+    observed = _observed(lines, kind, F.col("increment_date"), refunded, "line_id")
+    return observed.distinct().drop("line_id")
+
+
+def _observed(lines: DataFrame, kind: str, day: Column, refunded: Column, *more: str) -> DataFrame:
+    values = {"kind": F.lit(kind), "day": day, "refunded": refunded, "price": F.expr(_LOG_PRICE)}
+    return lines.withColumns(values).select(*values, "item_id", "city_id", *more)
+
+
 def _signals(lines: DataFrame, staging: DataFrame) -> DataFrame:
     """Each day's ``value`` per ``signal``, and the ``least_spread`` that chance alone gives it."""
     member = ["field", "member_id"]
     members = f"stack(2, 'item', item_id, 'city', city_id) AS ({', '.join(member)})"
     history = (
-        staging.selectExpr(members, f"{_LOG_PRICE} AS log_price")
+        staging.selectExpr(members, f"{_LOG_PRICE} AS price")
         .groupBy(*member)
-        .agg(F.count("*").alias("past_lines"), F.avg("log_price").alias("past_price"))
+        .agg(F.count("*").alias("past_lines"), F.avg("price").alias("past_price"))
     )
     past_total = staging.agg(F.count("*")).scalar()
     cells = (
-        lines.selectExpr("increment_date", members, "log_price", "refunded")
-        .groupBy("increment_date", *member)
+        lines.selectExpr("kind", "day", members, "price", "refunded")
+        .groupBy("kind", "day", *member)
         .agg(
             F.expr("count(*) AS lines"),
             F.expr("count(refunded) AS with_status"),
             F.expr("count_if(refunded) AS refunds"),
-            F.expr("avg(log_price) AS price"),
+            F.expr("avg(price) AS price"),
         )
         .join(history, member, "left")
         .withColumn("past_share", F.coalesce(F.try_divide("past_lines", past_total), F.lit(0)))
     )
-    days = cells.groupBy("increment_date").agg(
+    days = cells.groupBy("kind", "day").agg(
         F.expr("sum(lines) FILTER (WHERE field = 'item') AS line_count"),
         F.expr("sum(with_status) FILTER (WHERE field = 'item') AS with_status"),
         F.expr("sum(refunds) FILTER (WHERE field = 'item') AS refunds"),
@@ -97,19 +146,41 @@ def _signals(lines: DataFrame, staging: DataFrame) -> DataFrame:
         # The Bhattacharyya coefficient, added up over the two fields, before scaling by the lines.
         F.expr("sum(sqrt(lines * past_share)) AS overlap"),
     )
-    # Each signal's value, and the size of the sample that it rests on.
-    values = {
-        "volume": ("ln(line_count)", "line_count"),
-        "mix": ("ln(greatest(1 - overlap / sqrt(line_count) / 2, 0.01))", "line_count"),
-        "price": ("price", "line_count"),
-        "refunds": ("ln(try_divide(refunds + 0.5D, with_status))", "refunds + 0.5D"),
-    }
     rows = ", ".join(
-        f"'{name}', {value}, greatest({SIGNALS[name]}D, 1 / sqrt({sample}))"
-        for name, (value, sample) in values.items()
+        f"'{name}', {value}, greatest({least}D, 1 / sqrt({sample})), {allowance}D, {too_low_counts}"
+        for name, (value, sample, least, allowance, too_low_counts) in SIGNALS.items()
     )
-    return days.selectExpr(
-        "increment_date",
-        "line_count",
-        f"stack({len(values)}, {rows}) AS (signal, value, least_spread)",
+    columns = "signal, value, least_spread, allowance, too_low_counts"
+    stacked = f"stack({len(SIGNALS)}, {rows}) AS ({columns})"
+    # A loaded old-format file counts as all shipped, which says nothing about refunds.
+    with_status = F.expr("if(kind = 'accepted' AND refunds = 0, 0, with_status)")
+    days = days.withColumn("with_status", with_status)
+    return days.selectExpr("kind", "day", "line_count", stacked)
+
+
+def _scores(waiting: DataFrame, past: DataFrame) -> DataFrame:
+    weight = F.when(F.col("kind") == "accepted", _FILE_WEIGHT).otherwise(_ORDER_DAY_WEIGHT)
+    allowance = F.expr("if(kind = 'accepted', 0, allowance) AS allowance")
+    known = F.max_by(F.struct("value", allowance, weight.alias("weight")), weight).alias("known")
+    past = past.groupBy("signal", "day").agg(known).toDF("past_signal", "past_day", "known")
+    is_alike = "signal = past_signal AND weekday(day) = weekday(past_day) AND past_day < day"
+
+    file = Window.partitionBy("signal", "day")
+    weeks_back = F.row_number().over(file.orderBy(F.desc("past_day")))
+    fading = F.pow(F.lit(0.5), weeks_back / _HALF_LIFE_WEEKS)
+
+    def median(value: str) -> Column:
+        return F.percentile(F.expr(value), 0.5, F.col("weight")).over(file)
+
+    deviation = "greatest(value - highest, 0) + if(too_low_counts, least(value - usual, 0), 0)"
+    score = f"round(({deviation}) / greatest(spread, least_spread), 2)"
+    return (
+        waiting.join(past, F.expr(is_alike), "left")
+        .withColumn("weight", F.ceil(F.col("known.weight") * fading))
+        .withColumn("usual", median("known.value"))
+        .withColumn("highest", median("known.value + known.allowance"))
+        .withColumn("spread", _MAD_TO_SIGMA * median("abs(known.value - usual)"))
+        .withColumn("score", F.expr(f"if(value IS NULL OR usual IS NULL, NULL, {score})"))
+        .select("day", "line_count", "signal", "score")
+        .distinct()
     )

@@ -7,7 +7,6 @@ from tallyhouse.models.holdout import cut_day
 from tallyhouse.reports.revenue import daily_city_revenue
 from tallyhouse.sources.scratch import materialize
 
-_HISTORY_DAYS = 26 * 7
 _RECENT_DAYS = 4 * 7
 _MAX_DAILY_GROWTH = 0.01
 
@@ -19,18 +18,20 @@ _LASTING_GROWTH = 0.5
 _CHANCE_SHIFT = 0.73 / _RECENT_DAYS**0.5
 
 
-def forecast_revenue(f_sales: DataFrame, days: int = 28) -> DataFrame:
+def forecast_revenue(f_sales: DataFrame, days: int = 28, half_life_days: float = 63) -> DataFrame:
     """Each city's revenue on the last ``days`` days, as it was and as predicted before them.
 
     The shop as a whole gives the weekly pattern and the growth, which one city's noisy days can't.
-    A city adds only its share of that curve.
+    A city adds only its share of that curve. All earlier days count, each half as much as one that
+    is ``half_life_days`` younger.
     """
     revenue = materialize(daily_city_revenue(f_sales))
     cut = F.lit(cut_day(revenue, days))
     revenue = revenue.select("city_id", F.datediff("order_date", cut).alias("ahead"), "revenue")
+    weight = F.pow(F.lit(2.0), F.col("ahead") / half_life_days)
     grid = (
         revenue.groupBy("city_id")
-        .agg(F.greatest(F.min("ahead"), F.lit(1 - _HISTORY_DAYS)).alias("start"))
+        .agg(F.min("ahead").alias("start"))
         .where("start <= 0")
         .selectExpr("city_id", f"explode(sequence(start, {days})) AS ahead")
         .join(revenue, ["city_id", "ahead"], "left")
@@ -38,12 +39,12 @@ def forecast_revenue(f_sales: DataFrame, days: int = 28) -> DataFrame:
     )
 
     # There is one curve per weekday, and a city has one row per day.
-    curves = F.broadcast(_weekday_curves(revenue))
+    curves = F.broadcast(_weekday_curves(revenue, weight))
     curve = F.expr(f"exp(level + growth * ahead * if(ahead > 0, {_LASTING_GROWTH}, 1))")
     return (
         grid.join(curves, F.expr("pmod(ahead, 7) = weekday"), "left")
         .withColumn("curve", curve)
-        .withColumn("share", _city_share())
+        .withColumn("share", _city_share(weight))
         .where("ahead > 0")
         .select(
             "city_id",
@@ -54,36 +55,42 @@ def forecast_revenue(f_sales: DataFrame, days: int = 28) -> DataFrame:
     )
 
 
-def _city_share() -> Column:
+def _city_share(weight: Column) -> Column:
     """A city's usual share of the curve, moved to its recent one as far as that is no accident.
 
     Both are medians, so single huge payments don't count.
     """
     city = Window.partitionBy("city_id")
     past = F.expr("if(ahead <= 0, revenue / curve, NULL)")
-    percentiles = F.percentile(past, [0.1, 0.5, 0.9]).over(city)
+    percentiles = F.percentile(past, [0.1, 0.5, 0.9], F.ceil(1e6 * weight)).over(city)
     low, usual, high = (percentiles[position] for position in range(3))
     shift = F.median(F.when(F.col("ahead") > -_RECENT_DAYS, past)).over(city) - usual
     by_chance = _CHANCE_SHIFT * (high - low)
     return usual + F.when(F.abs(shift) > by_chance, shift - by_chance**2 / shift).otherwise(0)
 
 
-def _weekday_curves(revenue: DataFrame) -> DataFrame:
+def _weekday_curves(revenue: DataFrame, weight: Column) -> DataFrame:
     """A least-squares fit of the shop's log revenue: a ``level`` per weekday and one ``growth``."""
-    slope = F.expr("coalesce(try_divide(sum(covariation) OVER (), sum(variation) OVER ()), 0)")
+    # The added 1 keeps rounding noise from passing for growth where no weekday comes twice.
+    slope = F.expr("sum(covariation) OVER () / (sum(variation) OVER () + 1)")
     growth = F.greatest(F.least(slope, F.lit(_MAX_DAILY_GROWTH)), F.lit(-_MAX_DAILY_GROWTH))
+
+    def summed(value: str) -> Column:
+        return F.sum(weight * F.expr(value))
+
+    height, middle = (F.try_divide(summed(name), summed("1")) for name in ("height", "ahead"))
     return (
-        revenue.where(F.col("ahead").between(1 - _HISTORY_DAYS, 0))
+        revenue.where("ahead <= 0")
         .groupBy("ahead")
         .agg(F.log(F.sum("revenue")).alias("height"))
         .where("height IS NOT NULL")
         .groupBy(F.expr("pmod(ahead, 7) AS weekday"))
         .agg(
-            F.avg("height").alias("height"),
-            F.avg("ahead").alias("middle"),
-            F.regr_sxy("height", "ahead").alias("covariation"),
-            F.regr_sxx("height", "ahead").alias("variation"),
+            height.alias("mean_height"),
+            middle.alias("middle"),
+            (summed("height * ahead") - height * summed("ahead")).alias("covariation"),
+            (summed("pow(ahead, 2)") - middle * summed("ahead")).alias("variation"),
         )
         .withColumn("growth", growth)
-        .selectExpr("weekday", "growth", "height - growth * middle AS level")
+        .selectExpr("weekday", "growth", "mean_height - growth * middle AS level")
     )

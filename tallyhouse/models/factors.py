@@ -1,8 +1,6 @@
-"""The linear algebra of the recommender, for one Arrow batch of customers at a time."""
+"""The linear algebra of the recommender, for one block of customers or of items at a time."""
 
 import sys
-from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,93 +10,105 @@ from pyspark import cloudpickle
 # Sent with the tasks, so that executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_RANK = 16
+RANK = 16
 _CONFIDENCE = 3.0
 _PENALTY = 0.5
-_CUSTOMERS_PER_STEP = 2048
+_PURCHASES_PER_STEP = 4096
+_CUSTOMERS_PER_STEP = 512
+_UPPER = np.triu_indices(RANK)
 
-# Per item: a square matrix, a right-hand side, and the number of its buyers.
-_SUMS_PER_ITEM = _RANK * _RANK + _RANK + 1
 
-Batches = Iterator[pa.RecordBatch]
+def total_terms(items: pa.Table) -> pa.Table:
+    """What a block of items adds to the equations of every customer, bought or not."""
+    return pa.table({"sums": _lists(_terms(_matrix(items["factors"])).sum(axis=0, keepdims=True))})
 
 
-class ItemModel(NamedTuple):
-    """Item ids and a row of factors for each. Customers' factors follow from their purchases."""
+def solve_customers(customers: pa.Table, items: pa.Table, overall: np.ndarray) -> pa.Table:
+    """Add the ``factors`` of customers, given those of the ``items`` that they bought."""
+    buyers, bought = _purchases(customers, items["item_id"])
+    own = _sums(buyers, len(customers), _terms(_matrix(items["factors"])), bought)
+    return customers.append_column("factors", _lists(_solve(own, overall)))
 
-    ids: np.ndarray
-    factors: np.ndarray
 
+def item_sums(customers: pa.Table) -> pa.Table:
+    """A block's share of the equations of each item that was bought in it.
 
-def starting_model(item_ids: np.ndarray) -> ItemModel:
-    factors = np.random.default_rng(0).normal(size=(len(item_ids), _RANK))
-    return ItemModel(item_ids, factors / np.linalg.norm(factors, axis=1, keepdims=True))
-
+    A last row without an item carries the sums over all of its customers.
+    """
+    item_ids = pc.unique(pc.list_flatten(customers["item_ids"]))
+    buyers, bought = _purchases(customers, item_ids)
+    order, terms = np.argsort(bought, kind="stable"), _terms(_matrix(customers["factors"]))
+    sums = np.vstack([_sums(bought[order], len(item_ids), terms, buyers[order]), terms.sum(axis=0)])
+    return pa.table({"item_id": [*item_ids.to_pylist(), None], "sums": _lists(sums)})
 
-def item_sums(batches: Batches, model: ItemModel) -> Batches:
-    """One task's share of every item's normal equations, as ``(cell, value)`` rows to be added up.
 
-    A last, imagined item that everyone has bought carries the sums over all customers.
-    """
-    sums = np.zeros((len(model.ids) + 1, _SUMS_PER_ITEM))
-    for _, bought, customers in _customer_factors(batches, model):
-        terms = _terms(customers)
-        sums[:-1] += bought.T @ terms
-        sums[-1] += terms.sum(axis=0)
-    yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
+def add_shares(shares: pa.Table) -> pa.Table:
+    """One row of :func:`item_sums` per item, from any number."""
+    item_ids, items = np.unique(shares["item_id"].to_numpy(), return_inverse=True)
+    order = np.argsort(items, kind="stable")
+    sums = _sums(items[order], len(item_ids), _matrix(shares["sums"]), order)
+    return pa.table({"item_id": item_ids, "sums": _lists(sums)})
 
 
-def solve_items(cells: pa.Table, item_ids: np.ndarray) -> ItemModel:
-    """The model for the added-up rows of :func:`item_sums`."""
-    sums = np.zeros((len(item_ids) + 1, _SUMS_PER_ITEM))
-    sums.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()
-    return ItemModel(item_ids, _solve(sums[:-1], sums[-1]))
+def solve_items(sums: pa.Table, overall: np.ndarray) -> pa.Table:
+    factors = _solve(_matrix(sums["sums"]), overall)
+    return pa.table({"item_id": sums["item_id"], "factors": _lists(factors)})
 
 
-def best_items(batches: Batches, model: ItemModel, count: int) -> Batches:
-    """Each customer's best items that they haven't bought. Ties go to the earlier item."""
-    for customer_ids, bought, customers in _customer_factors(batches, model):
+def best_items(customers: pa.Table, items: pa.Table, count: int) -> pa.Table:
+    """Each customer's best among these items that they haven't bought. Ties go to the lower id."""
+    schema = pa.schema({"customer_id": pa.int64(), "item_id": pa.int64(), "score": pa.float64()})
+    items, found = items.sort_by("item_id"), []
+    for step in customers.to_batches(_CUSTOMERS_PER_STEP) if len(items) else ():
         # Digits beyond these depend on the order in which partial sums happened to be added.
-        scores = np.where(bought > 0, -np.inf, (customers @ model.factors.T).round(6))
+        scores = (_matrix(step["factors"], RANK) @ _matrix(items["factors"]).T).round(8)
+        scores[_purchases(step, items["item_id"])] = -np.inf
         everyone = np.arange(len(scores))
-        for rank in range(1, count + 1):
+        for _ in range(count):
             best = scores.argmax(axis=1)
             score = scores[everyone, best]
             scores[everyone, best] = -np.inf
-            columns = {
-                "customer_id": customer_ids,
-                "item_rank": np.full(len(best), rank, dtype=np.int32),
-                "item_id": model.ids[best],
-                "score": score,
-            }
-            yield pa.record_batch(columns).filter(np.isfinite(score))
-
-
-def _customer_factors(
-    batches: Batches, model: ItemModel
-) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """Customer ids, their 0/1 matrix of purchases among the model's items, and their factors."""
-    terms, known_ids = _terms(model.factors), pa.array(model.ids)
-    for batch in batches:
-        for start in range(0, len(batch), _CUSTOMERS_PER_STEP):
-            step = batch.slice(start, _CUSTOMERS_PER_STEP)
-            columns = pc.index_in(step["item_ids"].flatten(), known_ids)
-            rows = step["item_ids"].value_parent_indices().filter(columns.is_valid())
-            bought = np.zeros((len(step), len(model.ids)))
-            bought[rows.to_numpy(), columns.drop_null().to_numpy()] = 1
-            yield step["customer_id"], bought, _solve(bought @ terms, terms.sum(axis=0))
+            columns = [step["customer_id"], items["item_id"].to_numpy()[best], score]
+            found.append(pa.record_batch(columns, schema=schema).filter(np.isfinite(score)))
+    return pa.Table.from_batches(found, schema)
+
+
+def _purchases(customers: pa.Table, item_ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of customer and item for each purchase of one of these items."""
+    items = pc.index_in(pc.list_flatten(customers["item_ids"]), item_ids)
+    lengths = pc.list_value_length(customers["item_ids"]).to_numpy()
+    buyers = np.repeat(np.arange(len(customers)), lengths)
+    return buyers[items.is_valid().to_numpy(False)], items.drop_null().to_numpy()
+
+
+def _sums(owners: np.ndarray, count: int, terms: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Add up the given ``rows`` of ``terms`` by their ``owners``, which are sorted."""
+    sums = np.zeros((count, terms.shape[1]))
+    for start in range(0, len(owners), _PURCHASES_PER_STEP):
+        step = slice(start, start + _PURCHASES_PER_STEP)
+        present, firsts = np.unique(owners[step], return_index=True)
+        sums[present] += np.add.reduceat(terms[rows[step]], firsts)
+    return sums
 
 
 def _terms(factors: np.ndarray) -> np.ndarray:
-    """What each row of factors adds to the equations of those on the other side."""
-    outer = (factors[:, :, None] * factors[:, None, :]).reshape(len(factors), -1)
+    """What each row adds to the other side: half a symmetric matrix, a vector and a count."""
+    outer = factors[:, _UPPER[0]] * factors[:, _UPPER[1]]
     return np.hstack([outer, factors, np.ones((len(factors), 1))])
 
 
 def _solve(own: np.ndarray, overall: np.ndarray) -> np.ndarray:
     """Weighted least squares for each row, from the terms of its partners and of everyone."""
-    matrix_cells = _RANK * _RANK
-    left = (overall[:matrix_cells] + _CONFIDENCE * own[:, :matrix_cells]).reshape(-1, _RANK, _RANK)
-    left += _PENALTY * np.maximum(own[:, -1], 1)[:, None, None] * np.eye(_RANK)
-    right = (1 + _CONFIDENCE) * own[:, matrix_cells:-1, None]
+    cells, left = len(_UPPER[0]), np.empty((len(own), RANK, RANK))
+    left[:, *_UPPER] = left[:, *_UPPER[::-1]] = overall[:cells] + _CONFIDENCE * own[:, :cells]
+    left += _PENALTY * np.maximum(own[:, -1], 1)[:, None, None] * np.eye(RANK)
+    right = (1 + _CONFIDENCE) * own[:, cells:-1, None]
     return np.linalg.solve(left, right)[:, :, 0]
+
+
+def _matrix(lists: pa.ChunkedArray, width: int = -1) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), width)
+
+
+def _lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())

@@ -1,16 +1,17 @@
 """Item recommendations by alternating least squares on who has bought what.
 
 The model is that of Hu, Koren and Volinsky, "Collaborative filtering for implicit feedback
-datasets" (ICDM 2008). MLlib's version gathers all buyers of an item in one task, and a shop has
-few items and very many buyers. Here every task solves its own customers and passes on only a fixed
-number of sums per item, so a pass shuffles no purchases at all.
+datasets" (ICDM 2008). MLlib's version gathers all buyers of an item in one task, and a bestseller
+has very many. Here a task solves one block of customers with the factors of just the items they
+bought, and passes on a fixed number of sums per item. Other tasks add these up and solve the items.
 """
 
-from functools import reduce
-from math import ceil
+from collections.abc import Callable, Iterator
+from math import ceil, sqrt
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.models import factors
@@ -19,16 +20,18 @@ from tallyhouse.plans.facts import purchases
 from tallyhouse.sources.scratch import materialize
 
 _PASSES = 4
-_COLUMNS = "customer_id bigint, item_rank int, item_id bigint, score double"
 
 
 def recommend_items(
-    f_sales: DataFrame, count: int = 10, held_back_days: int = 60, items_per_model: int = 5000
+    f_sales: DataFrame,
+    count: int = 10,
+    held_back_days: int = 60,
+    purchases_per_block: int = 100_000,
+    items_per_block: int = 4096,
 ) -> DataFrame:
     """The ``count`` best items for each buyer that they hadn't bought by the cut.
 
-    Every task holds a model's item factors, so a catalogue larger than ``items_per_model`` is
-    split evenly among several models, and their recommendations are merged by score.
+    There is one model however large the catalogue is; the block sizes only bound a task's memory.
     """
     bought = purchases(f_sales)
     # A customer's set of items is never larger than the catalogue.
@@ -37,39 +40,87 @@ def recommend_items(
         .groupBy("customer_id")
         .agg(F.collect_set("item_id").alias("item_ids"))
     )
-    catalogue = customers.selectExpr("explode(item_ids) AS item_id").groupBy("item_id").count()
-    models = ceil(catalogue.count() / items_per_model)
-    if models == 0:
-        return f_sales.sparkSession.createDataFrame([], _COLUMNS)
-    if models == 1:
-        return _recommend_among(catalogue, customers, count)
-
-    model_number = F.pmod(F.xxhash64("item_id"), F.lit(models))
-    parts = (
-        _recommend_among(catalogue.where(model_number == number), customers, count)
-        for number in range(models)
-    )
+    pairs = customers.agg(F.sum(F.size("item_ids"))).first()[0]
+    if not pairs:
+        return customers.selectExpr("customer_id", "1 AS item_rank", "0L AS item_id", "0D AS score")
+    blocks = ceil(pairs / purchases_per_block)
+    customers = customers.withColumn("block", _dealt("customer_id", blocks))
+    needs = materialize(customers.selectExpr("block", "explode(item_ids) AS item_id").distinct())
+    items = materialize(_random_factors(needs.select("item_id").distinct()))
+    shelves = ceil(items.count() / items_per_block)
+
+    def shelved(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("shelf", _dealt("item_id", shelves))
+
+    for _ in range(_PASSES):
+        shares = _with_solved_customers(
+            customers, needs, shelved(items), factors.item_sums, "item_id long, sums array<double>"
+        )
+        items = materialize(_solved_items(shelved(materialize(shares))))
+
+    profile = "customer_id long, item_ids array<long>, block long, factors array<double>"
+    profiles = _with_solved_customers(customers, needs, shelved(items), lambda rows: rows, profile)
+    everyone = profiles.withColumn("shelf", _each_of(shelves)).groupBy("block", "shelf")
+    everything = shelved(items).withColumn("block", _each_of(blocks)).groupBy("block", "shelf")
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "item_id")
     return (
-        reduce(DataFrame.unionByName, parts)
+        everyone.cogroup(everything)
+        .applyInArrow(
+            lambda block, shelf: factors.best_items(block, shelf, count),
+            "customer_id long, item_id long, score double",
+        )
         .withColumn("item_rank", F.row_number().over(best_first))
         .where(F.col("item_rank") <= count)
+        .select("customer_id", "item_rank", "item_id", "score")
     )
 
 
-def _recommend_among(items: DataFrame, customers: DataFrame, count: int) -> DataFrame:
-    most_bought_first = items.toArrow().sort_by([("count", "descending"), ("item_id", "ascending")])
-    if len(most_bought_first) == 0:
-        return items.sparkSession.createDataFrame([], _COLUMNS)
-    model = factors.starting_model(np.array(most_bought_first["item_id"]))
-    for _ in range(_PASSES):
-        model = _improve(model, customers)
-    return customers.mapInArrow(lambda batches: factors.best_items(batches, model, count), _COLUMNS)
+def _dealt(key: str, parts: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(parts))
+
+
+def _each_of(parts: int) -> Column:
+    return F.expr(f"explode(sequence(0L, {parts - 1}L))")
+
 
+def _random_factors(items: DataFrame) -> DataFrame:
+    """Vectors of about unit length that depend on nothing but the item's id."""
+    scale = sqrt(3 / factors.RANK) / 2**63
+    values = (F.xxhash64("item_id", F.lit(number)) * scale for number in range(factors.RANK))
+    return items.withColumn("factors", F.array(*values))
 
-def _improve(model: factors.ItemModel, customers: DataFrame) -> factors.ItemModel:
-    shares = customers.mapInArrow(
-        lambda batches: factors.item_sums(batches, model), "cell bigint, value double"
+
+def _with_solved_customers(
+    customers: DataFrame,
+    needs: DataFrame,
+    items: DataFrame,
+    then: Callable[[pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Solve each block of customers for the given item factors, and ``then`` work on the result."""
+    overall = _total(items.groupBy("shelf").applyInArrow(factors.total_terms, "sums array<double>"))
+    paired = customers.groupBy("block").cogroup(needs.join(items, "item_id").groupBy("block"))
+    return paired.applyInArrow(
+        lambda block, bought: then(factors.solve_customers(block, bought, overall)), schema
     )
-    cells = shares.groupBy("cell").agg(F.sum("value").alias("value"))
-    return factors.solve_items(cells.toArrow(), model.ids)
+
+
+def _solved_items(shares: DataFrame) -> DataFrame:
+    overall = _total(shares.where("item_id IS NULL"))
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # An item has a row from every block, so they are added up as they come.
+        sums: list[pa.Table] = []
+        for batch in batches:
+            arrived = pa.table({name: batch[name] for name in ("item_id", "sums")})
+            sums = [factors.add_shares(pa.concat_tables([*sums, factors.add_shares(arrived)]))]
+        yield from factors.solve_items(sums[0], overall).to_batches()
+
+    by_shelf = shares.where("item_id IS NOT NULL").groupBy("shelf")
+    return by_shelf.applyInArrow(solve, "item_id long, factors array<double>")
+
+
+def _total(rows: DataFrame) -> np.ndarray:
+    """The sum of the arrays ``sums``, which have a fixed length."""
+    cells = rows.select(F.posexplode("sums")).groupBy("pos").sum("col").collect()
+    return np.array([value for _, value in sorted(cells)])

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources.scratch import materialize
 
-_MIN_ROWS_PER_COEFFICIENT = 10
 _PENALTY = 1e-3
+# The prior counts for as much as this many rows, so a small sample corrects it only a little.
+_PRIOR_ROWS = 5
 _MAX_LOG_ODDS = 12.0
 
 
@@ -25,7 +26,7 @@ def fit_correction(
     """Learn what ``features`` add to a ``prior`` prediction, and return the corrected prediction.
 
     Both are on the scale of the link: log odds for the ``binomial`` family, the label's own scale
-    for ``gaussian``. With too little to learn from, the prior is returned as it is.
+    for ``gaussian``. Without two different labels to learn from, the prior is returned as it is.
     """
     examples = materialize(
         training.select(
@@ -35,12 +36,13 @@ def fit_correction(
             F.array(*features).cast("array<double>").alias("features"),
         )
     )
-    rows, labels_differ = examples.selectExpr("count(*)", "min(label) < max(label)").first()
-    if not labels_differ or rows < _MIN_ROWS_PER_COEFFICIENT * (len(features) + 1):
+    rows, labels_differ = examples.selectExpr("sum(weight)", "min(label) < max(label)").first()
+    if not labels_differ:
         return prior
 
+    penalty = _PENALTY + _PRIOR_ROWS / rows
     learner = GeneralizedLinearRegression(
-        family=family, offsetCol="prior", weightCol="weight", regParam=_PENALTY, tol=1e-3
+        family=family, offsetCol="prior", weightCol="weight", regParam=penalty, tol=1e-3
     )
     model = learner.fit(examples.withColumn("features", array_to_vector("features")))
     terms = (feature * float(factor) for feature, factor in zip(features, model.coefficients))

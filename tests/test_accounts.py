@@ -1,5 +1,6 @@
 """Finding second accounts. All people here are made up for the tests."""
 
+from itertools import combinations
 from random import Random
 
 import pyarrow as pa
@@ -74,3 +75,25 @@ def test_second_accounts_stand_out_from_strangers_and_from_a_very_common_name(sp
     sure, likely = found[: len(SAME_PERSON)], found[len(SAME_PERSON) :]
     assert min(row[2] for row in sure) > 0.5
     assert max(row[2] for row in likely) < max(row[2] for row in sure)
+
+
+def test_every_pair_in_a_block_is_scored_however_accounts_are_numbered_or_chunked(spark):
+    random = Random(2)
+    firsts, lasts = ["Ottoline", "Boris", "Quilla", None], ["Vexley", "Brandt", "Okonkwo", None]
+    people = [(random.choice(firsts), random.choice(lasts), random.randrange(3)) for _ in range(40)]
+
+    def scores(ids: list[int], **options) -> dict:
+        lines = [account(own, person[:2], person[2]) for own, person in zip(ids, people)]
+        tables = frame(spark, STAGING, lines), frame(spark, D_CUSTOMER, [])
+        found = match_accounts(*tables, **options).collect()
+        return {frozenset(map(ids.index, pair[:2])): pair.probability for pair in found}
+
+    everything = scores(list(range(40)), min_probability=0)
+    assert set(everything) == {
+        frozenset((a, b))
+        for a, b in combinations(range(40), 2)
+        if sum(x == y and x is not None for x, y in zip(people[a], people[b])) >= 2
+    }
+    likely = {pair: chance for pair, chance in everything.items() if chance >= 0.02}
+    renumbered = random.sample(range(1000), 40)
+    assert likely and scores(renumbered, min_probability=0.02, identities_per_chunk=1) == likely

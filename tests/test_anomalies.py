@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.models.anomalies import score_increments, usual_increments
@@ -18,9 +19,7 @@ SPOILED_DAYS = {
 }
 
 
-def test_each_kind_of_damage_is_noticed_and_normal_days_pass(spark, larger_shop):
-    increments, staging = read_inputs(spark, larger_shop, INCREMENTS, STAGING)
-
+def with_damage(increments: DataFrame, one_line_in: int) -> DataFrame:
     def spoil(signal: str, column: str, value: str):
         return F.expr(f"if(increment_date = DATE'{SPOILED_DAYS[signal]}', {value}, {column})")
 
@@ -31,18 +30,40 @@ def test_each_kind_of_damage_is_noticed_and_normal_days_pass(spark, larger_shop)
         "status": spoil("refunds", "status", "if(line_id % 2 = 0, 'refunded', status)"),
         "has_status": spoil("refunds", "has_status", "true"),
     }
-    spoiled = increments.where(spoil("volume", "true", "line_id % 4 = 0")).withColumns(damage)
-    scores = pin(score_increments(spoiled, staging))
+    thinned = increments.where(spoil("volume", "true", f"line_id % {one_line_in} = 0"))
+    return thinned.withColumns(damage)
+
+
+def test_each_kind_of_damage_is_noticed_and_normal_days_pass(spark, larger_shop):
+    increments, staging = read_inputs(spark, larger_shop, INCREMENTS, STAGING)
+    is_loaded = F.col("increment_date") < date(2021, 11, 22)
+    accepted, spoiled = increments.where(is_loaded), with_damage(increments.where(~is_loaded), 4)
+    scores = pin(score_increments(spoiled, staging, accepted))
 
     reasons = dict(rows_of(scores.where("hold_back"), "increment_date", "reason"))
     for signal, day in SPOILED_DAYS.items():
         assert signal in reasons[day].split(",")
     assert len(reasons) - len(SPOILED_DAYS) <= 0.05 * scores.count()
 
-    passed = usual_increments(spoiled, staging).select("increment_date").distinct()
+    passed = usual_increments(spoiled, staging, accepted).select("increment_date").distinct()
     assert rows_of(passed) == rows_of(scores.where("NOT hold_back"), "increment_date")
 
 
+def test_a_lone_file_is_judged_by_staging_just_as_among_others(spark, larger_shop):
+    increments, staging = read_inputs(spark, larger_shop, INCREMENTS, STAGING)
+    spoiled = with_damage(increments, 10)
+    scores = pin(score_increments(spoiled, staging))
+
+    reasons = dict(rows_of(scores.where("hold_back"), "increment_date", "reason"))
+    for signal, day in SPOILED_DAYS.items():
+        assert signal in reasons[day].split(",")
+    assert len(reasons) - len(SPOILED_DAYS) <= 0.05 * scores.count()
+    for day in (SPOILED_DAYS["price"], date(2022, 1, 5)):
+        only = F.col("increment_date") == day
+        alone = score_increments(spoiled.where(only), staging)
+        assert rows_of(alone) == rows_of(scores.where(only))
+
+
 def test_every_increment_is_scored_even_without_any_history(spark, odd_shop):
     increments, staging = read_inputs(spark, odd_shop, INCREMENTS, STAGING)
     sizes = increments.groupBy("increment_date").agg(F.count_distinct("line_id"))

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, timedelta
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -16,9 +17,11 @@ from tallyhouse.models.customer_value import return_probability, spend_forecast
 from tallyhouse.models.holdout import cut_day
 from tallyhouse.models.recommendations import recommend_items
 from tallyhouse.models.refund_risk import refund_probability
+from tallyhouse.models.regression import fit_correction
 from tallyhouse.models.segments import segment_customers
 from tallyhouse.plans.facts import dated_facts
 from tallyhouse.sources.inputs import input_path, read_input
+from tallyhouse.sources.scratch import pin
 from tallyhouse.tables import F_SALES, STAGING
 from tests.support import assert_same_rows, fact, frame, order_line, rows_of
 
@@ -150,27 +153,63 @@ def checked_lists(result: DataFrame, owned: dict[int, set[int]]) -> dict[int, se
     return lists
 
 
-def test_recommendations_hit_more_often_than_bestsellers(spark, larger_shop):
-    before, after = split_at_cut(read_facts(larger_shop).query("amount > 0"), 60)
-    owned, later = items_by_customer(before), items_by_customer(after)
-    recommended = checked_lists(queries.item_recommendations(spark, larger_shop), owned)
+def hits(lists: dict[int, set[int]], later: dict[int, set[int]]) -> int:
+    return sum(bool(items & later.get(customer, set())) for customer, items in lists.items())
 
-    def hits(lists: dict[int, set[int]]) -> int:
-        return sum(bool(items & later.get(customer, set())) for customer, items in lists.items())
 
+def bestsellers(owned: dict[int, set[int]]) -> dict[int, set[int]]:
     buyers = Counter(item for items in owned.values() for item in items)
     ranking = sorted(buyers, key=lambda item: (-buyers[item], item))
-    bestsellers = {
-        customer: set([item for item in ranking if item not in items][:10])
+    return {
+        customer: set(islice((item for item in ranking if item not in items), 10))
         for customer, items in owned.items()
     }
-    assert hits(recommended) > 1.25 * hits(bestsellers)
 
 
-def test_a_catalogue_split_among_models_still_gives_full_lists(spark, odd_shop):
+def test_recommendations_hit_more_often_than_bestsellers(spark, larger_shop):
+    before, after = split_at_cut(read_facts(larger_shop).query("amount > 0"), 60)
+    owned, later = items_by_customer(before), items_by_customer(after)
+    recommended = checked_lists(queries.item_recommendations(spark, larger_shop), owned)
+    assert hits(recommended, later) > 1.25 * hits(bestsellers(owned), later)
+
+
+def test_block_sizes_change_no_recommendation(spark, odd_shop):
     before, _ = split_at_cut(read_facts(odd_shop).query("amount > 0"), 60)
-    result = recommend_items(read_input(spark, odd_shop, F_SALES), items_per_model=8)
-    assert checked_lists(result, items_by_customer(before))
+    facts = read_input(spark, odd_shop, F_SALES)
+    in_blocks = pin(recommend_items(facts, purchases_per_block=40, items_per_block=8))
+    assert checked_lists(in_blocks, items_by_customer(before))
+    assert_same_rows(rows_of(in_blocks), rows_of(recommend_items(facts)))
+
+
+def test_a_large_catalogue_is_one_model_that_beats_the_bestsellers(spark):
+    # Each made-up customer buys from one of eight departments, its popular items most often.
+    random, customers = np.random.default_rng(0), np.repeat(np.arange(3000), 16)
+    items = customers % 8 + 8 * (2000 ** random.random(len(customers))).astype(int)
+    date_ids = np.tile([20210101] * 12 + [20210601] * 4, 3000)
+    rows = zip(date_ids.tolist(), customers.tolist(), items.tolist())
+    facts = [fact(date_id, customer, item_id=item) for date_id, customer, item in rows]
+    owned, later = (items_by_customer(part) for _, part in pd.DataFrame(facts).groupby("date_id"))
+
+    recommended = checked_lists(recommend_items(frame(spark, F_SALES, facts)), owned)
+    assert len(set().union(*owned.values())) > 5000
+    assert hits(recommended, later) > 2 * hits(bestsellers(owned), later)
+
+
+def test_even_a_small_training_set_corrects_the_prior(spark):
+    rows = spark.range(6).selectExpr("double(id) AS x", "id > 2 AS label")
+    log_odds = fit_correction(rows, "binomial", F.col("label"), F.lit(0.0), [F.col("x")])
+    predictions = [value for _, value in rows_of(rows.select("x", log_odds))]
+    assert predictions == sorted(set(predictions)) and predictions[0] < 0 < predictions[-1]
+
+
+def test_a_day_older_than_half_a_year_still_shapes_the_city_forecast(spark):
+    days = [int(f"{date(2021, 1, 1) + timedelta(number):%Y%m%d}") for number in range(260)]
+    recent = [fact(date_id, 1, "1000") for date_id in days[1:]]
+    plain, altered = (
+        rows_of(forecast_revenue(frame(spark, F_SALES, [fact(days[0], 1, oldest), *recent])))
+        for oldest in ("1000", "10")
+    )
+    assert plain != altered
 
 
 @pytest.mark.parametrize(
