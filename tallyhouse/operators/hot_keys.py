@@ -11,15 +11,19 @@ _SAMPLE_FRACTION = 0.01
 _WRITERS_PER_FOLDER = 8
 
 
-def has_hot_key(rows: DataFrame, key: Sequence[str]) -> Column:
+def has_hot_key(rows: DataFrame, key: Sequence[str], counts: str | None = None) -> Column:
     """A condition on the key columns that holds for the hot keys of ``rows``.
 
     A key is hot if it would fill half a shuffle partition by itself, so there are at most twice as
     many as partitions. They are found from a sample: use this for balance, never for a result.
+    If ``rows`` are already one per key, ``counts`` names the column with their sizes.
     """
     key_hash = f"xxhash64({', '.join(key)})"
-    sample = rows.selectExpr(f"{key_hash} AS key_hash").sample(_SAMPLE_FRACTION, seed=0)
-    sizes = sample.groupBy("key_hash").count()
+    if counts:
+        sizes = rows.selectExpr(f"{key_hash} AS key_hash", f"{counts} AS count")
+    else:
+        sample = rows.selectExpr(f"{key_hash} AS key_hash").sample(_SAMPLE_FRACTION, seed=0)
+        sizes = sample.groupBy("key_hash").count()
     partition_size = sizes.agg(F.sum("count")).scalar() / shuffle_partitions(rows.sparkSession)
     hot_keys = sizes.where(F.col("count") >= partition_size / 2)
     hot = [f"{row.key_hash}L" for row in hot_keys.collect()]

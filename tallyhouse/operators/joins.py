@@ -7,22 +7,33 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.hot_keys import has_hot_key
 from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.scratch import materialize
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    how: str = "left",
+    counts: str | None = None,
+) -> DataFrame:
     """Join ``rows`` to ``table`` without sending all rows of a hot key to one task.
 
     A table within the session's broadcast limit is broadcast. Otherwise the rows of hot keys are
     spread over all partitions and only those keys' table rows are repeated to meet them.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. The key columns must have the
-    same types on both sides.
+    same types on both sides. If a column of the table ``counts`` the rows of each key, naming it
+    spares ``rows`` the scan that looks for hot keys.
     """
     key = list(key)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
 
-    ways, is_hot = shuffle_partitions(rows.sparkSession), has_hot_key(rows, key)
+    if counts:
+        table = materialize(table)
+    ways = shuffle_partitions(rows.sparkSession)
+    is_hot = has_hot_key(table if counts else rows, key, counts)
     # The task that read a row parts even exact copies, and is the same on a retry.
     spread = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(ways))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))

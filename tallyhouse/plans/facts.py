@@ -8,8 +8,9 @@ from tallyhouse.functions.money import signed_amount, to_cents
 from tallyhouse.operators.constraints import fail_on_refusals, orphaned_values
 from tallyhouse.operators.joins import fits_broadcast, lookup
 from tallyhouse.operators.surrogate_keys import with_new_ids, with_row_number
+from tallyhouse.sources.files import TemporaryFolder
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import Transaction
+from tallyhouse.sources.warehouse import Snapshot, Transaction
 from tallyhouse.tables import D_CUSTOMER, D_ITEM, F_SALES, FACT_VALUES, STAGING, Table
 
 OUTSIDE_CALENDAR = "outside_calendar"
@@ -59,30 +60,51 @@ def load_facts(tx: Transaction, strict: bool = False, replace: bool = False) ->
         strict: fail instead of quarantining.
         replace: drop the facts of earlier loads, so that every order line counts once.
     """
-    facts = to_facts(tx.read(STAGING))
-    facts = _mark_unknown(facts, tx.read(D_CUSTOMER), "customer_id", "unknown_customer")
-    facts = _mark_unknown(facts, tx.read(D_ITEM), "item_id", "unknown_item")
+    checked = check_references(tx, to_facts(tx.read(STAGING)))
+    split = with_new_ids(checked, tx.read(F_SALES)).selectExpr(
+        "reason IS NOT NULL AS refused",
+        *(f"if(reason IS NULL, NULL, {name}) AS {name}" for name in ("uniq_id", "date_time")),
+        "reason",
+        *F_SALES.columns,
+    )
+    # One pass writes both tables, each to a folder of its own.
+    with TemporaryFolder(tx.spark, tx.root) as draft:
+        writer = split.sortWithinPartitions("refused", F_SALES.sorted_by).write.mode("append")
+        writer.partitionBy("refused").parquet(draft.uri)
+        refused = draft / "refused=true"
+        if strict and refused.exists():
+            examples = tx.spark.read.parquet(refused.uri).select("uniq_id", "reason")
+            fail_on_refusals(examples, F_SALES.name)
+        tx.adopt(REFUSED_FACTS, refused, replace=True)
+        tx.adopt(F_SALES, draft / "refused=false", replace)
+
+
+def check_references(snapshot: Snapshot, facts: DataFrame) -> DataFrame:
+    """Add the ``reason`` why a fact can't be stored: its day, customer or item is unknown."""
+    checked = facts
+    for dimension, member in ((D_CUSTOMER, "customer"), (D_ITEM, "item")):
+        key = f"{member}_id"
+        listed, is_unknown = snapshot.read(dimension).select(key), F.col("_listed").isNull()
+        if not fits_broadcast(listed):
+            # Unknown members are usually few, and joining those spares the facts a shuffle.
+            listed, is_unknown = materialize(orphaned_values(facts, key, listed)), ~is_unknown
+        joined = lookup(checked, listed.selectExpr(key, "true AS _listed"), [key])
+        checked = joined.withColumn(f"unknown_{member}", is_unknown).drop("_listed")
     reason = (
         F.when(~in_calendar("date_time"), OUTSIDE_CALENDAR)
         .when(F.col("unknown_customer"), "unknown_customer")
         .when(F.col("unknown_item"), "unknown_item")
     )
-    checked = facts.withColumn("reason", reason)
-
-    refused = checked.where("reason IS NOT NULL")
-    if strict:
-        fail_on_refusals(refused.select("uniq_id", "reason"), F_SALES.name)
-    tx.replace(REFUSED_FACTS, refused)
-    accepted = checked.where("reason IS NULL").select(*FACT_VALUES)
-    write = tx.replace if replace else tx.append
-    write(F_SALES, with_new_ids(accepted, tx.read(F_SALES)))
+    return checked.withColumn("reason", reason)
 
 
 def append_new_days(tx: Transaction) -> DataFrame:
     """Append the facts of the days that the fact table has nothing for yet, and return them."""
-    stored = tx.read(F_SALES)
+    # One pass over two columns of the facts gives both their days and their greatest id.
+    stored = materialize(tx.read(F_SALES).groupBy("date_id").agg(F.max("id").alias("id")))
     facts = to_facts(tx.read(STAGING).where(in_calendar("date_time"))).select(*FACT_VALUES)
-    new_facts = facts.join(loaded_days(stored), "date_id", "left_anti")
+    # At most one row per calendar day.
+    new_facts = facts.join(F.broadcast(stored.where(is_date_id("date_id"))), "date_id", "left_anti")
     tx.append(F_SALES, with_new_ids(new_facts, stored))
     return tx.written(F_SALES)
 
@@ -104,15 +126,3 @@ def rebuild_facts(tx: Transaction, repeatable_ids: bool = True) -> None:
         numbered = with_new_ids(dated.select(*FACT_VALUES), tx.read(F_SALES))
     tx.replace(F_SALES, numbered)
     tx.replace(REFUSED_FACTS, facts.where(~is_dated).withColumn("reason", F.lit(OUTSIDE_CALENDAR)))
-
-
-def _mark_unknown(facts: DataFrame, dimension: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add ``flag``, true where the dimension lacks the fact's member."""
-    members = dimension.selectExpr(key, "true AS _listed")
-    if fits_broadcast(members):
-        listed, is_unknown = members, F.col("_listed").isNull()
-    else:
-        # Unknown members are usually few, and joining those spares the facts a shuffle.
-        orphans = orphaned_values(facts, key, members).selectExpr(key, "true AS _listed")
-        listed, is_unknown = materialize(orphans), F.col("_listed").isNotNull()
-    return lookup(facts, listed, [key]).withColumn(flag, is_unknown).drop("_listed")

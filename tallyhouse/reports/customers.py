@@ -20,7 +20,7 @@ def classified_sales(f_sales: DataFrame) -> DataFrame:
     facts = dated_facts(f_sales).drop("city_id", "cents")
     facts = facts.withColumn("period_id", F.weekofyear("order_date"))
     orders = facts.groupBy(*key).agg(F.count("*").alias("orders_in_week"))
-    return lookup(facts, orders, key).select(
+    return lookup(facts, orders, key, counts="orders_in_week").select(
         "id",
         "date_id",
         "item_id",

@@ -116,4 +116,9 @@ FACT_VALUES = {
     "quantity": "bigint",
     "payment_amount": AMOUNT,
 }
-F_SALES = Table("mart.f_sales", {"id": "bigint", **FACT_VALUES}, hidden={"uniq_id": "string"})
+F_SALES = Table(
+    "mart.f_sales",
+    {"id": "bigint", **FACT_VALUES},
+    sorted_by="date_id",
+    hidden={"uniq_id": "string"},
+)

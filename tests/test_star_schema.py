@@ -2,7 +2,9 @@
 
 from datetime import date, datetime
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import RefusedDataError
 from tallyhouse.audits.integrity import integrity_report
@@ -10,8 +12,8 @@ from tallyhouse.plans.bootstrap import LOADED_TABLES
 from tallyhouse.plans.dimensions import CITY, ITEM, REFUSED_MEMBERS, load_dimensions
 from tallyhouse.plans.exports import SALES_STAR, customer_panel, export_sales_star
 from tallyhouse.plans.fact_repair import repair_facts
-from tallyhouse.plans.facts import REFUSED_FACTS, load_facts, rebuild_facts
-from tallyhouse.tables import D_CITY, D_CUSTOMER, D_ITEM, F_SALES, STAGING
+from tallyhouse.plans.facts import REFUSED_FACTS, load_facts, rebuild_facts, to_facts
+from tallyhouse.tables import AMOUNT, D_CITY, D_CUSTOMER, D_ITEM, F_SALES, STAGING
 from tests.support import fact, frame, order_line, rows_of, store
 
 
@@ -133,29 +135,47 @@ def test_a_repair_keeps_the_oldest_copies_and_leaves_nothing_to_repair(warehouse
     assert warehouse.snapshot().folders(F_SALES) == repaired.folders(F_SALES)
 
 
-def test_exporting_a_month_again_replaces_that_month_only(shop):
-    store(shop, F_SALES, [fact(date_id, 1, "1.00") for date_id in (20210131, 20210201, 20210301)])
+def test_a_fact_load_reads_the_order_lines_once(spark, shop, as_if_large, monkeypatch):
+    store(shop, STAGING, [order_line(f"{n}", customer_id=1 + n % 2) for n in range(10)])
+    amounts_read = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf(AMOUNT)
+    def counted(amounts: pa.Array) -> pa.Array:
+        amounts_read.add(len(amounts))
+        return amounts
+
+    def counted_facts(lines):
+        return to_facts(lines).withColumn("payment_amount", counted("payment_amount"))
+
+    monkeypatch.setattr("tallyhouse.plans.facts.to_facts", counted_facts)
     with shop.transaction() as tx:
-        export_sales_star(tx)
+        load_facts(tx)
+    assert shop.read(F_SALES).count() == shop.read(REFUSED_FACTS).count() == 5
+    assert amounts_read.value == 10
+
+
+def test_exporting_a_month_again_replaces_that_month_only(spark, shop, tmp_path):
+    store(shop, F_SALES, [fact(date_id, 1, "1.00") for date_id in (20210131, 20210201, 20210301)])
+    for _ in range(2):
+        export_sales_star(shop.snapshot(), str(tmp_path))
     store(shop, F_SALES, [fact(date_id, 1, "2.00") for date_id in (20210131, 20210228)])
-    with shop.transaction() as tx:
-        export_sales_star(tx, [date(2021, 2, 14), date(2021, 3, 1)])
+    export_sales_star(shop.snapshot(), str(tmp_path), [date(2021, 2, 14), date(2021, 3, 1)])
 
-    assert rows_of(shop.read(SALES_STAR), "first_day_of_month", "payment_amount") == [
+    folder = tmp_path / SALES_STAR.folder
+    assert rows_of(spark.read.parquet(str(folder)), "first_day_of_month", "payment_amount") == [
         (date(2021, 1, 1), 1),
         (date(2021, 2, 1), 2),
     ]
-    months = [folder.split("/")[-2] for folder in shop.snapshot().folders(SALES_STAR)]
+    months = sorted(file.parent.name for file in folder.rglob("*.parquet"))
     assert months == ["first_day_of_month=2021-01-01", "first_day_of_month=2021-02-01"]
 
 
-def test_a_large_month_is_exported_by_several_tasks(spark, shop, as_if_large):
+def test_a_large_month_is_exported_by_several_tasks(spark, shop, as_if_large, tmp_path):
     with shop.transaction() as tx:
         facts = [fact(20210301, customer) for customer in range(200)]
         tx.replace(F_SALES, frame(spark, F_SALES, facts))
-    with shop.transaction() as tx:
-        export_sales_star(tx)
-    assert len(shop.read(SALES_STAR).inputFiles()) > 2
+    export_sales_star(shop.snapshot(), str(tmp_path))
+    assert len(list((tmp_path / SALES_STAR.folder).rglob("*.parquet"))) > 2
 
 
 @pytest.mark.parametrize("spacing", [1, 10, 2**32])
