@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.audits import feed, integrity, mart_bias, star_schema
+from tallyhouse.audits import feed, integrity, lineage, mart_bias, star_schema
 from tallyhouse.sources.inputs import read_input, read_inputs
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.tables import D_CITY, D_CUSTOMER, D_ITEM, F_SALES, INCREMENTS, STAGING
@@ -21,6 +21,12 @@ def feed_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.duplicate_report(read_input(spark, data_dir, INCREMENTS))
 
 
+def feed_line_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the daily run drops each delivered line, which line wins instead, or what it books."""
+    tables = read_inputs(spark, data_dir, INCREMENTS, STAGING, D_CUSTOMER, D_ITEM)
+    return lineage.line_lineage(*tables)
+
+
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every column of every increment, to see when the source changes shape."""
     return feed.column_profile(read_input(spark, data_dir, INCREMENTS))

@@ -24,9 +24,11 @@ _OPTIONS = {
     "warehouse": {"help": "root folder of the warehouse"},
     "inputs": {"help": "folder of input tables, each named <table>.parquet"},
     "landing": {"help": "folder of raw CSV increments"},
+    "target": {"help": "folder of the tables that other tools read"},
     "run_id": {"help": "name of the run; the same name again resumes it"},
     "run_date": {"help": "the day before this one is loaded (default: today)", **_DAY},
     "day": {"help": "only this day", **_DAY},
+    "days": {"help": "the days of the increments", "nargs": "+", **_DAY},
     "first_day": {"help": "the earliest day to load", **_DAY},
     "last_day": {"help": "the latest day to load", **_DAY},
     "month": {"help": "only the month of this day", **_DAY},

@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.audits import feed, integrity, mart_bias, star_schema
+from tallyhouse.audits import feed, integrity, lineage, mart_bias, star_schema
 from tallyhouse.models import (
     accounts,
     anomalies,
@@ -33,10 +33,15 @@ from tallyhouse.plans import (
 )
 from tallyhouse.plans.backfill import backfill_staging
 from tallyhouse.plans.bootstrap import CORE_TABLES, create_tables, describe_tables
+from tallyhouse.plans.null_words import COMMON_NULL_WORDS, load_with_null_words
+from tallyhouse.plans.publishing import publish_mart
+from tallyhouse.plans.release import release_quarantine
+from tallyhouse.plans.rollback import standing_lines, withdraw_increments
+from tallyhouse.plans.staging import read_csv_increments
 from tallyhouse.reports import baskets, customers, items, retention, revenue, sketches
 from tallyhouse.sources.increments import RawIncrements
 from tallyhouse.sources.inputs import read_input, stream_input
-from tallyhouse.sources.landing import land_increments
+from tallyhouse.sources.landing import land_increments, read_landed
 from tallyhouse.sources.views import run_sql
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import ingest, refunds, totals, visits
@@ -54,6 +59,7 @@ REPORTS = _by_name(
     feed.refund_delays,
     feed.refund_overwrites,
     feed.revenue_restatement,
+    lineage.line_lineage,
     star_schema.dimension_rejects,
     star_schema.duplicate_facts,
     star_schema.load_preflight,
@@ -66,6 +72,7 @@ REPORTS = _by_name(
     revenue.by_calendar_day,
     revenue.by_home_city,
     revenue.calendar_rollup,
+    revenue.change_bridge,
     revenue.daily_trend,
     revenue.slice_cube,
     revenue.top_items_per_city,
@@ -171,10 +178,33 @@ def load_landed(
 
 
 def load_yesterday(
-    warehouse: Warehouse, landing: str, run_date: date | None = None, strict: bool = False
+    warehouse: Warehouse,
+    landing: str,
+    run_date: date | None = None,
+    strict: bool = False,
+    null_words: Sequence[str] = (),
 ) -> DataFrame:
     """Load yesterday's CSV increment into staging only."""
-    return runs.load_yesterday(warehouse, landing, run_date or date.today(), strict)
+    return runs.load_yesterday(warehouse, landing, run_date or date.today(), strict, null_words)
+
+
+def read_csv(
+    warehouse: Warehouse, landing: str, day: date | None = None, null_words: Sequence[str] = ()
+) -> DataFrame:
+    """Read landed CSV increments without loading them, and quarantine unreadable lines."""
+    with warehouse.transaction() as tx:
+        return read_csv_increments(tx, read_landed(tx.spark, landing, day), null_words)
+
+
+def load_blanked(
+    warehouse: Warehouse,
+    landing: str,
+    day: date | None = None,
+    null_words: Sequence[str] = COMMON_NULL_WORDS,
+) -> DataFrame:
+    """Load landed CSV increments into staging, and list the fields that null words blanked."""
+    with warehouse.transaction() as tx:
+        return load_with_null_words(tx, read_landed(tx.spark, landing, day), null_words)
 
 
 def daily(
@@ -208,6 +238,17 @@ def backfill(
         return backfill_staging(tx, read_input(tx.spark, inputs, INCREMENTS), first_day, last_day)
 
 
+def withdraw(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
+    """Take loaded increments out of staging again, restoring what they overwrote."""
+    with warehouse.transaction() as tx:
+        return withdraw_increments(tx, days)
+
+
+def release(warehouse: Warehouse) -> DataFrame:
+    """Admit the refused customers and items, and append the facts held back for them."""
+    return release_quarantine(warehouse)
+
+
 def check_feed(warehouse: Warehouse, inputs: str) -> DataFrame:
     """Quarantine and list the typed increments' lines that staging would refuse."""
     with warehouse.transaction() as tx:
@@ -249,10 +290,14 @@ def load_new_days(warehouse: Warehouse) -> DataFrame:
     return runs.load_new_days(warehouse)
 
 
-def export_star(warehouse: Warehouse, month: date | None = None) -> None:
+def publish(warehouse: Warehouse, target: str) -> DataFrame:
+    """Publish the star schema, calendar and retention mart as ordinary named tables."""
+    return publish_mart(warehouse.snapshot(), target)
+
+
+def export_star(warehouse: Warehouse, target: str, month: date | None = None) -> None:
     """Write the wide table for BI tools, for all months or for the month of the given day."""
-    with warehouse.transaction() as tx:
-        exports.export_sales_star(tx, [month] if month else None)
+    exports.export_sales_star(warehouse.snapshot(), target, [month] if month else None)
 
 
 def export_panel(warehouse: Warehouse) -> None:
@@ -275,9 +320,9 @@ def write_summaries(warehouse: Warehouse) -> None:
         sketches.write_retention_summaries(tx)
 
 
-def ingest_csv(warehouse: Warehouse, landing: str) -> None:
+def ingest_csv(warehouse: Warehouse, landing: str, null_words: Sequence[str] = ()) -> None:
     """Upsert the CSV increments that have landed since the last call into staging."""
-    ingest.ingest_csv(warehouse, landing)
+    ingest.ingest_csv(warehouse, landing, null_words)
 
 
 def stream(warehouse: Warehouse, job: str, inputs: str, files_per_batch: int | None = None) -> None:
@@ -291,6 +336,8 @@ def report(warehouse: Warehouse, name: str, inputs: str | None = None) -> DataFr
     compute, snapshot = REPORTS[name], warehouse.snapshot()
     wanted = inspect.signature(compute).parameters
     tables = {key: snapshot.read(table) for key, table in REPORT_TABLES.items() if key in wanted}
+    if "accepted_lines" in wanted:
+        tables["accepted_lines"] = standing_lines(snapshot)
     if "increments" in wanted:
         if not inputs:
             raise UsageError(f"{name} reads the waiting increments and needs --inputs")
@@ -320,8 +367,12 @@ COMMANDS = (
     nightly,
     load_landed,
     load_yesterday,
+    read_csv,
+    load_blanked,
     daily,
     backfill,
+    withdraw,
+    release,
     check_feed,
     load_dimensions,
     load_facts,
@@ -329,6 +380,7 @@ COMMANDS = (
     repair_facts,
     refresh_mart,
     load_new_days,
+    publish,
     export_star,
     export_panel,
     write_history,

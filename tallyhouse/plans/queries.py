@@ -5,6 +5,7 @@ read from there. The inputs aren't changed, so these calls show what a load woul
 """
 
 from datetime import timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +13,20 @@ from pyspark.sql import functions as F
 from tallyhouse.plans import bootstrap, exports, facts, history, retention_mart, runs, staging
 from tallyhouse.plans.backfill import backfill_staging
 from tallyhouse.plans.bootstrap import trial_warehouse
+from tallyhouse.plans.calendar import fill_calendar
 from tallyhouse.plans.dimensions import CITY, CUSTOMER, ITEM, Dimension, load_dimensions
 from tallyhouse.plans.fact_repair import repair_facts
+from tallyhouse.plans.null_words import load_with_null_words
+from tallyhouse.plans.publishing import publish_mart, read_published
+from tallyhouse.plans.release import release_quarantine
 from tallyhouse.plans.retention_mart import RETENTION_MART
+from tallyhouse.plans.rollback import withdraw_increments
 from tallyhouse.sources.increments import RawIncrements
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.landing import land_increments
-from tallyhouse.sources.scratch import scratch_path
+from tallyhouse.sources.scratch import pin, scratch_path
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.tables import D_CITY, D_CUSTOMER, D_ITEM, F_SALES, INCREMENTS, STAGING
+from tallyhouse.tables import D_CITY, D_CUSTOMER, D_ITEM, F_SALES, INCREMENTS, STAGING, Table
 
 _RUN_ID = "trial"
 
@@ -37,7 +43,7 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after a daily run: staging upsert, dimension loads and fact append."""
     warehouse = Warehouse.temporary(spark)
-    runs.run_daily(warehouse, data_dir, _RUN_ID)
+    runs.run_daily(warehouse, data_dir, _RUN_ID, copy_tables=False)
     return warehouse.read(F_SALES)
 
 
@@ -88,6 +94,24 @@ def staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(STAGING, "increment_date")
 
 
+def csv_null_word_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that a CSV load blanks when it takes words such as NA for missing values."""
+    with trial_warehouse(spark, data_dir, STAGING).transaction() as tx:
+        return load_with_null_words(tx, RawIncrements.from_inputs(spark, data_dir))
+
+
+def increment_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What withdrawing the latest accepted increment and all old-format ones does to staging."""
+    warehouse = trial_warehouse(spark, data_dir, STAGING)
+    increments = read_input(spark, data_dir, INCREMENTS)
+    with warehouse.transaction() as tx:
+        verdicts = staging.load_increments(tx, increments).verdicts
+    latest = verdicts.where("accepted").agg(F.max("increment_date"))
+    days = increments.where("NOT has_status").select("increment_date").union(latest).dropna()
+    with warehouse.transaction() as tx:
+        return withdraw_increments(tx, [day for (day,) in days.distinct().collect()])
+
+
 def staging_backfill_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each waiting increment does to staging when they are loaded oldest first."""
     with trial_warehouse(spark, data_dir, STAGING).transaction() as tx:
@@ -117,6 +141,16 @@ def sales_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(F_SALES)
 
 
+def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts that come out of quarantine once the refused customers and items are admitted."""
+    warehouse = trial_warehouse(spark, data_dir, STAGING, D_CUSTOMER, D_ITEM, F_SALES)
+    with warehouse.transaction() as tx:
+        load_dimensions(tx, [CUSTOMER, ITEM])
+    with warehouse.transaction() as tx:
+        facts.load_facts(tx)
+    return release_quarantine(warehouse)
+
+
 def sales_fact_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table rebuilt from staging, with the order line behind each fact."""
     warehouse = trial_warehouse(spark, data_dir, STAGING)
@@ -139,10 +173,7 @@ def retention_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retention mart after the facts were rebuilt from staging and the mart refreshed."""
     warehouse = _warehouse_with_mart(spark, data_dir)
-    with warehouse.transaction() as tx:
-        facts.rebuild_facts(tx, repeatable_ids=False)
-    with warehouse.transaction() as tx:
-        retention_mart.refresh_mart(tx)
+    _rebuild_facts_and_mart(warehouse, repeatable_ids=False)
     return warehouse.read(RETENTION_MART)
 
 
@@ -154,9 +185,31 @@ def retention_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFra
 def sales_star_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported wide table of facts with their calendar and dimension attributes."""
     warehouse = trial_warehouse(spark, data_dir, F_SALES, D_CITY, D_CUSTOMER, D_ITEM)
+    target_dir = scratch_path(spark)
+    exports.export_sales_star(warehouse.snapshot(), target_dir)
+    return read_published(spark, target_dir, exports.SALES_STAR)
+
+
+def mart_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a reader finds in the published tables, before and after the facts are rebuilt.
+
+    The trial registers its tables in a schema of its own, so it can't displace the real ones.
+    """
+    warehouse = _warehouse_with_mart(spark, data_dir, D_CITY, D_CUSTOMER, D_ITEM)
+    target_dir, schema = scratch_path(spark), f"mart_trial_{uuid4().hex}"
+
+    def publish(number: int) -> DataFrame:
+        totals = publish_mart(warehouse.snapshot(), target_dir, schema)
+        return pin(totals.select(F.lit(number).alias("publication"), "*"))
+
     with warehouse.transaction() as tx:
-        exports.export_sales_star(tx)
-    return warehouse.read(exports.SALES_STAR)
+        fill_calendar(tx)
+    try:
+        first = publish(1)
+        _rebuild_facts_and_mart(warehouse)
+        return first.union(publish(2))
+    finally:
+        spark.sql(f"DROP SCHEMA IF EXISTS {schema} CASCADE")
 
 
 def customer_panel_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,8 +248,15 @@ def _dimension_load(spark: SparkSession, data_dir: str, dimension: Dimension) ->
     )
 
 
-def _warehouse_with_mart(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = trial_warehouse(spark, data_dir, STAGING, F_SALES)
+def _rebuild_facts_and_mart(warehouse: Warehouse, repeatable_ids: bool = True) -> None:
+    with warehouse.transaction() as tx:
+        facts.rebuild_facts(tx, repeatable_ids)
+    with warehouse.transaction() as tx:
+        retention_mart.refresh_mart(tx)
+
+
+def _warehouse_with_mart(spark: SparkSession, data_dir: str, *more: Table) -> Warehouse:
+    warehouse = trial_warehouse(spark, data_dir, STAGING, F_SALES, *more)
     with warehouse.transaction() as tx:
         retention_mart.build_mart(tx)
     return warehouse

@@ -28,6 +28,11 @@ def revenue_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.daily_trend(read_input(spark, data_dir, F_SALES))
 
 
+def revenue_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's monthly change in revenue, split into volume, price, assortment and refunds."""
+    return revenue.change_bridge(read_input(spark, data_dir, F_SALES))
+
+
 def revenue_by_home_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly revenue by the customers' home city, at home and away."""
     return revenue.by_home_city(*read_inputs(spark, data_dir, F_SALES, D_CUSTOMER, D_CITY))

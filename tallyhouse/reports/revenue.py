@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import is_weekend
-from tallyhouse.functions.money import total
+from tallyhouse.functions.money import from_cents, total
 from tallyhouse.operators.gaps import fill_gaps
 from tallyhouse.plans.calendar import D_CALENDAR, calendar
 from tallyhouse.plans.facts import dated_facts
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.tables import TOTAL
 
 _GRAINS = ("day", "week", "month", "quarter", "year")
@@ -46,6 +47,55 @@ def slice_cube(f_sales: DataFrame, d_city: DataFrame, d_item: DataFrame) -> Data
     )
 
 
+def change_bridge(f_sales: DataFrame) -> DataFrame:
+    """Explain each item's change in revenue from one month to the next by five effects.
+
+    Sales are the facts with a positive amount and quantity. If an item sold in both months, their
+    change is ``volume_effect``, the change in units at the earlier price, plus ``price_effect``;
+    otherwise it is ``assortment_effect``. ``refund_effect`` is the change in refunds, and
+    ``other_effect`` that in payments without a positive quantity.
+    """
+    is_sale = "cents > 0 AND quantity > 0"
+    measures = {
+        "sales": f"if({is_sale}, cents, 0)",
+        "units": f"CAST(if({is_sale}, quantity, 0) AS decimal(19, 0))",
+        "refunds": "least(cents, 0)",
+        "revenue": "coalesce(cents, 0)",
+    }
+    months = materialize(
+        dated_facts(f_sales)
+        .groupBy(F.trunc("order_date", "month").alias("month"), "item_id")
+        .agg(*(F.expr(f"sum({value}) AS {name}") for name, value in measures.items()))
+    )
+    first, last = (months.agg(pick("month")).scalar() for pick in (F.min, F.max))
+    # Each month counts once for itself and once against the next.
+    both_ways = "stack(2, month, 1, add_months(month, 1), -1) AS (month_start, sign)"
+    paired = (
+        months.selectExpr("*", both_ways)
+        .where((F.col("month_start") > first) & (F.col("month_start") <= last))
+        .groupBy("month_start", "item_id")
+        .agg(
+            *(F.expr(f"sum(sign * {name}) AS {name}") for name in measures),
+            *(F.expr(f"max(if(sign < 0, {name}, 0)) AS old_{name}") for name in ("sales", "units")),
+            F.expr("count_if(units > 0) = 2 AS sold_in_both"),
+        )
+    )
+    # A decimal division would round before the cents are; whole numbers round only once.
+    doubled = "(2 * abs(units) * old_sales + old_units)"
+    magnitude = f"({doubled} - {doubled} % (2 * old_units)) / (2 * old_units)"
+    volume = f"CAST(if(sold_in_both, {magnitude}, 0) AS decimal(34, 0))"
+    return paired.withColumn("volume", F.expr(f"if(units < 0, -{volume}, {volume})")).select(
+        "month_start",
+        "item_id",
+        from_cents("revenue").alias("revenue_change"),
+        F.expr("CAST(volume * 0.01 AS decimal(38, 2)) AS volume_effect"),
+        F.expr("CAST(if(sold_in_both, sales - volume, 0) * 0.01 AS decimal(38, 2)) price_effect"),
+        from_cents("if(sold_in_both, 0, sales)").alias("assortment_effect"),
+        from_cents("refunds").alias("refund_effect"),
+        from_cents("revenue - sales - refunds").alias("other_effect"),
+    )
+
+
 def calendar_rollup(f_sales: DataFrame) -> DataFrame:
     """Revenue and distinct customers of every day, week, month, quarter and year.
 

@@ -60,7 +60,9 @@ def test_taking_over_a_warehouse_and_working_with_it(spark, run, warehouse, tmp_
         ("daily", "--inputs", inputs, "--run-id", "first", "--hold-back-unusual"),
         ("repair-facts",),
         ("refresh-mart",),
-        ("export-star", "--month", "2021-03-01"),
+        ("release",),
+        ("withdraw", "--days", "2021-03-05", "2021-03-06"),
+        ("export-star", "--target", tmp_path / "published", "--month", "2021-03-01"),
         ("stream", "--job", "daily-revenue", "--inputs", inputs),
         ("compact", "--force"),
         ("report", "--name", "revenue.top_items_per_city", "--output", tmp_path / "top"),

@@ -1,6 +1,7 @@
 """Setting up a warehouse, and scheduled runs that fail or are started again."""
 
 from datetime import date
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,6 +16,7 @@ from tallyhouse.plans.retention_mart import RETENTION_MART
 from tallyhouse.plans.staging import FAULTY_LINES
 from tallyhouse.sources.inputs import SchemaMismatchError
 from tallyhouse.sources.landing import land_increments
+from tallyhouse.streaming.ingest import ingest_csv
 from tallyhouse.tables import D_CUSTOMER, F_SALES, STAGING
 from tests.support import (
     NEW_HEADER,
@@ -129,3 +131,29 @@ def test_only_the_day_before_the_run_date_is_loaded(spark, warehouse, tmp_path):
     assert rows_of(written, "uniq_id", "action") == [("a", "update"), ("b", "insert")]
     assert rows_of(runs.load_yesterday(warehouse, landing, run_date=date(2021, 3, 4))) == []
     assert rows_of(warehouse.read(STAGING), "uniq_id") == [("a",), ("b",)]
+
+
+def test_a_daily_run_keeps_its_history_when_the_inputs_are_rotated(warehouse, inputs):
+    runs.run_daily(warehouse, inputs, "monday", stop_after="tables")
+    write_inputs(Path(inputs))
+    assert warehouse.read(STAGING).count() == warehouse.read(F_SALES).count() == 1
+
+
+CSV_LOADS = {
+    "yesterday": lambda *where, n, **how: runs.load_yesterday(*where, date(2021, 3, 2), **how),
+    "run": lambda *where, n, **how: runs.run_from_csv(*where, f"run {n}", **how),
+    "stream": lambda *where, n, **how: ingest_csv(*where, **how),
+}
+
+
+@pytest.mark.parametrize("load", CSV_LOADS)
+def test_stray_quotes_refuse_a_file_and_its_correction_loads(spark, warehouse, tmp_path, load):
+    # Made up for the test: two damaged lines whose quotes would enclose the line between them.
+    damaged = [csv_line("a", id='"1'), csv_line("b"), csv_line("c", id='3"'), csv_line("d")]
+    corrected = [csv_line("a", id='"' + "\n" * 5000 + '"'), csv_line("b", quantity="NA")]
+    staged, landing = [], str(tmp_path / "landing")
+    for n, lines in enumerate([damaged, corrected]):
+        land_increments(raw_increments(spark, {1: [NEW_HEADER, *lines]}), landing)
+        CSV_LOADS[load](warehouse, landing, n=n, null_words=["NA"])
+        staged.append(rows_of(warehouse.read(STAGING), "uniq_id", "quantity"))
+    assert staged == [[], [("a", 1), ("b", None)]]
