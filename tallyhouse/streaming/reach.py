@@ -1,16 +1,18 @@
 """Limiting a batch's work to the part of a stream's history that it can affect."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+
+from tallyhouse.operators.ranges import in_ranges
 
 
 def within_reach(column: str, batch: DataFrame, margin: int = 0) -> Column:
-    """Whether ``column`` lies within ``margin`` of the range of values that it has in the batch.
+    """Whether ``column``, a day or a week, lies within ``margin`` of a value it has in the batch.
 
     The bounds are literals, so the Parquet reader skips the history outside them. A very late row
-    only makes its batch read more.
+    adds only its own surroundings, not all that lies between it and the others.
     """
-    low, high = batch.agg(F.min(column), F.max(column)).first()
-    if low is None:
-        return F.lit(False)
-    return F.col(column).between(F.lit(low) - margin, F.lit(high) + margin)
+    values = [value for (value,) in batch.select(column).dropna().distinct().collect()]
+    step = timedelta(days=1) if dict(batch.dtypes)[column] == "date" else 1
+    return in_ranges(column, ((v - margin * step, v + margin * step) for v in values), step)

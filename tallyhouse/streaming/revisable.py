@@ -34,17 +34,22 @@ class RevisableTotals:
     history: Table
     entity: Sequence[str]
     tally: Callable[[DataFrame], DataFrame]
-    reach: tuple[str, int] | None = None
+    reach: tuple[str, int]
 
-    def add(self, tx: Transaction, batch: DataFrame) -> DataFrame:
-        """Append ``batch`` to the history and return the new values of the totals it touches."""
+    def add(self, tx: Transaction, batch: DataFrame, seen_at: DataFrame | None = None) -> DataFrame:
+        """Append ``batch`` to the history and return the new values of the totals it touches.
+
+        The history is searched around the batch's own values of the reach column, or around those
+        in ``seen_at`` if the caller knows where its entities were seen before.
+        """
         tx.append(self.history, batch)
         batch = tx.written(self.history)
         if not tx.exists(self.history):
             return self.tally(batch)
 
         # The old contribution of the batch's entities is taken off and their new one is put on.
-        earlier, key = self._earlier_rows(tx, batch), list(self.totals.key)
+        earlier = self._earlier_rows(tx, batch, batch if seen_at is None else seen_at)
+        key = list(self.totals.key)
         now = self.tally(earlier.unionByName(batch))
         measures = [name for name in now.columns if name not in key]
         undone = self.tally(earlier).withColumns({name: -F.col(name) for name in measures})
@@ -56,10 +61,8 @@ class RevisableTotals:
         after = (f"{name} + coalesce(before.{name}, 0) AS {name}" for name in measures)
         return materialize(changes.join(before, key, "left").selectExpr(*key, *after))
 
-    def _earlier_rows(self, tx: Transaction, batch: DataFrame) -> DataFrame:
-        history = tx.read(self.history)
-        if self.reach:
-            column, margin = self.reach
-            history = history.where(within_reach(column, batch, margin))
+    def _earlier_rows(self, tx: Transaction, batch: DataFrame, seen_at: DataFrame) -> DataFrame:
+        column, margin = self.reach
+        history = tx.read(self.history).where(within_reach(column, seen_at, margin))
         touched = batch.select(*self.entity).distinct()
         return materialize(lookup(history, touched, self.entity, "left_semi"))

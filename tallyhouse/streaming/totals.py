@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.money import is_refunded, signed_amount, to_cents, total
 from tallyhouse.plans import retention_mart as mart
-from tallyhouse.plans.staging import current_lines
+from tallyhouse.plans.staging import current_lines, precedence
 from tallyhouse.sources.increments import typed_lines
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Transaction, Warehouse
 from tallyhouse.streaming.revisable import RevisableTotals
 from tallyhouse.streaming.runner import run_stream
@@ -58,6 +59,7 @@ _REVENUE_LINES = Table(
         "refunded": "boolean",
         "cents": "bigint",
     },
+    sorted_by="increment_date",
 )
 _CUSTOMER_SALES = Table(
     "state.customer_sales",
@@ -80,11 +82,18 @@ _ITEM_LINES = Table(
 
 
 def track_daily_revenue(warehouse: Warehouse, increments: DataFrame) -> None:
-    """Keep net revenue per day and city current while later lines replace earlier ones."""
-    revenue = RevisableTotals(DAILY_REVENUE, _REVENUE_LINES, ["uniq_id"], _tally_revenue)
-
-    def apply_batch(tx: Transaction, lines: DataFrame) -> None:
-        days = revenue.add(tx, current_lines(lines))
+    """Keep net revenue per day and city current while later lines replace earlier ones.
+
+    Spark's keyed state holds each order line's current row and the days on which it was delivered.
+    A batch looks for the rows it replaces on those days only, however long the history is.
+    """
+    reach = ("increment_date", 0)
+    revenue = RevisableTotals(DAILY_REVENUE, _REVENUE_LINES, ["uniq_id"], _tally_revenue, reach)
+
+    def apply_batch(tx: Transaction, touched: DataFrame) -> None:
+        touched = materialize(touched)
+        delivered = touched.select(F.explode("days").alias("increment_date"))
+        days = revenue.add(tx, touched.select("line.*"), seen_at=delivered)
         named = days.where("line_count > 0").join(tx.read(D_CITY), "city_id", "left")
         tx.upsert(DAILY_REVENUE, named, removed=days.where("line_count = 0"))
 
@@ -97,7 +106,11 @@ def track_daily_revenue(warehouse: Warehouse, increments: DataFrame) -> None:
         typed_lines(increments)
         .dropna(subset=["uniq_id", "date_time", "city_id"])
         .withColumns(values)
-        .selectExpr(*_REVENUE_LINES.columns)
+        .groupBy("uniq_id")
+        .agg(
+            F.max_by(F.struct(*_REVENUE_LINES.columns), precedence()).alias("line"),
+            F.collect_set("increment_date").alias("days"),
+        )
     )
     run_stream(warehouse, "daily_revenue", stream, apply_batch)
 

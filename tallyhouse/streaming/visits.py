@@ -2,13 +2,15 @@
 
 Spark's session windows sort all lines of a customer in one task and need a limit on lateness.
 Here lines are first summed into time slots as long as the allowed pause. A slot's lines always
-belong to one visit, so only slots have to be chained: at most 48 per customer, day and batch.
+belong to one visit. Slots are chained within a customer's week, which spreads even the busiest
+customer over many tasks, and only the resulting pieces are chained across weeks. A stored visit is
+such a piece too, so a batch never goes back to the lines or slots of earlier batches.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import signed_amount, to_cents, total
+from tallyhouse.functions.money import from_cents, signed_amount, to_cents
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Transaction, Warehouse
@@ -17,6 +19,7 @@ from tallyhouse.tables import TOTAL, Table
 
 MAX_PAUSE_MINUTES = 30
 _MAX_PAUSE = f"INTERVAL {MAX_PAUSE_MINUTES} MINUTES"
+_SLOTS_PER_WEEK = 7 * 24 * 60 // MAX_PAUSE_MINUTES
 
 VISITS = Table(
     "live.customer_visits",
@@ -30,20 +33,7 @@ VISITS = Table(
     },
     key=["customer_id", "visit_start"],
     sorted_by="slot",
-    hidden={"slot": "bigint"},
-)
-_SLOTS = Table(
-    "state.visit_slots",
-    {
-        "customer_id": "bigint",
-        "slot": "bigint",
-        "first_time": "timestamp_ntz",
-        "last_time": "timestamp_ntz",
-        "line_count": "bigint",
-        "cents": "bigint",
-        "item_ids": "array<bigint>",
-    },
-    sorted_by="slot",
+    hidden={"slot": "bigint", "cents": "bigint", "item_ids": "array<bigint>"},
 )
 
 
@@ -55,16 +45,14 @@ def track_visits(warehouse: Warehouse, lines: DataFrame) -> None:
     """
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
-        tx.append(_SLOTS, _slots(batch))
-        arrived = tx.written(_SLOTS)
+        arrived = _chained(_slots(batch), F.expr(f"slot div {_SLOTS_PER_WEEK}"))
         if not tx.exists(VISITS):
-            tx.upsert(VISITS, _visits(arrived))
+            tx.upsert(VISITS, _chained(arrived))
             return
 
-        stored, pause_before = tx.read(VISITS, "slot"), f"first_time - {_MAX_PAUSE}"
-        reopened = materialize(_from_then_on(stored, "visit_end", arrived, pause_before))
-        earlier = _from_then_on(tx.read(_SLOTS), "first_time", reopened, "visit_start")
-        visits = materialize(_visits(arrived.unionByName(earlier)))
+        arrived = materialize(arrived)
+        reopened = materialize(_reopened(tx.read(VISITS, *VISITS.hidden), arrived))
+        visits = materialize(_chained(arrived.unionByName(reopened)))
         tx.upsert(VISITS, visits, removed=reopened.join(visits, list(VISITS.key), "left_anti"))
 
     value = to_cents(signed_amount()).alias("cents")
@@ -80,38 +68,46 @@ def _slot_of(time: str) -> Column:
 def _slots(lines: DataFrame) -> DataFrame:
     """One row per customer and slot. Its set of items is never larger than the catalogue."""
     return lines.groupBy("customer_id", _slot_of("date_time").alias("slot")).agg(
-        F.min("date_time").alias("first_time"),
-        F.max("date_time").alias("last_time"),
+        F.min("date_time").alias("visit_start"),
+        F.max("date_time").alias("visit_end"),
         F.count("*").alias("line_count"),
         F.sum("cents").alias("cents"),
         F.collect_set("item_id").alias("item_ids"),
     )
 
 
-def _visits(slots: DataFrame) -> DataFrame:
-    """Chain slots into visits. Rows of different batches may overlap in time."""
-    by_time = Window.partitionBy("customer_id").orderBy("first_time")
-    busy_until = F.max("last_time").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
-    start = F.expr(f"if(first_time <= busy_until + {_MAX_PAUSE}, NULL, first_time)")
+def _chained(pieces: DataFrame, stretch: Column | None = None) -> DataFrame:
+    """Merge a customer's pieces that overlap or follow closely, optionally within a ``stretch``."""
+    group = ["customer_id", "stretch"]
+    by_time = Window.partitionBy(*group).orderBy("visit_start")
+    busy_until = F.max("visit_end").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    start = F.expr(f"if(visit_start <= busy_until + {_MAX_PAUSE}, NULL, visit_start)")
     return (
-        slots.withColumn("busy_until", busy_until)
+        pieces.withColumn("stretch", F.lit(0) if stretch is None else stretch)
+        .withColumn("busy_until", busy_until)
         .withColumn("visit_start", F.max(start).over(by_time))
-        # A slot's sums are counted with its first item only.
+        # A piece's sums are counted with its first item only.
         .selectExpr("*", "posexplode(item_ids) AS (position, item_id)")
-        .groupBy(*VISITS.key)
+        .groupBy(*group, "visit_start")
         .agg(
-            F.max("last_time").alias("visit_end"),
+            F.max("visit_end").alias("visit_end"),
             F.max("slot").alias("slot"),
             F.expr("sum(if(position = 0, line_count, 0)) AS line_count"),
-            F.count_distinct("item_id").alias("item_count"),
-            total(where="position = 0").alias("net_revenue"),
+            F.expr("sum(if(position = 0, cents, 0)) AS cents"),
+            F.collect_set("item_id").alias("item_ids"),
         )
+        .withColumns({"item_count": F.size("item_ids"), "net_revenue": from_cents("cents")})
+        .drop("stretch")
     )
 
 
-def _from_then_on(stored: DataFrame, time: str, marks: DataFrame, mark: str) -> DataFrame:
-    """The stored rows whose ``time`` isn't before their customer's earliest ``mark``."""
-    since = marks.groupBy("customer_id").agg(F.expr(f"min({mark}) AS since"))
+def _reopened(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored visits that lie between their customer's earliest and latest arrival."""
+    spans = arrived.groupBy("customer_id").agg(
+        F.expr(f"min(visit_start) - {_MAX_PAUSE} AS since"),
+        F.expr(f"max(visit_end) + {_MAX_PAUSE} AS until"),
+    )
     # The Parquet reader can skip older data by a number, but not by a time without a zone.
-    recent = stored.where(F.col("slot") >= marks.agg(F.min(_slot_of(mark))).first()[0])
-    return lookup(recent, since, ["customer_id"], "inner").where(f"{time} >= since").drop("since")
+    earliest = arrived.agg(F.min(_slot_of("visit_start")) - 1).first()[0]
+    recent = lookup(stored.where(F.col("slot") >= earliest), spans, ["customer_id"], "inner")
+    return recent.where("visit_end >= since AND visit_start <= `until`").drop("since", "until")

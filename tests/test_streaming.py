@@ -1,6 +1,6 @@
 """No stream's result depends on batch boundaries, the order of arrival or restarts."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from random import Random
 
@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse import Warehouse
+from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.bootstrap import trial_warehouse
 from tallyhouse.plans.maintenance import MANY_WRITES, write_count
 from tallyhouse.plans.staging import FAULTY_LINES, INCREMENT_VERDICTS
@@ -25,6 +26,7 @@ from tests.support import (
     feed_line,
     final_plan,
     frame,
+    order_line,
     rows_of,
     store,
     to_arrow,
@@ -102,9 +104,38 @@ def test_the_reach_of_a_batch_is_pushed_down_to_the_files(spark, odd_shop):
     batch = frame(spark, F_SALES, [fact(20210301, 1, id=5), fact(20210301, 1, id=9)])
     plan = final_plan(history.where(within_reach("id", batch, margin=2)))
     assert "GreaterThanOrEqual(id,3), LessThanOrEqual(id,11)" in plan
+    assert rows_of(spark.range(20).where(within_reach("id", batch))) == [(5,), (9,)]
     assert history.where(within_reach("id", batch.limit(0))).isEmpty()
 
 
+def test_a_revenue_batch_searches_only_the_days_of_its_keys(warehouse, tmp_path, monkeypatch):
+    searched = []
+
+    def noted_lookup(history, *args):
+        searched.extend(rows_of(history, "uniq_id"))
+        return lookup(history, *args)
+
+    monkeypatch.setattr("tallyhouse.streaming.revisable.lookup", noted_lookup)
+    month = [feed_line(day, day, f"key {day}") for day in range(1, 31)]
+    for lines in (month, [feed_line(31, 31, "key 7", status="refunded"), feed_line(32, 31, "new")]):
+        deliver(tmp_path, INCREMENTS, to_arrow(INCREMENTS, lines))
+        stream = stream_input(warehouse.spark, str(tmp_path), INCREMENTS)
+        totals.track_daily_revenue(warehouse, stream)
+    assert searched == [("key 7",)]
+    assert rows_of(warehouse.read(totals.DAILY_REVENUE), "line_count", "net_revenue") == [(31, 290)]
+
+
+def test_a_visit_that_never_pauses_grows_from_its_stored_row(warehouse, tmp_path):
+    start, step = datetime(2021, 1, 1), timedelta(minutes=20)
+    lines = [order_line(f"{n}", date_time=start + n * step, item_id=n % 7) for n in range(5000)]
+    for some in (lines[:2000] + lines[2010:], lines[2000:2010]):
+        deliver(tmp_path, STAGING, to_arrow(STAGING, some))
+        visits.track_visits(warehouse, stream_input(warehouse.spark, str(tmp_path), STAGING))
+    end = lines[-1]["date_time"]
+    assert rows_of(warehouse.read(visits.VISITS)) == [(1, start, end, 5000, 7, 50_000)]
+    assert [table.name for table in warehouse.snapshot().tables()] == [visits.VISITS.name]
+
+
 def test_csv_increments_may_land_in_any_order(spark, odd_shop, tmp_path):
     warehouse = trial_warehouse(spark, odd_shop, STAGING)
     raw = RawIncrements.from_inputs(spark, odd_shop)
