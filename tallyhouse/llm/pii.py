@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.pii_labelers import BASE_KINDS, KINDS, labelers
+from tallyhouse.llm.pii_labelers import BASE_KINDS, KINDS, PRIOR_RELIABILITY, labelers
 from tallyhouse.llm.words import or_empty
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
@@ -21,24 +21,23 @@ from tallyhouse.sources.scratch import materialize
 _CONTEXT_CHARACTERS = 40
 # Per kind: a bias, four classes of length, with or without separators, four kinds of lead-in.
 _LOOKS_PER_KIND = 11
-# Before any evidence, a vote against is trusted more than a vote for, as if seen on 20 spans.
-_PRIOR_RELIABILITY = {1: 0.8, -1: 0.9}
+# What is assumed before any evidence counts for as much as this many spans.
 _PRIOR_SPANS = 20
 
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """``reliability`` is the chance that a (labeler, vote) is right; ``weights`` go with looks."""
+    """``reliability`` is the chance that a labeler's vote is right; ``weights`` go with looks."""
 
-    reliability: dict[tuple[str, int], float]
+    reliability: dict[str, float]
     weights: list[float]
 
     def probability(self) -> Column:
         """The chance that a row of :func:`vote_on_candidates` is personal data."""
         weights = F.lit(self.weights)
         log_odds = F.aggregate("looks", F.lit(0.0), lambda total, look: total + weights[look])
-        for (labeler, vote), chance in self.reliability.items():
-            log_odds += F.when(F.col(labeler) == vote, vote * float(_logit(chance))).otherwise(0.0)
+        for labeler, chance in self.reliability.items():
+            log_odds += F.col(labeler) * float(_logit(chance))
         return 1 / (1 + F.exp(-log_odds))
 
 
@@ -58,7 +57,7 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     scored = voted.withColumns(
         {"probability": fit_span_classifier(voted).probability(), "is_base": of_base_kind}
     )
-    is_likely = (F.greatest(*labelers()) > 0) & (F.col("probability") > threshold)
+    is_likely = (F.greatest(*PRIOR_RELIABILITY) > 0) & (F.col("probability") > threshold)
     accepted = scored.where(F.when(of_base_kind, F.col("regex_format") > 0).otherwise(is_likely))
 
     span = F.struct("kind", "start", "end", "probability", "is_base").alias("span")
@@ -85,16 +84,15 @@ def fit_span_classifier(
     ``shrinkage`` is the penalty on a kind's weights per candidate of that kind. It keeps looks from
     outweighing the labelers in a corpus where nearly all candidates of a kind agree.
     """
-    ballots = [(labeler, vote) for labeler in labelers() for vote in _PRIOR_RELIABILITY]
-    cells = sorted(voted.groupBy("looks", *labelers()).count().collect())
+    cells = sorted(voted.groupBy("looks", *PRIOR_RELIABILITY).count().collect())
     counts = np.array([cell["count"] for cell in cells], float)
     looks = np.zeros((len(cells), len(KINDS) * _LOOKS_PER_KIND))
-    cast = np.zeros((len(cells), len(ballots)))
+    cast = np.zeros((len(cells), len(PRIOR_RELIABILITY)))
     for row, cell in enumerate(cells):
         looks[row, cell.looks] = 1
-        cast[row] = [vote * (cell[labeler] == vote) for labeler, vote in ballots]
+        cast[row] = [cell[labeler] for labeler in PRIOR_RELIABILITY]
 
-    prior = np.array([_PRIOR_RELIABILITY[vote] for _, vote in ballots])
+    prior = np.array(list(PRIOR_RELIABILITY.values()))
     per_kind = (counts @ looks)[::_LOOKS_PER_KIND].repeat(_LOOKS_PER_KIND)
     penalty = _PRIOR_SPANS + shrinkage * per_kind
     # A lone vote only confirms itself, so reliability is judged where labelers meet.
@@ -104,12 +102,12 @@ def fit_span_classifier(
         truth = _sigmoid(looks @ weights + cast @ _logit(reliability))
         right = (witnessed * truth) @ (cast > 0) + (witnessed * (1 - truth)) @ (cast < 0)
         reliability = (right + _PRIOR_SPANS * prior) / (witnessed @ np.abs(cast) + _PRIOR_SPANS)
-        reliability = reliability.clip(0.5, 0.99)
+        reliability = reliability.clip(0.6, 0.99)
         predicted = _sigmoid(looks @ weights)
         curvature = (looks.T * (counts * predicted * (1 - predicted))) @ looks + np.diag(penalty)
         gradient = looks.T @ (counts * (truth - predicted)) - penalty * weights
         weights = weights + np.linalg.solve(curvature, gradient)
-    return SpanClassifier(dict(zip(ballots, reliability.tolist())), weights.tolist())
+    return SpanClassifier(dict(zip(PRIOR_RELIABILITY, reliability.tolist())), weights.tolist())
 
 
 def _document() -> Column:
@@ -119,7 +117,7 @@ def _document() -> Column:
 def _candidates(docs: DataFrame) -> DataFrame:
     """The leftmost non-overlapping matches of each kind, placed by summing what precedes them."""
     text = F.col("text")
-    needs = {pattern: f"has_{n}" for n, pattern in enumerate({k.needs: k for k in KINDS})}
+    needs = {pattern: f"has_{n}" for n, pattern in enumerate(sorted({k.needs for k in KINDS}))}
     searches = [
         F.when(
             F.col(needs[kind.needs]) & text.rlike(kind.pattern),

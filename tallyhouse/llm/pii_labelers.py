@@ -24,7 +24,8 @@ _NOT_A_PERSON = """act avenue bank city college company corporation county found
 # Words that stand right before a person's name.
 _SALUTATIONS = "dear mr mrs ms miss dr prof herr frau monsieur madame señor señora contact regards"
 # Words after which a number identifies a thing.
-_THING_CUES = "build firmware invoice isbn order part ref release section serial sku tracking v version"
+_THING_CUES = """build firmware invoice isbn order part ref release section serial sku tracking v
+    version"""
 _MAIL_PROVIDERS = "aol gmail gmx hotmail icloud outlook proton yahoo"
 _IBAN_COUNTRIES = "AT BE CH DE DK ES FI FR GB IE IT LU NL NO PL PT SE"
 _STREET_TYPES = "Street St Avenue Ave Road Rd Lane Drive Boulevard Way"
@@ -145,13 +146,24 @@ KINDS = (
 )
 BASE_KINDS = [kind.name for kind in KINDS if kind.is_base]
 
+# How often each labeler is taken to be right until the corpus shows otherwise.
+PRIOR_RELIABILITY = {
+    "regex_format": 0.8,
+    "regex_placeholder": 0.9,
+    "gazetteer": 0.85,
+    "context_cue": 0.8,
+    "context_thing": 0.9,
+    "context_glued": 0.9,
+}
+
 
 def labelers() -> dict[str, Column]:
     """Each labeler's vote on a candidate: 1 for personal data, -1 against, 0 to abstain."""
     value, before, after = F.col("value"), F.col("before"), F.col("after")
     is_well_formed = _by_kind({kind: F.expr(kind.is_well_formed) for kind in KINDS})
     is_known = _by_kind({kind: value.rlike(f"(?iu){kind.known}") for kind in KINDS if kind.known})
-    has_cue = _by_kind({kind: before.rlike(f"(?iu){_any_of(kind.cues)}.{{0,16}}$") for kind in KINDS})
+    cues = {kind: f"(?iu){_any_of(kind.cues)}.{{0,16}}$" for kind in KINDS}
+    has_cue = _by_kind({kind: before.rlike(cue) for kind, cue in cues.items()})
     is_institution = (F.col("kind") == "name") & value.rlike(f"(?i){_any_of(_NOT_A_PERSON)}")
     is_placeholder = value.rlike(r"^(?:[0 .-]++$|127\.0\.0\.1$|1234.?5678|no-?reply@)")
     is_glued = before.rlike(r"[\p{L}\p{N}_/]\z") | after.rlike(r"^[\p{L}\p{N}_]")
@@ -168,4 +180,5 @@ def labelers() -> dict[str, Column]:
 
 
 def _by_kind(conditions: dict[Kind, Column]) -> Column:
-    return F.coalesce(*(F.when(F.col("kind") == kind.name, holds) for kind, holds in conditions.items()))
+    cases = (F.when(F.col("kind") == kind.name, holds) for kind, holds in conditions.items())
+    return F.coalesce(*cases)
