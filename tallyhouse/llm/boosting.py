@@ -5,12 +5,12 @@ from dataclasses import dataclass
 import numpy as np
 
 _CUTS_PER_FEATURE = 8
-_L2 = 2.0
+_L2 = 20.0
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Complete binary trees, one to a row. The children of node ``n`` are ``2n + 1`` and ``2n + 2``."""
+    """Complete binary trees, one to a row. Below node ``n`` are ``2n + 1`` and ``2n + 2``."""
 
     features: np.ndarray
     thresholds: np.ndarray
@@ -28,7 +28,7 @@ class BoostedTrees:
 
 
 def fit_boosted_trees(
-    samples: np.ndarray, labels: np.ndarray, trees: int = 40, depth: int = 5, rate: float = 0.4
+    samples: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.3
 ) -> BoostedTrees:
     """Minimise the logistic loss by Newton steps, splitting at quantiles of the features."""
     quantiles = np.quantile(samples, np.linspace(0, 0.98, _CUTS_PER_FEATURE), 0, method="lower")

@@ -1,4 +1,4 @@
-"""Pages as trees of block elements with runs of text for leaves, and the features of their nodes."""
+"""Pages as trees of block elements with runs of text for leaves, and their nodes' features."""
 
 import re
 from collections import Counter
@@ -32,7 +32,7 @@ _TOKEN_MARKS = {
     "content": "article body content entry main post story text prose",
     "header": "header hdr masthead topbar logo brand",
     "footer": "footer foot ftr contentinfo copyright legal colophon",
-    "menu": "nav navbar navigation menu breadcrumb breadcrumbs crumbs pagination pager toolbar skip",
+    "menu": "nav navbar navigation menu breadcrumb breadcrumbs crumbs pagination pager toolbar",
     "sidebar": "sidebar side aside widget rail complementary related recommended popular trending",
     "notice": "cookie cookies consent gdpr notice alert banner modal popup overlay dialog paywall",
     "advert": "ad ads adv advert adverts advertisement adsbygoogle sponsor sponsored promo",
@@ -45,6 +45,7 @@ MARKS = {
 }
 _CLUTTER = "header footer menu sidebar notice advert form control comments sharing hidden"
 CLUTTER = sum(MARKS[name] for name in _CLUTTER.split())
+_ARTICLE_SIGNS = sum(MARKS[name] for name in ("article", "main", "content", "headline"))
 
 _IGNORED_TAGS = {"html", "head", "body", "meta", "link", "base"}
 _VOID_TAGS = {"area", "col", "embed", "hr", "img", "input", "param", "source", "track", "wbr"}
@@ -94,13 +95,27 @@ class Forest:
         running = np.append(0, np.cumsum(values))
         return running[self.end] - running[:-1]
 
+    def is_marked_clutter(self) -> np.ndarray:
+        """Whether a node lies in an element that is named as clutter and isn't just a wrapper.
+
+        A wrapper such as ``has-sidebar`` holds much of the text and a sign of the article.
+        """
+        is_comment = (self.marks | self.above) & MARKS["comments"] > 0
+        text = self.subtree_sum(self.own_chars * ~is_comment)
+        is_sign = (self.marks & _ARTICLE_SIGNS > 0) & (self.marks & CLUTTER == 0) & ~is_comment
+        is_wrapper = (self.subtree_sum(is_sign) > 0) & (3 * text > text[self.root])
+        named = np.flatnonzero((self.marks & CLUTTER > 0) & ~is_wrapper)
+        reaches = np.zeros_like(self.end)
+        reaches[named] = self.end[named]
+        return np.maximum.accumulate(reaches) > np.arange(len(reaches))
+
     def features(self) -> np.ndarray:
         """One row per node: its subtree's density, its marks, its depth and its siblings."""
         nodes, parent, root, chars = np.arange(len(self.end)), self.parent, self.root, self.chars
         link_chars = self.subtree_sum(np.minimum(self._link_chars, self.own_chars))
         prose, runs = chars - link_chars, self.subtree_sum(self.own_chars > 0)
         in_paragraphs = self.subtree_sum(self.own_chars * (self.above & MARKS["paragraph"] > 0))
-        is_clutter = (self.marks | self.above) & CLUTTER > 0
+        is_clutter = self.is_marked_clutter()
         unmarked = self.subtree_sum(self.own_chars * ~is_clutter)
         shares = [_ratio(amount, amount[root]) for amount in (prose, in_paragraphs, unmarked)]
         density = [_ratio(link_chars, chars), _ratio(chars, self.end - nodes), *shares]
@@ -122,6 +137,11 @@ class Forest:
             self.end == self.end[parent],
             _ratio(chars_before - chars_before[root], chars[root]),
         ]
+        core = self._core(self.own_chars * ~is_clutter - self._link_chars)
+        holds_core = (nodes <= core) & (core < self.end)
+        is_in_core = (core <= nodes) & (nodes < self.end[core])
+        columns += [holds_core, holds_core[parent], is_in_core, _ratio(prose, prose[core])]
+        columns += [is_clutter, is_clutter[parent], _ratio(unmarked, chars)]
         for name in ("article", "main", "content", "headline", "heading", "control"):
             is_marked = self.marks & MARKS[name] > 0
             if name != "control":
@@ -132,6 +152,12 @@ class Forest:
             columns += [self.marks & bits > 0, self.above & bits > 0]
         return np.ascontiguousarray(np.array(columns, np.float32).T)
 
+    def _core(self, prose: np.ndarray) -> np.ndarray:
+        """For each node, the node of its page that has the most prose in its own blocks."""
+        grandparent = self.parent[self.parent]
+        in_blocks = np.bincount(grandparent, np.maximum(prose, 0), len(self.end))
+        return np.lexsort((-in_blocks, self.root))[self.root]
+
     def _add_page(self, html: str) -> int:
         nodes, root = self._nodes, len(self._nodes)
         nodes.append([root, 0, 0, 0, 0, 0])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.boosting import BoostedTrees, fit_boosted_trees
-from tallyhouse.llm.dom import CLUTTER, MARKS, Forest
+from tallyhouse.llm.dom import MARKS, Forest
 from tallyhouse.llm.page_layouts import MAIN_WORD, compose_page
 from tallyhouse.llm.tasks import map_slices
 from tallyhouse.llm.words import or_empty
@@ -21,7 +21,7 @@ _EXAMPLE = "features binary, label boolean"
 
 
 def train_extractor(
-    pages: DataFrame, composed_pages: int = 1000, max_pages: int = 200, max_nodes: int = 40_000
+    pages: DataFrame, composed_pages: int = 2000, max_pages: int = 200, max_nodes: int = 40_000
 ) -> BoostedTrees:
     """Train the node classifier without any hand-made labels.
 
@@ -86,7 +86,7 @@ def _composed_examples(seeds: list[tuple]) -> Iterator[tuple]:
 
 def _marked_examples(pages: list[tuple]) -> Iterator[tuple]:
     forest = Forest(html for (html,) in pages)
-    is_main = (forest.above & (MARKS["article"] | CLUTTER) == MARKS["article"]) * forest.own_chars
+    is_main = (forest.above & MARKS["article"] > 0) * ~forest.is_marked_clutter() * forest.own_chars
     articles = forest.subtree_sum(forest.marks & MARKS["article"] > 0)
     is_clear = (articles == 1) & (forest.subtree_sum(is_main) > 0)
     return _examples(forest, is_main, is_clear[forest.root])

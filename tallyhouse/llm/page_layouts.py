@@ -83,7 +83,8 @@ class _Composer(Random):
 
     def header(self) -> str:
         tag = self.choice(["h1", "div", "div", "a", "p"])
-        return self.part("header", f"<{tag}>{self.words(1, 12)}</{tag}>" + self.some(0.4, self.menu))
+        logo = f"<{tag}>{self.words(1, 12)}</{tag}>"
+        return self.part("header", logo + self.some(0.4, self.menu))
 
     def menu(self) -> str:
         return self.part("menu", self.links(3))
