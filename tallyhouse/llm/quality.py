@@ -59,10 +59,10 @@ class Hashing:
 class Ftrl:
     """The update rule. Its state has two rows: adjusted gradient sums and squared gradient sums."""
 
-    alpha: float = 1.0
+    alpha: float = 10.0
     beta: float = 0.5
-    l1: float = 0.5
-    l2: float = 0.1
+    l1: float = 0.3
+    l2: float = 0.005
 
     def weights(self, state: np.ndarray) -> np.ndarray:
         sums, squares = state
