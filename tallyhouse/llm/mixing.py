@@ -105,7 +105,7 @@ def _sized(docs: DataFrame, size: Column | None, seed: int) -> DataFrame:
 def _rules(
     sized: DataFrame, weights: DataFrame, budgets: Sequence[float], max_passes: float
 ) -> DataFrame:
-    """Per source and budget: the target, the whole ``passes``, and the ``threshold`` of the rest."""
+    """Per source and budget: the target, its whole ``passes``, and the rest's ``threshold``."""
     totals = sized.groupBy("key").agg(F.sum("size").alias("source_size"))
     shares = weights.where("weight > 0").groupBy(_source_key()).agg(F.max("weight").alias("weight"))
     sources = materialize(
@@ -154,9 +154,8 @@ def _with_thresholds(targets: DataFrame, sized: DataFrame) -> DataFrame:
             .agg(*map(F.expr, ["sum(size) AS tokens", "min(draw) AS low", "max(draw) AS high"]))
         )
         before = F.sum("tokens").over(in_hash_order) - F.col("tokens")
-        boundary = materialize(
-            histogram.withColumn("rest", F.col("rest") - before).where("0 < rest AND rest <= tokens")
-        )
+        buckets = histogram.withColumn("rest", F.col("rest") - before)
+        boundary = materialize(buckets.where("0 < rest AND rest <= tokens"))
         threshold = F.expr("if(2 * rest >= tokens, low + 1, low) AS threshold")
         found.append(boundary.where("low = high").select(*targets.columns, threshold))
         searching = boundary.where("low < high").selectExpr(

@@ -89,9 +89,8 @@ def build_index(
     ``settled_share`` of all edges as they were.
     """
     nodes = _numbered_nodes(_usable(vectors), k, nodes_per_shard)
-    edges = nodes.selectExpr(*_NODE, "nodes", f"explode(sequence(1, {degree})) AS draw").selectExpr(
-        *_NODE, "pmod(hash(node, draw), nodes) AS other", "double('-inf') AS score", "true AS is_new"
-    )
+    anyone = f"explode(transform(sequence(1, {degree}), n -> pmod(hash(node, n), nodes))) AS other"
+    edges = nodes.selectExpr(*_NODE, anyone, "double('-inf') AS score", "true AS is_new")
     for _ in range(max_iterations):
         edges = materialize(_descend(edges, nodes, degree))
         if (edges.agg(F.expr("avg(int(is_new))")).first()[0] or 0) <= 1 - settled_share:
@@ -105,9 +104,8 @@ def build_index(
 
 def _usable(vectors: DataFrame) -> DataFrame:
     is_finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
-    return vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding", "size(embedding) dims").where(
-        f"vec_id IS NOT NULL AND {is_finite} AND exists(embedding, x -> x != 0)"
-    )
+    rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding", "size(embedding) AS dims")
+    return rows.where(f"vec_id IS NOT NULL AND {is_finite} AND exists(embedding, x -> x != 0)")
 
 
 def _numbered_nodes(vectors: DataFrame, k: int, nodes_per_shard: int) -> DataFrame:
@@ -136,7 +134,7 @@ def _numbered_nodes(vectors: DataFrame, k: int, nodes_per_shard: int) -> DataFra
 
 
 def _neighbourhoods(edges: DataFrame, degree: int) -> DataFrame:
-    """Each node's ``members``: its neighbours, then nodes that point at it, twice ``degree`` at most.
+    """Up to twice ``degree`` ``members`` per node: its neighbours, then nodes that point at it.
 
     No list can outgrow a shard, however popular a node is.
     """
@@ -158,6 +156,7 @@ def _neighbourhoods(edges: DataFrame, degree: int) -> DataFrame:
 def _descend(edges: DataFrame, nodes: DataFrame, degree: int) -> DataFrame:
     """One iteration: offer every node its neighbours' neighbours, and keep its best edges."""
     home = f"int(node div {_NODES_PER_BLOCK})"
+    newcomers_first = "array_union(newcomers, array_append(members, node))"
     meetings = (
         _neighbourhoods(edges, degree)
         .join(nodes.select(*_NODE, "embedding"), _NODE)
@@ -169,7 +168,7 @@ def _descend(edges: DataFrame, nodes: DataFrame, degree: int) -> DataFrame:
             "embedding",
             "to_beat",
             "size(newcomers) AS newcomers",
-            f"if(block = {home}, array_union(newcomers, array_append(members, node)), NULL) members",
+            f"if(block = {home}, {newcomers_first}, NULL) AS members",
         )
     )
 
@@ -245,7 +244,7 @@ def _search_shard(queries: pa.Table, graph: pa.Table, wanted: int, beam: int) ->
 
 
 def _walk(query: np.ndarray, vectors: np.ndarray, neighbours: np.ndarray, beam: int) -> np.ndarray:
-    """Expand the best nodes seen until the ``beam`` best are all expanded; return those in order."""
+    """Expand the best nodes seen until the ``beam`` best all are, and return those in order."""
     is_seen, is_expanded = np.zeros((2, len(vectors)), bool)
     best, scores = np.empty(0, np.int64), np.empty(0)
     # Nodes are numbered by hash, so the first ones are a random sample to start from.

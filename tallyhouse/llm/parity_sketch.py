@@ -47,7 +47,7 @@ class Sketcher:
         return range(max(smallest.bit_length(), 1), size.bit_length() + 1)
 
     def prefix_length(self, size: int, band: int) -> int:
-        """One more than the most shingles in which the set can differ from a partner in the band."""
+        """One more than the most shingles in which a set can differ from a partner in the band."""
         shared, total = self.threshold.as_integer_ratio()
         return min(size, 2**band - 1) * (total - shared) // shared + 1
 

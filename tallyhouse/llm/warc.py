@@ -80,7 +80,7 @@ def matches_digest(content: bytes, labelled: str | None) -> bool | None:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return None
     actual = hashlib.new(algorithm, content).digest()
-    return value == actual.hex() or value.rstrip("=") == b32encode(actual).decode().lower().rstrip("=")
+    return value.rstrip("=") in (actual.hex(), b32encode(actual).decode().lower().rstrip("="))
 
 
 def _records(stream: BinaryIO) -> Iterator[bytes]:
