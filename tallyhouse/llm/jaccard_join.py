@@ -14,6 +14,7 @@ No step loses a link: see :mod:`tallyhouse.llm.parity_sketch`. Shingles are comp
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +30,20 @@ from tallyhouse.operators.components import connected_components, relabel
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
+_GROUP = ["band", "pivot"]
 _SHINGLES_PER_CHUNK = 1 << 19
 
 
+class _Candidates(NamedTuple):
+    """What screening and grouping leave to be verified."""
+
+    sketcher: Sketcher
+    sketched: DataFrame
+    copies: DataFrame
+    sets: DataFrame
+    members: DataFrame
+
+
 def find_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, sets_per_chunk: int = 512
 ) -> DataFrame:
@@ -45,6 +57,42 @@ def find_near_duplicates(
     document, linked by any of its texts. A row without an id has no links and a null component.
     An empty table gives an empty result.
     """
+    found = _candidates(docs, shingle_words, threshold)
+    links = _spanning_links(found, sets_per_chunk)
+    labels = connected_components(links.union(found.copies.select("doc_id", "original")))
+    smallest = materialize(labels.groupBy("label").agg(F.min("node").alias("smallest")))
+    classes = lookup(labels, smallest, ["label"]).selectExpr("node AS doc_id", "smallest")
+    return lookup(found.sketched.select("doc_id", "n_shingles"), classes, ["doc_id"]).selectExpr(
+        "doc_id", "n_shingles", "coalesce(smallest, doc_id) AS component_id"
+    )
+
+
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+) -> DataFrame:
+    """The rows with the smallest id of their class, and those without an id, with all columns."""
+    classes = find_near_duplicates(docs, shingle_words, threshold)
+    return without_ids(docs, materialize(classes.where("doc_id != component_id").select("doc_id")))
+
+
+def find_similar_pairs(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, sets_per_chunk: int = 512
+) -> tuple[DataFrame, DataFrame]:
+    """The links themselves, for when classes aren't enough; a crowd of near copies has very many.
+
+    Returns the pairs ``(a, b, similarity)`` with ``a < b``, and the copies ``(doc_id, original)``.
+    A copy has the very set of a smaller id and is in no pair, since its original stands for it.
+    """
+    found = _candidates(docs, shingle_words, threshold)
+    chunked = _chunked(found.members, _GROUP, sets_per_chunk)
+    pairs = _compare(found, _tiles(chunked, "sequence(0L, chunks - 1)"), spanning=False)
+    copies = found.copies.select("doc_id", "original").distinct()
+    for end in ("a", "b"):
+        pairs = lookup(pairs, copies.selectExpr(f"doc_id AS {end}"), [end], "left_anti")
+    return pairs.where("a < b").select("a", "b", "similarity").distinct(), copies
+
+
+def _candidates(docs: DataFrame, shingle_words: int, threshold: float) -> _Candidates:
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     sketcher = Sketcher(Fraction(threshold).limit_denominator(10**6))
@@ -68,21 +116,7 @@ def find_near_duplicates(
         .where("length(shingles) > 0")
         .distinct()
     )
-    links = _spanning_links(_groups(sets, sketcher), sets, sketcher, sets_per_chunk)
-    labels = connected_components(links.union(copies.select("doc_id", "original")))
-    smallest = materialize(labels.groupBy("label").agg(F.min("node").alias("smallest")))
-    classes = lookup(labels, smallest, ["label"]).selectExpr("node AS doc_id", "smallest")
-    return lookup(sketched.select("doc_id", "n_shingles"), classes, ["doc_id"]).selectExpr(
-        "doc_id", "n_shingles", "coalesce(smallest, doc_id) AS component_id"
-    )
-
-
-def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
-) -> DataFrame:
-    """The rows with the smallest id of their class, and those without an id, with all columns."""
-    classes = find_near_duplicates(docs, shingle_words, threshold)
-    return without_ids(docs, materialize(classes.where("doc_id != component_id").select("doc_id")))
+    return _Candidates(sketcher, sketched, copies, sets, _groups(sets, sketcher))
 
 
 def _sketch(sketcher: Sketcher, width: int, rows: list[tuple]) -> Iterator[tuple]:
@@ -145,53 +179,45 @@ def _groups(sets: DataFrame, sketcher: Sketcher) -> DataFrame:
     blocks = materialize(
         map_slices(sets, all_blocks, "doc_id long, band int, spare int, keys array<long>")
     ).select("doc_id", "band", "spare", F.explode("keys").alias("key"))
-    buckets = blocks.groupBy("key").agg(F.count("*").alias("holders"), F.min("doc_id").alias("pivot"))
+    buckets = blocks.groupBy("key").agg(
+        F.count("*").alias("holders"), F.min("doc_id").alias("pivot")
+    )
     shared = lookup(blocks, materialize(buckets.where("holders > 1")), ["key"], "inner")
     commonest_first = Window.partitionBy("band", "doc_id").orderBy(F.desc("holders"), "key")
     members = materialize(
         shared.withColumn("place", F.row_number().over(commonest_first))
         .where("place > spare")
-        .select("band", "pivot", "doc_id")
+        .select(*_GROUP, "doc_id")
         .distinct()
     )
     # Near copies share many buckets. Moving each to its pivot's pivot leaves them about one group.
     parents = members.groupBy("band", "doc_id").agg(F.min("pivot").alias("parent"))
     moves = materialize(parents.where("parent != doc_id").withColumnRenamed("doc_id", "pivot"))
-    moved = lookup(members, moves, ["band", "pivot"])
-    return materialize(moved.selectExpr("band", "coalesce(parent, pivot) pivot", "doc_id").distinct())
+    moved = lookup(members, moves, _GROUP).withColumn("pivot", F.coalesce("parent", "pivot"))
+    return materialize(moved.drop("parent").distinct())
 
 
-def _spanning_links(
-    members: DataFrame, sets: DataFrame, sketcher: Sketcher, sets_per_chunk: int
-) -> DataFrame:
-    """Edges that connect whatever the links within the groups connect."""
-    group = ["band", "pivot"]
-    chunked = _chunked(members, group, sets_per_chunk)
-    with_first = chunked.selectExpr(
-        "*", "0L AS low", "explode(if(chunk = 0, sequence(0L, chunks - 1), array(chunk))) AS high"
-    )
-    links = _compare(with_first, sets, sketcher)
-    others = chunked.where("chunk > 0").selectExpr(*group, "doc_id", "doc_id AS label")
+def _spanning_links(found: _Candidates, sets_per_chunk: int) -> DataFrame:
+    """Edges ``(a, b)`` that connect whatever the links within the groups connect."""
+    chunked = _chunked(found.members, _GROUP, sets_per_chunk)
+    links = _compare(found, _tiles(chunked, "sequence(0L, if(chunk = 0, chunks - 1, 0))"))
+    others = chunked.where("chunk > 0").selectExpr(*_GROUP, "doc_id", "doc_id AS label")
     if others.isEmpty():
         return links
 
     others = materialize(relabel(others, "label", connected_components(links)))
-    class_sizes = others.groupBy(*group, "label").count()
-    cores = class_sizes.groupBy(*group).agg(F.expr("max_by(label, (count, label)) AS core"))
-    sides = lookup(others, materialize(cores), group).selectExpr(
-        *group, "doc_id", "label = core AS in_core"
+    class_sizes = others.groupBy(*_GROUP, "label").count()
+    cores = class_sizes.groupBy(*_GROUP).agg(F.expr("max_by(label, (count, label)) AS core"))
+    sides = lookup(others, materialize(cores), _GROUP).selectExpr(
+        *_GROUP, "doc_id", "label = core AS in_core"
     )
     # Chunks outside the core are numbered from -1 downwards. They meet all chunks, the core's none.
-    chunked = _chunked(materialize(sides), [*group, "in_core"], sets_per_chunk).withColumn(
+    chunked = _chunked(materialize(sides), [*_GROUP, "in_core"], sets_per_chunk).withColumn(
         "chunk", F.expr("if(in_core, chunk, -1 - chunk)")
     )
-    ends = chunked.groupBy(*group).agg(F.min("chunk").alias("first"), F.max("chunk").alias("last"))
-    tiles = (
-        lookup(chunked, materialize(ends.where("first < 0")), group, "inner")
-        .selectExpr("*", "explode(sequence(first, if(in_core, -1, last))) AS other")
-        .selectExpr("*", "least(chunk, other) AS low", "greatest(chunk, other) AS high")
-    )
-    return links.union(_compare(tiles, sets, sketcher))
+    ends = chunked.groupBy(*_GROUP).agg(F.min("chunk").alias("first"), F.max("chunk").alias("last"))
+    unsettled = lookup(chunked, materialize(ends.where("first < 0")), _GROUP, "inner")
+    return links.union(_compare(found, _tiles(unsettled, "sequence(first, if(in_core, -1, last))")))
 
 
 def _chunked(members: DataFrame, group: list[str], sets_per_chunk: int) -> DataFrame:
@@ -205,26 +231,37 @@ def _chunked(members: DataFrame, group: list[str], sets_per_chunk: int) -> DataF
     )
 
 
-def _compare(tiles: DataFrame, sets: DataFrame, sketcher: Sketcher) -> DataFrame:
-    """Compare chunk ``low`` of each group with its chunk ``high``."""
+def _tiles(chunked: DataFrame, partners: str) -> DataFrame:
+    """Send each member to meet the chunks ``partners``, in tiles named by ``low`` and ``high``."""
+    return chunked.selectExpr("*", f"explode({partners}) AS other").selectExpr(
+        *_GROUP, "least(chunk, other) AS low", "greatest(chunk, other) AS high", "chunk", "doc_id"
+    )
+
+
+def _compare(found: _Candidates, tiles: DataFrame, spanning: bool = True) -> DataFrame:
+    """Compare each tile's two chunks, and return the links or a ``spanning`` forest of them."""
+    sketcher = found.sketcher
 
-    def forest(tile: pa.Table) -> pa.Table:
+    def compare(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("doc_id")
         ids, chunks = tile["doc_id"].to_numpy(), tile["chunk"].to_numpy()
         wanted = np.outer(chunks == tile["low"][0].as_py(), chunks == tile["high"][0].as_py())
         shingles = [np.frombuffer(packed.as_buffer(), np.uint64) for packed in tile["shingles"]]
-        roots = _roots(sketcher.links(shingles, np.triu(wanted | wanted.T, 1)))
-        is_child = roots != np.arange(len(ids))
-        return pa.table({"a": ids[is_child], "b": ids[roots[is_child]]})
+        similarity = sketcher.links(shingles, np.triu(wanted | wanted.T, 1))
+        left, right = np.nonzero(similarity)
+        if spanning:
+            roots = ids[_roots(len(ids), left, right)]
+            return pa.table({"a": roots, "b": ids}).filter(roots != ids)
+        return pa.table({"a": ids[left], "b": ids[right], "similarity": similarity[left, right]})
 
-    tile = ["band", "pivot", "low", "high"]
-    loaded = lookup(materialize(tiles.select(*tile, "chunk", "doc_id")), sets, ["doc_id"], "inner")
-    return materialize(loaded.groupBy(*tile).applyInArrow(forest, "a long, b long"))
+    loaded = lookup(materialize(tiles), found.sets, ["doc_id"], "inner")
+    schema = "a long, b long" if spanning else "a long, b long, similarity double"
+    return materialize(loaded.groupBy(*_GROUP, "low", "high").applyInArrow(compare, schema))
 
 
-def _roots(linked: np.ndarray) -> np.ndarray:
-    """For each row of a small matrix of links, the first row that it is connected with."""
-    left, right = np.nonzero(linked)
-    roots = np.arange(len(linked))
+def _roots(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each node of a small graph, the first node that its edges connect it with."""
+    roots = np.arange(nodes)
     while (apart := roots[left] != roots[right]).any():
         ends = roots[left[apart]], roots[right[apart]]
         np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))

@@ -64,7 +64,7 @@ class Sketcher:
         return keys[fullest_first].view(np.int64)
 
     def links(self, sets: list[np.ndarray], wanted: np.ndarray) -> np.ndarray:
-        """Which of the ``wanted`` pairs of sets, a boolean matrix, reach the threshold.
+        """The similarity of the pairs in the matrix ``wanted`` that reach the threshold, else 0.
 
         Sizes and the Hamming distance of bit sketches rule out most pairs. The others are decided
         by their exact intersection, in integers.
@@ -81,14 +81,15 @@ class Sketcher:
         bits = np.cumsum(counts > 1)[numbers[is_common]].astype(np.uint64)
         members = _parity_rows(len(sets), owners[is_common], bits)
 
-        linked = np.zeros_like(wanted)
+        similarity = np.zeros(wanted.shape)
         for one in np.flatnonzero(wanted.any(axis=1)):
             allowed = (sizes + sizes[one]) * (total - shared) // (total + shared)
             others = np.flatnonzero(wanted[one] & (np.abs(sizes - sizes[one]) <= allowed))
             others = others[_bit_counts(sketches[others] ^ sketches[one]) <= allowed[others]]
             common = _bit_counts(members[others] & members[one])
-            linked[one, others] = total * common >= shared * (sizes[others] + sizes[one] - common)
-        return linked
+            union = sizes[others] + sizes[one] - common
+            similarity[one, others] = np.where(total * common >= shared * union, common / union, 0)
+        return similarity
 
 
 def _parity_rows(rows: int, owners: np.ndarray, bits: np.ndarray) -> np.ndarray:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.jaccard_join import find_near_duplicates
+from tallyhouse.llm.jaccard_join import find_near_duplicates, find_similar_pairs
 from tallyhouse.llm.parity_sketch import Sketcher
 from tests.llm.support import (
     ODD_TEXTS,
@@ -22,15 +22,18 @@ from tests.llm.support import (
 from tests.support import rows_of, sort_rows
 
 
-def brute_force(rows: list[tuple], width: int, percent: int) -> list[tuple]:
-    def shingles(text: str | None) -> set:
-        words = words_of(ascii_lower(text))
-        return {tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, 1))} - {()}
+def shingles_of(text: str | None, width: int) -> frozenset:
+    words = words_of(ascii_lower(text))
+    starts = range(max(len(words) - width + 1, 1) if words else 0)
+    return frozenset(tuple(words[n : n + width]) for n in starts)
+
 
-    sets = [(doc_id, shingles(text)) for doc_id, text in rows]
+def brute_force(rows: list[tuple], width: int, percent: int) -> list[tuple]:
+    sets = [(doc_id, shingles_of(text, width)) for doc_id, text in rows]
     component = {doc_id: doc_id for doc_id, _ in sets}
     for (one, a), (other, b) in combinations([s for s in sets if s[0] is not None and s[1]], 2):
-        if component[one] != component[other] and 100 * len(a & b) >= percent * len(a | b):
+        common = len(a & b)
+        if 100 * common >= percent * (len(a) + len(b) - common):
             low, high = sorted([component[one], component[other]])
             component = {key: low if label == high else label for key, label in component.items()}
     return sort_rows((doc_id, len(own), component[doc_id]) for doc_id, own in sets)
@@ -74,6 +77,23 @@ def test_no_link_is_lost_between_the_chunks_of_a_large_group(spark):
     assert rows_of(found) == brute_force(corpus(), 5, 80)
 
 
+def test_pairs_are_all_links_between_different_sets_even_with_a_full_bitmap(spark, monkeypatch):
+    rows = sorted(row for row in set(corpus()) if row[0] is not None and words_of(row[1]))
+    originals, expected_copies = {}, []
+    for doc_id, text in rows:
+        if (original := originals.setdefault(shingles_of(text, 5), doc_id)) != doc_id:
+            expected_copies.append((doc_id, original))
+
+    monkeypatch.setattr("tallyhouse.llm.selection._BITMAP_WORDS", 1)
+    pairs, copies = find_similar_pairs(documents(spark, corpus()), sets_per_chunk=40)
+    assert rows_of(copies) == expected_copies
+    assert rows_of(pairs) == [
+        (originals[a], originals[b], len(a & b) / len(a | b))
+        for a, b in combinations(originals, 2)
+        if 5 * len(a & b) >= 4 * (len(a) + len(b) - len(a & b))
+    ]
+
+
 @pytest.mark.parametrize("percent", [30, 80, 85, 100])
 def test_sets_at_the_threshold_share_a_block_of_their_prefixes(percent):
     sketcher, random = Sketcher(Fraction(percent, 100)), np.random.default_rng(percent)
