@@ -34,8 +34,9 @@ def lookup(
         table = materialize(table)
     ways = shuffle_partitions(rows.sparkSession)
     is_hot = has_hot_key(table if counts else rows, key, counts)
+    hashable = [name for name, sql_type in rows.dtypes if "map<" not in sql_type]
     # The task that read a row parts even exact copies, and is the same on a retry.
-    spread = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(ways))
+    spread = F.pmod(F.hash(F.spark_partition_id(), *hashable), F.lit(ways))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
     salted_rows = rows.withColumn("_salt", F.when(is_hot, spread).otherwise(0))
     salted_table = _hinted(table).withColumn("_salt", F.explode(every_salt))
