@@ -26,8 +26,8 @@ def train_extractor(
     """Train the node classifier without any hand-made labels.
 
     It learns from ``composed_pages`` pages of known layout, and from those among ``max_pages`` ids
-    of ``pages`` (``page_id``, ``html``) whose author marked exactly one ``<article>``. Of all their
-    nodes at most ``max_nodes`` are used. Both samples go by hash, so reruns agree.
+    of ``pages`` (``page_id``, ``html``) that have one ``<article>`` with much of their text. Of all
+    their nodes at most ``max_nodes`` are used. Both samples go by hash, so reruns agree.
     """
     ids = pages.select("page_id").distinct().orderBy(F.xxhash64("page_id")).limit(max_pages)
     sampled = pages.join(F.broadcast(ids), "page_id", "left_semi").select(or_empty("html"))
@@ -86,10 +86,11 @@ def _composed_examples(seeds: list[tuple]) -> Iterator[tuple]:
 
 def _marked_examples(pages: list[tuple]) -> Iterator[tuple]:
     forest = Forest(html for (html,) in pages)
-    is_main = (forest.above & MARKS["article"] > 0) * ~forest.is_marked_clutter() * forest.own_chars
+    unmarked = forest.own_chars * ~forest.is_marked_clutter()
+    main = unmarked * (forest.above & MARKS["article"] > 0)
     articles = forest.subtree_sum(forest.marks & MARKS["article"] > 0)
-    is_clear = (articles == 1) & (forest.subtree_sum(is_main) > 0)
-    return _examples(forest, is_main, is_clear[forest.root])
+    is_clear = (articles == 1) & (3 * forest.subtree_sum(main) > forest.subtree_sum(unmarked))
+    return _examples(forest, main > 0, is_clear[forest.root])
 
 
 def _examples(forest: Forest, is_main: np.ndarray, is_usable: np.ndarray | bool) -> Iterator[tuple]:

@@ -37,13 +37,15 @@ def compose_page(seed: int) -> str:
 
 class _Composer(Random):
     def page(self) -> str:
-        self.style = self.choice(["tags", "tags", "classes", "classes", "bare"])
+        self.style = self.choice(["tags", "classes", "bare"])
         column = self.some(0.15, self.menu, self.advert) + self.article()
         column += self.some(0.3, self.advert, self.sidebar, self.comments, self.comments, self.form)
-        middle = self.some(0.2, self.sidebar) + self.maybe_in("main", column)
-        middle = self.maybe_in("wrapper", middle + self.some(0.4, self.sidebar))
+        left, right = self.some(0.2, self.sidebar), self.some(0.4, self.sidebar)
         top = self.some(0.55, self.notice, self.header, self.menu, self.advert)
         bottom = self.some(0.85, self.footer) + self.some(0.15, self.notice, self.hidden)
+        if self.chance(0.1):
+            return f"<table><tr><td>{top}<tr><td>{left}<td>{column}<td>{right}<tr><td>{bottom}"
+        middle = self.maybe_in("wrapper", left + self.maybe_in("main", column) + right)
         whole = self.maybe_in("wrapper", top + middle + bottom)
         return self.choices([whole, f"<form>{whole}</form>", self.story()], [30, 1, 2])[0]
 
@@ -52,7 +54,9 @@ class _Composer(Random):
         title = f"<h{level}>{self.words(1, 14, MAIN_WORD)}</h{level}>" * self.chance(0.85)
         story = self.maybe_in("body", self.story(), 0.3)
         tail = self.some(0.1, self.sharing, self.sidebar, self.comments, self.footer, named=True)
-        return self.part("article", self.maybe_in("title", title, 0.2) + story + tail)
+        if self.chance(0.1):
+            story += self.some(0.7, self.advert, named=True) + self.part("body", self.story())
+        return self.maybe_in("article", self.maybe_in("title", title, 0.2) + story + tail, 0.9)
 
     def story(self) -> str:
         longest = self.choice([8, 60, 150, 150, 400])
@@ -64,7 +68,8 @@ class _Composer(Random):
             place = self.randint(0, len(paragraphs))
             paragraphs.insert(place, extra if self.chance(0.5) else self.feature())
         whole = "".join(paragraphs)
-        return whole.replace("p>", "div>") if self.chance(0.12) else whole
+        with_breaks = whole.replace("<p>", "").replace("</p>", "<br>")
+        return self.choices([whole, whole.replace("p>", "div>"), with_breaks], [8, 1, 1])[0]
 
     def feature(self) -> str:
         short, long = self.words(1, 10, MAIN_WORD), self.words(3, 80, MAIN_WORD)
@@ -104,7 +109,9 @@ class _Composer(Random):
 
     def sidebar(self) -> str:
         heading = f"<h3>{self.words(1, 4)}</h3>" * self.chance(0.5)
-        blurbs = "".join(self.blurb(100) for _ in range(self.randint(0, 2)))
+        teaser = self.choice(["{1}", "{1}", "<article><h4><a>{0}</a></h4>{1}</article>"])
+        texts = [(self.words(2, 8), self.blurb(100)) for _ in range(self.randint(0, 3))]
+        blurbs = "".join(teaser.format(*each) for each in texts)
         return self.part("sidebar", heading + blurbs + self.links(10) * self.chance(0.7))
 
     def form(self) -> str:

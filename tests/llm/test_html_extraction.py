@@ -29,6 +29,8 @@ PAGES = {
     <div class="comments">{f"<div><p>{X} {X}</p></div>" * 9}</div>""": f"Title {A} one two {B}",
     f"""<div class=c1><ul>{LINKS}</ul></div><div class=c2><h1>Title</h1><p>{A}</p><p>{B}</p>
     <p>{C}</p></div><div class=c3>© 2024 <a href=/>Imprint</a></div>""": f"Title {A} {B} {C}",
+    f"""<table><tr><td colspan=2><b>Site</b> <a href=/>Home</a><tr><td><ul>{LINKS}</ul>
+    <td><h1>Title</h1>{A}<br><br>{B}<tr><td>© 2024 Site</table>""": f"Title {A} {B}",
     f"""<ARTICLE><P title="a > b">{A} un<b>bro</b>ken&nbsp;&amp;lt; &#x1F600; 1 < 2<br>next
     <script>document.write("</article><p>no")</script><!-- <p>no --><style>p {{}}</style>
     <span style="display: none">no</span><form><label>Mail</label><input></form>

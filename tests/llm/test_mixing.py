@@ -65,8 +65,8 @@ def test_boundary_buckets_are_refined_and_budgets_are_nested(spark, as_if_large)
     assert (taken[0.12345] <= taken[0.5]).all()
 
 
-def test_the_mix_holds_each_row_as_often_as_planned(spark):
-    docs = documents(spark, corpus())
+def test_the_mix_holds_each_row_as_often_as_planned(spark, as_if_large):
+    docs = documents(spark, corpus()).withColumn("meta.data", F.expr("map('lang', 'en')"))
     weights = spark.sql("VALUES ('hot', 1), (NULL, 2), ('a', 1) AS t(source, weight)")
     planned = Counter()
     for doc_id, copies in rows_of(plan_mix(docs, weights, [0.4], 2.5), "doc_id", "copies"):
