@@ -197,9 +197,8 @@ def largest_task_share(result: DataFrame) -> float:
 def run_duckdb(data_dir: str, query: str) -> tuple[list[str], list[tuple]]:
     """The column names and sorted rows of a query over a folder of input tables."""
     with duckdb.connect() as database:
-        for table in INPUT_TABLES:
-            name = table.short_name
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         result = database.sql(query)
         return list(result.columns), sort_rows(result.fetchall())
 
