@@ -1,4 +1,4 @@
-"""Pages as trees of block elements with runs of text for leaves, and their nodes' features."""
+"""Pages as trees of block elements with runs of text for leaves."""
 
 import re
 from collections import Counter
@@ -86,7 +86,7 @@ class Forest:
         self._known_attributes: dict[str, int] = {"": 0}
         self.roots = np.array([self._add_page(html) for html in pages])
         columns = np.array(self._nodes).T
-        self.parent, self.end, self.depth, self.marks, self.above, self._link_chars = columns
+        self.parent, self.end, self.depth, self.marks, self.above, self.link_chars = columns
         self.root = np.repeat(self.roots, self.end[self.roots] - self.roots)
         self.own_chars = np.fromiter(map(len, self.texts), np.int64)
         self.chars = self.subtree_sum(self.own_chars)
@@ -109,55 +109,6 @@ class Forest:
         reaches[named] = self.end[named]
         return np.maximum.accumulate(reaches) > np.arange(len(reaches))
 
-    def features(self) -> np.ndarray:
-        """One row per node: its subtree's density, its marks, its depth and its siblings."""
-        nodes, parent, root, chars = np.arange(len(self.end)), self.parent, self.root, self.chars
-        link_chars = self.subtree_sum(np.minimum(self._link_chars, self.own_chars))
-        prose, runs = chars - link_chars, self.subtree_sum(self.own_chars > 0)
-        in_paragraphs = self.subtree_sum(self.own_chars * (self.above & MARKS["paragraph"] > 0))
-        is_clutter = self.is_marked_clutter()
-        unmarked = self.subtree_sum(self.own_chars * ~is_clutter)
-        shares = [_ratio(amount, amount[root]) for amount in (prose, in_paragraphs, unmarked)]
-        density = [_ratio(link_chars, chars), _ratio(chars, self.end - nodes), *shares]
-
-        siblings = np.bincount(parent, minlength=len(nodes))[parent]
-        largest = np.zeros_like(prose)
-        np.maximum.at(largest, parent, prose * (nodes != root))
-        chars_before = np.cumsum(self.own_chars) - self.own_chars
-        columns = [
-            *density,
-            *(values[parent] for values in density),
-            chars,
-            runs,
-            self.depth,
-            siblings,
-            _ratio(prose, prose[parent]),
-            _ratio(prose, largest[parent]),
-            _ratio(nodes - parent - 1, self.end[parent] - parent),
-            self.end == self.end[parent],
-            _ratio(chars_before - chars_before[root], chars[root]),
-        ]
-        core = self._core(self.own_chars * ~is_clutter - self._link_chars)
-        holds_core = (nodes <= core) & (core < self.end)
-        is_in_core = (core <= nodes) & (nodes < self.end[core])
-        columns += [holds_core, holds_core[parent], is_in_core, _ratio(prose, prose[core])]
-        columns += [is_clutter, is_clutter[parent], _ratio(unmarked, chars)]
-        for name in ("article", "main", "content", "headline", "heading", "control"):
-            is_marked = self.marks & MARKS[name] > 0
-            if name != "control":
-                is_marked &= ~is_clutter
-            inside, before = self.subtree_sum(is_marked), np.cumsum(is_marked) - is_marked
-            columns += [inside > 0, inside[parent] > 0, inside[root] > 0, before > before[root]]
-        for bits in (CLUTTER, *MARKS.values()):
-            columns += [self.marks & bits > 0, self.above & bits > 0]
-        return np.ascontiguousarray(np.array(columns, np.float32).T)
-
-    def _core(self, prose: np.ndarray) -> np.ndarray:
-        """For each node, the node of its page that has the most prose in its own blocks."""
-        grandparent = self.parent[self.parent]
-        in_blocks = np.bincount(grandparent, np.maximum(prose, 0), len(self.end))
-        return np.lexsort((-in_blocks, self.root))[self.root]
-
     def _add_page(self, html: str) -> int:
         nodes, root = self._nodes, len(self._nodes)
         nodes.append([root, 0, 0, 0, 0, 0])
@@ -237,7 +188,3 @@ def _read_marks(raw_attributes: str) -> int:
     for token in _TOKEN.findall(" ".join(named.get(name, "") for name in ("class", "id", "role"))):
         marks |= _OF_TOKEN[token.lower()]
     return marks
-
-
-def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-    return part / np.maximum(whole, 1)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.boosting import BoostedTrees, fit_boosted_trees
 from tallyhouse.llm.dom import MARKS, Forest
+from tallyhouse.llm.dom_features import node_features
 from tallyhouse.llm.page_layouts import MAIN_WORD, compose_page
 from tallyhouse.llm.tasks import map_slices
 from tallyhouse.llm.words import or_empty
@@ -53,7 +54,7 @@ def extract_main_text(
 
     def extract(rows: list[tuple]) -> Iterator[tuple]:
         forest = Forest(row[-1] for row in rows)
-        is_kept = decode(forest.parent, model.log_odds(forest.features()) * forest.chars)
+        is_kept = decode(forest.parent, model.log_odds(node_features(forest)) * forest.chars)
         is_kept &= forest.own_chars > 0
         for (*carried, _), root in zip(rows, forest.roots):
             runs = root + np.flatnonzero(is_kept[root : forest.end[root]])
@@ -96,4 +97,4 @@ def _marked_examples(pages: list[tuple]) -> Iterator[tuple]:
 def _examples(forest: Forest, is_main: np.ndarray, is_usable: np.ndarray | bool) -> Iterator[tuple]:
     chosen = (forest.chars > 0) & is_usable
     labels = forest.subtree_sum(is_main)[chosen] > 0
-    return zip(map(np.ndarray.tobytes, forest.features()[chosen]), labels.tolist())
+    return zip(map(np.ndarray.tobytes, node_features(forest)[chosen]), labels.tolist())

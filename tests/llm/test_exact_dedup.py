@@ -2,14 +2,12 @@
 
 from collections import defaultdict
 
-import duckdb
 import pytest
 
-from tallyhouse.definitions import definition
 from tallyhouse.llm import queries
 from tallyhouse.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
 from tests.llm.support import ODD_TEXTS, document_table, documents, write_tables
-from tests.support import rows_of, sort_rows
+from tests.support import assert_as_defined, rows_of, sort_rows
 
 LONG = "x" * 300_000
 ROWS = [
@@ -26,10 +24,8 @@ ROWS = [
 @pytest.mark.parametrize("rows", [None, ROWS, []], ids=["sample", "odd", "empty"])
 def test_groups_are_as_defined(spark, sample_shop, tmp_path, rows):
     folder = sample_shop if rows is None else write_tables(tmp_path, documents=document_table(rows))
-    with duckdb.connect() as database:
-        database.execute(f"CREATE VIEW documents AS SELECT * FROM '{folder}/documents.parquet'")
-        expected = sort_rows(database.sql(definition("exact_duplicate_groups")).fetchall())
-    assert rows_of(queries.exact_duplicate_groups(spark, folder)) == expected
+    groups = queries.exact_duplicate_groups(spark, folder)
+    assert_as_defined(groups, "exact_duplicate_groups", folder)
 
 
 def test_colliding_hashes_never_merge_different_texts(spark, as_if_large):
