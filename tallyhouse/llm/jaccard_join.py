@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tallyhouse.llm.parity_sketch import Sketcher, run_starts, shingle_set
-from tallyhouse.llm.selection import split_by_bitmap, without_ids
+from tallyhouse.llm.selection import narrow_to, split_by_bitmap, without_ids
 from tallyhouse.llm.tasks import map_slices
 from tallyhouse.llm.words import utf8
 from tallyhouse.operators.components import connected_components, relabel
@@ -109,12 +109,10 @@ def _candidates(docs: DataFrame, shingle_words: int, threshold: float) -> _Candi
     suspects = originals.join(_screened(sketched), "doc_id", "left_semi")
     sets = materialize(
         map_slices(
-            split_by_bitmap(texts, suspects)[0].where("doc_id IS NOT NULL"),
-            lambda rows: ((i, shingle_set(text, shingle_words).tobytes()) for i, text in rows),
+            narrow_to(texts, suspects).where("doc_id IS NOT NULL"),
+            lambda rows: ((i, shingle_set(text, shingle_words).tobytes()) for i, text in set(rows)),
             "doc_id long, shingles binary",
-        )
-        .where("length(shingles) > 0")
-        .distinct()
+        ).where("length(shingles) > 0")
     )
     return _Candidates(sketcher, sketched, copies, sets, _groups(sets, sketcher))
 
@@ -254,7 +252,9 @@ def _compare(found: _Candidates, tiles: DataFrame, spanning: bool = True) -> Dat
             return pa.table({"a": roots, "b": ids}).filter(roots != ids)
         return pa.table({"a": ids[left], "b": ids[right], "similarity": similarity[left, right]})
 
-    loaded = lookup(materialize(tiles), found.sets, ["doc_id"], "inner")
+    needed, _ = split_by_bitmap(found.sets, tiles)
+    # The join and the removal of repeated rows share one shuffle of the sets.
+    loaded = tiles.join(needed.repartition("doc_id").distinct(), "doc_id")
     schema = "a long, b long" if spanning else "a long, b long, similarity double"
     return materialize(loaded.groupBy(*_GROUP, "low", "high").applyInArrow(compare, schema))
 

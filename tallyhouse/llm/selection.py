@@ -8,6 +8,8 @@ Results are exact at any size.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.scratch import materialize
+
 # The bitmap has at most this many rows, each a word of 64 bits.
 _BITMAP_WORDS = 1 << 20
 
@@ -22,6 +24,18 @@ def split_by_bitmap(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFra
     return probed.where(is_hit).select("row.*"), probed.where(~is_hit).select("row.*")
 
 
+def narrow_to(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is among ``ids``, and at most about an eighth of the others.
+
+    Texts are shuffled only if there are too many ids for the bitmap alone to achieve that.
+    """
+    ids = materialize(ids.select("doc_id"))
+    suspects, _ = split_by_bitmap(docs, ids)
+    if ids.count() <= 8 * _BITMAP_WORDS:
+        return suspects
+    return suspects.join(ids, "doc_id", "left_semi")
+
+
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is null or not among ``ids``."""
     suspects, others = split_by_bitmap(docs, ids)
