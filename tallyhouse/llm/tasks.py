@@ -1,7 +1,7 @@
 """Python steps inside Spark tasks, fed through Arrow in slices of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,13 +9,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 _RESULT_ROWS = 1024
+_SLICE_BYTES = 1 << 22
 
 
 def map_slices(
     rows: DataFrame,
     work: Callable[[list[tuple]], Iterable[tuple]],
     schema: str,
-    slice_bytes: int = 1 << 22,
+    slice_bytes: int = _SLICE_BYTES,
 ) -> DataFrame:
     """Call ``work`` on lists of rows of about ``slice_bytes``, and return the rows it gives back.
 
@@ -25,13 +26,37 @@ def map_slices(
     target = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            step = max(1, batch.num_rows * slice_bytes // max(batch.nbytes, 1))
-            for start in range(0, batch.num_rows, step):
-                columns = (column.to_pylist() for column in batch.slice(start, step).columns)
-                results = iter(work(list(zip(*columns))))
-                while some := list(islice(results, _RESULT_ROWS)):
-                    arrays = [pa.array(*typed) for typed in zip(zip(*some), target.types)]
-                    yield pa.RecordBatch.from_arrays(arrays, schema=target)
+        for some in _slices(batches, slice_bytes):
+            yield from _batches(work(some), target, _RESULT_ROWS)
 
     return rows.mapInArrow(run, schema)
+
+
+def map_in_order(
+    rows: DataFrame,
+    work: Callable[[Iterator[tuple]], Iterable[tuple]],
+    schema: str,
+    result_rows: int = _RESULT_ROWS,
+) -> DataFrame:
+    """Let ``work`` run through all rows of a partition, holding ``result_rows`` of its results."""
+    target = to_arrow_schema(DataType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = work(chain.from_iterable(_slices(batches, _SLICE_BYTES)))
+        return _batches(results, target, result_rows)
+
+    return rows.mapInArrow(run, schema)
+
+
+def _slices(batches: Iterator[pa.RecordBatch], slice_bytes: int) -> Iterator[list[tuple]]:
+    for batch in batches:
+        step = max(1, batch.num_rows * slice_bytes // max(batch.nbytes, 1))
+        for start in range(0, batch.num_rows, step):
+            yield list(zip(*(column.to_pylist() for column in batch.slice(start, step).columns)))
+
+
+def _batches(rows: Iterable[tuple], schema: pa.Schema, size: int) -> Iterator[pa.RecordBatch]:
+    rows = iter(rows)
+    while some := list(islice(rows, size)):
+        arrays = [pa.array(*typed) for typed in zip(zip(*some), schema.types)]
+        yield pa.RecordBatch.from_arrays(arrays, schema=schema)

@@ -10,24 +10,60 @@ import re
 import zlib
 from base64 import b32encode
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.tasks import map_slices
+from tallyhouse.llm.tasks import map_in_order, map_slices
 
 Fields = list[tuple[str, str]]
 
+_RECORD_END = "\r\n\r\n"
+_RECORDS = "file string, position long, record binary"
+_RECORDS_AT_ONCE = 64
 _BLANK_LINE = re.compile(rb"\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*([0-9]{1,9})\s*$")
 
 
+def scan_records(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file``, ``position`` in it and ``record`` of all records in plain or ``.gz`` files.
+
+    Files may be of any size: they pass through a task in pieces, and only a few records are held at
+    a time. Spark splits plain files, so their pieces are put back in order by a shuffle. A record
+    that breaks off is returned as it is, but a damaged ``.gz`` file fails the job.
+    """
+
+    def split(pieces: Iterator[tuple]) -> Iterator[tuple]:
+        for file, rows in groupby(pieces, itemgetter(0)):
+            stream = io.BufferedReader(_Rejoined(piece for _, piece in rows))
+            for position, record in enumerate(_records(stream)):
+                yield file, position, record
+
+    def pieces(condition: str) -> DataFrame:
+        text = spark.read.text(path, lineSep=_RECORD_END).where(condition)
+        return text.selectExpr(
+            "_metadata.file_path AS file",
+            "binary(value) AS piece",
+            "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+        )
+
+    is_packed = "endswith(_metadata.file_name, '.gz')"
+    plain = pieces(f"NOT {is_packed}").repartition("file").sortWithinPartitions("file", "place")
+    of_packed, of_plain = (
+        map_in_order(rows.drop("place"), split, _RECORDS, _RECORDS_AT_ONCE)
+        for rows in (pieces(is_packed), plain)
+    )
+    return of_packed.union(of_plain)
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file``, ``position`` in it and ``record`` of all records in plain or gzipped files.
+    """Like :func:`scan_records`, for small or damaged files: one that breaks off gives what it has.
 
-    A task holds one file, which must be below 2 GB. A file that breaks off yields what it has.
+    A task holds one whole file in memory, which must be below 2 GB.
     """
 
     def split(files: list[tuple]) -> Iterator[tuple]:
@@ -38,13 +74,13 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                 yield file, position, record
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return map_slices(files, split, "file string, position long, record binary")
+    return map_slices(files, split, _RECORDS)
 
 
 def write_text_records(records: DataFrame, path: str) -> None:
     """Write records of UTF-8 text, such as derivatives, to a new folder of gzipped WARC files."""
     texts = records.where("record IS NOT NULL").select(F.col("record").cast("string"))
-    texts.write.text(path, compression="gzip", lineSep="\r\n\r\n")
+    texts.write.text(path, compression="gzip", lineSep=_RECORD_END)
 
 
 def split_message(message: bytes) -> tuple[str, Fields, bytes]:
@@ -83,6 +119,23 @@ def matches_digest(content: bytes, labelled: str | None) -> bool | None:
     return value.rstrip("=") in (actual.hex(), b32encode(actual).decode().lower().rstrip("="))
 
 
+class _Rejoined(io.RawIOBase):
+    """The bytes of a file that was cut at its blank lines."""
+
+    def __init__(self, pieces: Iterator[bytes]) -> None:
+        self._pieces, self._current = pieces, io.BytesIO(next(pieces))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        size = self._current.readinto(buffer)
+        if not size and (piece := next(self._pieces, None)) is not None:
+            self._current = io.BytesIO(_RECORD_END.encode() + piece)
+            return self._current.readinto(buffer)
+        return size
+
+
 def _records(stream: BinaryIO) -> Iterator[bytes]:
     head: list[bytes] = []
     try:

@@ -2,11 +2,14 @@
 
 import gzip
 import json
+from random import Random
 
 import pyarrow as pa
+import pytest
 
 from tallyhouse.llm import warc
 from tallyhouse.llm.warc_derivatives import derive_records
+from tallyhouse.session import settings
 from tests.llm.support import with_clashes
 from tests.support import rows_of
 
@@ -101,3 +104,27 @@ def test_files_of_records_read_back_byte_for_byte(spark, tmp_path):
     warc.write_text_records(derivatives, str(tmp_path / "derived"))
     written = rows_of(warc.read_records(spark, str(tmp_path / "derived")), "record")
     assert [(None,), *written] == rows_of(derivatives, "record") and len(written) == 40
+
+
+def test_scanning_restores_records_across_splits_whatever_their_bytes(spark, tmp_path):
+    random = Random(5)
+    parts = [b"\r", b"\n", b"\r\n", b"\r\n\r\n", b"\xff\x00", response("inner", b""), b"x" * 300]
+    payloads = (b"".join(random.choices(parts, k=n)) for n in range(150))
+    sources = [*(response("outer", payload) for payload in payloads), warc.build_record([], b"")]
+    closed = [record + b"\r\n\r\n" for record in sources]
+    (tmp_path / "a.warc").write_bytes(b"".join(closed))
+    (tmp_path / "b.warc").write_bytes(b"".join(closed[:9]) + sources[9][:-1])
+    (tmp_path / "c.warc.gz").write_bytes(b"".join(map(gzip.compress, closed)))
+    (tmp_path / "d.warc.gz").write_bytes(gzip.compress(b"".join(closed)))
+    (tmp_path / "empty.warc").write_bytes(b"")
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20011"}):
+        found = rows_of(warc.scan_records(spark, str(tmp_path)))
+    files = [sources, [*sources[:9], sources[9][:-1]], sources, sources]
+    assert [row[1:] for row in found] == [row for file in files for row in enumerate(file)]
+
+
+def test_scanning_a_damaged_packed_file_fails(spark, tmp_path):
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(response("a", b"text"))[:-20])
+    with pytest.raises(Exception, match="cut.warc.gz"):
+        warc.scan_records(spark, str(tmp_path)).count()
