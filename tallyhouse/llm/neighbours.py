@@ -27,7 +27,8 @@ from tallyhouse.sources.scratch import materialize
 _NODE = ["shard", "node"]
 _TASK = ["shard", "block"]
 _NODES_PER_BLOCK = 4096
-_QUERIES_PER_BLOCK = 512
+_FEWEST_QUERIES_PER_BLOCK = 512
+_MOST_QUERIES_PER_BLOCK = 16_384
 _NEIGHBOURHOODS_AT_ONCE = 128
 _OFFERS_PER_MEETING = 4
 _EXPANSIONS_PER_STEP = 12
@@ -48,8 +49,8 @@ class NeighbourIndex:
         counts. A wider ``beam`` finds more of the true neighbours. Empty tables give no rows.
         """
         asked = materialize(_usable(queries).distinct())
-        blocks = max(1, math.ceil(asked.count() / _QUERIES_PER_BLOCK))
         shards = materialize(self.nodes.select("dims", "shard").distinct())
+        blocks = query_blocks(asked.count(), shards.count(), shuffle_partitions(asked.sparkSession))
         visits = lookup(asked, shards, ["dims"], "inner").withColumn(
             "block", F.pmod(F.hash("vec_id"), F.lit(blocks))
         )
@@ -68,7 +69,8 @@ class NeighbourIndex:
         )
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return (
-            found.groupBy("query_id", "vec_id")
+            found.repartition("query_id")
+            .groupBy("query_id", "vec_id")
             .agg(F.max("score").alias("score"))
             .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
             .where(F.col("rank") <= self.k)
@@ -102,6 +104,16 @@ def build_index(
     return NeighbourIndex(materialize(graph.drop("nodes")), k)
 
 
+def query_blocks(queries: int, shards: int, tasks: int) -> int:
+    """Into how many blocks to deal the queries, which changes no result.
+
+    Every graph is sent once per block, so there are only as many as bound a task's memory and keep
+    all ``tasks`` busy.
+    """
+    for_all_tasks = min(tasks / max(shards, 1), queries / _FEWEST_QUERIES_PER_BLOCK)
+    return math.ceil(max(1, for_all_tasks, queries / _MOST_QUERIES_PER_BLOCK))
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     is_finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding", "size(embedding) AS dims")

@@ -40,6 +40,18 @@ def test_recall_over_several_shards_with_uneven_norms_and_a_crowd(spark, monkeyp
     assert len(truth.intersection(found)) >= 0.9 * len(truth)
 
 
+def test_graphs_are_copied_for_few_blocks_of_queries_and_results_stay(spark, monkeypatch):
+    assert neighbours.query_blocks(queries=2**20, shards=1280, tasks=2000) == 64
+    assert neighbours.query_blocks(queries=2048, shards=2, tasks=2000) == 4
+
+    rows = list(enumerate(np.random.default_rng(2).normal(size=(400, 8)).tolist()))
+    table = spark.createDataFrame(vector_table(rows))
+    index = neighbours.build_index(table, k=5, max_iterations=1, nodes_per_shard=200)
+    at_once = rows_of(index.search(table, beam=8))
+    monkeypatch.setattr(neighbours, "_MOST_QUERIES_PER_BLOCK", 50)
+    assert rows_of(index.search(table, beam=8)) == at_once
+
+
 def test_a_small_table_with_odd_rows_is_searched_exactly(spark, tmp_path):
     usable = [(n, [float(n % 3), 1.0, -float(n % 7)]) for n in range(-20, 45)]
     usable += [(100, [1.0, 2.0]), (101, [2.0**100, -1.0])]
