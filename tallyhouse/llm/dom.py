@@ -63,6 +63,9 @@ _ENDS = {
 }
 _STAYS_IN_PARAGRAPH = markup.INLINE_TAGS | set(_TAG_MARKS["control"].split())
 _TOKEN = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Class names such as "category-reviews", "has-comments" or "text-sm" give an element's topic, state
+# or font, and not what it is.
+_NOT_A_NAME = re.compile(r"(?<!\S)(?:(?:category|tag|topic|has|no|with|without)[-_]\S*|text-)")
 _HAS_MARKS = re.compile(r"(?i)class|id\s*=|role|hidden|style")
 _HIDING_STYLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -82,10 +85,12 @@ class Forest:
 
     def __init__(self, pages: Iterable[str]) -> None:
         self.texts: list[str] = []
+        self.titles: dict[int, str] = {}
         self._nodes: list[list[int]] = []
         self._known_attributes: dict[str, int] = {"": 0}
+        self._tag_numbers: dict[str, int] = {"": 0}
         self.roots = np.array([self._add_page(html) for html in pages])
-        columns = np.array(self._nodes).T
+        *columns, self.tag = np.array(self._nodes).T
         self.parent, self.end, self.depth, self.marks, self.above, self.link_chars = columns
         self.root = np.repeat(self.roots, self.end[self.roots] - self.roots)
         self.own_chars = np.fromiter(map(len, self.texts), np.int64)
@@ -95,32 +100,35 @@ class Forest:
         running = np.append(0, np.cumsum(values))
         return running[self.end] - running[:-1]
 
+    def is_within(self, is_chosen: np.ndarray) -> np.ndarray:
+        """Whether a node or one of its ancestors is chosen."""
+        return np.maximum.accumulate(self.end * is_chosen) > np.arange(len(self.end))
+
     def is_marked_clutter(self) -> np.ndarray:
         """Whether a node lies in an element that is named as clutter and isn't just a wrapper.
 
-        A wrapper such as ``has-sidebar`` holds much of the text and a sign of the article.
+        A wrapper such as ``sidebar-left`` holds much of the text and a sign of the article.
         """
         is_comment = (self.marks | self.above) & MARKS["comments"] > 0
         text = self.subtree_sum(self.own_chars * ~is_comment)
         is_sign = (self.marks & _ARTICLE_SIGNS > 0) & (self.marks & CLUTTER == 0) & ~is_comment
         is_wrapper = (self.subtree_sum(is_sign) > 0) & (3 * text > text[self.root])
-        named = np.flatnonzero((self.marks & CLUTTER > 0) & ~is_wrapper)
-        reaches = np.zeros_like(self.end)
-        reaches[named] = self.end[named]
-        return np.maximum.accumulate(reaches) > np.arange(len(reaches))
+        return self.is_within((self.marks & CLUTTER > 0) & ~is_wrapper)
 
     def _add_page(self, html: str) -> int:
         nodes, root = self._nodes, len(self._nodes)
-        nodes.append([root, 0, 0, 0, 0, 0])
+        nodes.append([root, 0, 0, 0, 0, 0, 0])
         self.texts.append("")
+        self.titles[root] = markup.title(html) or ""
         path, open_tags = [("", root)], Counter()
         run: list[str] = []
         link_chars = link_depth = 0
 
-        def add(marks: int, text: str = "") -> int:
+        def add(marks: int, text: str = "", tag: str = "") -> int:
             parent = path[-1][1]
             above = nodes[parent][3] | nodes[parent][4]
-            nodes.append([parent, len(nodes) + 1, len(path), marks, above, link_chars])
+            number = self._tag_numbers.setdefault(tag, len(self._tag_numbers))
+            nodes.append([parent, len(nodes) + 1, len(path), marks, above, link_chars, number])
             self.texts.append(text)
             return len(nodes) - 1
 
@@ -161,7 +169,7 @@ class Forest:
                         path[-1][0] == "p" or path[-1][0] in _ENDS.get(tag, ())
                     ):
                         close()
-                    node = add(marks | _OF_TAG[tag])
+                    node = add(marks | _OF_TAG[tag], tag=tag)
                     if tag not in _VOID_TAGS:
                         path.append((tag, node))
                         open_tags[tag] += 1
@@ -185,6 +193,7 @@ def _read_marks(raw_attributes: str) -> int:
     named = markup.attributes(raw_attributes)
     is_hidden = "hidden" in named or _HIDING_STYLE.search(named.get("style", ""))
     marks = MARKS["hidden"] if is_hidden else 0
-    for token in _TOKEN.findall(" ".join(named.get(name, "") for name in ("class", "id", "role"))):
+    names = " ".join(named.get(name, "") for name in ("class", "id", "role"))
+    for token in _TOKEN.findall(_NOT_A_NAME.sub("", names)):
         marks |= _OF_TOKEN[token.lower()]
     return marks

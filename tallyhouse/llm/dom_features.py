@@ -5,12 +5,17 @@ from collections.abc import Iterator
 import numpy as np
 
 from tallyhouse.llm.dom import CLUTTER, MARKS, Forest
+from tallyhouse.llm.wording import CAPTIONS, CUES, LABEL_CHARS, cues_of
+
+# What prose counts for in the search for a page's core, if it looks like comments or teasers.
+_DOUBTFUL_WEIGHT = 0.1
 
 
 def node_features(forest: Forest) -> np.ndarray:
-    """One row per node: its subtree's density, its place among its siblings, and its marks."""
+    """One row per node: its subtree's density, its place and siblings, its marks and wording."""
     view = _View(forest)
-    columns = [*view.density(), *view.position(), *view.landmarks(), *view.marks()]
+    columns = [*view.density(), *view.position(), *view.repetition(), *view.landmarks()]
+    columns += [*view.headline(), *view.marks(), *view.wording()]
     return np.ascontiguousarray(np.array(columns, np.float32).T)
 
 
@@ -26,9 +31,26 @@ class _View:
         while (is_shell := (forest.chars[parent] == forest.chars) & (parent != forest.root)).any():
             parent[is_shell] = parent[parent[is_shell]]
 
+        is_run = forest.own_chars > 0
+        self.runs = forest.subtree_sum(is_run)
+        self.is_heading = is_run & (forest.above & MARKS["heading"] > 0)
+        next_run = np.minimum.accumulate(np.where(is_run, self.nodes, len(is_run))[::-1])[::-1]
+        self.first_run = np.where(self.runs > 0, next_run, self.nodes)
+        self.cues = cues_of(forest.texts)
+        self.lead = self._lead_headlines()
+        is_apart = ~self._holds(self.lead)
+        self.twins = self._twins()
+        self.is_section = (self.twins > 1) & self.is_heading[self.first_run]
+        self.is_captioned = forest.is_within(self._has_caption() & is_apart)
+
+        # Comments and teasers come as entries of one shape that each begin with a name or a date.
+        is_signed = (forest.own_chars <= LABEL_CHARS) & ~self.is_heading
+        self.is_in_entry = forest.is_within((self.twins > 1) & is_signed[self.first_run] & is_apart)
+
         # A page's core is the node with the most unmarked prose in its own blocks.
+        weight = np.where(self.is_captioned | self.is_in_entry, _DOUBTFUL_WEIGHT, 1)
         grandparent = forest.parent[forest.parent]
-        in_blocks = np.bincount(grandparent, own_prose * ~self.is_clutter, len(self.nodes))
+        in_blocks = np.bincount(grandparent, own_prose * weight * ~self.is_clutter, len(self.nodes))
         self.core = np.lexsort((-in_blocks, forest.root))[forest.root]
 
     def density(self) -> Iterator[np.ndarray]:
@@ -39,7 +61,7 @@ class _View:
         shares = [_ratio(own, own[forest.root]) for own in (self.prose, in_paragraphs, unmarked)]
         for values in (_ratio(self.prose, chars), _ratio(chars, forest.end - self.nodes), *shares):
             yield from (values, values[self.parent])
-        yield from (chars, forest.subtree_sum(forest.own_chars > 0), _ratio(unmarked, chars))
+        yield from (chars, self.runs, _ratio(unmarked, chars))
 
     def position(self) -> Iterator[np.ndarray]:
         forest, parent, nodes = self.forest, self.parent, self.nodes
@@ -59,22 +81,87 @@ class _View:
         yield _ratio(nodes - parent - 1, forest.end[parent] - parent)
         yield forest.end == forest.end[parent]
 
+    def repetition(self) -> Iterator[np.ndarray]:
+        in_entries = self._share_of_text(self.is_in_entry)
+        yield from (self.twins, self.twins[self.parent], in_entries, in_entries[self.parent])
+        yield self.forest.own_chars[self.first_run]
+        yield self._share_of_text(self.forest.is_within(self.is_section) & ~self.is_clutter)
+
     def landmarks(self) -> Iterator[np.ndarray]:
         forest, nodes, core = self.forest, self.nodes, self.core
-        holds_core = (nodes <= core) & (core < forest.end)
-        is_in_core = (core <= nodes) & (nodes < forest.end[core])
-        yield from (holds_core, holds_core[self.parent], is_in_core)
+        holds_core = self._holds(core)
+        yield from (holds_core, holds_core[self.parent], self._lies_in(core))
         signs = ("article", "main", "content", "headline", "heading")
         for is_sign in (self._is("control"), *(self._is(s) & ~self.is_clutter for s in signs)):
             inside, before = forest.subtree_sum(is_sign), np.cumsum(is_sign) - is_sign
             yield from (inside[place] > 0 for place in (nodes, self.parent, core, forest.root))
             yield before > before[forest.root]
 
+    def headline(self) -> Iterator[np.ndarray]:
+        """Where a node stands to the page's headline and to the two elements around that."""
+        root = self.forest.root
+        yield from (self.lead != root, self._holds(self.lead), self.nodes > self.lead)
+        around = self.parent[self.lead]
+        for element in (around, self.parent[around]):
+            yield from (self._lies_in(element) & (element != root), self._holds(self.core)[element])
+        yield self.prose[around] - self.prose[self.lead]
+
+        # An article in several parts has them side by side, below one headline.
+        is_article = (self.first_run[around] == self.lead) & self._holds(self.core)[around]
+        is_beside = self._lies_in(around) & (around != root) & is_article
+        is_doubtful = self.is_clutter | self.is_captioned | self.is_in_entry
+        continues = self._share_of_text(is_beside & ~is_doubtful)
+        is_followed = self.forest.end[around] < self.forest.end[root]
+        yield from (continues, continues[self.parent], continues * is_followed)
+
     def marks(self) -> Iterator[np.ndarray]:
         yield from (self.is_clutter, self.is_clutter[self.parent])
         for bits in (CLUTTER, *MARKS.values()):
             yield from (self.forest.marks & bits > 0, self.forest.above & bits > 0)
 
+    def wording(self) -> Iterator[np.ndarray]:
+        captioned = self._share_of_text(self.is_captioned)
+        yield from (captioned, captioned[self.parent])
+        for bit in CUES.values():
+            share = _ratio(self.forest.subtree_sum(self.cues & bit > 0), self.runs)
+            yield from (share, share[self.parent])
+
+    def _lead_headlines(self) -> np.ndarray:
+        """Per node, the heading that its page's title repeats, else an ``h1``, else the root."""
+        forest = self.forest
+        merit = np.zeros(len(self.nodes))
+        for run in np.flatnonzero(self.is_heading & ~self.is_clutter):
+            text, title = forest.texts[run], forest.titles[forest.root[run]]
+            is_title = 3 * len(text) >= len(title) and text in title
+            merit[run] = 2 * is_title + bool(forest.above[run] & MARKS["headline"])
+        return np.lexsort((-forest.own_chars * merit, -merit, forest.root))[forest.root]
+
+    def _has_caption(self) -> np.ndarray:
+        """Whether a node opens with a label of clutter, and isn't just a chapter "Discussion"."""
+        opens_with_label = self.cues[self.first_run] & CAPTIONS > 0
+        is_chapter = self.is_section & (self.twins > 2) & self._lies_in(self.parent[self.lead])
+        return opens_with_label & (self.parent[self.first_run] == self.nodes) & ~is_chapter
+
+    def _twins(self) -> np.ndarray:
+        """For a node of several runs, how many such children of its parent begin as it does."""
+        forest, compound = self.forest, np.flatnonzero(self.runs > 1)
+        opener = forest.parent[self.first_run[compound]]
+        shapes = [forest.parent[compound], *forest.tag[np.array([compound, compound + 1, opener])]]
+        _, numbers, counts = np.unique(shapes, axis=1, return_inverse=True, return_counts=True)
+        twins = np.zeros_like(self.runs)
+        twins[compound] = counts[numbers.ravel()]
+        return twins
+
+    def _holds(self, inner: np.ndarray) -> np.ndarray:
+        return (self.nodes <= inner) & (inner < self.forest.end)
+
+    def _lies_in(self, outer: np.ndarray) -> np.ndarray:
+        return (outer <= self.nodes) & (self.nodes < self.forest.end[outer])
+
+    def _share_of_text(self, is_counted: np.ndarray) -> np.ndarray:
+        forest = self.forest
+        return _ratio(forest.subtree_sum(forest.own_chars * is_counted), forest.chars)
+
     def _is(self, mark: str) -> np.ndarray:
         return self.forest.marks & MARKS[mark] > 0
 

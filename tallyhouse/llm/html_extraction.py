@@ -18,7 +18,7 @@ from tallyhouse.llm.page_layouts import MAIN_WORD, compose_page
 from tallyhouse.llm.tasks import map_slices
 from tallyhouse.llm.words import or_empty
 
-_EXAMPLE = "features binary, label boolean"
+_EXAMPLE = "features binary, label boolean, chars long"
 
 
 def train_extractor(
@@ -28,7 +28,8 @@ def train_extractor(
 
     It learns from ``composed_pages`` pages of known layout, and from those among ``max_pages`` ids
     of ``pages`` (``page_id``, ``html``) that have one ``<article>`` with much of their text. Of all
-    their nodes at most ``max_nodes`` are used. Both samples go by hash, so reruns agree.
+    their nodes at most ``max_nodes`` are used, rather those with much text, where a mistake costs
+    most. Both samples go by hash, so reruns agree.
     """
     ids = pages.select("page_id").distinct().orderBy(F.xxhash64("page_id")).limit(max_pages)
     sampled = pages.join(F.broadcast(ids), "page_id", "left_semi").select(or_empty("html"))
@@ -36,7 +37,8 @@ def train_extractor(
     examples = map_slices(seeds, _composed_examples, _EXAMPLE).union(
         map_slices(sampled.distinct(), _marked_examples, _EXAMPLE)
     )
-    chosen = examples.distinct().orderBy(F.xxhash64("features"), "label").limit(max_nodes).toArrow()
+    draw = F.shiftrightunsigned(F.xxhash64("features"), 1) / F.sqrt("chars")
+    chosen = examples.distinct().orderBy(draw, "label").limit(max_nodes).toArrow()
     features = np.frombuffer(b"".join(chosen["features"].to_pylist()), np.float32)
     return fit_boosted_trees(features.reshape(chosen.num_rows, -1), chosen["label"].to_numpy())
 
@@ -54,8 +56,8 @@ def extract_main_text(
 
     def extract(rows: list[tuple]) -> Iterator[tuple]:
         forest = Forest(row[-1] for row in rows)
-        is_kept = decode(forest.parent, model.log_odds(node_features(forest)) * forest.chars)
-        is_kept &= forest.own_chars > 0
+        log_odds = _pooled(forest, model.log_odds(node_features(forest)))
+        is_kept = decode(forest.parent, log_odds * forest.chars) & (forest.own_chars > 0)
         for (*carried, _), root in zip(rows, forest.roots):
             runs = root + np.flatnonzero(is_kept[root : forest.end[root]])
             yield *carried, " ".join([forest.texts[node] for node in runs])
@@ -80,6 +82,13 @@ def decode(parent: np.ndarray, evidence: np.ndarray) -> np.ndarray:
     return np.array(is_kept, bool)
 
 
+def _pooled(forest: Forest, log_odds: np.ndarray) -> np.ndarray:
+    """Nested nodes with the very same text stand or fall together, so they share their mean."""
+    chars_before = np.cumsum(forest.own_chars) - forest.own_chars
+    _, span = np.unique(chars_before << 32 | forest.chars, return_inverse=True)
+    return (np.bincount(span, log_odds) / np.bincount(span))[span]
+
+
 def _composed_examples(seeds: list[tuple]) -> Iterator[tuple]:
     forest = Forest(compose_page(seed) for (seed,) in seeds)
     return _examples(forest, np.array([MAIN_WORD in text for text in forest.texts]), True)
@@ -97,4 +106,5 @@ def _marked_examples(pages: list[tuple]) -> Iterator[tuple]:
 def _examples(forest: Forest, is_main: np.ndarray, is_usable: np.ndarray | bool) -> Iterator[tuple]:
     chosen = (forest.chars > 0) & is_usable
     labels = forest.subtree_sum(is_main)[chosen] > 0
-    return zip(map(np.ndarray.tobytes, node_features(forest)[chosen]), labels.tolist())
+    features = map(np.ndarray.tobytes, node_features(forest)[chosen])
+    return zip(features, labels.tolist(), forest.chars[chosen].tolist())

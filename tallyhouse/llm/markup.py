@@ -22,6 +22,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_TITLE = re.compile(r"(?i)<title(?:\s[^<>]*+)?>([^<]*+)")
 
 
 def tags(html: str) -> Iterator[tuple[str | None, str | None, str]]:
@@ -34,6 +35,12 @@ def tags(html: str) -> Iterator[tuple[str | None, str | None, str]]:
     return zip(parts[1::4], parts[2::4], parts[3::4])
 
 
+def title(html: str) -> str | None:
+    """The text of a page's ``<title>``, if it has one."""
+    found = _TITLE.search(html)
+    return found and plain(found[1])
+
+
 def attributes(raw: str) -> dict[str, str]:
     """A tag's attributes by lower-case name; of repeated ones the first counts."""
     found = reversed(_ATTRIBUTE.findall(raw))

@@ -1,8 +1,8 @@
 """Training pages in many layouts, whose main text is known because they are composed here.
 
-Node features don't look at words, so the filler words carry the labels: :data:`MAIN_WORD` stands
-in the article and nowhere else. Each page names its parts by semantic tags, by telling class names
-or hardly at all, so the classifier learns to use such hints without relying on them.
+Node features don't look at the filler words, so these carry the labels: :data:`MAIN_WORD` stands
+in the article and nowhere else. Each page names its parts by semantic tags, by telling class names,
+by captions or not at all, so the classifier learns to use such hints without relying on them.
 """
 
 from random import Random
@@ -12,11 +12,11 @@ _OTHER_WORD = "other"
 
 # For each part of a page, the semantic tag that it may have, and typical class names.
 _PARTS = {
-    "article": ("article", ["post", "entry-content", "story", "content", "post tag-social"]),
+    "article": ("article", ["post", "entry-content", "story", "content", "post social"]),
     "main": ("main", ["main", "content", "primary"]),
     "title": ("header", ["entry-header", "post-title"]),
     "body": ("section", ["article-body", "text", "inner"]),
-    "wrapper": ("div", ["page", "container", "row", "layout has-sidebar", "site nav-open"]),
+    "wrapper": ("div", ["page", "container", "row", "layout sidebar-left", "site nav-open"]),
     "header": ("header", ["header", "masthead", "top"]),
     "menu": ("nav", ["nav", "main-menu", "breadcrumbs", "links"]),
     "notice": ("div", ["cookie-notice", "consent", "banner"]),
@@ -29,6 +29,8 @@ _PARTS = {
     "footer": ("footer", ["footer", "legal", "bottom"]),
 }
 _TELLING_TAGS = {"article", "main", "title", "header", "menu", "sidebar", "form", "footer"}
+# Words of clutter that an article may use as well.
+_MISLEADING = ["discussion", "related", "advertising", "says", "cookies", "©"]
 
 
 def compose_page(seed: int) -> str:
@@ -38,7 +40,12 @@ def compose_page(seed: int) -> str:
 class _Composer(Random):
     def page(self) -> str:
         self.style = self.choice(["tags", "classes", "bare"])
-        column = self.some(0.15, self.menu, self.advert) + self.article()
+        headline = f"A {self.words(1, 14, MAIN_WORD)}"
+        title = f"<title>{headline} - {self.words(1, 3)}</title>" * self.chance(0.7)
+        return title + self.body(headline)
+
+    def body(self, headline: str) -> str:
+        column = self.some(0.15, self.menu, self.advert) + self.article(headline)
         column += self.some(0.3, self.advert, self.sidebar, self.comments, self.comments, self.form)
         left, right = self.some(0.2, self.sidebar), self.some(0.4, self.sidebar)
         top = self.some(0.55, self.notice, self.header, self.menu, self.advert)
@@ -49,19 +56,31 @@ class _Composer(Random):
         whole = self.maybe_in("wrapper", top + middle + bottom)
         return self.choices([whole, f"<form>{whole}</form>", self.story()], [30, 1, 2])[0]
 
-    def article(self) -> str:
+    def article(self, headline: str) -> str:
         level = self.choice([1, 1, 1, 2])
-        title = f"<h{level}>{self.words(1, 14, MAIN_WORD)}</h{level}>" * self.chance(0.85)
+        title = f"<h{level}>{headline}</h{level}>" * self.chance(0.85)
         story = self.maybe_in("body", self.story(), 0.3)
         tail = self.some(0.1, self.sharing, self.sidebar, self.comments, self.footer, named=True)
-        if self.chance(0.1):
-            story += self.some(0.7, self.advert, named=True) + self.part("body", self.story())
+        if self.chance(0.3):
+            story = story * self.chance(0.3) + self.sections()
         return self.maybe_in("article", self.maybe_in("title", title, 0.2) + story + tail, 0.9)
 
-    def story(self) -> str:
+    def sections(self) -> str:
+        """The parts of an article that headings or clutter divide."""
+        has_headings, made = self.chance(0.5), ""
+        for _ in range(self.randint(2, 5)):
+            heading = f"<h2>{self.words(1, 4, MAIN_WORD)}{self.sometimes(0.3, *_MISLEADING)}</h2>"
+            inner = heading * has_headings + self.story(6)
+            made += f"<div>{inner}</div>" if self.chance(0.5) else self.part("body", inner)
+            made += self.some(0.3, self.choice([self.advert, self.sidebar, self.form]), named=True)
+        return made
+
+    def story(self, most: int = 24) -> str:
         longest = self.choice([8, 60, 150, 150, 400])
-        paragraphs = [self.paragraph(MAIN_WORD, longest) for _ in range(self.amount(1, 24))]
-        for _ in range(self.amount(1, 7) - 1):
+        paragraphs = [self.paragraph(MAIN_WORD, longest) for _ in range(self.amount(1, most))]
+        frame = self.choices(["{}", "<div>{}</div>", "<div><div>{}</div></div>"], [12, 1, 1])[0]
+        paragraphs = [frame.format(paragraph) for paragraph in paragraphs]
+        for _ in range(self.amount(1, 1 + most // 4) - 1):
             inserts = [self.advert, self.sharing, self.sidebar, self.form, self.hidden, self.notice]
             inserts.append(self.menu)
             extra = self.some(1, self.choice(inserts), named=True)
@@ -73,6 +92,7 @@ class _Composer(Random):
 
     def feature(self) -> str:
         short, long = self.words(1, 10, MAIN_WORD), self.words(3, 80, MAIN_WORD)
+        short += self.sometimes(0.1, *_MISLEADING)
         return self.choice(
             [
                 f"<h2>{short}</h2>",
@@ -99,20 +119,19 @@ class _Composer(Random):
 
     def notice(self) -> str:
         button = f"<button>{_OTHER_WORD}</button>" * self.randint(0, 2)
-        return self.part("notice", self.blurb(60) + button)
+        return self.part("notice", self.blurb(60, self.sometimes(0.5, "cookies")) + button)
 
     def advert(self) -> str:
-        return self.part("advert", self.blurb(50))
+        return self.captioned("advert", "advertisement", self.blurb(50))
 
     def hidden(self) -> str:
         return f"<div hidden>{self.blurb(100)}</div>"
 
     def sidebar(self) -> str:
-        heading = f"<h3>{self.words(1, 4)}</h3>" * self.chance(0.5)
         teaser = self.choice(["{1}", "{1}", "<article><h4><a>{0}</a></h4>{1}</article>"])
         texts = [(self.words(2, 8), self.blurb(100)) for _ in range(self.randint(0, 3))]
         blurbs = "".join(teaser.format(*each) for each in texts)
-        return self.part("sidebar", heading + blurbs + self.links(10) * self.chance(0.7))
+        return self.captioned("sidebar", "related", blurbs + self.links(10) * self.chance(0.7), 0.4)
 
     def form(self) -> str:
         controls = f"<label>{self.words(1, 6)}</label><input><button>{_OTHER_WORD}</button>"
@@ -120,15 +139,27 @@ class _Composer(Random):
 
     def comments(self) -> str:
         author = self.choice(["<div><a>{}</a></div>", "<b>{}</b>", "<h4>{}</h4>", ""])
-        entries = (
-            self.part("comment", author.format(self.words(1, 3)) + self.blurb(200))
-            for _ in range(self.amount(1, 8))
-        )
-        heading = f"<h3>{self.words(1, 3)}</h3>" * self.chance(0.6)
-        return self.part("comments", heading + "".join(entries))
+        signature, reply = self.sometimes(0.3, "wrote"), "<a>reply</a>" * self.chance(0.25)
+        frame = self.choice(["{}", "{}", "{}", "<li>{}</li>", "<tr><td>{}</td></tr>"])
+        entries = ""
+        for _ in range(self.amount(1, 12)):
+            text = "".join(self.blurb(200) for _ in range(self.amount(1, 2)))
+            entry = author.format(self.words(1, 3) + signature) + text + reply
+            entries += frame.format(self.part("comment", entry))
+        return self.captioned("comments", "comments", entries, 0.4)
 
     def footer(self) -> str:
-        return self.part("footer", self.blurb(50) + self.links(2) * self.chance(0.4))
+        small_print = self.blurb(50, self.sometimes(0.5, "©"))
+        return self.part("footer", small_print + self.links(2) * self.chance(0.4))
+
+    def captioned(self, name: str, caption: str, inner: str, other_heading: float = 0) -> str:
+        """A part that may say in words what it is, and then needs no name."""
+        if not self.chance(0.35):
+            heading = f"<h3>{self.words(1, 4)}</h3>" * self.chance(other_heading)
+            return self.part(name, heading + inner)
+        tag = self.choice(["h2", "h3", "div", "p"])
+        inner = f"<{tag}>{caption}</{tag}>{inner}"
+        return f"<div>{inner}</div>" if self.chance(0.5) else self.part(name, inner)
 
     def part(self, name: str, inner: str) -> str:
         tag, classes = _PARTS[name]
@@ -155,12 +186,19 @@ class _Composer(Random):
         links = [f"<a>{self.words(1, longest)}</a>" for _ in range(self.randint(2, 6))]
         return f"<ul><li>{'<li>'.join(links)}</ul>" if self.chance(0.5) else " | ".join(links)
 
-    def blurb(self, longest: int) -> str:
-        return self.paragraph(_OTHER_WORD, longest) if self.chance(0.5) else self.words(2, longest)
+    def blurb(self, longest: int, ending: str = "") -> str:
+        if self.chance(0.5):
+            return self.paragraph(_OTHER_WORD, longest, ending)
+        return self.words(2, longest) + ending
+
+    def paragraph(self, word: str, longest: int, ending: str = "") -> str:
+        ending += f" <a>{self.words(1, 9, word)}</a>" * self.chance(0.15)
+        ending += self.sometimes(0.03, *_MISLEADING)
+        ending += self.sometimes(0.05, f"<span hidden>{self.words(1, 6)}</span>")
+        return f"<p>{self.words(self.choice([1, longest // 4]), longest, word)}{ending}</p>"
 
-    def paragraph(self, word: str, longest: int) -> str:
-        link = f" <a>{self.words(1, 5, word)}</a>" * self.chance(0.15)
-        return f"<p>{self.words(self.choice([1, longest // 4]), longest, word)}{link}</p>"
+    def sometimes(self, share: float, *words: str) -> str:
+        return f" {self.choice(words)}" * self.chance(share)
 
     def words(self, fewest: int, most: int, word: str = _OTHER_WORD) -> str:
         return " ".join([word] * self.amount(fewest, most))

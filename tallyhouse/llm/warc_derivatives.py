@@ -25,7 +25,6 @@ _DERIVED = """record_type string, record_id string, refers_to string, target_uri
     record binary"""
 _STATUS_LINE = re.compile(r"HTTP/[0-9.]+ +([0-9]{3})")
 _CHARSET = re.compile(r"""(?i)charset\s*=\s*["']?([\w-]+)""")
-_TITLE = re.compile(r"(?i)<title(?:\s[^<>]*+)?>([^<]*+)")
 
 
 @dataclass
@@ -172,5 +171,4 @@ def _read_html(html: str) -> _Page:
             blocks[-1].append(text)
             is_in_block = True
     lines = filter(None, (markup.plain("".join(block)) for block in blocks))
-    title = _TITLE.search(html)
-    return _Page("\n".join(lines), title and markup.plain(title[1]), list(filter(None, links)))
+    return _Page("\n".join(lines), markup.title(html), list(filter(None, links)))

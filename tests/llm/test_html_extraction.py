@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 from itertools import product
 from random import Random
 
@@ -14,6 +15,7 @@ from tallyhouse.llm import queries
 from tallyhouse.llm.boosting import fit_boosted_trees
 from tallyhouse.llm.html_extraction import decode, extract_main_text, train_extractor
 from tallyhouse.llm.page_layouts import MAIN_WORD, compose_page
+from tests.llm.sites import KINDS, site_page
 from tests.llm.support import prose, with_clashes
 from tests.support import rows_of
 
@@ -70,6 +72,16 @@ def test_held_out_layouts(spark, model):
     assert right > 0.97 * sum(re.sub("<[^>]*>", " ", page).count(MAIN_WORD) for page in unseen)
 
 
+@pytest.mark.parametrize("kind", KINDS)
+def test_common_kinds_of_site(spark, model, kind):
+    sources, articles = zip(*(site_page(kind, seed) for seed in range(1000, 1100)))
+    found = [Counter(text.split()) for text in extracted(spark, model, sources)]
+    wanted = [Counter(text.split()) for text in articles]
+    right = sum((one & other).total() for one, other in zip(found, wanted))
+    assert right > 0.98 * sum(map(Counter.total, found))
+    assert right > 0.98 * sum(map(Counter.total, wanted))
+
+
 def test_the_sample_pages_give_their_articles(spark, larger_shop):
     expected = []
     for page in pq.read_table(f"{larger_shop}/pages.parquet").to_pylist():
