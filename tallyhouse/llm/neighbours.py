@@ -241,13 +241,18 @@ def _offers(block: pa.Table, degree: int) -> pa.Table:
 def _search_shard(queries: pa.Table, graph: pa.Table, wanted: int, beam: int) -> pa.Table:
     graph = graph.sort_by("node")
     vectors, (neighbours, _) = _matrix(graph), _padded(graph["neighbours"])
-    wanted = min(wanted, len(vectors))
+    least_ids, wanted = _padded(graph["vec_ids"])[0][:, 0], min(wanted, len(vectors))
+    entries = _entry_points(neighbours)
+    at_entries = vectors[entries]
     found = np.empty((queries.num_rows, wanted), np.int64)
     scores = np.empty(found.shape)
     for row, query in enumerate(_matrix(queries)):
-        found[row] = _walk(query, vectors, neighbours, beam)[:wanted]
+        starts = entries[np.argsort(-(at_entries @ query))[:beam]]
+        best = _walk(query, starts, vectors, neighbours, beam)
         # Summed from left to right, a score doesn't depend on the machine or on the other rows.
-        scores[row] = np.cumsum(vectors[found[row]] * query, axis=1)[:, -1]
+        exact = np.cumsum(vectors[best] * query, axis=1)[:, -1]
+        nearest = np.lexsort((least_ids[best], -exact))[:wanted]
+        found[row], scores[row] = best[nearest], exact[nearest]
     query_ids = np.repeat(queries["vec_id"].to_numpy(), wanted)
     return pa.table(
         [query_ids, graph["vec_ids"].take(found.ravel()), scores.ravel()],
@@ -255,12 +260,22 @@ def _search_shard(queries: pa.Table, graph: pa.Table, wanted: int, beam: int) ->
     )
 
 
-def _walk(query: np.ndarray, vectors: np.ndarray, neighbours: np.ndarray, beam: int) -> np.ndarray:
+def _entry_points(neighbours: np.ndarray) -> np.ndarray:
+    """Nodes from which all others are one step away, so that no tight cluster is out of sight."""
+    is_covered, entries = np.zeros(len(neighbours), bool), []
+    for node, around in enumerate(neighbours):
+        if not is_covered[node]:
+            entries.append(node)
+            is_covered[around] = True
+    return np.array(entries)
+
+
+def _walk(
+    query: np.ndarray, reached: np.ndarray, vectors: np.ndarray, neighbours: np.ndarray, beam: int
+) -> np.ndarray:
     """Expand the best nodes seen until the ``beam`` best all are, and return those in order."""
     is_seen, is_expanded = np.zeros((2, len(vectors)), bool)
     best, scores = np.empty(0, np.int64), np.empty(0)
-    # Nodes are numbered by hash, so the first ones are a random sample to start from.
-    reached = np.arange(min(beam, len(vectors)))
     while True:
         is_seen[reached] = True
         best, scores = np.append(best, reached), np.append(scores, vectors[reached] @ query)

@@ -40,6 +40,26 @@ def test_recall_over_several_shards_with_uneven_norms_and_a_crowd(spark, monkeyp
     assert len(truth.intersection(found)) >= 0.9 * len(truth)
 
 
+def test_recall_when_all_edges_stay_inside_many_tight_clusters(spark, tmp_path):
+    random = np.random.default_rng(3)
+    vectors = random.normal(size=(250, 64)).repeat(32, axis=0)
+    vectors += 0.2 * random.normal(size=vectors.shape)
+    vectors = vectors.astype(np.float32).astype(float)
+    folder = write_tables(tmp_path, embeddings=vector_table(list(enumerate(vectors.tolist()))))
+
+    found = np.array(rows_of(queries.nearest_neighbours(spark, folder), "query_id", "vec_id"))
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(len(scores)), np.arange(0, len(vectors), 20)] = -np.inf
+    is_true = scores >= np.sort(scores)[:, -20, None]
+    assert is_true[found[:, 0] // 20, found[:, 1]].sum() >= 0.95 * is_true.sum()
+
+
+def test_different_vectors_that_tie_go_by_id(spark, tmp_path):
+    rows = [(n, [1.0, float(n)]) for n in range(100)]
+    folder = write_tables(tmp_path, embeddings=vector_table(rows))
+    assert rows_of(queries.nearest_neighbours(spark, folder)) == brute_force(rows)
+
+
 def test_graphs_are_copied_for_few_blocks_of_queries_and_results_stay(spark, monkeypatch):
     assert neighbours.query_blocks(queries=2**20, shards=1280, tasks=2000) == 64
     assert neighbours.query_blocks(queries=2048, shards=2, tasks=2000) == 4
