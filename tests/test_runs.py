@@ -43,6 +43,16 @@ def inputs(tmp_path) -> str:
     )
 
 
+@pytest.fixture
+def long_history(tmp_path) -> str:
+    """Fifty stored order lines, and two waiting ones: a new line and the refund of a stored one."""
+    return write_inputs(
+        tmp_path / "long_history",
+        user_order_log=[order_line(f"old {n}") for n in range(50)],
+        user_order_log_inc=[feed_line(1, 1, "new"), feed_line(2, 1, "old 7", status="refunded")],
+    )
+
+
 def test_setting_up_creates_absent_tables_and_never_refills_one(warehouse, inputs):
     store(warehouse, STAGING, [])
     with warehouse.transaction() as tx:
@@ -96,6 +106,18 @@ def test_a_run_that_dies_with_its_facts_written_appends_them_once(warehouse, inp
     assert warehouse.read(F_SALES).count() == 2
 
 
+def test_a_resumed_run_does_not_rewrite_staging(warehouse, long_history, as_if_large):
+    runs.run_daily(warehouse, long_history, "monday", stop_after="staging")
+    staged = warehouse.snapshot().folders(STAGING)
+    for stop_after in ("upkeep", "facts", None):
+        reopened = Warehouse(warehouse.spark, warehouse.root)
+        runs.run_daily(reopened, long_history, "monday", stop_after=stop_after)
+
+    assert warehouse.snapshot().folders(STAGING) == staged
+    assert not warehouse.snapshot().reading_shuffles(STAGING)
+    assert rows_of(warehouse.read(F_SALES), "payment_amount") == [(-10,)] + [(10,)] * 50
+
+
 def test_a_strict_run_ends_at_the_first_step_that_refuses_anything(warehouse, inputs):
     with pytest.raises(RefusedDataError, match="too_long"):
         runs.run_daily(warehouse, inputs, "monday", strict=True)

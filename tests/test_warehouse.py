@@ -81,6 +81,32 @@ def test_a_compacted_table_is_read_without_shuffling_its_rows(spark, warehouse,
     assert [table for table in spark.catalog.listTables() if not table.isTemporary] == []
 
 
+def test_upserts_that_overwrite_few_rows_cost_no_rewrite(spark, warehouse, as_if_large):
+    stored = {f"old {n}": 1 for n in range(300)}
+    added = {f"new {n}": 2 for n in range(100)} | {"old 0": 2, "old 1": 2}
+    corrected, removed = {"old 1": 3, "new 1": 3}, {"old 2": 0, "new 2": 0, "never stored": 0}
+    for rows, gone in ((stored, None), (added, None), (corrected, units(spark, **removed))):
+        with warehouse.transaction() as tx:
+            tx.upsert(STOCK, units(spark, **rows), gone)
+    before = warehouse.snapshot()
+    with warehouse.transaction() as tx:
+        maintenance.prepare_for_scans(tx, STOCK)
+
+    after = Warehouse(spark, warehouse.root).snapshot()
+    expected = {item: n for item, n in (stored | added | corrected).items() if item not in removed}
+    assert after.folders(STOCK) == before.folders(STOCK)
+    assert before.reading_shuffles(STOCK) and not after.reading_shuffles(STOCK)
+    assert 5 <= len(set(rows_of(after.contested_hashes(STOCK)))) < 10
+    assert rows_of(after.read(STOCK)) == sorted(expected.items())
+    assert maintenance.unused_folders(after) == []
+
+    later = {"old 3": 4, "new 3": 4}
+    with warehouse.transaction() as tx:
+        tx.upsert(STOCK, units(spark, **later))
+    assert warehouse.snapshot().reading_shuffles(STOCK)
+    assert rows_of(warehouse.read(STOCK)) == sorted((expected | later).items())
+
+
 def test_compacting_changes_no_row(spark, warehouse):
     for number in range(3):
         with warehouse.transaction() as tx:
