@@ -118,6 +118,18 @@ def test_a_resumed_run_does_not_rewrite_staging(warehouse, long_history, as_if_l
     assert rows_of(warehouse.read(F_SALES), "payment_amount") == [(-10,)] + [(10,)] * 50
 
 
+def test_runs_on_following_days_do_not_rewrite_staging(warehouse, long_history, as_if_large):
+    runs.run_daily(warehouse, long_history, "monday", copy_tables=False)
+    waiting = [feed_line(n, 2, key, payment_amount="5.00") for n, key in ((3, "new"), (4, "old 8"))]
+    next_day = write_inputs(Path(long_history).with_name("next_day"), user_order_log_inc=waiting)
+    runs.run_daily(warehouse, next_day, "tuesday")
+
+    monday, tuesday = [(-10,)] + [(10,)] * 50, [(-10,), (5,), (5,)] + [(10,)] * 48
+    assert len(warehouse.snapshot().folders(STAGING)) == 3
+    assert rows_of(warehouse.read(F_SALES), "payment_amount") == sorted(monday + tuesday)
+    assert len(set(rows_of(warehouse.read(F_SALES), "id"))) == 102
+
+
 def test_a_strict_run_ends_at_the_first_step_that_refuses_anything(warehouse, inputs):
     with pytest.raises(RefusedDataError, match="too_long"):
         runs.run_daily(warehouse, inputs, "monday", strict=True)
