@@ -10,7 +10,7 @@ from tallyhouse.plans import maintenance
 from tallyhouse.sources.views import run_sql
 from tallyhouse.sources.warehouse import ConcurrentWriteError, Warehouse
 from tallyhouse.tables import Table
-from tests.support import final_plan, rows_of
+from tests.support import final_plan, frame, rows_of, store
 
 STOCK = Table("shop.stock", {"item": "string", "units": "bigint"}, key=["item"])
 MOVES = Table("shop.moves", STOCK.columns, sorted_by="units")
@@ -22,6 +22,15 @@ def units(spark: SparkSession, **by_item: int) -> DataFrame:
     return spark.sql(f"VALUES {values} AS t(item, units)").coalesce(1)
 
 
+def settle_few_upserts(warehouse: Warehouse) -> None:
+    """Store 100 items of one unit, change one, add one, and prepare the table for scans."""
+    store(warehouse, STOCK, [{"item": f"old {n}", "units": 1} for n in range(100)])
+    with warehouse.transaction() as tx:
+        tx.upsert(STOCK, units(warehouse.spark, **{"old 0": 2, "new": 2}))
+    with warehouse.transaction() as tx:
+        maintenance.prepare_for_scans(tx, STOCK)
+
+
 def test_writes_become_visible_together_at_the_commit(spark, warehouse):
     with warehouse.transaction() as tx:
         tx.append(STOCK, units(spark, a=1))
@@ -107,6 +116,44 @@ def test_upserts_that_overwrite_few_rows_cost_no_rewrite(spark, warehouse, as_if
     assert rows_of(warehouse.read(STOCK)) == sorted((expected | later).items())
 
 
+def test_a_prepared_table_is_read_in_one_scan_without_a_shuffle(warehouse, as_if_large):
+    settle_few_upserts(warehouse)
+    plan = final_plan(warehouse.read(STOCK))
+    assert [plan.count(folder) for folder in warehouse.snapshot().folders(STOCK)] == [1, 1]
+    assert "Exchange hashpartitioning" not in plan
+    assert rows_of(warehouse.read(STOCK), "units") == [(1,)] * 99 + [(2,)] * 2
+
+
+def test_compacting_lets_go_of_the_settled_rows(warehouse, as_if_large):
+    settle_few_upserts(warehouse)
+    maintenance.compact_tables(warehouse, [STOCK], force=True)
+    assert any("settled" in folder for folder in maintenance.unused_folders(warehouse.snapshot()))
+    assert rows_of(warehouse.read(STOCK), "units") == [(1,)] * 99 + [(2,)] * 2
+
+
+@pytest.mark.parametrize(
+    "upserts",
+    [
+        [[]],
+        [[("new", 2)]],
+        [[(None, 2), ("", None), ("twice", 2)]],
+        [[(None, 2), ("twice", 2)], [(None, 3), ("twice", None)]],
+    ],
+)
+def test_preparing_a_table_keeps_null_empty_and_repeated_keys(warehouse, as_if_large, upserts):
+    stored = [*map(str, range(100)), None, None, "", "twice", "twice", "untouched", "untouched"]
+    for rows in ([(item, 1) for item in stored], *upserts):
+        with warehouse.transaction() as tx:
+            tx.upsert(STOCK, frame(tx.spark, STOCK, [dict(zip(STOCK.columns, r)) for r in rows]))
+    before = warehouse.snapshot()
+    with warehouse.transaction() as tx:
+        maintenance.prepare_for_scans(tx, STOCK)
+
+    after = warehouse.snapshot()
+    assert after.folders(STOCK) == before.folders(STOCK) and not after.reading_shuffles(STOCK)
+    assert rows_of(after.read(STOCK)) == rows_of(before.read(STOCK))
+
+
 def test_compacting_changes_no_row(spark, warehouse):
     for number in range(3):
         with warehouse.transaction() as tx:
