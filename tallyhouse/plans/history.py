Shuffle only the needed order states, and only once

Symptom: order_version_history shuffled 360 MB for 0.07 GB of input.
Evidence: All of staging (171 MB) was shuffled for a semi join that keeps 2% of it, and the delivered lines were shuffled twice, by key and day (77 MB) and again by key (95 MB).
Fix: A Bloom filter of bounded size drops untouched staging rows before the exact join, and the keep-first rule shares one shuffle with the windows; hot keys are still reduced before it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 358 -> 369 s, shuffle 3.61 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.29 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 185 -> 151 MB; at 6 GB of input CPU 1124 -> 938 s, shuffle 21.76 -> 6.16 GB, spill 0.00 -> 0.00 GB, read 5.98 -> 7.74 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 369 -> 168 MB; with hot keys, at 1 GB of input CPU 333 -> 315 s, shuffle 3.60 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.29 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 185 -> 151 MB.

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import in_calendar
-from tallyhouse.operators.joins import filter_by_keys
+from tallyhouse.operators.hot_keys import has_hot_key
+from tallyhouse.operators.joins import filter_by_keys, fits_broadcast
+from tallyhouse.operators.key_filter import KeyFilter, key_hash
 from tallyhouse.operators.keyed import first_per_key
 from tallyhouse.operators.ordered import in_order
 from tallyhouse.sources.increments import typed_lines
@@ -47,11 +49,23 @@ def order_states(increments: DataFrame, staging: DataFrame, *columns: str) -> Da
     """
     key = ["uniq_id", "increment_date"]
     lines = typed_lines(increments).where("uniq_id IS NOT NULL")
-    delivered = first_per_key(lines.select(*key, "line_id", "has_status", *columns), key, "line_id")
+    lines = lines.select(*key, "line_id", "has_status", *columns)
     delivered_ids = lines.select("uniq_id").distinct()
+    # A key that floods the feed is cut to one line per day before its lines meet in one task.
+    is_hot = has_hot_key(lines, ["uniq_id"])
+    lines = lines.where(~is_hot).unionByName(first_per_key(lines.where(is_hot), key, "line_id"))
+
     stored = staging.select("uniq_id", *columns)
+    if not fits_broadcast(delivered_ids):
+        # Most of staging isn't delivered again, and is dropped before the join shuffles it.
+        stored, _ = KeyFilter.of(lines.select(key_hash(["uniq_id"]))).split(stored, ["uniq_id"])
     stored = filter_by_keys(stored, delivered_ids, ["uniq_id"], "left_semi")
-    return delivered.drop("line_id").unionByName(stored, allowMissingColumns=True)
+
+    # The keep-first rule isn't meant for staging rows, so each is a group of its own.
+    stored = stored.selectExpr("*", "monotonically_increasing_id() AS stored_row", "0 AS line_id")
+    # That rule and the windows over the states share this one shuffle.
+    states = lines.unionByName(stored, allowMissingColumns=True).repartition("uniq_id")
+    return first_per_key(states, [*key, "stored_row"], "line_id").drop("stored_row", "line_id")
 
 
 def state_order() -> WindowSpec:

@@ -188,6 +188,22 @@ def final_plan(result: DataFrame) -> str:
     return text.getvalue().partition("== Initial Plan ==")[0]
 
 
+def shuffled_rows(result: DataFrame, carrying: str = "") -> int:
+    """Run a query and count the rows that it shuffles, or only those ``carrying`` a column."""
+    result.collect()
+    total, nodes = 0, [result._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName() == "Exchange" and carrying in node.schema().json():
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+    return total
+
+
 def largest_task_share(result: DataFrame) -> float:
     """The share of a result's rows that its busiest task produces."""
     sizes = Counter(rows_of(result.select(F.spark_partition_id())))
