@@ -23,6 +23,8 @@ from tests.support import (
     csv_line,
     fact,
     feed_line,
+    final_plan,
+    frame,
     order_line,
     raw_increments,
     rows_of,
@@ -130,6 +132,34 @@ def test_runs_on_following_days_do_not_rewrite_staging(warehouse, long_history,
     assert len(set(rows_of(warehouse.read(F_SALES), "id"))) == 102
 
 
+def test_control_totals_scan_the_earlier_facts_once(warehouse):
+    store(warehouse, F_SALES, [fact(20210301, 1)])
+    before = warehouse.snapshot()
+    with warehouse.transaction() as tx:
+        tx.append(F_SALES, frame(tx.spark, F_SALES, [fact(20210302, 1)]))
+    plan = final_plan(runs.summarize_run(before, warehouse.snapshot()))
+    assert [plan.count(folder) for folder in warehouse.snapshot().folders(F_SALES)] == [1, 1]
+
+
+@pytest.mark.parametrize(("write", "facts"), [("append", (3, 5, 19)), ("replace", (3, 2, -1))])
+def test_control_totals_with_nulls_copies_and_empty_tables(warehouse, write, facts):
+    copied, no_amount = fact(20210301, 1), fact(20210301, 1, None)
+    store(warehouse, F_SALES, [copied, copied, no_amount])
+    store(warehouse, STAGING, [order_line("a"), order_line(None)])
+    store(warehouse, D_CUSTOMER, [{"id": 1}])
+    before = warehouse.snapshot()
+    with warehouse.transaction() as tx:
+        getattr(tx, write)(F_SALES, frame(tx.spark, F_SALES, [no_amount, fact(20210302, 1, "-1")]))
+        tx.upsert(STAGING, frame(tx.spark, STAGING, [order_line("a", payment_amount=None)]))
+    assert rows_of(runs.summarize_run(before, warehouse.snapshot())) == [
+        ("d_city", 0, 0, 0),
+        ("d_customer", 1, 1, 0),
+        ("d_item", 0, 0, 0),
+        ("f_sales", *facts),
+        ("user_order_log", 2, 2, 10),
+    ]
+
+
 def test_a_strict_run_ends_at_the_first_step_that_refuses_anything(warehouse, inputs):
     with pytest.raises(RefusedDataError, match="too_long"):
         runs.run_daily(warehouse, inputs, "monday", strict=True)

@@ -124,6 +124,13 @@ def test_a_prepared_table_is_read_in_one_scan_without_a_shuffle(warehouse, as_if
     assert rows_of(warehouse.read(STOCK), "units") == [(1,)] * 99 + [(2,)] * 2
 
 
+def test_older_rows_are_counted_only_if_the_upserts_are_not_enough(warehouse):
+    settle_few_upserts(warehouse)
+    snapshot = warehouse.snapshot()
+    assert snapshot.stored_row_count(STOCK, enough=2) == 2
+    assert snapshot.stored_row_count(STOCK, enough=3) == snapshot.stored_row_count(STOCK) == 102
+
+
 def test_compacting_lets_go_of_the_settled_rows(warehouse, as_if_large):
     settle_few_upserts(warehouse)
     maintenance.compact_tables(warehouse, [STOCK], force=True)
